@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wardmart.mart.models import UNMATCHED, with_cost
 from wardmart.operators.lookup import lookup
+from wardmart.operators.projection import union_all
+from wardmart.sources.scratch import small_table
 
 # Hashing bounds the model's size however many ids occur, and gives unseen ids a place too.
 HASHED_FEATURES = 2**14
@@ -43,8 +45,11 @@ def train(
     """Fit the estimator to the examples' `label` and save it together with its feature hashing.
 
     `penalty` weighs against the summed loss, not the mean. A rare id is thus pulled towards the
-    average by the same amount whatever the size of the table.
+    average by the same amount whatever the size of the table. Two featureless examples labelled
+    0 and 1 act as Laplace's prior, so a model exists even before there is any history.
     """
+    prior = small_table(examples.sparkSession, [(0.0,), (1.0,)], "label double").coalesce(1)
+    examples = union_all([examples.select("label", *features), prior])
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(
         regParam=penalty / examples.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4

@@ -43,22 +43,18 @@ def heavy_keys(admissions: DataFrame, columns: Sequence[str] = ADMISSION_IDS[1:]
     All ids above 1 percent are found and none below 0.5. One pass fills frequent-items sketches
     of fixed size, which merge in two steps; the ids themselves are never shuffled.
     """
-    candidates = int(2 / HEAVY_SHARE)
-    sketches = (
+    sketches = [F.expr(f"approx_top_k_accumulate({c}, {TRACKED_VALUES}) AS {c}") for c in columns]
+    return (
         admissions.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"approx_top_k_accumulate({c}, {TRACKED_VALUES}) AS {c}") for c in columns),
-        )
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
         .agg(
             F.sum("rows").alias("total_rows"),
-            *(F.expr(f"approx_top_k_combine({c}, {TRACKED_VALUES}) AS {c}") for c in columns),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"),
         )
-    )
-    return (
-        sketches.unpivot("total_rows", list(columns), "column_name", "sketch")
-        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {TRACKED_VALUES}))")
         .where(F.col("count") >= HEAVY_SHARE * F.col("total_rows"))
         .selectExpr("column_name", "item AS key_value", "count AS approx_rows", "total_rows")
     )
