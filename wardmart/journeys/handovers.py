@@ -10,16 +10,20 @@ from wardmart.operators.pagerank import pagerank
 from wardmart.sources.scratch import materialize
 
 
-def handovers(fact: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Each readmission that takes a patient from one known doctor, `source`, to another."""
-    moves = (
+def handovers(fact: DataFrame) -> DataFrame:
+    """Each readmission that takes a patient from one doctor, `source`, to another, `target`."""
+    return (
         readmission_moves(fact)
         .selectExpr("patient_id", "previous.doctor_id AS source", "doctor_id AS target")
         .where("source != target")
     )
-    for end in ("source", "target"):
-        moves = lookup(moves, doctors.select(F.col("doctor_id").alias(end)), end, "inner")
-    return moves
+
+
+def _among_known(edges: DataFrame, doctors: DataFrame, *ends: str) -> DataFrame:
+    """The edges whose `ends` are both known doctors, stored for repeated use."""
+    for end in ends:
+        edges = lookup(edges, doctors.select(F.col("doctor_id").alias(end)), end, "inner")
+    return materialize(edges)
 
 
 def care_networks(fact: DataFrame, doctors: DataFrame, min_patients: int = 2) -> DataFrame:
@@ -27,13 +31,13 @@ def care_networks(fact: DataFrame, doctors: DataFrame, min_patients: int = 2) ->
 
     Counting distinct patients keeps a placeholder patient from linking everyone to everyone.
     """
-    links = materialize(
-        handovers(fact, doctors)
+    shared = (
+        handovers(fact)
         .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
         .agg(F.count_distinct("patient_id").alias("patients"))
-        .where(F.col("patients") >= min_patients)
     )
-    degrees = links.select(F.explode(F.array("a", "b")).alias("doctor_id")).groupBy("doctor_id").count()
+    links = _among_known(shared.where(F.col("patients") >= min_patients), doctors, "a", "b")
+    degrees = links.selectExpr("explode(array(a, b)) AS doctor_id").groupBy("doctor_id").count()
     members = connected_components(links).toDF("doctor_id", "network_id")
     sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
     return (
@@ -50,9 +54,8 @@ def care_networks(fact: DataFrame, doctors: DataFrame, min_patients: int = 2) ->
 
 def doctor_handover_rank(fact: DataFrame, doctors: DataFrame) -> DataFrame:
     """Each doctor's handovers in and out, and their PageRank in the flow of readmitted patients."""
-    edges = materialize(
-        handovers(fact, doctors).groupBy("source", "target").agg(F.count("*").alias("weight"))
-    )
+    weighted = handovers(fact).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    edges = _among_known(weighted, doctors, "source", "target")
     counts = (
         edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, taken, given)")
         .groupBy("node")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.mart.models import UNMATCHED, with_cost
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import join_dimensions
 from wardmart.operators.projection import union_all
 from wardmart.sources.scratch import small_table
 
@@ -28,7 +28,7 @@ def with_case_features(stays: DataFrame, patients: DataFrame, treatments: DataFr
         "patient_id", "age_band", "age / 100 AS centuries"
     )
     return (
-        with_cost(lookup(stays, ages, "patient_id"), treatments)
+        with_cost(join_dimensions(stays, {"patient_id": ages}), treatments)
         .fillna({"age_band": UNMATCHED, "centuries": 0.5})
         .withColumn("log_cost", F.expr("log1p(greatest(treatment_cost, 0))"))
         .withColumn("weekday", F.dayname("admission_date"))
@@ -42,17 +42,21 @@ def train(
     penalty: float,
     model_path: str,
 ) -> None:
-    """Fit the estimator to the examples' `label` and save it together with its feature hashing.
+    """Fit the estimator to examples with a `label` and a `weight`, and save it with its hashing.
 
     `penalty` weighs against the summed loss, not the mean. A rare id is thus pulled towards the
     average by the same amount whatever the size of the table. Two featureless examples labelled
     0 and 1 act as Laplace's prior, so a model exists even before there is any history.
     """
-    prior = small_table(examples.sparkSession, [(0.0,), (1.0,)], "label double").coalesce(1)
-    examples = union_all([examples.select("label", *features), prior])
+    prior = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label double, weight bigint")
+    examples = union_all([examples.select("label", "weight", *features), prior.coalesce(1)])
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(
-        regParam=penalty / examples.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        weightCol="weight",
+        regParam=penalty / examples.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
     Pipeline(stages=[hasher, estimator]).fit(examples).write().overwrite().save(model_path)
 

@@ -59,7 +59,7 @@ def _earlier_stays(stays: DataFrame) -> DataFrame:
 
 def train_risk_model(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to `risk_examples` whose 30 days are over, and save it."""
-    labelled = examples.withColumn("label", F.col("returned").cast("double"))
+    labelled = examples.selectExpr("*", "double(returned) AS label", "1L AS weight")
     linear.train(LogisticRegression(family="binomial"), labelled, FEATURES, PENALTY, model_path)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.learning import linear
+from wardmart.sources.scratch import materialize
 
 PENALTY = 4.0
 # Longer stays are mostly mistyped dates, and count as this many days in training.
@@ -19,10 +20,16 @@ def stay_examples(stays: DataFrame, patients: DataFrame, treatments: DataFrame)
 
 
 def train_stay_model(examples: DataFrame, model_path: str) -> None:
-    """Fit a linear model of the logarithm of finished stays' length, and save it."""
-    label = F.log1p(F.least("length_of_stay", F.lit(LONGEST_PLAUSIBLE_STAY)))
-    labelled = examples.withColumn("label", label)
-    linear.train(LinearRegression(), labelled, linear.CASE_FEATURES, PENALTY, model_path)
+    """Fit a linear model of the logarithm of finished stays' length, and save it.
+
+    Least squares needs only the count and the mean of each kind of case, so the cost of the
+    iterations follows the number of kinds and not the number of stays.
+    """
+    log_days = F.log1p(F.least("length_of_stay", F.lit(LONGEST_PLAUSIBLE_STAY)))
+    kinds = examples.groupBy(*linear.CASE_FEATURES).agg(
+        F.avg(log_days).alias("label"), F.count("*").alias("weight")
+    )
+    linear.train(LinearRegression(), materialize(kinds), linear.CASE_FEATURES, PENALTY, model_path)
 
 
 def estimate_stays(examples: DataFrame, model_path: str) -> DataFrame:

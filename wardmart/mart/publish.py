@@ -11,6 +11,7 @@ from wardmart.entities import ADMISSIONS, ENTITIES, Entity
 from wardmart.functions.dates import month_of
 from wardmart.mart.models import Star
 from wardmart.session import run_together
+from wardmart.sources import folders
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -40,7 +41,10 @@ def build_mart(
     if cleaned is None:
         cleaned = {entity: warehouse.staging(entity).read() for entity in ENTITIES}
     if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            {"name": database, "folder": folders.qualified(spark, warehouse.mart_folder)},
+        )
         for entity, records in cleaned.items():
             records.createOrReplaceTempView(f"stg_{entity.name}")
     star = Star.from_cleaned(cleaned)

@@ -1,21 +1,31 @@
-"""Many-to-one joins in which one key may hold a large share of the rows."""
+"""Many-to-one joins in which one key may hold a large share of the rows.
 
-from collections.abc import Sequence
+No broadcast is ever forced. Spark broadcasts a table below its size threshold and shuffles a
+larger one, and only then does a hot key need care.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 1024
+SAMPLE_FRACTION = 0.001
+# A value is crowded if the sample holds it this often, which stands for 100,000 rows.
+MIN_SIGHTINGS = 100
+# Any value beyond the most frequent so many has under a four-thousandth of the rows.
+MAX_CROWDED_VALUES = 4000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, letting Spark split hot keys.
 
-    No broadcast is forced: Spark broadcasts a table that is below its size threshold and
-    shuffles a larger one. Adaptive execution then cuts an oversized partition of `rows` into
-    many tasks, but only if both sides are shuffled for the join itself and nothing later relies
-    on that partitioning. Tables here are mostly aggregates by the join key, which would rule
-    that out. Joining on the key together with its hash gives the join shuffles of its own.
+    Adaptive execution cuts an oversized partition of `rows` into many tasks, but only if both
+    sides are shuffled for the join itself and nothing later relies on that partitioning. Tables
+    here are mostly aggregates by the join key, which would rule that out. Joining on the key
+    together with its hash gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys)
@@ -24,3 +34,49 @@ def lookup(
         .join(table.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
         .drop("key_hash")
     )
+
+
+def join_dimensions(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left"
+) -> DataFrame:
+    """Look up each text key column of `rows` in its dimension, salting the crowded keys.
+
+    Where a dimension is too large to broadcast, a sample of `rows` tells which of its keys are
+    crowded. Their rows are spread over many tasks, and only their dimension rows are copied to
+    match. The sample decides where rows go, never what the result is.
+    """
+    crowded = crowded_values(rows, [k for k, table in dimensions.items() if not is_small(table)])
+    for key, table in dimensions.items():
+        if not crowded.get(key):
+            rows = lookup(rows, table, key, how)
+            continue
+        salts = F.when(F.col(key).isin(crowded[key]), SALTS).otherwise(1)
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        rows = lookup(salted, copies, [key, "salt"], how).drop("salt")
+    return rows
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within its broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def crowded_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The values that very many rows share in each text column, from one pass over a sample."""
+    found = {column: [] for column in columns}
+    if columns:
+        most_frequent = (
+            rows.select(*columns)
+            .sample(SAMPLE_FRACTION, seed=0)
+            .unpivot([], list(columns), "column", "value")
+            .groupBy("column", "value")
+            .count()
+            .where(F.col("count") >= MIN_SIGHTINGS)
+            .orderBy(F.desc("count"))
+            .take(MAX_CROWDED_VALUES * len(columns))
+        )
+        for column, value, _ in most_frequent:
+            found[column].append(value)
+    return found

@@ -10,7 +10,7 @@ from wardmart.cleansing.admissions import screen_admissions
 from wardmart.entities import Entity
 from wardmart.functions.dates import days_between, month_of
 from wardmart.functions.text import strip
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import join_dimensions
 from wardmart.operators.percentiles import cumulative_counts, percentile
 
 LAG_LIMITS = (1, 7, 30)
@@ -42,16 +42,14 @@ def arrival_lag(stays: DataFrame) -> DataFrame:
 
 def late_dimension_keys(admissions: DataFrame, masters: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per key and month, the admissions whose master record came on time, late or never."""
-    for entity, records in masters.items():
-        known = records.groupBy(entity.key).agg(F.min("run_date").alias("known_from"))
-        admissions = (
-            lookup(admissions, known, entity.key)
-            .withColumn(f"{entity.key}_wait", days_between("run_date", "known_from"))
-            .drop("known_from")
-        )
-    waits = ", ".join(f"'{entity.key}', {entity.key}_wait" for entity in masters)
+    first_sent = {
+        entity.key: records.groupBy(entity.key).agg(F.min("run_date").alias(f"{entity.key}_sent"))
+        for entity, records in masters.items()
+    }
+    waits = ", ".join(f"'{key}', bigint(datediff({key}_sent, run_date))" for key in first_sent)
     return (
-        admissions.withColumn("run_month", month_of("run_date"))
+        join_dimensions(admissions, first_sent)
+        .withColumn("run_month", month_of("run_date"))
         .selectExpr("run_month", f"stack({len(masters)}, {waits}) AS (column_name, wait)")
         .groupBy("column_name", "run_month")
         .agg(

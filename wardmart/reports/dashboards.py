@@ -1,12 +1,10 @@
 """Precomputed tables that let dashboards answer without reading the fact."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import month_of
-from wardmart.mart.models import with_age_band, with_cost
+from wardmart.mart.models import UNMATCHED, with_cost
 from wardmart.reports.occupancy import monthly_bed_days
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
@@ -14,7 +12,8 @@ from wardmart.sources.warehouse import Warehouse
 # 2**14 registers take at most 16 kB and give a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
-_CUBE_MEASURES = ("admissions", "distinct_patients", "readmissions", "total_days", "total_cost")
+# The slicers whose value can differ between the admissions of one patient.
+_VARYING = ("admission_year", "department_id", "cost_band")
 
 
 def cube_table(warehouse: Warehouse) -> Table:
@@ -38,28 +37,56 @@ def sketch_table(warehouse: Warehouse) -> Table:
 def dashboard_cube(fact: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
     """Totals for every combination of year, department, age band and cost band; null means all.
 
-    A patient has one age band, so even distinct patients add up across bands. The facts are
-    therefore expanded to only eight of the sixteen groupings, and the rest are summed from those.
+    An exact distinct count under `cube` would shuffle every fact sixteen times. Instead the
+    facts are reduced to one row per patient and cell, and under each grouping one of a patient's
+    rows in each group is marked. Marks add up, so only the cells' totals need to be cubed.
     """
-    slicers = ("admission_year", "department_id", "cost_band")
-    groupings = [[*chosen, "age_band"] for n in range(4) for chosen in combinations(slicers, n)]
-    return (
-        with_cost(with_age_band(fact, patients), treatments)
+    marks = _first_of_patient()
+    names = {kept: f"patients_{number}" for number, kept in enumerate(marks)}
+    totals = [F.sum(t).alias(t) for t in ("admissions", "readmissions", "total_days", "total_cost")]
+    cells = (
+        with_cost(fact, treatments)
         .withColumn("admission_year", F.year("admission_date").cast("bigint"))
-        .groupingSets(groupings, *slicers, "age_band")
+        .groupBy("patient_id", *_VARYING)
         .agg(
             F.count("*").alias("admissions"),
-            F.count_distinct("patient_id").alias("distinct_patients"),
             F.count_if("readmission_flag").alias("readmissions"),
             F.sum("length_of_stay").alias("total_days"),
             F.sum("treatment_cost").alias("total_cost"),
         )
-        .withColumn("age_band", F.explode(F.array("age_band", F.lit(None))))
-        .groupBy("admission_year", "department_id", "age_band", "cost_band")
-        .agg(*(F.sum(measure).alias(measure) for measure in _CUBE_MEASURES))
+        .join(patients.select("patient_id", "age_band"), "patient_id", "left")
+        .fillna({"age_band": UNMATCHED})
+        .withColumns({names[kept]: mark for kept, mark in marks.items()})
+        .groupBy(*_VARYING, "age_band")
+        .agg(*totals, *(F.count_if(name).alias(name) for name in names.values()))
+    )
+
+    def under_grouping(kept: tuple[str, ...]) -> Column:
+        return F.expr(" AND ".join(f"grouping({s}) = {int(s not in kept)}" for s in _VARYING))
+
+    distinct = F.coalesce(*(F.when(under_grouping(kept), F.sum(n)) for kept, n in names.items()))
+    return cells.cube("admission_year", "department_id", "age_band", "cost_band").agg(
+        totals[0], distinct.alias("distinct_patients"), *totals[1:]
     )
 
 
+def _first_of_patient() -> dict[tuple[str, ...], Column]:
+    """For each subset of the varying slicers, whether a row is its patient's first with its values.
+
+    Every subset is the start of some rotation of the three, so three sort orders serve all eight.
+    """
+    marks = {_VARYING: F.lit(True)}
+    for shift in range(len(_VARYING)):
+        order = _VARYING[shift:] + _VARYING[:shift]
+        window = Window.partitionBy("patient_id").orderBy(*order)
+        is_first = F.lag(order[0]).over(window).isNull()
+        marks.setdefault((), is_first)
+        for length, slicer in enumerate(order[:-1], start=1):
+            is_first = is_first | (F.lag(slicer).over(window) != F.col(slicer))
+            marks[order[:length]] = is_first
+    return marks
+
+
 def department_scorecard(fact: DataFrame, departments: DataFrame, treatments: DataFrame) -> DataFrame:
     """Volume, stay, readmissions, cost, bed days and growth per known department and month."""
     month_number = F.expr("12 * year(report_month) + month(report_month)")

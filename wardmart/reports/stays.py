@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.mart.models import with_age_band
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import join_dimensions
 from wardmart.operators.percentiles import cumulative_counts, percentile
+from wardmart.sources.scratch import materialize
 
 STAY_PERCENTS = (25, 50, 75, 90, 99)
 
@@ -39,13 +40,14 @@ def long_stay_outliers(fact: DataFrame) -> DataFrame:
     """Admissions beyond their treatment's trim point, 1.5 interquartile ranges above Q3."""
     histogram = fact.groupBy("treatment_id", "length_of_stay").count()
     q1, q3 = percentile("length_of_stay", 25), percentile("length_of_stay", 75)
-    trim_points = (
+    # Once they are stored, Spark sees how small these are and spares the fact a shuffle.
+    trim_points = materialize(
         cumulative_counts(histogram, ["treatment_id"], "length_of_stay")
         .groupBy("treatment_id")
         .agg((q3 + 1.5 * (q3 - q1)).alias("trim_point"))
     )
     return (
-        lookup(fact, trim_points, "treatment_id", "inner")
+        join_dimensions(fact, {"treatment_id": trim_points})
         .where("length_of_stay > trim_point")
         .select("admission_id", "treatment_id", "admission_date", "length_of_stay", "trim_point")
         .withColumn("excess_days", F.expr("length_of_stay - trim_point"))

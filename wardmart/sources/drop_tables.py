@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,41 +10,45 @@ from pyspark.sql import functions as F
 from wardmart.operators.lookup import lookup
 from wardmart.sources import folders
 from wardmart.sources.files import StoredFile, copy_files, list_files
-from wardmart.sources.scratch import scratch_folder
+from wardmart.sources.scratch import scratch_folder, small_table
 
+_FILE_SCHEMA = "file_id bigint, run_date date, file_path string"
+_LINE_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 _PART_FILE = re.compile(r"file_id=(?P<file_id>-?\d+)/part-(?P<task>\d+)-.*c(?P<piece>\d+)\.txt")
 
 
 class DropTables:
-    """Offers the same view of drops as `DropFolder`, and can turn them back into files."""
+    """Offers the same view of drops as `DropFolder`, and can turn them back into files.
+
+    As with a folder, the list of files is held locally while their lines stay distributed.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.files = spark.read.schema("file_id bigint, run_date date, file_path string").parquet(
-            f"{data_dir}/drop_files.parquet"
-        )
-        self._lines = spark.read.schema("line_id bigint, file_id bigint, line_text string").parquet(
-            f"{data_dir}/drop_lines.parquet"
-        )
+        listing = spark.read.schema(_FILE_SCHEMA).parquet(f"{data_dir}/drop_files.parquet").collect()
+        self.files = small_table(spark, listing, _FILE_SCHEMA)
+        self._file_ids = [file.file_id for file in listing]
+        self._lines = spark.read.schema(_LINE_SCHEMA).parquet(f"{data_dir}/drop_lines.parquet")
 
     def first_lines(self, files: DataFrame) -> DataFrame:
         """One row per file with its first `line`, blank if it has none."""
-        first_ids = self._first_line_ids().selectExpr("first_line_id AS line_id")
-        firsts = self._lines.join(first_ids, "line_id")
+        firsts = self._lines.where(F.col("line_id").isin(list(self._first_line_ids.values())))
         return files.join(firsts, "file_id", "left").select(
             *files.columns, F.coalesce("line_text", F.lit("")).alias("line")
         )
 
     def later_lines(self, files: DataFrame) -> DataFrame:
         """One row per `line` after each file's first."""
-        return (
-            lookup(self._lines, files.join(self._first_line_ids(), "file_id"), "file_id", "inner")
-            .where("line_id > first_line_id")
-            .select(*files.columns, F.col("line_text").alias("line"))
-        )
+        lines = self._lines_of([file.file_id for file in files.collect()])
+        later = lines.where(~F.col("line_id").isin(list(self._first_line_ids.values())))
+        return lookup(later, files, "file_id").selectExpr(*files.columns, "line_text AS line")
+
+    def _lines_of(self, file_ids: list[int]) -> DataFrame:
+        return self._lines.where(F.col("file_id").isin(file_ids))
 
-    def _first_line_ids(self) -> DataFrame:
-        return self._lines.groupBy("file_id").agg(F.min("line_id").alias("first_line_id"))
+    @cached_property
+    def _first_line_ids(self) -> dict[int, int]:
+        return dict(self._lines_of(self._file_ids).groupBy("file_id").min("line_id").collect())
 
     def unpack(self, files: DataFrame | None = None, root: str | None = None) -> str:
         """Write all files, or those selected, as <root>/<run date>/<file path>; return the root.
@@ -63,7 +68,7 @@ class DropTables:
     def _write_parts(self, file_ids: list[int]) -> dict[int, list[StoredFile]]:
         folder = f"{scratch_folder(self.spark)}/parts"
         (
-            self._lines.where(F.col("file_id").isin(file_ids))
+            self._lines_of(file_ids)
             .repartitionByRange("file_id", "line_id")
             .sortWithinPartitions("file_id", "line_id")
             .select("file_id", "line_text")

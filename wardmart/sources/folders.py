@@ -38,6 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, hadoop_path = _locate(spark, source)
+    if not file_system.rename(hadoop_path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record one bit durably, as a file that is empty unless the flag is raised."""
     file_system, hadoop_path = _locate(spark, path)

@@ -57,6 +57,11 @@ class Warehouse:
         """Second copies of landed files, in one folder per run date."""
         return f"{self.root}/archive"
 
+    @property
+    def mart_folder(self) -> str:
+        """The tables of the star schema."""
+        return f"{self.root}/mart"
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
@@ -70,7 +75,7 @@ class Warehouse:
 
     def model(self, entity: Entity) -> Table:
         """The entity's table in the star schema."""
-        path = f"{self.root}/mart/{entity.model}"
+        path = f"{self.mart_folder}/{entity.model}"
         if entity == ADMISSIONS:
             clusters = ("department_id", "doctor_id")
             return Table(self.spark, path, _FACT_SCHEMA, "admission_month", clusters)

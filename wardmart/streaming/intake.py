@@ -71,8 +71,6 @@ def ingest_drops(warehouse: Warehouse) -> StreamJob:
             ],
         )
 
-    listing = watch_folder(
-        spark, warehouse.raw_folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True
-    )
+    listing = watch_folder(spark, warehouse.raw_folder, "binaryFile", _LISTING_SCHEMA)
     arrivals = listing.selectExpr("try_cast(split_part(path, '/', -2) AS date) AS run_date")
     return StreamJob(arrivals.writeStream.foreachBatch(add_batch), table, table.read)

@@ -49,14 +49,15 @@ class StreamJob:
             settings.unset(_STATE_STORE)
 
 
-def watch_folder(spark: SparkSession, folder: str, source: str, schema: str, **options) -> DataFrame:
-    """A stream of the files that appear in `folder`, however old their timestamps are."""
+def watch_folder(spark: SparkSession, folder: str, kind: str, schema: str, **options) -> DataFrame:
+    """A stream of the files that appear in or below `folder`, however old their timestamps are."""
     folders.make_folder(spark, folder)
-    return spark.readStream.load(folder, source, schema, maxFileAge="36500d", **options)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.load(folder, kind, schema, **options)
 
 
 def watch_raw_admissions(spark: SparkSession, inbox: str, **options) -> DataFrame:
-    """A stream of the raw admissions in the Parquet files that appear in `inbox`."""
+    """A stream of the raw admissions in the Parquet files that appear under `inbox`."""
     return watch_folder(spark, inbox, "parquet", ADMISSIONS.raw_schema, **options)
 
 

@@ -14,6 +14,7 @@ from wardmart.entities import ADMISSIONS, FACT_COLUMNS
 from wardmart.history import History
 from wardmart.ingest.landing import land_drop
 from wardmart.session import run_together
+from wardmart.sources import folders
 from wardmart.sources.drop_folder import dated_folders
 from wardmart.sources.drop_tables import DropTables
 from wardmart.sources.scratch import materialize
@@ -25,11 +26,13 @@ DELIVERIES = 3
 
 
 def _replay(history: History, define: Callable[[Warehouse, DataFrame], StreamJob]) -> DataFrame:
-    warehouse = Warehouse.temporary(history.spark)
-    inbox = warehouse.table("inbox", ADMISSIONS.raw_schema)
-    job = define(warehouse, watch_raw_admissions(history.spark, inbox.path))
-    for delivery in history.batches(ADMISSIONS, DELIVERIES):
-        inbox.append(delivery)
+    spark, warehouse = history.spark, Warehouse.temporary(history.spark)
+    waiting, inbox = f"{warehouse.root}/waiting", f"{warehouse.root}/inbox"
+    batches = enumerate(history.batches(ADMISSIONS, DELIVERIES))
+    run_together(spark, (partial(rows.write.parquet, f"{waiting}/{n}") for n, rows in batches))
+    job = define(warehouse, watch_raw_admissions(spark, inbox))
+    for number in range(DELIVERIES):
+        folders.move(spark, f"{waiting}/{number}", f"{inbox}/{number}")
         job.run_available()
     return job.result()
 
