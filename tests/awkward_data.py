@@ -4,7 +4,7 @@ import json
 import random
 from datetime import date, timedelta
 
-from tests.support import csv_text
+from tests.support import admission, csv_text
 from wardmart.entities import (
     ADMISSIONS,
     DEPARTMENTS,
@@ -15,18 +15,24 @@ from wardmart.entities import (
     Entity,
 )
 
-FIRST_DAY = date(2022, 11, 1)
+FIRST_DAY, LAST_NIGHT = date(2022, 11, 1), date(2025, 1, 20)
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _PADDING = ["", "", "", "", " ", "\t", "\xa0", "\x1f", "\N{IDEOGRAPHIC SPACE}"]
 # In UTF-16 the last two would sort the other way than by code point.
 _ODD_IDS = ["", "p1", "Ä", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{GRINNING FACE}"]
-_NAMES = ["d'vel 3rd ICU", "ßa ßB", "a_b", "ÉCOLE-öl", "МОСКВА", 'say "hi", twice', "x\\y", "", "MALE"]
+_NAMES = ["d'vel 3rd ICU", "ßa ßB", "a_b", "ÉCOLE-öl", "МОСКВА", '"hi", bye', "x\\y", "", "MALE"]
 _AGES = ["0", "17", "18", "39", "40", "59", "60", "+7", "-3", "45.0", "9" * 21, "", "007"]
 _COSTS = ["4999.99", "5000", "2e4", "50000", ".5", "750.", "-12", "1,200", "nan", "1e999", "0"]
 _DATE_LAYOUTS = ["%Y-%m-%d"] * 24 + ["%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y"] * 2
 _LENIENT_LAYOUTS = ["%Y/%m/%d", "%d.%m.%Y", "%Y%m%d", "%Y-%m-%dT10:00"]
 _ODD_DATES = ["", "31/02/2023", "0000-01-01", "01-13-2023", "1/2/23", "2026-2-28", "29/2/2020"]
+_MISTYPED_STAYS = [
+    ("0024-02-27", "0024-03-02"),
+    ("1582-10-10", "1582-10-20"),
+    ("2023-01-01", "2099-12-31"),
+    ("9999-12-30", "9999-12-31"),
+]
 
 
 class _Sender:
@@ -67,7 +73,7 @@ class _Sender:
 
     def records(self, entity: Entity, count: int) -> list[tuple]:
         distinct = [self.record(entity) for _ in range(count)]
-        resent = [(*row[:-1], date(2025, 1, 20)) for row in distinct[: count // 20]]
+        resent = [(*row[:-1], LAST_NIGHT) for row in distinct[: count // 20]]
         return distinct + resent + self.random.choices(distinct, k=count // 8)
 
     def csv(self, entity: Entity, count: int = 25) -> str:
@@ -76,8 +82,8 @@ class _Sender:
             return self.random.choice([text or "", text or "", quoted])
 
         lines = [",".join(map(field, row[:-1])) for row in self.records(entity, count)]
-        broken = ["", " ", "\r", "a\rb,c", '"open,quote', '"a"b"c,d', "x," * 12, ",".join(entity.fields)]
-        return csv_text(entity, *lines, *broken)
+        broken = ["", " ", "\r", "a\rb,c", '"open,quote', '"a"b"c,d', "x," * 12]
+        return csv_text(entity, *lines, *broken, ",".join(entity.fields))
 
     def objects(self, entity: Entity, count: int = 15) -> list[dict]:
         rows = [dict(zip(entity.fields, row, strict=False)) for row in self.records(entity, count)]
@@ -87,7 +93,11 @@ class _Sender:
 def awkward_records() -> dict[Entity, list[tuple]]:
     sender = _Sender(seed=1)
     counts = [1200, 200, 40, 12, 60]
-    return {e: sender.records(e, count) for e, count in zip(ENTITIES, counts, strict=True)}
+    records = {e: sender.records(e, count) for e, count in zip(ENTITIES, counts, strict=True)}
+    for number, dates in enumerate(_MISTYPED_STAYS):
+        for night in (FIRST_DAY, LAST_NIGHT):
+            records[ADMISSIONS].append(admission(f"M{number}", *dates, run_date=night))
+    return records
 
 
 def awkward_drops() -> dict[date, dict[str, str]]:
@@ -99,7 +109,7 @@ def awkward_drops() -> dict[date, dict[str, str]]:
 
     first = complete()
     json_lines = [json.dumps(item) for item in sender.objects(ADMISSIONS)]
-    json_lines += ["", " \t\r", "[]", "null", '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"admission_id": "A']
+    json_lines += ["", " \t\r", "[]", "null", '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"adm']
     drops = [
         first | {"notes.txt": "hello\n", ".csv": "no name\n", "old/patients.csv": "x\n"},
         {name: text.replace("\n", "\r\n") for name, text in complete().items()}

@@ -18,7 +18,9 @@ NIGHT = date(2024, 6, 1)
 TABLES = [*(f"raw_{entity.name}" for entity in ENTITIES), "drop_files", "drop_lines"]
 
 
-def admission(admission_id="A1", admitted="2024-01-01", discharged="2024-01-03", **changes) -> tuple:
+def admission(
+    admission_id="A1", admitted="2024-01-01", discharged="2024-01-03", **changes
+) -> tuple:
     """A made-up raw admission; any field can be set by its name."""
     values = (admission_id, "P1", "D1", "W1", "T1", admitted, discharged, "false", NIGHT)
     record = dict(zip([*ADMISSIONS.fields, "run_date"], values, strict=True))

@@ -85,7 +85,8 @@ def test_the_other_date_or_the_plausible_stay_decides(spark):
     for _ in range(300):
         admitted = date(2024, 1, 1) + timedelta(rng.randrange(300))
         discharged = admitted + timedelta(rng.randrange(1, 9))
-        usual.append(admission("U", str(admitted), str(discharged), run_date=discharged + timedelta(1)))
+        sent = discharged + timedelta(1)
+        usual.append(admission("U", str(admitted), str(discharged), run_date=sent))
     doubtful = [
         admission("plausible as loaded", "03/04/2024", "06/04/2024", run_date=date(2024, 4, 7)),
         admission("plausible swapped", "04/03/2024", " 4/6/2024", run_date=date(2024, 4, 7)),

@@ -13,6 +13,8 @@ from wardmart.functions import dates, numbers, records, text
 from wardmart.mart.models import age_band, cost_band
 from wardmart.sources.scratch import small_table
 
+WHITE_SPACE = [chr(code) for code in range(0x10000) if chr(code).isspace()]
+
 in_bulk = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
 
@@ -32,11 +34,16 @@ def assert_maps(spark, function, cases: dict, data_type="string"):
 
 
 @in_bulk
-@given(texts_of(*text.WHITE_SPACE, *"a~!é\x00\x7f", "\N{ZERO WIDTH SPACE}", longest=5))
+@given(texts_of(*WHITE_SPACE, *"a~!é\x00\x7f", "\N{ZERO WIDTH SPACE}", longest=5))
 def test_strip_matches_python(spark, values):
     assert evaluate(spark, text.strip, values) == [value.strip() for value in values]
 
 
+def test_long_inner_white_space_is_kept(spark):
+    inner = "é" + " " * 500_000 + "é"
+    assert evaluate(spark, text.strip, [f"\t{inner}\xa0"]) == [inner]
+
+
 @in_bulk
 @given(texts_of(*"aZßẞéÉǆǅİıŉʼﬁЖжª3_'- \t中", "\N{DESERET SMALL LETTER LONG I}"))
 def test_letter_case_matches_python(spark, values):
@@ -56,7 +63,8 @@ def test_only_absent_text_gets_the_default(spark):
 
 def test_flag_is_true_only_for_the_bare_word(spark):
     false = dict.fromkeys([" true", "true\n", "1", "yes", "", None], False)
-    assert_maps(spark, lambda value: text.spells(value, "true"), {"true": True, "tRUE": True} | false)
+    cases = {"true": True, "tRUE": True} | false
+    assert_maps(spark, lambda value: text.spells(value, "true"), cases)
 
 
 def test_integers(spark):
@@ -106,8 +114,8 @@ def test_standard_dates_match_python(spark):
 
 
 def test_dates_with_anything_extra_are_unreadable(spark):
-    extras = ["2024-01-05 10:00", "2024-01-05\n", "+2024-01-05", "12024-01-05", "2024", "1/2-2024", ""]
-    assert_maps(spark, dates.parse_date, dict.fromkeys([*extras, "２０２４-01-05", None]))
+    extras = ["2024-01-05 10:00", "2024-01-05\n", "+2024-01-05", "12024-01-05", "2024", "1/2-2024"]
+    assert_maps(spark, dates.parse_date, dict.fromkeys([*extras, "２０２４-01-05", "", None]))
 
 
 def test_ambiguity(spark):
@@ -130,7 +138,8 @@ def test_csv_splitting_matches_python(spark, lines):
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
-    assert evaluate(spark, records.split_csv, ['x,"' + 'a,""' * 200_000]) == [["x", 'a,"' * 200_000]]
+    line = 'x,"' + 'a,""' * 200_000
+    assert evaluate(spark, records.split_csv, [line]) == [["x", 'a,"' * 200_000]]
 
 
 @in_bulk
@@ -156,7 +165,11 @@ def test_json_objects_are_as_strict_as_python(spark, values):
         ('{"a": "first", "a": " last\\t"}', [(" last\t",)]),
         ('{"a": "first", "a": null}', [(None,)]),
         # Deliberately malformed.
-        *((bad, None) for bad in ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"b": "\t"}']),
+        ("{'a': 1}", None),
+        ('{"a": NaN}', None),
+        ('{"a": 01}', None),
+        ('{"a": 1,}', None),
+        ('{"b": "\t"}', None),
     ],
 )
 def test_json_values(spark, value, expected):

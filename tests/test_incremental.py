@@ -61,7 +61,7 @@ def test_merges_do_not_depend_on_batch_order_or_repeats(warehouse, history):
 
 def test_a_correction_moves_its_row_even_after_a_stop(spark, warehouse):
     table = merge.merged_admissions(warehouse)
-    first = [admission("A1", "2024-01-05"), admission("A2", "2024-02-05"), admission("A3", "2024-03-05")]
+    first = [admission(f"A{month}", f"2024-0{month}-05") for month in (1, 2, 3)]
     merge.merge_admissions(warehouse, raw(spark, first))
     untouched = files_of(table, "2024-03-01")
     corrections = [("A1", "2024-02-07"), ("A3", "never"), (" ", "2024-02-07")]

@@ -10,10 +10,12 @@ import pytest
 from tests.awkward_data import BOM
 from tests.support import NIGHT, complete_drop, csv_text, rows_of, session_settings, write_files
 from wardmart.entities import ADMISSIONS, DEPARTMENTS, ENTITIES, PATIENTS
+from wardmart.ingest.filing import file_drops, scan_run_date
 from wardmart.ingest.landing import Landing, LandingError, land_drop
 from wardmart.ingest.load import RowCounts, load_drop
 from wardmart.ingest.records import csv_records, json_records
 from wardmart.ingest.validation import INCOMPLETE, InvalidDropError, classify_files, validate_drop
+from wardmart.reports.queries import avg_stay_by_department
 from wardmart.sources import files
 from wardmart.sources.drop_folder import DropFolder
 from wardmart.sources.json_arrays import read_pieces
@@ -24,11 +26,12 @@ BAD = "A2,P1,D1,W1,T1,2024-01-01"
 
 def land(warehouse, drop: dict[str, str], run_date: date = NIGHT) -> DropFolder:
     write_files(f"{warehouse.raw_folder}/{run_date}", drop)
-    return DropFolder(warehouse.spark, warehouse.raw_folder)
+    return warehouse.drops()
 
 
 def contents(root: str) -> dict[str, str]:
-    return {p.name: p.read_bytes().decode() for p in Path(root, str(NIGHT)).iterdir() if p.is_file()}
+    paths = Path(root, str(NIGHT)).iterdir()
+    return {path.name: path.read_bytes().decode() for path in paths if path.is_file()}
 
 
 def test_landing_copies_data_files_unchanged(warehouse, tmp_path):
@@ -70,7 +73,8 @@ def test_files_are_copied_in_ranges_or_streamed(spark, tmp_path, monkeypatch, at
     vanished = files.StoredFile("4", f"file:{tmp_path}/parts/4", 5)
     whole, broken = (f"file:{tmp_path}/out/{name}" for name in ("whole", "broken"))
     write_files(tmp_path / "out", {"broken": "older copy"})
-    errors = files.copy_files(spark, {whole: sources, broken: [sources[0], vanished]}, range_bytes=7)
+    targets = {whole: sources, broken: [sources[0], vanished]}
+    errors = files.copy_files(spark, targets, range_bytes=7)
     assert list(errors) == [broken]
     found = {path.name: path.read_text() for path in (tmp_path / "out").iterdir()}
     assert found == {"whole": "".join(texts.values()), "broken": "older copy"}
@@ -96,7 +100,7 @@ def test_validation_needs_a_data_file_but_not_every_entity(warehouse):
 
 @pytest.mark.parametrize("file_count", [1, 5])
 @pytest.mark.parametrize("max_partitions", [2, 1000])
-def test_only_the_first_line_is_skipped_however_files_are_split(warehouse, file_count, max_partitions):
+def test_a_split_file_loses_only_its_first_line(warehouse, file_count, max_partitions):
     header = ",".join(DEPARTMENTS.fields)
     lines = [header if number % 3 == 0 else f"W{number},ward" for number in range(200)]
     names = [f"departments_{number}.csv" for number in range(file_count)]
@@ -124,7 +128,7 @@ def tricky_objects() -> list[dict]:
     rng = random.Random(17)
     names = ["".join(rng.choices('\\\\""[]{},é\n', k=rng.randrange(12))) for _ in range(60)]
     return [
-        {"department_id": f"W{number}", "department_name": name, "nested": [{"a": 1}, {"b": [2, 3]}]}
+        {"department_id": f"W{number}", "department_name": name, "more": [{"a": 1}, {"b": [2, 3]}]}
         for number, name in enumerate(names)
     ]
 
@@ -147,8 +151,8 @@ def test_a_large_json_array_is_read_in_pieces(warehouse, piece_bytes):
 @pytest.mark.parametrize("piece_bytes", [1, 10**6])
 def test_one_flaw_makes_a_whole_json_file_corrupt(warehouse, piece_bytes):
     # Deliberately malformed; each * stands for two good objects.
-    flawed = ["[*,]", "[,*]", "[*,,*]", "[* *]", "[*,3,*]", "[*,null]", "[*", "[*]]", "[*],[*]", "*"]
-    flawed += ["[[*]]", f"{BOM}[*]", "[*] x", '[*,"]']
+    flawed = ["[*,]", "[,*]", "[*,,*]", "[* *]", "[*,3,*]", "[*,null]", "[*", "[*]]", "[*],[*]"]
+    flawed += ["*", "[[*]]", f"{BOM}[*]", "[*] x", '[*,"]']
     good = '{"department_id": "W1"},\n{"department_id": "W2"}'
     drop = {f"departments_{n}.json": text.replace("*", good) for n, text in enumerate(flawed)}
     drops = land(warehouse, drop | {"departments.jsonl": BOM + "{}\n"})
@@ -159,15 +163,16 @@ def test_one_flaw_makes_a_whole_json_file_corrupt(warehouse, piece_bytes):
 
 def test_a_load_replaces_the_tables_and_keeps_dead_letters_by_night(warehouse):
     later, loaded_at = date(2024, 6, 2), datetime(2024, 6, 2, 1, tzinfo=UTC)
-    land(warehouse, complete_drop(GOOD, GOOD, BAD) | {"admissions_2.csv": csv_text(ADMISSIONS, GOOD)})
+    second_file = {"admissions_2.csv": csv_text(ADMISSIONS, GOOD)}
+    land(warehouse, complete_drop(GOOD, GOOD, BAD) | second_file)
     counts = load_drop(warehouse, NIGHT)
     assert (counts[ADMISSIONS], counts[PATIENTS]) == (RowCounts(2, 1), RowCounts(1, 0))
 
     next_drop = complete_drop(GOOD.replace("A1", "A9")) | {"patients.csv": csv_text(PATIENTS)}
     land(warehouse, next_drop, later)
     load_drop(warehouse, later, loaded_at)
-    stored = warehouse.staging(ADMISSIONS).read()
-    assert rows_of(stored, "admission_id", "readmission_flag", "ingested_at") == [("A9", True, loaded_at)]
+    columns = ("admission_id", "readmission_flag", "ingested_at")
+    assert rows_of(warehouse.staging(ADMISSIONS).read(), *columns) == [("A9", True, loaded_at)]
     assert warehouse.staging(PATIENTS).read().isEmpty()
     assert rows_of(warehouse.dead_letters.read(), "run_date", "admission_id") == [(NIGHT, "A2")]
 
@@ -176,6 +181,22 @@ def test_a_load_replaces_the_tables_and_keeps_dead_letters_by_night(warehouse):
     assert warehouse.dead_letters.read().isEmpty()
 
 
+def test_filed_drops_form_a_history_that_queries_can_read(warehouse):
+    later, invalid = date(2024, 6, 2), date(2024, 6, 3)
+    land(warehouse, complete_drop(GOOD, BAD))
+    as_json = json.dumps(dict(zip(ADMISSIONS.fields, GOOD.split(","), strict=True)))
+    land(warehouse, {"admissions.jsonl": f"{as_json}\nnot JSON\n"}, later)
+    land(warehouse, complete_drop(GOOD) | {"doctors.csv": ""}, invalid)
+    assert file_drops(warehouse) == file_drops(warehouse) == [NIGHT, later]
+    report = avg_stay_by_department(warehouse.spark, warehouse.history_folder)
+    assert rows_of(report) == [("W1", "Icu", 2, 4, 2.0)]
+
+    land(warehouse, {"admissions.jsonl": ""}, later)
+    assert file_drops(warehouse, first=later) == [later]
+    counts = [scan_run_date(warehouse, ADMISSIONS, night).count() for night in (NIGHT, later)]
+    assert counts == [2, 0]
+
+
 def test_a_load_with_a_missing_file_writes_nothing(warehouse):
     drop = complete_drop(GOOD)
     del drop["doctors.csv"]

@@ -112,7 +112,7 @@ def test_segments_are_compact(spark, data_dir):
 def test_risk_features_ignore_later_stays(spark, data_root):
     history = History(spark, str(data_root / "sf0.001"))
     earlier = [admission("A1"), admission("A2", "2024-01-20", "2024-01-22")]
-    later = [admission("A3", "2024-01-20", "2024-01-21"), admission("A4", "2024-02-01", "2024-02-02")]
+    later = [admission("A3", "2024-01-20", "2024-01-21"), admission("A4", "2024-02-01")]
 
     def examples(rows):
         stays = current_stays(clean_admissions(raw(spark, rows)))
@@ -132,6 +132,7 @@ def test_forecast_learns_weekdays_and_nothing_after_the_cutoff(spark):
     future = [("busy", cutoff + timedelta(1))] * 5000 + [("new", cutoff + timedelta(2))]
     fact = small_table(spark, past + future, "department_id string, admission_date date")
     departments = small_table(spark, [("busy",), ("new",)], "department_id string")
-    for department, day, _, predicted in forecast.forecast_admissions(fact, departments, cutoff).collect():
+    result = forecast.forecast_admissions(fact, departments, cutoff)
+    for department, day, _, predicted in result.collect():
         usual = 0 if department == "new" else 10 if day.weekday() >= 5 else 40
         assert predicted == pytest.approx(usual, abs=1.5)

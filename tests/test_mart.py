@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NIGHT, admission, raw, rows_of
+from tests.support import NIGHT, admission, assert_same_table, defined_result, raw, rows_of
 from wardmart.cleansing.admissions import clean_admissions, screen_admissions, stamp_ingested_at
 from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.entities import ADMISSIONS, ENTITIES, STAY_SCHEMA
@@ -15,6 +15,7 @@ from wardmart.history import History
 from wardmart.mart.models import Star, fact_admissions
 from wardmart.mart.publish import build_mart, read_fact_period, store_model
 from wardmart.quality import checks, suite
+from wardmart.reports.publish import publish_reports
 from wardmart.sources.scratch import small_table
 
 
@@ -25,7 +26,8 @@ def history(spark, data_root) -> History:
 
 def store_fact(warehouse, *days: str) -> None:
     records = raw(warehouse.spark, [admission(day, day, day) for day in days])
-    store_model(warehouse, ADMISSIONS, stamp_ingested_at(fact_admissions(clean_admissions(records))))
+    fact = fact_admissions(clean_admissions(records))
+    store_model(warehouse, ADMISSIONS, stamp_ingested_at(fact))
 
 
 def test_day_30_is_a_readmission_and_day_31_is_not(spark):
@@ -57,7 +59,8 @@ def test_a_rebuild_leaves_no_stale_month(warehouse):
     store_fact(warehouse, "2024-01-15", "2024-02-15")
     store_fact(warehouse, "0001-01-01", "2024-02-20", "9999-12-31")
     assert warehouse.fact.partitions() == [date.min, date(2024, 2, 1), date(9999, 12, 1)]
-    assert [day for (day,) in rows_of(warehouse.fact.read(), "admission_date")][::2] == [date.min, date.max]
+    days = rows_of(warehouse.fact.read(), "admission_date")
+    assert days == [(date.min,), (date(2024, 2, 20),), (date.max,)]
 
 
 def test_a_period_is_read_from_its_own_months_only(warehouse):
@@ -79,6 +82,14 @@ def test_models_are_published_as_tables_and_staging_as_views(spark, warehouse, h
         assert spark.table(f"stg_{entity.name}").count() == staged[entity].count()
 
 
+def test_reports_are_published_from_the_stored_mart(warehouse, history):
+    build_mart(warehouse, history.staged())
+    published = publish_reports(warehouse)
+    assert not published.pop("patient_sketches").read().isEmpty()
+    for name, table in published.items():
+        assert_same_table(table.read(), defined_result(name, history.data_dir))
+
+
 def test_a_rerun_replaces_only_its_own_dead_letters(spark, warehouse):
     other_night = date(2024, 6, 2)
     first = [admission("A1", "soon"), admission("A2", None, doctor_id=None, run_date=other_night)]
@@ -90,7 +101,8 @@ def test_a_rerun_replaces_only_its_own_dead_letters(spark, warehouse):
 
 
 def test_only_the_null_check_reports_nulls(spark):
-    rows = small_table(spark, [(None, None), (None, None), ("", -1), ("", 0), ("a", 9)], "k string, n int")
+    values = [(None, None), (None, None), ("", -1), ("", 0), ("a", 9)]
+    rows = small_table(spark, values, "k string, n int")
     parent = small_table(spark, [("a",)], "k string")
     assert rows_of(checks.check_unique(rows, "k")) == [("", 2)]
     assert checks.check_not_null(rows, "k", "n").count() == 4

@@ -39,8 +39,9 @@ def events(spark):
 @pytest.mark.parametrize("within_days", [0, 1, 30])
 def test_recurrences_match_a_plain_window(events, within_days):
     previous = F.lag("day").over(Window.partitionBy("key").orderBy("day", "tie"))
-    expected = events.withColumn("flag", (F.datediff("day", previous) <= within_days).eqNullSafe(True))
-    assert_same_table(flag_recurrences(events, "key", "day", ["tie"], within_days, "flag"), expected)
+    recurs = (F.datediff("day", previous) <= within_days).eqNullSafe(True)
+    actual = flag_recurrences(events, "key", "day", ["tie"], within_days, "flag")
+    assert_same_table(actual, events.withColumn("flag", recurs))
 
 
 @pytest.mark.parametrize("slices", [1, 7, 90])

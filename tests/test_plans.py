@@ -89,7 +89,8 @@ def test_a_mended_older_drop_does_not_set_the_tables_back(warehouse):
 def test_a_backfill_reads_its_range_and_keeps_the_rest_aside(warehouse):
     land(warehouse, {FIRST: drop_of("A1"), SECOND: drop_of("A1", " "), FOURTH: drop_of("A4")})
     # The second line is deliberately cut off.
-    land(warehouse, {THIRD: drop_of("A1") | {"admissions.jsonl": '{"admission_id": "A5"}\n{"adm\n'}})
+    json_lines = '{"admission_id": "A5"}\n{"adm\n'
+    land(warehouse, {THIRD: drop_of("A1") | {"admissions.jsonl": json_lines}})
     backfill.backfill_admissions(warehouse, SECOND, THIRD)
     history = backfill.admission_history(warehouse).read()
     seen = rows_of(history, "admission_id", "first_run_date", "run_date", "drop_count")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NIGHT, complete_drop, physical_plan, session_settings, write_files
-from wardmart.entities import ADMISSIONS, ENTITIES
+from wardmart.entities import ENTITIES
 from wardmart.history import History
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import classify_files
@@ -43,7 +43,8 @@ def skewed(spark):
 
 @pytest.fixture
 def dimension(spark) -> DataFrame:
-    return spark.range(ROWS // 8).groupBy(F.expr("string(id) AS key")).agg(F.max("id").alias("value"))
+    keys = spark.range(ROWS // 8).groupBy(F.expr("string(id) AS key"))
+    return keys.agg(F.max("id").alias("value"))
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -102,7 +103,7 @@ def test_dates_are_parsed_once(spark, history):
 
 def test_filters_and_projections_reach_the_scan(spark, history):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        one_night = physical_plan(history.raw(ADMISSIONS, date(2023, 5, 1)))
+        one_night = physical_plan(history.admissions.where(F.col("run_date") == date(2023, 5, 1)))
         by_age = physical_plan(reports.stay_percentiles(spark, history.data_dir))
     assert "EqualTo(run_date,2023-05-01)" in one_night
     assert "ReadSchema: struct<patient_id:string,age:string,run_date:date>" in by_age

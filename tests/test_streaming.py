@@ -62,7 +62,7 @@ def stop_after_writing(job: StreamJob) -> None:
         ("stream_readmission_chains", readmissions.readmission_chains),
     ],
 )
-def test_scattered_arrival_and_a_repeated_batch_change_nothing(warehouse, history, inbox, name, define):
+def test_arrival_order_and_repeats_change_nothing(warehouse, history, inbox, name, define):
     if define is totals.treatment_spend:
         define = partial(define, patients=history.patients, treatments=history.treatments)
     for number in range(3):

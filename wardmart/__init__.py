@@ -1,3 +1,11 @@
 """Wardmart turns nightly drops of hospital records into a tested star schema and its reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with their job, so executors need only NumPy
+# and PyArrow and not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

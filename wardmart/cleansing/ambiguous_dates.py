@@ -43,8 +43,9 @@ class DateHabits:
     @classmethod
     def learn(cls, certain: DataFrame) -> "DateHabits":
         stay, lag = _bin("admission_date", "discharge_date"), _bin("discharge_date", "run_date")
+        histogram = certain.groupBy(stay, lag, "proven").count()
         habits = cls(Counter(), Counter(), Counter())
-        for stay_bin, lag_bin, order, count in certain.groupBy(stay, lag, "proven").count().collect():
+        for stay_bin, lag_bin, order, count in histogram.collect():
             habits.stays[stay_bin] += count
             habits.lags[lag_bin] += count
             habits.orders[order] += count

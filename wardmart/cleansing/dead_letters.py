@@ -14,10 +14,6 @@ def store_dead_letters(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """
     table = warehouse.dead_letters
     rejects = materialize(rejected(screened))
-    emptied = []
-    if stored := set(table.partitions()):
-        nights = screened.select("run_date").distinct()
-        flawless = nights.join(rejects.select("run_date").distinct(), "run_date", "anti")
-        emptied = [night.run_date for night in flawless.collect() if night.run_date in stored]
-    table.replace_partitions(rejects, emptied)
+    nights = screened.select("run_date").distinct().collect() if table.partitions() else []
+    table.replace_partitions(rejects, [night.run_date for night in nights])
     return rejects

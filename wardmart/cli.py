@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from wardmart.catalog import all_queries
 from wardmart.incremental.reprocess import reprocess_dead_letters
+from wardmart.ingest.filing import file_drops
 from wardmart.ingest.landing import land_drop
 from wardmart.ingest.load import load_drop
 from wardmart.ingest.validation import LOADED, InvalidDropError, validate_drop
@@ -17,6 +18,7 @@ from wardmart.plans.backfill import backfill_admissions
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import run_night
 from wardmart.quality.suite import QualityError, verify_mart
+from wardmart.reports.publish import publish_reports
 from wardmart.session import start_session
 from wardmart.sources.warehouse import Warehouse
 
@@ -48,6 +50,8 @@ _JOBS: dict[str, tuple[Callable, list[str]]] = {
     "load": (load_drop, ["run_date"]),
     "build": (build_mart, ["database"]),
     "test": (verify_mart, []),
+    "reports": (publish_reports, []),
+    "file": (file_drops, ["first", "last"]),
     "catch-up": (catch_up, []),
     "backfill": (backfill_admissions, ["first", "last"]),
     "reprocess": (reprocess_dead_letters, []),

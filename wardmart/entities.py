@@ -26,6 +26,11 @@ class Entity:
         """The file that a nightly load reads for this entity."""
         return f"{self.name}.csv"
 
+    @property
+    def raw_table(self) -> str:
+        """The file or folder that holds this entity's part of the record history."""
+        return f"raw_{self.name}.parquet"
+
     @property
     def raw_schema(self) -> str:
         """Uncleaned records: null means that a field was absent, blank that it was sent empty."""

@@ -1,7 +1,8 @@
 """Reading dates from text, and calendar arithmetic."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,3 +79,9 @@ def length_of_stay(admitted: Column | str, discharged: Column | str) -> Column:
 def month_of(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Like `isin`, which can't pass on Python dates before the year 1000, as typing errors give."""
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters, of which U+3000 is the last, and U+001C to U+001F.
-WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
-
+# The Unicode White_Space characters and the four ASCII separators.
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# The look-behind keeps the search linear on a long run of inner white space.
+_SURROUNDING_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -13,11 +14,11 @@ def strip(text: Column) -> Column:
     """Remove surrounding white space of every kind; Spark's `trim` removes only spaces.
 
     Nearly all values begin and end in visible ASCII, and testing for that is several times
-    cheaper than searching the set of white space characters.
+    cheaper than the regular expression.
     """
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _SURROUNDING_SPACE, ""))
 
 
 def clean_text(text: Column, default: str = "") -> Column:
@@ -36,11 +37,13 @@ def capitalize(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize every run of cased letters: "d'vel 3rd ICU" gives "D'Vel 3Rd Icu".
 
-    `initcap` starts a word only after a space, so each run borrows one for the duration.
+    `initcap` starts a word only after a space. Unless the text is just letters and spaces, each
+    run therefore borrows a space for the duration.
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
     # U+02BC is the one uncased character that a capital can begin with (that of U+0149).
-    return F.regexp_replace(F.initcap(spaced), rf" (?=\x{{02BC}}?{_CASED_LETTER})", "")
+    titled = F.regexp_replace(F.initcap(spaced), rf" (?=\x{{02BC}}?{_CASED_LETTER})", "")
+    return F.when(text.rlike(r"\A[\p{LC} ]*+\z"), F.initcap(text)).otherwise(titled)
 
 
 def spells(text: Column, *words: str) -> Column:

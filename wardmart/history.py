@@ -18,6 +18,7 @@ from wardmart.entities import (
     Entity,
 )
 from wardmart.mart import models
+from wardmart.operators.sizing import spread_if_small
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,13 @@ class History:
     spark: SparkSession
     data_dir: str
 
-    def raw(self, entity: Entity, run_date: date | None = None) -> DataFrame:
-        """The entity's records as they were sent: all of them, or those of one night."""
-        path = f"{self.data_dir}/raw_{entity.name}.parquet"
-        records = self.spark.read.schema(entity.raw_schema).parquet(path)
-        return records if run_date is None else records.where(F.col("run_date") == run_date)
+    def raw(self, entity: Entity) -> DataFrame:
+        """The entity's records as they were sent."""
+        return spread_if_small(self._scan(entity), entity.key, "run_date")
+
+    def _scan(self, entity: Entity) -> DataFrame:
+        path = f"{self.data_dir}/{entity.raw_table}"
+        return self.spark.read.schema(entity.raw_schema).parquet(path)
 
     def cleaned(self, entity: Entity) -> DataFrame:
         raw = self.raw(entity)
@@ -80,7 +83,7 @@ class History:
 
     def run_date_span(self, entity: Entity = ADMISSIONS) -> tuple[date, date]:
         """The oldest and the newest run date; today twice if there are no records."""
-        oldest, newest = self.raw(entity).agg(F.min("run_date"), F.max("run_date")).first()
+        oldest, newest = self._scan(entity).agg(F.min("run_date"), F.max("run_date")).first()
         return oldest or date.today(), newest or date.today()
 
     def newest_run_date(self) -> date:

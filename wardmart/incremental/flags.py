@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import stamp_ingested_at
-from wardmart.functions.dates import month_of
+from wardmart.functions.dates import is_one_of, month_of
 from wardmart.mart.models import READMISSION_DAYS, fact_admissions
 from wardmart.operators.projection import union_all
 from wardmart.sources.journal import PartitionEditor
@@ -29,30 +29,30 @@ def refresh_readmission_flags(warehouse: Warehouse, admissions: DataFrame) -> li
         stamp_ingested_at(admissions).withColumn("admission_month", month_of("admission_date"))
     )
     nights, days = increment.agg(F.collect_set("run_date"), F.collect_set("admission_date")).first()
-    nearby = table.read().where(F.col("admission_month").isin(_months_within_reach(days)))
-    known_nights = nearby.where(F.col("run_date").isin(nights)).select("run_date").distinct()
-    new_nights = set(nights) - {night.run_date for night in known_nights.collect()}
+    nearby = table.read().where(is_one_of("admission_month", _months_within_reach(days)))
+    known_nights = nearby.where(is_one_of("run_date", nights)).select("run_date").distinct()
+    new_nights = set(nights) - {night for (night,) in known_nights.collect()}
     if not new_nights:
         return []
+    added = increment.where(is_one_of("run_date", new_nights))
+    refreshed = materialize(_reflag(nearby, added, max(new_nights)))
+    changed = refreshed.where("readmission_flag IS DISTINCT FROM stored_flag")
+    months = sorted(month for (month,) in changed.select("admission_month").distinct().collect())
+    editor.rewrite(months, refreshed.where(is_one_of("admission_month", months)))
+    return months
+
 
-    added = increment.where(F.col("run_date").isin(new_nights))
-    together = union_all([nearby.withColumnRenamed("readmission_flag", "stored_flag"), added])
-    refreshed = materialize(
-        fact_admissions(together, further_ties=["run_date", "stored_flag"])
-        # A stored readmission stays one, even if the admission before it lies in an unread month.
-        .withColumn("readmission_flag", F.expr("readmission_flag OR stored_flag IS TRUE"))
-        .withColumn("changed", F.expr("readmission_flag IS DISTINCT FROM stored_flag"))
-        .withColumn(
-            "reflagged_on",
-            F.when(F.expr("readmission_flag AND NOT stored_flag"), max(new_nights)).otherwise(
-                F.col("reflagged_on")
-            ),
-        )
+def _reflag(stored: DataFrame, added: DataFrame, today: date) -> DataFrame:
+    """Both kinds of row with their new flag beside the `stored_flag`, which added rows lack."""
+    together = union_all([stored.withColumnRenamed("readmission_flag", "stored_flag"), added])
+    turned = F.expr("readmission_flag AND NOT stored_flag")
+    return fact_admissions(together, further_ties=["run_date", "stored_flag"]).withColumns(
+        {
+            # A readmission stays one, even if the admission before it lies in an unread month.
+            "readmission_flag": F.expr("readmission_flag OR stored_flag IS TRUE"),
+            "reflagged_on": F.when(turned, today).otherwise(F.col("reflagged_on")),
+        }
     )
-    changed_months = refreshed.where("changed").select("admission_month").distinct().collect()
-    months = sorted(row.admission_month for row in changed_months)
-    editor.rewrite(months, refreshed.where(F.col("admission_month").isin(months)))
-    return months
 
 
 def _months_within_reach(days: Iterable[date]) -> set[date]:

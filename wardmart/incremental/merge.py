@@ -9,7 +9,7 @@ from wardmart.cleansing.admissions import accepted, require_admission_id, screen
 from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.cleansing.masters import clean_patients
 from wardmart.entities import PATIENTS, STAY_SCHEMA
-from wardmart.functions.dates import month_of
+from wardmart.functions.dates import is_one_of, month_of
 from wardmart.mart.models import age_band, current_stays
 from wardmart.operators.latest import latest_per_key
 from wardmart.session import run_together
@@ -49,7 +49,7 @@ def upsert(
     stored, incoming = table.read(), materialize(settle(batch))
     versions = stored.join(incoming, key, "semi").unionByName(incoming)
     concerned = [row[0] for row in versions.select(table.partition_by).distinct().collect()]
-    neighbours = stored.where(F.col(table.partition_by).isin(concerned))
+    neighbours = stored.where(is_one_of(table.partition_by, concerned))
     editor.rewrite(concerned, settle(neighbours.unionByName(incoming)))
 
 

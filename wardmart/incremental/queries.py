@@ -30,7 +30,7 @@ def merge_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after the newest month's arrivals were added, and what that did to each row."""
+    """The stored fact after adding the newest month's arrivals, and what that did to each row."""
     history, warehouse = History(spark, data_dir), Warehouse.temporary(spark)
     month_start = history.newest_run_date().replace(day=1)
     raw, is_new = history.raw(ADMISSIONS), F.col("run_date") >= month_start

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import screen_admissions
 from wardmart.entities import ADMISSIONS, ENTITIES, MASTERS, Entity
+from wardmart.functions.dates import is_one_of
 from wardmart.ingest.load import RowCounts
 from wardmart.ingest.records import csv_lines, csv_records
 from wardmart.ingest.validation import LOADED, Drops, Verdict, classify_files, verdicts
@@ -25,7 +26,9 @@ def _audit_rows(verdict: Verdict, counts: Mapping[Entity, RowCounts]) -> list[tu
     return rows
 
 
-def record_night(warehouse: Warehouse, verdict: Verdict, counts: Mapping[Entity, RowCounts]) -> None:
+def record_night(
+    warehouse: Warehouse, verdict: Verdict, counts: Mapping[Entity, RowCounts]
+) -> None:
     """Replace the night's audit rows. Jobs do this last, so it also marks the night as finished."""
     table = warehouse.load_audit
     rows = small_table(warehouse.spark, _audit_rows(verdict, counts), table.schema)
@@ -42,13 +45,13 @@ def loaded_nights(warehouse: Warehouse) -> set[date]:
 def main_files(drops: Drops, run_dates: list[date]) -> DataFrame:
     """The classified files that a load of these drops reads."""
     is_main = F.col("file_path").isin([entity.main_file for entity in ENTITIES])
-    return classify_files(drops).where(is_main & F.col("run_date").isin(run_dates))
+    return classify_files(drops).where(is_main & is_one_of("run_date", run_dates))
 
 
 def audit_drops(warehouse: Warehouse, drops: Drops) -> None:
     """Rebuild the audit rows of past nights from their drops, without loading them again."""
-    judged = verdicts(drops)
-    files = main_files(drops, [verdict.run_date for verdict in judged if verdict.status == LOADED])
+    nights = verdicts(drops)
+    files = main_files(drops, [verdict.run_date for verdict in nights if verdict.status == LOADED])
     admissions = screen_admissions(csv_records(drops, files, [ADMISSIONS]))
     tallies = (
         union_all([admissions, csv_lines(drops, files, MASTERS)])
@@ -57,9 +60,9 @@ def audit_drops(warehouse: Warehouse, drops: Drops) -> None:
         .collect()
     )
     entities = {entity.name: entity for entity in ENTITIES}
-    counts = {verdict.run_date: {} for verdict in judged}
+    counts = {verdict.run_date: {} for verdict in nights}
     for run_date, name, loaded, rejects in tallies:
         counts[run_date][entities[name]] = RowCounts(loaded, rejects)
-    rows = [row for verdict in judged for row in _audit_rows(verdict, counts[verdict.run_date])]
+    rows = [row for verdict in nights for row in _audit_rows(verdict, counts[verdict.run_date])]
     table = warehouse.load_audit
     table.replace_partitions(small_table(warehouse.spark, rows, table.schema))

@@ -58,7 +58,10 @@ def refresh_diff(drops: Drops) -> DataFrame:
         clean_admissions(csv_records(drops, main_files(drops, nights), [ADMISSIONS]))
         .join(comparisons, "run_date")
         .groupBy("newer", "older", *ADMISSION_IDS, *ADMISSION_DATES)
-        .agg(F.expr("any(run_date = newer) AS in_newer"), F.expr("any(run_date = older) AS in_older"))
+        .agg(
+            F.expr("any(run_date = newer) AS in_newer"),
+            F.expr("any(run_date = older) AS in_older"),
+        )
         .groupBy("newer", "older", "admission_id")
         .agg(
             F.when(~F.bool_or("in_older"), "added")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.sources import folders
-from wardmart.sources.drop_folder import DropFolder
 from wardmart.sources.files import StoredFile, copy_files, list_files
 from wardmart.sources.warehouse import Warehouse
 
@@ -75,7 +74,7 @@ def land_drop(warehouse: Warehouse, source: str, run_date: date, archive: bool =
 
 def landed_volume(warehouse: Warehouse) -> DataFrame:
     """The `line_count` and `byte_count` found in the raw folder of each run date."""
-    drops = DropFolder(warehouse.spark, warehouse.raw_folder)
+    drops = warehouse.drops()
     firsts = drops.files.where("size > 0").select("run_date", "size")
     others = drops.later_lines(drops.files).select("run_date", F.lit(0).alias("size"))
     return (

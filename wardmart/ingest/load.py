@@ -15,7 +15,6 @@ from wardmart.entities import ADMISSIONS, ENTITIES, MASTERS, Entity
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import classify_files
 from wardmart.session import run_together
-from wardmart.sources.drop_folder import DropFolder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -50,7 +49,7 @@ def load_drop(
     `before_write` is told of each table about to be written and can stop the load by raising.
     Raises FileNotFoundError, before writing anything, if one of the five files is missing.
     """
-    drops = DropFolder(warehouse.spark, warehouse.raw_folder, [run_date])
+    drops = warehouse.drops([run_date])
     files = classify_files(drops)
     present = {file.file_path for file in files.collect()}
     if missing := [entity.main_file for entity in ENTITIES if entity.main_file not in present]:

@@ -1,13 +1,15 @@
 """Ingestion of the drops that `data_dir` keeps as tables. File jobs run on an unpacked copy."""
 
+from collections.abc import Callable
 from dataclasses import astuple
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.entities import ENTITIES
-from wardmart.ingest import audit, changes, landing, load, records, validation
+from wardmart.entities import ENTITIES, Entity
+from wardmart.ingest import audit, changes, filing, landing, load, records, validation
 from wardmart.operators.projection import union_all
 from wardmart.session import run_together
 from wardmart.sources.drop_folder import DropFolder, dated_folders
@@ -22,7 +24,12 @@ _LANDING_SCHEMA = (
 
 def _unpacked(spark: SparkSession, data_dir: str, path_pattern: str = "%") -> DropFolder:
     tables = DropTables(spark, data_dir)
-    return DropFolder(spark, tables.unpack(tables.files.where(F.col("file_path").like(path_pattern))))
+    wanted = tables.files.where(F.col("file_path").like(path_pattern))
+    return DropFolder(spark, tables.unpack(wanted))
+
+
+def _stacked(rows_of: Callable[[Entity], DataFrame]) -> DataFrame:
+    return union_all(rows_of(e).select(F.lit(e.name).alias("entity"), "*") for e in ENTITIES)
 
 
 def land_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drop, how its files fared in the header check and whether it may be loaded."""
-    return validation.judge_drops(_unpacked(spark, data_dir)).select(
+    return validation.summarize_drops(_unpacked(spark, data_dir)).select(
         "run_date", "file_count", "ok_files", "failed_files", "skipped_files", "passed"
     )
 
@@ -69,8 +76,16 @@ def load_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     if nights := validation.loadable_dates(drops):
         drops.unpack(audit.main_files(drops, nights[-1:]), warehouse.raw_folder)
         load.load_drop(warehouse, nights[-1])
-    tables = (warehouse.staging(e).read().select(F.lit(e.name).alias("entity"), "*") for e in ENTITIES)
-    return union_all(tables).drop("run_date", "ingested_at")
+    return _stacked(lambda entity: warehouse.staging(entity).read()).drop("run_date", "ingested_at")
+
+
+def scan_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File all valid drops in the record history, and read back the newest night's records."""
+    warehouse = Warehouse.temporary(spark)
+    DropTables(spark, data_dir).unpack(root=warehouse.raw_folder)
+    newest = max(filing.file_drops(warehouse), default=date.min)
+    night = _stacked(lambda entity: filing.scan_run_date(warehouse, entity, newest))
+    return night.select(*night.drop("run_date").columns, "run_date")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def json_records(
     return parsed.selectExpr(*FILE_COLUMNS, "record IS NULL AS corrupt", *values)
 
 
+def all_records(drops: DropFolder, files: DataFrame, entity: Entity) -> DataFrame:
+    """One entity's CSV and JSON records together. Only JSON input can be `corrupt`."""
+    from_csv = csv_records(drops, files, [entity]).withColumn("corrupt", F.lit(False))
+    return from_csv.unionByName(json_records(drops, files, [entity]))
+
+
 def _json_lines(drops: DropFolder, files: DataFrame, fields: list[str]) -> DataFrame:
     lines = union_all([drops.first_lines(files), drops.later_lines(files)])
     filled = lines.where(strip_json(F.col("line")) != "")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.entities import ENTITIES
+from wardmart.functions.dates import is_one_of
 from wardmart.functions.records import drop_carriage_return, split_csv
 from wardmart.ingest.landing import LANDABLE_PATH
 from wardmart.operators.projection import evaluate_once, union_all
@@ -91,7 +92,7 @@ def check_headers(drops: Drops) -> DataFrame:
     )
 
 
-def judge_drops(drops: Drops) -> DataFrame:
+def summarize_drops(drops: Drops) -> DataFrame:
     """One row per drop: file counts, whether it `passed`, and the fields of its `Verdict`.
 
     A drop passes if it has a landable file and no failed one. It is loaded only if it also has
@@ -126,7 +127,7 @@ def judge_drops(drops: Drops) -> DataFrame:
 
 def verdicts(drops: Drops) -> list[Verdict]:
     """The verdict on each drop that has any file, oldest first."""
-    rows = judge_drops(drops).select("run_date", "status", "entity_files", "failures").collect()
+    rows = summarize_drops(drops).select("run_date", "status", "entity_files", "failures").collect()
     return sorted((Verdict(*row) for row in rows), key=lambda verdict: verdict.run_date)
 
 
@@ -135,9 +136,15 @@ def loadable_dates(drops: Drops) -> list[date]:
     return [verdict.run_date for verdict in verdicts(drops) if verdict.status == LOADED]
 
 
+def accepted_files(drops: Drops) -> DataFrame:
+    """The classified files of the drops that pass validation."""
+    passed = [verdict.run_date for verdict in verdicts(drops) if verdict.passed]
+    return classify_files(drops).where(is_one_of("run_date", passed))
+
+
 def validate_drop(warehouse: Warehouse, run_date: date) -> Verdict:
     """Check every file landed for `run_date`; raise InvalidDropError unless the drop passes."""
-    found = verdicts(DropFolder(warehouse.spark, warehouse.raw_folder, [run_date]))
+    found = verdicts(warehouse.drops([run_date]))
     verdict = found[0] if found else Verdict(run_date)
     if not verdict.passed:
         raise InvalidDropError(verdict)

@@ -9,10 +9,10 @@ from wardmart.operators.lookup import join_dimensions
 from wardmart.sources.scratch import materialize
 
 
-def patient_summary(fact: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
-    """Admissions, readmissions, days, cost and main department of every known patient."""
+def patient_usage(fact: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Admissions, readmissions, days, cost and main department of every admitted patient."""
     totals = ("admissions", "readmissions", "total_days", "total_cost")
-    usage = (
+    return (
         with_cost(fact, treatments)
         .groupBy("patient_id", "department_id")
         .agg(
@@ -31,8 +31,12 @@ def patient_summary(fact: DataFrame, patients: DataFrame, treatments: DataFrame)
             F.expr("min(struct(-admissions, department_id)).department_id AS main_department_id"),
         )
     )
+
+
+def patient_summary(fact: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
+    """The `patient_usage` of every known patient, with zeros for those never admitted."""
     known = patients.select("patient_id", "age_band", "city")
-    return known.join(usage, "patient_id", "left").fillna(0)
+    return known.join(patient_usage(fact, treatments), "patient_id", "left").fillna(0)
 
 
 def treatment_pairs(fact: DataFrame, treatments: DataFrame, min_patients: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from wardmart.functions.dates import days_between, month_of
 from wardmart.journeys.episodes import by_patient_day, patient_days, stay_end
 from wardmart.mart.models import with_age_band
 from wardmart.operators.lookup import lookup
+from wardmart.sources.scratch import materialize
 
 RETURN_DAYS = 30
 
@@ -45,10 +46,12 @@ def returns_after_discharge(stays: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_returns_by_doctor(stays: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
+def adjusted_returns_by_doctor(
+    stays: DataFrame, patients: DataFrame, doctors: DataFrame
+) -> DataFrame:
     """Each known doctor's returns against those expected from their mix of treatments and ages."""
     case_mix = ["treatment_id", "age_band"]
-    caseloads = (
+    caseloads = materialize(
         with_age_band(with_returns(stays), patients)
         .groupBy("doctor_id", *case_mix)
         .agg(F.count("*").alias("stays"), F.count_if("returned").alias("returns"))

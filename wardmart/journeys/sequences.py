@@ -33,7 +33,7 @@ def readmission_moves(fact: DataFrame) -> DataFrame:
 
 
 def department_flows(fact: DataFrame) -> DataFrame:
-    """From which department to which patients are readmitted, and each flow's share of its origin."""
+    """Readmissions from each department to each, with their share of all from the former."""
     from_origin = F.sum("readmissions").over(Window.partitionBy("from_department_id"))
     return (
         readmission_moves(fact)

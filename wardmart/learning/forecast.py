@@ -1,20 +1,17 @@
 """Forecasting each department's daily admissions."""
 
-import sys
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.sources.scratch import materialize
 
-# Tasks receive this module's code with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 YEAR_DAYS = 365.25
+# One trend and one seasonal shape are assumed to hold for this long.
+TRAINING_DAYS = 4 * 364
 HARMONICS = 2
 # The precision of the prior on every effect: a typical one changes admissions by about a seventh.
 RIDGE = 50.0
@@ -31,13 +28,11 @@ def forecast_admissions(
     Spark reduces the facts to daily counts. Each department's counts up to the cutoff are then
     fitted with a Poisson regression on trend, season and weekday.
     """
-    daily = materialize(
-        fact.groupBy("department_id", F.datediff("admission_date", F.lit(cutoff)).alias("day"))
-        .agg(F.count("*").alias("actual"))
-    )
-    past = daily.where("day <= 0")
+    day = F.datediff("admission_date", F.lit(cutoff)).alias("day")
+    daily = materialize(fact.groupBy("department_id", day).agg(F.count("*").alias("actual")))
+    past = daily.where(F.col("day").between(1 - TRAINING_DAYS, 0))
     first_day = int(past.agg(F.percentile("day", STRAY_SHARE, F.col("actual"))).first()[0] or 0)
-    series = past.groupBy("department_id").agg(F.collect_list(F.struct("day", "actual")).alias("past"))
+    series = past.groupBy("department_id").agg(F.expr("collect_list(struct(day, actual)) AS past"))
 
     @F.arrow_udf("array<double>")
     def extrapolate(histories: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmart.history import History
 from wardmart.journeys.episodes import stay_end
-from wardmart.journeys.patients import patient_summary
+from wardmart.journeys.patients import patient_usage
 from wardmart.journeys.returns import RETURN_DAYS
 from wardmart.learning import forecast, risk, segments, stay_length
 from wardmart.sources.scratch import materialize, scratch_folder
@@ -22,9 +22,12 @@ def readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's discharges with their risk of a return, and whether one followed."""
     history, model_path = History(spark, data_dir), f"{scratch_folder(spark)}/model"
     today = history.newest_run_date()
-    examples = materialize(risk.risk_examples(history.stays, history.patient_ages, history.treatments))
+    examples = materialize(
+        risk.risk_examples(history.stays, history.patient_ages, history.treatments)
+    )
     test_start, end_date = today - TEST_PERIOD, F.col("end_date")
-    risk.train_risk_model(examples.where(end_date < test_start - timedelta(RETURN_DAYS)), model_path)
+    decided_before_test = end_date < test_start - timedelta(RETURN_DAYS)
+    risk.train_risk_model(examples.where(decided_before_test), model_path)
     recent = examples.where(end_date.between(test_start, today - RETURNS_SETTLE_AFTER))
     return risk.score_risk(recent, model_path).select("admission_id", "returned", "risk")
 
@@ -52,5 +55,5 @@ def admission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted patients in five segments of similar hospital use."""
     history = History(spark, data_dir)
-    summary = patient_summary(history.fact, history.patients, history.treatments)
-    return segments.patient_segments(summary)
+    usage = patient_usage(history.fact, history.treatments)
+    return segments.patient_segments(usage.join(history.patients, "patient_id", "semi"))

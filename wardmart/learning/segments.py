@@ -10,12 +10,12 @@ from wardmart.sources.scratch import materialize
 MEASURES = ("admissions", "readmissions", "total_days", "total_cost")
 
 
-def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
-    """A k-means `segment` for each admitted patient of a `patient_summary`.
+def patient_segments(usage: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
+    """A k-means `segment` for each row of `patient_usage`.
 
     The measures are heavy-tailed and differ in unit, so their logarithms are standardized.
     """
-    patients = materialize(summary.where("admissions > 0").select("patient_id", *MEASURES))
+    patients = materialize(usage.select("patient_id", *MEASURES))
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
     count, means, deviations = patients.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))

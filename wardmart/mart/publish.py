@@ -20,9 +20,8 @@ def store_model(
 ) -> None:
     """Replace one model's table; the fact is stored by month and leaves no stale month behind."""
     if entity == ADMISSIONS:
-        rows = rows.withColumns(
-            {"reflagged_on": F.lit(None).cast("date"), "admission_month": month_of("admission_date")}
-        )
+        rows = rows.withColumn("admission_month", month_of("admission_date"))
+        rows = rows.withColumn("reflagged_on", F.lit(None).cast("date"))
     catalog_name = f"{database}.{entity.model}" if database else None
     warehouse.model(entity).replace(rows, catalog_name)
 

@@ -1,21 +1,16 @@
 """Connected components, after Kiveris et al., "Connected Components in MapReduce and Beyond"."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.operators.lookup import lookup
 from wardmart.sources.scratch import materialize
 
-# Tasks receive this module's code with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected `links` (a, b), each linked `node` with the smallest node of its `component`.

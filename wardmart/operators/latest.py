@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.operators.projection import hash_first
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], **summaries: Column
@@ -22,7 +24,7 @@ def latest_per_key(
     preference = F.struct((-F.unix_date("run_date")).alias("staleness"), *values)
     winning_values = [f"winner.{name}" for name in values]
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(hash_first(*keys))
         .agg(
             F.min(preference).alias("winner"),
             F.max("run_date").alias("run_date"),
@@ -36,7 +38,7 @@ def latest_per_key(
 def nightly_versions(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """One row per key and `run_date`: the one that `latest_per_key` would keep on that night."""
     return (
-        rows.groupBy(key, "run_date")
+        rows.groupBy(hash_first(key, "run_date"))
         .agg(F.min(F.struct(*values)).alias("winner"))
         .select(key, "run_date", "winner.*")
     )

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.operators.sizing import is_small
+
 SALTS = 1024
 SAMPLE_FRACTION = 0.001
 # A value is crowded if the sample holds it this often, which stands for 100,000 rows.
@@ -57,12 +59,6 @@ def join_dimensions(
     return rows
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within its broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def crowded_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The values that very many rows share in each text column, from one pass over a sample."""
     found = {column: [] for column in columns}

@@ -17,6 +17,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same grouping as by `keys`, but one that Spark can sort much faster.
+
+    Its sorter compares the first eight bytes cheaply and whole rows otherwise, and ids such as
+    ADM-000000001 all begin alike.
+    """
+    return [F.hash(*keys), *keys]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where a frame lacks a column."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmart.operators.projection import hash_first
+
 SALTS = 1024
 
 
@@ -24,8 +26,8 @@ def flag_recurrences(
     its rows fall on one day or are copies of each other.
     """
     order = [day, *ties]
-    group = Window.partitionBy(key, "period", "salt").orderBy(*order)
-    lane = Window.partitionBy(key, "lane").orderBy(*order)
+    group = Window.partitionBy(hash_first(key, "period", "salt")).orderBy(*order)
+    lane = Window.partitionBy(hash_first(key, "lane")).orderBy(*order)
     is_inner = F.lag(day).over(group).isNotNull() & F.lead(day).over(group).isNotNull()
     follows_closely = F.datediff(day, F.lag(day).over(lane)) <= within_days
     return (

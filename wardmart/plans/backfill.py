@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from wardmart.cleansing.admissions import accepted, require_admission_id, screen_admissions
 from wardmart.entities import ADMISSIONS, STAY_SCHEMA
 from wardmart.functions.dates import month_of
-from wardmart.ingest.records import csv_records, json_records
-from wardmart.ingest.validation import classify_files, verdicts
+from wardmart.ingest.records import all_records
+from wardmart.ingest.validation import accepted_files
 from wardmart.mart.models import current_stays
-from wardmart.operators.projection import union_all
 from wardmart.session import run_together
-from wardmart.sources.drop_folder import DropFolder, dated_folders
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -32,16 +30,15 @@ def set_aside(warehouse: Warehouse) -> Table:
     return warehouse.table("backfill/set_aside", schema)
 
 
-def backfill_admissions(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> None:
+def backfill_admissions(
+    warehouse: Warehouse, first: date = date.min, last: date = date.max
+) -> None:
     """Rebuild both tables from the valid drops landed from `first` to `last`, by default all.
 
     Unlike a nightly load, this reads every admissions file of a drop, CSV and JSON alike.
     """
-    spark, root = warehouse.spark, warehouse.raw_folder
-    drops = DropFolder(spark, root, [d for d in dated_folders(spark, root) if first <= d <= last])
-    valid_nights = [verdict.run_date for verdict in verdicts(drops) if verdict.passed]
-    files = classify_files(drops).where(F.col("run_date").isin(valid_nights))
-    records = union_all(read(drops, files, [ADMISSIONS]) for read in (csv_records, json_records))
+    drops = warehouse.drops(warehouse.landed_dates(first, last))
+    records = all_records(drops, accepted_files(drops), ADMISSIONS)
     screened = require_admission_id(screen_admissions(records)).withColumn(
         "reject_reason", F.when(F.col("corrupt"), CORRUPT).otherwise(F.col("reject_reason"))
     )
@@ -51,7 +48,7 @@ def backfill_admissions(warehouse: Warehouse, first: date = date.min, last: date
         "admission_month", month_of("admission_date")
     )
     run_together(
-        spark,
+        warehouse.spark,
         [
             lambda: admission_history(warehouse).replace(stays),
             lambda: set_aside(warehouse).replace(screened.where("reject_reason IS NOT NULL")),

@@ -6,7 +6,6 @@ from datetime import date
 from wardmart.ingest.audit import loaded_nights, record_night
 from wardmart.ingest.load import BeforeWrite, load_drop
 from wardmart.ingest.validation import LOADED, verdicts
-from wardmart.sources.drop_folder import DropFolder, dated_folders
 from wardmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,9 +21,9 @@ def catch_up(warehouse: Warehouse, before_write: BeforeWrite | None = None) -> l
     """
     finished = loaded_nights(warehouse)
     newest_finished = max(finished, default=date.min)
-    backlog = [d for d in dated_folders(warehouse.spark, warehouse.raw_folder) if d not in finished]
+    backlog = [night for night in warehouse.landed_dates() if night not in finished]
     loaded = []
-    for verdict in verdicts(DropFolder(warehouse.spark, warehouse.raw_folder, backlog)):
+    for verdict in verdicts(warehouse.drops(backlog)):
         night, counts = verdict.run_date, {}
         if verdict.status == LOADED:
             superseded = night < newest_finished

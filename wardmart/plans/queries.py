@@ -11,7 +11,7 @@ from wardmart.mart.publish import read_star
 from wardmart.plans import backfill
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import run_night
-from wardmart.sources.drop_folder import DropFolder, dated_folders
+from wardmart.sources.drop_folder import dated_folders
 from wardmart.sources.drop_tables import DropTables
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def resume_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     The stop falls within a night, with its dead letters written but not its admissions.
     """
     warehouse = _warehouse_with_drops(spark, data_dir)
-    nights = loadable_dates(DropFolder(spark, warehouse.raw_folder))
+    nights = loadable_dates(warehouse.drops())
 
     def stop_halfway(night: date, table: Table) -> None:
         if night == nights[len(nights) // 2] and table == warehouse.staging(ADMISSIONS):

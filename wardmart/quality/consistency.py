@@ -17,9 +17,10 @@ MERGE_GROUPS = 256
 
 def readmission_flag_audit(admissions: DataFrame) -> DataFrame:
     """Per department, how the source's hand-ticked flag agrees with the computed one."""
-    flagged = fact_admissions(admissions.withColumnRenamed("readmission_flag", "ticked"), ["ticked"])
+    ticked = admissions.withColumnRenamed("readmission_flag", "ticked")
     return (
-        flagged.groupBy("department_id")
+        fact_admissions(ticked, further_ties=["ticked"])
+        .groupBy("department_id")
         .agg(
             F.count("*").alias("admissions"),
             F.expr("count_if(ticked AND readmission_flag) AS both_true"),

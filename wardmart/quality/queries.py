@@ -7,7 +7,8 @@ from wardmart.entities import ADMISSION_IDS, ADMISSIONS, ENTITIES, MASTERS, TREA
 from wardmart.history import History
 from wardmart.mart.publish import build_mart, read_star
 from wardmart.operators.projection import union_all
-from wardmart.quality import checks, consistency, profile, suite, timeliness
+from wardmart.quality import checks, consistency, keys, profile, suite, timeliness
+from wardmart.quality.suite import GENDERS
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -52,8 +53,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders in the patient dimension that aren't on the accepted list."""
-    patients = History(spark, data_dir).patients
-    return checks.check_accepted_values(patients, "gender", suite.GENDERS).toDF("gender", "patients")
+    others = checks.check_accepted_values(History(spark, data_dir).patients, "gender", GENDERS)
+    return others.toDF("gender", "patients")
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,29 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.heavy_keys(History(spark, data_dir).admissions)
 
 
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master records of one id that contradict each other within one night."""
+    history = History(spark, data_dir)
+    return keys.dimension_conflicts({master: history.cleaned(master) for master in MASTERS})
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown ids in admissions, with the known id that was probably meant."""
+    history = History(spark, data_dir)
+    masters = {master: history.cleaned(master) for master in MASTERS}
+    return keys.orphan_key_repairs(history.admissions, masters)
+
+
+def nightly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's number of admission records, with an alert where it is unusual."""
+    return timeliness.nightly_volume(History(spark, data_dir).raw(ADMISSIONS))
+
+
+def admission_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of admissions get corrected afterwards, how often and how late."""
+    return timeliness.admission_corrections(History(spark, data_dir).admissions)
+
+
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after discharge stays arrive, which tells when a month can be trusted."""
     return timeliness.arrival_lag(History(spark, data_dir).stays)

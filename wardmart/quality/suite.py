@@ -16,8 +16,12 @@ from wardmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The values that a cleaned gender may have.
 GENDERS = ("Male", "Female", "Other", "Unknown")
-REPORT_SCHEMA = "model string, column_name string, check_name string, failures bigint, passed boolean"
+
+REPORT_SCHEMA = (
+    "model string, column_name string, check_name string, failures bigint, passed boolean"
+)
 
 
 @dataclass(frozen=True)

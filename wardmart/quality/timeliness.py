@@ -3,18 +3,25 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import screen_admissions
-from wardmart.entities import Entity
+from wardmart.entities import ADMISSION_DATES, ADMISSION_IDS, Entity
 from wardmart.functions.dates import days_between, month_of
 from wardmart.functions.text import strip
+from wardmart.operators.latest import nightly_versions
 from wardmart.operators.lookup import join_dimensions
 from wardmart.operators.percentiles import cumulative_counts, percentile
 
 LAG_LIMITS = (1, 7, 30)
 
+# A night's volume is compared with that of the same weekday in this many earlier weeks.
+BASELINE_WEEKS = 8
+# It is unusual if it is off by more than both this many Poisson deviations and this share.
+ALERT_DEVIATIONS = 4
+ALERT_SHARE = 0.25
+
 
 def arrival_lag(stays: DataFrame) -> DataFrame:
     """Per discharge month, how many days after discharge its stays first arrived."""
@@ -40,6 +47,50 @@ def arrival_lag(stays: DataFrame) -> DataFrame:
     )
 
 
+def nightly_volume(raw_records: DataFrame) -> DataFrame:
+    """Each night's rows against the median of its weekday in recent weeks, with an `alert`.
+
+    A truncated, doubled or missing drop passes every check on its rows. Nights on which nothing
+    came are therefore listed too. The windows hold one row per night.
+    """
+    next_night = F.lead("run_date").over(Window.orderBy("run_date"))
+    same_weekday = Window.partitionBy(F.weekday("run_date")).orderBy("run_date")
+    earlier_weeks = same_weekday.rowsBetween(-BASELINE_WEEKS, -1)
+    median = "(get(seen, int((size(seen) - 1) / 2)) + get(seen, int(size(seen) / 2))) / 2"
+    usual = F.col("usual_rows")
+    tolerance = F.greatest(ALERT_DEVIATIONS * F.sqrt(usual + 1), ALERT_SHARE * usual)
+    return (
+        raw_records.groupBy("run_date")
+        .count()
+        .withColumn("nights", F.coalesce(F.datediff(next_night, "run_date"), F.lit(1)))
+        .selectExpr("*", "explode(sequence(0, nights - 1)) AS later")
+        .selectExpr("date_add(run_date, later) AS run_date", "IF(later = 0, count, 0) AS rows_read")
+        .withColumn("seen", F.sort_array(F.collect_list("rows_read").over(earlier_weeks)))
+        .selectExpr("run_date", "rows_read", f"{median} AS usual_rows")
+        .withColumn("alert", (F.abs(F.col("rows_read") - usual) > tolerance).eqNullSafe(True))
+    )
+
+
+def admission_corrections(admissions: DataFrame) -> DataFrame:
+    """Per field and month, how many admissions a later night corrected, and how long after."""
+    fields = [*ADMISSION_IDS[1:], *ADMISSION_DATES]
+    by_night = Window.partitionBy("admission_id").orderBy("run_date")
+    changed = [F.when(F.col(name) != F.col(f"before.{name}"), name) for name in fields]
+    delay = days_between("before.run_date", "run_date")
+    return (
+        nightly_versions(admissions.where("admission_id != ''"), "admission_id", fields)
+        .withColumn("before", F.lag(F.struct("run_date", *fields)).over(by_night))
+        .withColumn("column_name", F.explode(F.array(*changed)))
+        .where("column_name IS NOT NULL")
+        .groupBy("column_name", month_of("run_date").alias("run_month"))
+        .agg(
+            F.count("*").alias("corrections"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )
+
+
 def late_dimension_keys(admissions: DataFrame, masters: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per key and month, the admissions whose master record came on time, late or never."""
     first_sent = {
@@ -79,7 +130,7 @@ def dead_letter_recovery(raw_admissions: DataFrame, today: date) -> DataFrame:
             F.expr("collect_set(IF(reject_reason IS NULL, run_date, NULL)) AS loaded_on"),
         )
         .where("rejects > 0")
-        .withColumn("recovered_on", F.expr("array_min(filter(loaded_on, d -> d >= first_rejected))"))
+        .selectExpr("*", "array_min(filter(loaded_on, d -> d >= first_rejected)) AS recovered_on")
         .withColumn(
             "status",
             F.when(F.isnotnull("recovered_on"), "recovered")

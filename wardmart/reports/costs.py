@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmart.entities import TREATMENTS
 from wardmart.operators.latest import nightly_versions
 from wardmart.operators.lookup import join_dimensions
 from wardmart.operators.percentiles import cumulative_counts, percentile
@@ -20,7 +21,10 @@ def treatment_cost_by_band(fact: DataFrame, treatments: DataFrame) -> DataFrame:
     return (
         _priced_counts(fact, treatments)
         .groupBy("cost_band")
-        .agg(F.sum("count").alias("admissions"), F.expr("sum(count * treatment_cost) AS total_cost"))
+        .agg(
+            F.sum("count").alias("admissions"),
+            F.expr("sum(count * treatment_cost) AS total_cost"),
+        )
         .withColumn("avg_cost", F.expr("total_cost / admissions"))
     )
 
@@ -72,7 +76,7 @@ def cost_at_admission(fact: DataFrame, treatment_records: DataFrame) -> DataFram
     A treatment's prices, at most one per night, travel as one array. The fact is thus joined
     many-to-one and is neither multiplied nor sorted by treatment.
     """
-    entries = nightly_versions(treatment_records, "treatment_id", ["treatment_name", "treatment_cost"])
+    entries = nightly_versions(treatment_records, "treatment_id", TREATMENTS.fields[1:])
     price_lists = entries.groupBy("treatment_id").agg(
         F.expr("sort_array(collect_list(struct(run_date, treatment_cost)), false) AS prices")
     )

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import month_of
 from wardmart.mart.models import UNMATCHED, with_cost
 from wardmart.reports.occupancy import monthly_bed_days
-from wardmart.sources.tables import Table
-from wardmart.sources.warehouse import Warehouse
 
 # 2**14 registers take at most 16 kB and give a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -16,30 +14,13 @@ SKETCH_PRECISION = 14
 _VARYING = ("admission_year", "department_id", "cost_band")
 
 
-def cube_table(warehouse: Warehouse) -> Table:
-    """Where `dashboard_cube` is published."""
-    return warehouse.table(
-        "reports/dashboard_cube",
-        "admission_year bigint, department_id string, age_band string, cost_band string, "
-        "admissions bigint, distinct_patients bigint, readmissions bigint, total_days bigint, "
-        "total_cost double",
-    )
-
-
-def sketch_table(warehouse: Warehouse) -> Table:
-    """Where `patient_sketches` is published."""
-    return warehouse.table(
-        "reports/patient_sketches",
-        "department_id string, admission_month date, admissions bigint, patients binary",
-    )
-
-
 def dashboard_cube(fact: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
     """Totals for every combination of year, department, age band and cost band; null means all.
 
     An exact distinct count under `cube` would shuffle every fact sixteen times. Instead the
     facts are reduced to one row per patient and cell, and under each grouping one of a patient's
     rows in each group is marked. Marks add up, so only the cells' totals need to be cubed.
+    Even a placeholder patient is left with no more rows than the result has.
     """
     marks = _first_of_patient()
     names = {kept: f"patients_{number}" for number, kept in enumerate(marks)}
@@ -87,7 +68,9 @@ def _first_of_patient() -> dict[tuple[str, ...], Column]:
     return marks
 
 
-def department_scorecard(fact: DataFrame, departments: DataFrame, treatments: DataFrame) -> DataFrame:
+def department_scorecard(
+    fact: DataFrame, departments: DataFrame, treatments: DataFrame
+) -> DataFrame:
     """Volume, stay, readmissions, cost, bed days and growth per known department and month."""
     month_number = F.expr("12 * year(report_month) + month(report_month)")
     a_year_ago = Window.partitionBy("department_id").orderBy(month_number).rangeBetween(-12, -12)

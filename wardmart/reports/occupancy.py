@@ -1,11 +1,16 @@
 """Occupied beds. A stay holds one from its admission up to, but not on, its day of discharge."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.cleansing.admissions import INVALID_DATES, screen_admissions
 from wardmart.entities import ADMISSION_DATES
 from wardmart.functions.dates import days_between, month_of
+from wardmart.functions.text import strip
 from wardmart.operators.intervals import load_spans
+from wardmart.operators.latest import latest_per_key
 
 
 def department_occupancy(fact: DataFrame, departments: DataFrame) -> DataFrame:
@@ -25,6 +30,33 @@ def department_occupancy(fact: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+def open_stays(raw_admissions: DataFrame, today: date) -> DataFrame:
+    """The admissions sent with a blank discharge date and never completed, in their newest form.
+
+    Such records are dead letters, so these patients are in no report although they hold a bed.
+    A large `days_in` more likely means that the discharge was never sent.
+    """
+    ids = ("admission_id", "patient_id", "department_id")
+    is_valid = F.isnull("reject_reason")
+    is_open = (F.col("reject_reason") == INVALID_DATES) & (F.col("discharged_text") == "")
+    records = (
+        screen_admissions(raw_admissions)
+        .where(is_valid | (is_open & F.isnotnull("admitted")))
+        .withColumns({name: strip(F.col(name)) for name in ids})
+        .where("admission_id != ''")
+    )
+    return (
+        latest_per_key(records, ids[:1], [*ids[1:], "admitted"], completed=F.bool_or(is_valid))
+        .where("NOT completed")
+        .select(
+            *ids,
+            F.col("admitted").alias("admission_date"),
+            "run_date",
+            days_between("admitted", F.lit(today)).alias("days_in"),
+        )
+    )
+
+
 def monthly_bed_days(fact: DataFrame) -> DataFrame:
     """Each department's `bed_days` in each `report_month`, whenever the stays began."""
     later_months = F.months_between(month_of(F.date_sub("next_day", 1)), month_of("day"))

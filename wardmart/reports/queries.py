@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmart.entities import TREATMENTS
+from wardmart.entities import ADMISSIONS, TREATMENTS
 from wardmart.history import History
 from wardmart.reports import costs, dashboards, occupancy, stays, trends, workload
+from wardmart.reports.publish import publish_report
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -68,6 +69,12 @@ def department_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.department_occupancy(history.admissions, history.departments)
 
 
+def open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays still waiting for a discharge date, whose beds the occupancy report misses."""
+    history = History(spark, data_dir)
+    return occupancy.open_stays(history.raw(ADMISSIONS), history.newest_run_date())
+
+
 def treatment_cost_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment spending per cost band."""
     history = History(spark, data_dir)
@@ -94,9 +101,9 @@ def cost_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published totals for every combination of year, department, age band and cost band."""
-    history, table = History(spark, data_dir), dashboards.cube_table(Warehouse.temporary(spark))
-    table.replace(dashboards.dashboard_cube(history.fact, history.patient_ages, history.treatments))
-    return table.read()
+    history = History(spark, data_dir)
+    cube = dashboards.dashboard_cube(history.fact, history.patient_ages, history.treatments)
+    return publish_report(Warehouse.temporary(spark), "dashboard_cube", cube).read()
 
 
 def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +114,6 @@ def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients by department and month, rolled up from stored sketches."""
-    table = dashboards.sketch_table(Warehouse.temporary(spark))
-    table.replace(dashboards.patient_sketches(History(spark, data_dir).admissions))
+    sketches = dashboards.patient_sketches(History(spark, data_dir).admissions)
+    table = publish_report(Warehouse.temporary(spark), "patient_sketches", sketches)
     return dashboards.roll_up_patients(table.read())

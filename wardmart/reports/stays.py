@@ -22,7 +22,7 @@ def avg_stay_by_department(fact: DataFrame, departments: DataFrame) -> DataFrame
 
 
 def stay_percentiles(fact: DataFrame, patients: DataFrame) -> DataFrame:
-    """Exact percentiles of the stay per department and age band; mistyped years barely move them."""
+    """Exact percentiles of the stay per department and age band, which outliers barely move."""
     keys = ["department_id", "age_band"]
     histogram = with_age_band(fact, patients).groupBy(*keys, "length_of_stay").count()
     return (
@@ -75,12 +75,13 @@ def bed_day_concentration(fact: DataFrame) -> DataFrame:
         )
     )
     # Group g, counted from 0, holds the places from ceil(g * n / 100) up to the next group's.
+    group_start, group_end = "(g * n + 99) DIV 100", "((g + 1) * n + 99) DIV 100"
     shares = runs.selectExpr(
         "*", "explode(sequence(100 * start DIV n, 100 * (end - 1) DIV n)) AS g"
     ).selectExpr(
         "g + 1 AS percentile_group",
         "days",
-        "least(end, ((g + 1) * n + 99) DIV 100) - greatest(start, (g * n + 99) DIV 100) AS patients",
+        f"least(end, {group_end}) - greatest(start, {group_start}) AS patients",
     )
     days_so_far = F.sum("total_days").over(Window.orderBy("percentile_group"))
     all_days = F.sum("total_days").over(Window.partitionBy())

@@ -1,13 +1,11 @@
 """Drops as real files, in one folder per run date."""
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from wardmart.sources import folders
 from wardmart.sources.files import StoredFile, copy_files, list_files, read_first_lines
 from wardmart.sources.scratch import scratch_folder, small_table
 
-# Tasks receive this module's code with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DATED_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Spark silently passes over names that begin with "_" or ".", and Hadoop can't open the others.
@@ -68,19 +63,24 @@ class DropFolder:
         paths = self._scannable([StoredFile(f.file_path, f.path, f.size) for f in selected])
         lines = (
             self.spark.read.text([_escape_glob(path) for path in paths], lineSep="\n")
-            .selectExpr("value AS line", "_metadata.file_path AS scanned", "_metadata.file_block_start")
+            .select("value", "_metadata.file_path", "_metadata.file_block_start")
+            .toDF("line", "scanned", "block_start")
             .withColumn("opens_block", _opens_block(len(paths)))
-            .where("file_block_start > 0 OR NOT opens_block")
+            .where("block_start > 0 OR NOT opens_block")
         )
-        if len(paths) == 1:
-            labels = [F.lit(selected[0][c.name]).cast(c.dataType).alias(c.name) for c in files.schema]
-            return lines.select(*labels, "line")
+        if len(selected) == 1:
+            labels = {c.name: F.lit(selected[0][c.name]).cast(c.dataType) for c in files.schema}
+            return lines.withColumns(labels).select(*files.columns, "line")
         listing = small_table(
             self.spark,
             [(*f, folders.as_scanned(self.spark, p)) for f, p in zip(selected, paths, strict=True)],
             f"{files.schema.toDDL()}, scanned string",
         )
-        return lines.join(listing, "scanned").select(*files.columns, "line")
+        return (
+            lines.join(listing, "scanned", "left")
+            .where("assert_true(path IS NOT NULL, 'Not a listed file: ' || scanned) IS NULL")
+            .select(*files.columns, "line")
+        )
 
     def _scannable(self, files: list[StoredFile]) -> list[str]:
         """Paths that Spark will read: the file's own, or else that of a plainly named copy."""
@@ -101,7 +101,7 @@ def _opens_block(file_count: int) -> Column:
         return F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     # Blocks of several files share a partition. Only one number per row goes to Python.
     changes = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-    return changes(F.xxhash64("scanned", "file_block_start"))
+    return changes(F.xxhash64("scanned", "block_start"))
 
 
 def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

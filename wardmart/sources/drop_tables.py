@@ -25,7 +25,8 @@ class DropTables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        listing = spark.read.schema(_FILE_SCHEMA).parquet(f"{data_dir}/drop_files.parquet").collect()
+        files = spark.read.schema(_FILE_SCHEMA).parquet(f"{data_dir}/drop_files.parquet")
+        listing = files.collect()
         self.files = small_table(spark, listing, _FILE_SCHEMA)
         self._file_ids = [file.file_id for file in listing]
         self._lines = spark.read.schema(_LINE_SCHEMA).parquet(f"{data_dir}/drop_lines.parquet")

@@ -4,7 +4,6 @@ Spark's readers and writers would hide some file names and alter some bytes, so
 Arrow's file systems, which also work inside tasks. All paths are qualified with their scheme.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -12,14 +11,10 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from wardmart.sources.scratch import small_table
 
-# Tasks receive this module's code with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RANGE_BYTES = 256 * 2**20
 _BUFFER_BYTES = 8 * 2**20
 _PEEK_BYTES = 2**16

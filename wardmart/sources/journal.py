@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardmart.operators.projection import union_all
 from wardmart.sources import folders
@@ -61,11 +60,6 @@ class PartitionEditor:
             self._journal.apply(union_all([rows, named.coalesce(1)]))
 
     def _publish(self, change: DataFrame) -> None:
-        emptied = (
-            change.groupBy(self._table.partition_by)
-            .agg(F.count_if(F.isnull("names_partition")).alias("row_count"))
-            .where("row_count = 0")
-            .collect()
-        )
+        named = change.where("names_partition").select(self._table.partition_by).collect()
         rows = change.where("names_partition IS NULL")
-        self._table.replace_partitions(rows, [day for day, _ in emptied])
+        self._table.replace_partitions(rows, [day for (day,) in named])

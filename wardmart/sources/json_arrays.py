@@ -5,20 +5,15 @@ large array is cut at top-level commas into smaller arrays, which tasks parse in
 """
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.sources.files import locate
 
-# Tasks receive this module's code with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PIECE_BYTES = 8 * 2**20
 
 # Braces weigh double, so a depth of 1 can only mean "directly inside the outermost array".

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardmart.operators.sizing import is_small
 from wardmart.sources import folders
 from wardmart.sources.scratch import small_table
 
@@ -55,22 +56,28 @@ class Table:
         folder = f"{self.path}/{self.partition_by}={value}"
         rows.select(*stored).write.mode("overwrite").parquet(folder)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
-        """Replace the partitions that occur in `rows`, clear the `emptied` and keep the rest."""
+    def replace_partitions(self, rows: DataFrame, covering: Collection[date] = ()) -> None:
+        """Replace the partitions that occur in `rows`, and empty the others among `covering`."""
+        stale = set(covering).intersection(self.partitions()) if covering else set()
+        if stale:
+            stale -= {day for (day,) in rows.select(self.partition_by).distinct().collect()}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.path)
-        for day in emptied:
+        for day in stale:
             self.replace_partition(rows.limit(0), day)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if not self.partition_by:
             return rows.write.format("parquet")
+        # Spark would hand few bytes to one task, although they may be thousands of files.
+        many_small_files = not self.cluster_by and is_small(rows)
+        tasks = [self.spark.sparkContext.defaultParallelism] if many_small_files else []
         # Ranges give each task a few neighbouring partitions and so keep the file count low.
         # The last term lets a cut fall inside a partition or cluster too large for one task.
         layout = [self.partition_by, *self.cluster_by]
         return (
-            rows.repartitionByRange(*layout, F.spark_partition_id())
+            rows.repartitionByRange(*tasks, *layout, F.spark_partition_id())
             .sortWithinPartitions(*layout)
             .write.format("parquet")
             .partitionBy(self.partition_by)

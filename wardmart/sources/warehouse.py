@@ -1,6 +1,8 @@
 """The layout of everything that the jobs store under one root folder."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,7 @@ from wardmart.entities import (
     TREATMENTS,
     Entity,
 )
+from wardmart.sources.drop_folder import DropFolder, dated_folders
 from wardmart.sources.scratch import scratch_folder
 from wardmart.sources.tables import Table
 
@@ -57,18 +60,36 @@ class Warehouse:
         """Second copies of landed files, in one folder per run date."""
         return f"{self.root}/archive"
 
+    @property
+    def history_folder(self) -> str:
+        """The raw records of all filed drops, in the layout that the ready-made queries read."""
+        return f"{self.root}/history"
+
     @property
     def mart_folder(self) -> str:
         """The tables of the star schema."""
         return f"{self.root}/mart"
 
+    def landed_dates(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The run dates from `first` to `last` for which files have landed, oldest first."""
+        return [day for day in dated_folders(self.spark, self.raw_folder) if first <= day <= last]
+
+    def drops(self, run_dates: Iterable[date] | None = None) -> DropFolder:
+        """The landed drops: all of them, or those of `run_dates`."""
+        return DropFolder(self.spark, self.raw_folder, run_dates)
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def batch_log(self, name: str, schema: str) -> Table:
-        """A table with one partition per streaming batch, so that a repeated batch replaces itself."""
+        """A table with a partition per streaming batch, so a repeated batch replaces itself."""
         return self.table(name, f"{schema}, batch_id bigint", "batch_id")
 
+    def records(self, entity: Entity) -> Table:
+        """The entity's uncleaned records, by the night on which they came."""
+        path = f"{self.history_folder}/{entity.raw_table}"
+        return Table(self.spark, path, entity.raw_schema, "run_date")
+
     def staging(self, entity: Entity) -> Table:
         """The entity's cleaned and typed records, repeats included."""
         return self.table(f"staging/{entity.name}", entity.typed_schema)

@@ -14,7 +14,6 @@ from wardmart.entities import ADMISSIONS, STAY_COLUMNS, STAY_SCHEMA
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import inspect_files
 from wardmart.session import run_together
-from wardmart.sources.drop_folder import DropFolder
 from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
@@ -55,7 +54,7 @@ def ingest_drops(warehouse: Warehouse) -> StreamJob:
 
     def add_batch(arrivals: DataFrame, batch_id: int) -> None:
         nights = [row.run_date for row in arrivals.dropna().distinct().collect()]
-        drops = DropFolder(spark, warehouse.raw_folder, nights)
+        drops = warehouse.drops(nights)
         done = checked_files(warehouse).read().where(F.col("batch_id") < batch_id)
         inspected = inspect_files(drops).where(F.col("entity") == ADMISSIONS.name).drop("header")
         fresh = inspected.join(done, list(_ORIGIN), "anti")

@@ -68,5 +68,9 @@ def keep_current(
 
     Meant for totals whose number of groups follows the calendar, not the number of records.
     """
-    writer = totals.writeStream.outputMode("complete")
-    return StreamJob(writer.foreachBatch(lambda rows, _: table.replace(finish(rows))), table, table.read)
+
+    def publish(rows: DataFrame, _batch_id: int) -> None:
+        table.replace(finish(rows))
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    return StreamJob(writer, table, table.read)

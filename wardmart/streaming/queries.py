@@ -71,7 +71,8 @@ def stream_treatment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spending by age band and cost band."""
     history = History(spark, data_dir)
     patients, treatments = materialize(history.patient_ages), materialize(history.treatments)
-    return _replay(history, partial(totals.treatment_spend, patients=patients, treatments=treatments))
+    job = partial(totals.treatment_spend, patients=patients, treatments=treatments)
+    return _replay(history, job)
 
 
 def stream_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
