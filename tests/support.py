@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -112,20 +111,5 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import BOM
-from tests.support import NIGHT, complete_drop, csv_text, rows_of, session_settings, write_files
+from tests.support import NIGHT, complete_drop, csv_text, rows_of, write_files, write_tables
 from wardmart.entities import ADMISSIONS, DEPARTMENTS, ENTITIES, PATIENTS
 from wardmart.ingest.filing import file_drops, scan_run_date
 from wardmart.ingest.landing import Landing, LandingError, land_drop
@@ -16,8 +16,10 @@ from wardmart.ingest.load import RowCounts, load_drop
 from wardmart.ingest.records import csv_records, json_records
 from wardmart.ingest.validation import INCOMPLETE, InvalidDropError, classify_files, validate_drop
 from wardmart.reports.queries import avg_stay_by_department
+from wardmart.session import session_settings
 from wardmart.sources import files
 from wardmart.sources.drop_folder import DropFolder
+from wardmart.sources.drop_tables import DropTables
 from wardmart.sources.json_arrays import read_pieces
 
 GOOD = "A1,P1,D1,W1,T1,2024-01-01,2024-01-03,TRUE"
@@ -80,6 +82,20 @@ def test_files_are_copied_in_ranges_or_streamed(spark, tmp_path, monkeypatch, at
     assert found == {"whole": "".join(texts.values()), "broken": "older copy"}
 
 
+def test_a_file_unpacked_by_many_tasks_keeps_its_lines_in_order(spark, tmp_path):
+    drop = {"long.csv": "".join(f"{number} é\r\n\n" for number in range(3000)), "empty.csv": ""}
+    tables = DropTables(spark, write_tables(tmp_path, {}, {NIGHT: drop}))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        tables.unpack(root=str(tmp_path / "unpacked"))
+    assert contents(tmp_path / "unpacked") == drop
+
+
+def test_unpacking_refuses_a_path_that_leaves_its_drop(spark, tmp_path):
+    tables = DropTables(spark, write_tables(tmp_path, {}, {NIGHT: {"../outside.csv": ""}}))
+    with pytest.raises(ValueError, match="outside.csv"):
+        tables.unpack()
+
+
 def test_validation_reports_every_failed_file(warehouse):
     broken = {"patients.csv": "patient_id,Age, gender,city\n", "x_departments.csv": ""}
     land(warehouse, complete_drop() | broken)

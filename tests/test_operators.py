@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, rows_of, session_settings
+from tests.support import assert_same_table, rows_of
 from wardmart.operators.components import connected_components
 from wardmart.operators.cooccurrence import cooccurrences
 from wardmart.operators.intervals import count_overlaps
@@ -18,6 +18,7 @@ from wardmart.operators.latest import latest_per_key
 from wardmart.operators.pagerank import pagerank
 from wardmart.operators.recurrence import flag_recurrences
 from wardmart.operators.sequence import in_sequence
+from wardmart.session import session_settings
 from wardmart.sources.scratch import small_table
 
 # Days on both sides of 1970, where day numbers change sign.

@@ -1,12 +1,13 @@
 """Properties of the physical plans that only start to matter on large tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NIGHT, complete_drop, physical_plan, session_settings, write_files
+from tests.support import NIGHT, complete_drop, physical_plan, write_files
 from wardmart.entities import ENTITIES
 from wardmart.history import History
 from wardmart.ingest.records import csv_records
@@ -15,8 +16,8 @@ from wardmart.operators.lookup import join_dimensions, lookup
 from wardmart.operators.recurrence import flag_recurrences
 from wardmart.operators.sequence import in_sequence
 from wardmart.reports import queries as reports
-from wardmart.sources.drop_folder import DropFolder
-from wardmart.sources.scratch import materialize
+from wardmart.session import session_settings
+from wardmart.sources.scratch import materialize, working_folder
 
 ROWS = 900_000
 
@@ -89,7 +90,7 @@ def test_a_small_dimension_spares_the_rows_a_shuffle(history):
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_reading_and_cleansing_need_no_shuffle_and_no_python(history, warehouse, entity):
     write_files(f"{warehouse.raw_folder}/{NIGHT}", complete_drop())
-    drops = DropFolder(warehouse.spark, warehouse.raw_folder)
+    drops = warehouse.drops()
     for rows in (csv_records(drops, classify_files(drops), [entity]), history.cleaned(entity)):
         assert "Exchange" not in physical_plan(rows)
         assert "Python" not in physical_plan(rows)
@@ -114,6 +115,14 @@ def test_an_unused_flag_costs_nothing(history):
     assert "Window" not in physical_plan(history.fact.select("department_id", "length_of_stay"))
 
 
+def test_a_working_folder_is_gone_after_its_block(spark):
+    with working_folder(spark) as work:
+        assert materialize(spark.range(3), work).count() == 3
+    folder = Path(work.removeprefix("file:"))
+    assert folder.parent.exists()
+    assert not folder.exists()
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.awkward_data import awkward_drops, awkward_records
-from tests.support import assert_same_table, defined_result, session_settings, write_tables
+from tests.support import assert_same_table, defined_result, write_tables
 from wardmart import sql_definitions
 from wardmart.catalog import all_queries
+from wardmart.session import session_settings
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in sql_definitions.names()]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardmart.cleansing.admissions import rejected
+from wardmart.operators.projection import distinct_dates
 from wardmart.sources.scratch import materialize
 from wardmart.sources.warehouse import Warehouse
 
@@ -14,6 +15,6 @@ def store_dead_letters(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """
     table = warehouse.dead_letters
     rejects = materialize(rejected(screened))
-    nights = screened.select("run_date").distinct().collect() if table.partitions() else []
-    table.replace_partitions(rejects, [night.run_date for night in nights])
+    nights = distinct_dates(screened, "run_date") if table.partitions() else ()
+    table.replace_partitions(rejects, covering=nights)
     return rejects

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from wardmart.cleansing.admissions import stamp_ingested_at
 from wardmart.functions.dates import is_one_of, month_of
 from wardmart.mart.models import READMISSION_DAYS, fact_admissions
-from wardmart.operators.projection import union_all
+from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources.journal import PartitionEditor
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -23,23 +23,22 @@ def refresh_readmission_flags(warehouse: Warehouse, admissions: DataFrame) -> li
     row are read, and only those that change are written. Nights that the fact already holds
     are skipped, so applying an increment again adds nothing.
     """
-    table = warehouse.fact
-    editor = PartitionEditor(table)
-    increment = materialize(
-        stamp_ingested_at(admissions).withColumn("admission_month", month_of("admission_date"))
-    )
-    nights, days = increment.agg(F.collect_set("run_date"), F.collect_set("admission_date")).first()
-    nearby = table.read().where(is_one_of("admission_month", _months_within_reach(days)))
-    known_nights = nearby.where(is_one_of("run_date", nights)).select("run_date").distinct()
-    new_nights = set(nights) - {night for (night,) in known_nights.collect()}
-    if not new_nights:
-        return []
-    added = increment.where(is_one_of("run_date", new_nights))
-    refreshed = materialize(_reflag(nearby, added, max(new_nights)))
-    changed = refreshed.where("readmission_flag IS DISTINCT FROM stored_flag")
-    months = sorted(month for (month,) in changed.select("admission_month").distinct().collect())
-    editor.rewrite(months, refreshed.where(is_one_of("admission_month", months)))
-    return months
+    editor = PartitionEditor(warehouse.fact)
+    dated = stamp_ingested_at(admissions).withColumn("admission_month", month_of("admission_date"))
+    with working_folder(warehouse.spark) as work:
+        increment = materialize(dated, work)
+        nights, days = increment.agg(*map(F.collect_set, ("run_date", "admission_date"))).first()
+        nearby = warehouse.fact.read().where(is_one_of("admission_month", _months_near(days)))
+        known_nights = distinct_dates(nearby.where(is_one_of("run_date", nights)), "run_date")
+        new_nights = set(nights) - known_nights
+        if not new_nights:
+            return []
+        added = increment.where(is_one_of("run_date", new_nights))
+        refreshed = materialize(_reflag(nearby, added, max(new_nights)), work)
+        changed = refreshed.where("readmission_flag IS DISTINCT FROM stored_flag")
+        months = distinct_dates(changed, "admission_month")
+        editor.rewrite(months, refreshed.where(is_one_of("admission_month", months)))
+    return sorted(months)
 
 
 def _reflag(stored: DataFrame, added: DataFrame, today: date) -> DataFrame:
@@ -55,7 +54,7 @@ def _reflag(stored: DataFrame, added: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _months_within_reach(days: Iterable[date]) -> set[date]:
+def _months_near(days: Iterable[date]) -> set[date]:
     reach = range(-READMISSION_DAYS, READMISSION_DAYS + 1)
     ordinals = {day.toordinal() + step for day in days for step in reach}
     return {date.fromordinal(n).replace(day=1) for n in ordinals if 1 <= n <= date.max.toordinal()}

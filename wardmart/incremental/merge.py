@@ -12,9 +12,10 @@ from wardmart.entities import PATIENTS, STAY_SCHEMA
 from wardmart.functions.dates import is_one_of, month_of
 from wardmart.mart.models import age_band, current_stays
 from wardmart.operators.latest import latest_per_key
+from wardmart.operators.projection import distinct_dates
 from wardmart.session import run_together
 from wardmart.sources.journal import PartitionEditor
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -46,11 +47,12 @@ def upsert(
     if not table.partitions():
         table.replace_partitions(settle(batch))
         return
-    stored, incoming = table.read(), materialize(settle(batch))
-    versions = stored.join(incoming, key, "semi").unionByName(incoming)
-    concerned = [row[0] for row in versions.select(table.partition_by).distinct().collect()]
-    neighbours = stored.where(is_one_of(table.partition_by, concerned))
-    editor.rewrite(concerned, settle(neighbours.unionByName(incoming)))
+    with working_folder(table.spark) as work:
+        stored, incoming = table.read(), materialize(settle(batch), work)
+        versions = stored.join(incoming, key, "semi").unionByName(incoming)
+        concerned = distinct_dates(versions, table.partition_by)
+        neighbours = stored.where(is_one_of(table.partition_by, concerned))
+        editor.rewrite(concerned, settle(neighbours.unionByName(incoming)))
 
 
 def merge_admissions(warehouse: Warehouse, raw_admissions: DataFrame) -> None:

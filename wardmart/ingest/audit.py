@@ -12,7 +12,7 @@ from wardmart.functions.dates import is_one_of
 from wardmart.ingest.load import RowCounts
 from wardmart.ingest.records import csv_lines, csv_records
 from wardmart.ingest.validation import LOADED, Drops, Verdict, classify_files, verdicts
-from wardmart.operators.projection import union_all
+from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources.scratch import small_table
 from wardmart.sources.warehouse import Warehouse
 
@@ -38,8 +38,7 @@ def record_night(
 
 def loaded_nights(warehouse: Warehouse) -> set[date]:
     """The nights whose load ran to its end."""
-    loaded = warehouse.load_audit.read().where(F.col("status") == LOADED)
-    return {night.run_date for night in loaded.select("run_date").distinct().collect()}
+    return distinct_dates(warehouse.load_audit.read().where(F.col("status") == LOADED), "run_date")
 
 
 def main_files(drops: Drops, run_dates: list[date]) -> DataFrame:

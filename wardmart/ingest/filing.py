@@ -10,7 +10,7 @@ from wardmart.functions.dates import is_one_of
 from wardmart.ingest.records import all_records
 from wardmart.ingest.validation import accepted_files
 from wardmart.session import run_together
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -26,8 +26,9 @@ def file_drops(warehouse: Warehouse, first: date = date.min, last: date = date.m
     nights = {file.run_date for file in files.collect()}
 
     def file_entity(entity: Entity) -> None:
-        records = materialize(all_records(drops, files, entity).where("NOT corrupt"))
-        warehouse.records(entity).replace_partitions(records, nights)
+        with working_folder(warehouse.spark) as work:
+            records = materialize(all_records(drops, files, entity).where("NOT corrupt"), work)
+            warehouse.records(entity).replace_partitions(records, covering=nights)
 
     run_together(warehouse.spark, (partial(file_entity, entity) for entity in ENTITIES))
     return sorted(nights)

@@ -14,7 +14,7 @@ from wardmart.operators.projection import union_all
 from wardmart.session import run_together
 from wardmart.sources.drop_folder import DropFolder, dated_folders
 from wardmart.sources.drop_tables import DropTables
-from wardmart.sources.scratch import small_table
+from wardmart.sources.scratch import small_table, working_folder
 from wardmart.sources.warehouse import Warehouse
 
 _LANDING_SCHEMA = (
@@ -34,14 +34,11 @@ def _stacked(rows_of: Callable[[Entity], DataFrame]) -> DataFrame:
 
 def land_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and archive every drop, and report its files and what the raw folder then holds."""
-    source, warehouse = DropTables(spark, data_dir).unpack(), Warehouse.temporary(spark)
-    landings = run_together(
-        spark,
-        (
-            partial(landing.land_drop, warehouse, f"{source}/{night}", night, archive=True)
-            for night in dated_folders(spark, source)
-        ),
-    )
+    warehouse = Warehouse.temporary(spark)
+    land = partial(landing.land_drop, warehouse, archive=True)
+    with working_folder(spark) as source:
+        nights = dated_folders(spark, DropTables(spark, data_dir).unpack(root=source))
+        landings = run_together(spark, (partial(land, f"{source}/{n}", n) for n in nights))
     reports = small_table(spark, [astuple(report) for report in landings], _LANDING_SCHEMA)
     return reports.join(landing.landed_volume(warehouse), "run_date", "left").fillna(0)
 

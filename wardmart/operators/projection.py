@@ -1,12 +1,18 @@
 """Small helpers for shaping rows."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def distinct_dates(rows: DataFrame, column: str) -> set[date]:
+    """Collect a date column's values, of which the calendar allows only so many."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that later filters reuse their values.
 

@@ -1,27 +1,9 @@
-"""Decisions that depend on how large Spark expects a table to be."""
+"""How large Spark expects a table to be."""
 
 from pyspark.sql import DataFrame
 
-# This much compressed text takes longer to clean than a task takes to start.
-BYTES_WORTH_A_TASK = 256 * 2**10
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within its broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a small table among the cores; Spark would read its few megabytes in one task.
-
-    A larger table is left as it is, because its scan is parallel already.
-    """
-    tasks = min(
-        _estimated_bytes(rows) // BYTES_WORTH_A_TASK,
-        rows.sparkSession.sparkContext.defaultParallelism,
-    )
-    return rows.repartition(tasks, *by) if tasks > 1 and is_small(rows) else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,6 +13,7 @@ from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import run_night
 from wardmart.sources.drop_folder import dated_folders
 from wardmart.sources.drop_tables import DropTables
+from wardmart.sources.scratch import working_folder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -25,9 +26,10 @@ def _warehouse_with_drops(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every night in turn, and return the star schema that is left as one wide table."""
-    source, warehouse = DropTables(spark, data_dir).unpack(), Warehouse.temporary(spark)
-    for night in dated_folders(spark, source):
-        run_night(warehouse, f"{source}/{night}", night)
+    warehouse = Warehouse.temporary(spark)
+    with working_folder(spark) as source:
+        for night in dated_folders(spark, DropTables(spark, data_dir).unpack(root=source)):
+            run_night(warehouse, f"{source}/{night}", night)
     return read_star(warehouse).wide()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardmart.operators.lookup import lookup
 from wardmart.sources import folders
 from wardmart.sources.files import StoredFile, copy_files, list_files
-from wardmart.sources.scratch import scratch_folder, small_table
+from wardmart.sources.scratch import scratch_folder, small_table, working_folder
 
 _FILE_SCHEMA = "file_id bigint, run_date date, file_path string"
 _LINE_SCHEMA = "line_id bigint, file_id bigint, line_text string"
@@ -59,15 +59,17 @@ class DropTables:
         the work of many tasks.
         """
         listed = (self.files if files is None else files).collect()
+        if escaping := [file.file_path for file in listed if ".." in file.file_path.split("/")]:
+            raise ValueError(f"These paths could lead out of their drop's folder: {escaping}")
         root = folders.qualified(self.spark, root) if root else scratch_folder(self.spark)
-        parts = self._write_parts([file.file_id for file in listed])
-        targets = {f"{root}/{f.run_date}/{f.file_path}": parts[f.file_id] for f in listed}
-        if errors := copy_files(self.spark, targets):
-            raise OSError(f"Could not unpack the drops: {errors}")
+        with working_folder(self.spark) as work:
+            parts = self._write_parts([file.file_id for file in listed], f"{work}/parts")
+            targets = {f"{root}/{f.run_date}/{f.file_path}": parts[f.file_id] for f in listed}
+            if errors := copy_files(self.spark, targets):
+                raise OSError(f"Could not unpack the drops: {errors}")
         return root
 
-    def _write_parts(self, file_ids: list[int]) -> dict[int, list[StoredFile]]:
-        folder = f"{scratch_folder(self.spark)}/parts"
+    def _write_parts(self, file_ids: list[int], folder: str) -> dict[int, list[StoredFile]]:
         (
             self._lines_of(file_ids)
             .repartitionByRange("file_id", "line_id")

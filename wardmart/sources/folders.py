@@ -3,14 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path as Hadoop's object."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -20,13 +21,13 @@ def as_scanned(spark: SparkSession, qualified_path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside a folder; none if it is missing."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     if not file_system.exists(hadoop_path):
         return []
     entries = file_system.listStatus(hadoop_path)
@@ -34,24 +35,24 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, hadoop_path = _locate(spark, source)
-    if not file_system.rename(hadoop_path, _locate(spark, target)[1]):
+    file_system, hadoop_path = locate(spark, source)
+    if not file_system.rename(hadoop_path, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record one bit durably, as a file that is empty unless the flag is raised."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     stream.writeBytes("1" if raised else "")
     stream.close()
 
 
 def is_flag_raised(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).getLen() > 0

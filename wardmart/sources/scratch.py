@@ -1,6 +1,8 @@
 """Working space on shared storage, which outlives any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardmart.sources import folders
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,17 +26,30 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir`, removed again when the application ends."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{_shared_folder(spark)}/wardmart-{uuid4().hex}")
-    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, folder = folders.locate(spark, f"{_shared_folder(spark)}/wardmart-{uuid4().hex}")
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
     return file_system.makeQualified(folder).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage by writing them to shared storage."""
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_folder` that is removed as soon as the block ends."""
+    made = scratch_folder(spark)
+    try:
+        yield made
+    finally:
+        file_system, folder = folders.locate(spark, made)
+        file_system.delete(folder, True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage by writing them to shared storage.
+
+    They go into `folder`, or else into scratch space that lasts as long as the application.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardmart.operators.projection import distinct_dates
 from wardmart.operators.sizing import is_small
 from wardmart.sources import folders
 from wardmart.sources.scratch import small_table
@@ -60,7 +61,7 @@ class Table:
         """Replace the partitions that occur in `rows`, and empty the others among `covering`."""
         stale = set(covering).intersection(self.partitions()) if covering else set()
         if stale:
-            stale -= {day for (day,) in rows.select(self.partition_by).distinct().collect()}
+            stale -= distinct_dates(rows, self.partition_by)
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.path)
         for day in stale:

@@ -1,31 +1,30 @@
 """What the streaming jobs have in common: their source, how they run and how they store."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardmart.entities import ADMISSIONS
+from wardmart.session import session_settings
 from wardmart.sources import folders
 from wardmart.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MAX_TOTALS_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run, and a reader of its stored `result`.
 
-    Progress is saved beside `table`. A job with `large_state` keeps that in RocksDB rather than
-    on the heap, unless the session names a state store of its own.
+    Progress is saved beside `table`. The `settings` apply to this stream alone.
     """
 
     writer: DataStreamWriter
     table: Table
     result: Callable[[], DataFrame]
-    large_state: bool = False
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing new input in the background."""
@@ -36,17 +35,10 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = self.writer.trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.table.path}.progress")
-        settings = self.table.spark.conf
-        if not self.large_state or settings.get(_STATE_STORE, None):
-            return writer.start()
-        # A query copies the settings as it starts, so the session can have its own back at once.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+        writer = self.writer.option("checkpointLocation", f"{self.table.path}.progress")
+        # A query copies the session's settings as it starts.
+        with session_settings(self.table.spark, self.settings):
+            return writer.trigger(**trigger).start()
 
 
 def watch_folder(spark: SparkSession, folder: str, kind: str, schema: str, **options) -> DataFrame:
@@ -73,4 +65,6 @@ def keep_current(
         table.replace(finish(rows))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return StreamJob(writer, table, table.read)
+    # Every state partition costs files in every batch, and so little state needs few.
+    few = min(table.spark.sparkContext.defaultParallelism, MAX_TOTALS_PARTITIONS)
+    return StreamJob(writer, table, table.read, {"spark.sql.shuffle.partitions": few})

@@ -17,7 +17,7 @@ from wardmart.session import run_together
 from wardmart.sources import folders
 from wardmart.sources.drop_folder import dated_folders
 from wardmart.sources.drop_tables import DropTables
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.warehouse import Warehouse
 from wardmart.streaming import intake, readmissions, totals
 from wardmart.streaming.jobs import StreamJob, watch_raw_admissions
@@ -26,24 +26,25 @@ DELIVERIES = 3
 
 
 def _replay(history: History, define: Callable[[Warehouse, DataFrame], StreamJob]) -> DataFrame:
-    spark, warehouse = history.spark, Warehouse.temporary(history.spark)
-    waiting, inbox = f"{warehouse.root}/waiting", f"{warehouse.root}/inbox"
-    batches = enumerate(history.batches(ADMISSIONS, DELIVERIES))
-    run_together(spark, (partial(rows.write.parquet, f"{waiting}/{n}") for n, rows in batches))
-    job = define(warehouse, watch_raw_admissions(spark, inbox))
-    for number in range(DELIVERIES):
-        folders.move(spark, f"{waiting}/{number}", f"{inbox}/{number}")
-        job.run_available()
+    spark, batches = history.spark, enumerate(history.batches(ADMISSIONS, DELIVERIES))
+    with working_folder(spark) as work:
+        run_together(spark, (partial(rows.write.parquet, f"{work}/{n}") for n, rows in batches))
+        job = define(Warehouse.temporary(spark), watch_raw_admissions(spark, f"{work}/inbox"))
+        for number in range(DELIVERIES):
+            folders.move(spark, f"{work}/{number}", f"{work}/inbox/{number}")
+            job.run_available()
     return job.result()
 
 
 def stream_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of all admission files with a good header, loaded as they land."""
-    source, warehouse = DropTables(spark, data_dir).unpack(), Warehouse.temporary(spark)
-    job, nights = intake.ingest_drops(warehouse), dated_folders(spark, source)
-    for delivery in batched(nights, max(len(nights) // DELIVERIES, 1)):
-        run_together(spark, (partial(land_drop, warehouse, f"{source}/{n}", n) for n in delivery))
-        job.run_available()
+    warehouse = Warehouse.temporary(spark)
+    job, land = intake.ingest_drops(warehouse), partial(land_drop, warehouse)
+    with working_folder(spark) as source:
+        nights = dated_folders(spark, DropTables(spark, data_dir).unpack(root=source))
+        for delivery in batched(nights, max(len(nights) // DELIVERIES, 1)):
+            run_together(spark, (partial(land, f"{source}/{night}", night) for night in delivery))
+            job.run_available()
     return job.result().select("run_date", "file_path", *FACT_COLUMNS)
 
 
