@@ -90,8 +90,8 @@ class _Sender:
         return [*rows, {}, {entity.key: 7, "age": True, "name": "n", "more": [{"a": "],"}, {}]}]
 
 
-def awkward_records() -> dict[Entity, list[tuple]]:
-    sender = _Sender(seed=1)
+def awkward_records(seed: int = 1) -> dict[Entity, list[tuple]]:
+    sender = _Sender(seed)
     counts = [1200, 200, 40, 12, 60]
     records = {e: sender.records(e, count) for e, count in zip(ENTITIES, counts, strict=True)}
     for number, dates in enumerate(_MISTYPED_STAYS):
@@ -100,9 +100,9 @@ def awkward_records() -> dict[Entity, list[tuple]]:
     return records
 
 
-def awkward_drops() -> dict[date, dict[str, str]]:
+def awkward_drops(seed: int = 2) -> dict[date, dict[str, str]]:
     """Drops with deliberately broken text and file names that trip up file readers."""
-    sender = _Sender(seed=2)
+    sender = _Sender(seed)
 
     def complete() -> dict[str, str]:
         return {entity.main_file: sender.csv(entity, 120) for entity in ENTITIES}

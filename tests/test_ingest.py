@@ -111,7 +111,9 @@ def test_validation_needs_a_data_file_but_not_every_entity(warehouse):
     with pytest.raises(InvalidDropError, match="no CSV or JSON files"):
         validate_drop(warehouse, NIGHT)
     land(warehouse, {"admissions.json": "never looked at"})
-    assert validate_drop(warehouse, NIGHT).status == INCOMPLETE
+    verdict = validate_drop(warehouse, NIGHT)
+    assert verdict.status == INCOMPLETE
+    assert "admissions.csv is missing" in str(verdict)
 
 
 @pytest.mark.parametrize("file_count", [1, 5])

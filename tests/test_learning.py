@@ -10,7 +10,7 @@ from tests.support import admission, defined_result, raw, rows_of, run_sql
 from wardmart import sql_definitions
 from wardmart.cleansing.admissions import clean_admissions
 from wardmart.history import History
-from wardmart.learning import forecast, queries, risk
+from wardmart.learning import forecast, queries, risk, segments
 from wardmart.mart.models import current_stays
 from wardmart.sources.scratch import small_table
 
@@ -109,6 +109,15 @@ def test_segments_are_compact(spark, data_dir):
     assert spread <= 0.4
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_fewer_kinds_of_patient_than_segments(spark, kinds):
+    usage = spark.range(20).selectExpr(
+        "id AS patient_id", *(f"1 + id % {kinds} AS {measure}" for measure in segments.MEASURES)
+    )
+    assigned = set(rows_of(segments.patient_segments(usage), "admissions", "segment"))
+    assert len(assigned) == len({segment for _, segment in assigned}) == kinds
+
+
 def test_risk_features_ignore_later_stays(spark, data_root):
     history = History(spark, str(data_root / "sf0.001"))
     earlier = [admission("A1"), admission("A2", "2024-01-20", "2024-01-22")]

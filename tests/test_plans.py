@@ -1,10 +1,11 @@
 """Whole runs and their commands, on made-up drops."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.support import complete_drop, rows_of, write_files
+from tests.support import assert_same_table, complete_drop, defined_result, rows_of, write_files
 from wardmart import cli
 from wardmart.entities import ADMISSIONS, ENTITIES
 from wardmart.mart.publish import read_star
@@ -116,6 +117,19 @@ def test_commands_run_a_night_step_by_step(command, warehouse, tmp_path):
     assert rows_of(warehouse.fact.read(), "admission_id") == [("A1",)]
 
 
+def test_commands_refuse_a_warehouse_without_their_input(command, warehouse):
+    assert [command(name) for name in ("load", "build", "test", "reports")] == [1, 1, 1, 1]
+    assert not Path(warehouse.root).exists()
+
+
+def test_queries_are_listed_and_run_by_name(spark, command, data_root, tmp_path, capsys):
+    assert cli.main(["queries"]) == 0
+    assert "readmission_rate: The 30-day readmission rate" in capsys.readouterr().out
+    data, output = str(data_root / "sf0.001"), str(tmp_path / "result")
+    assert cli.main(["query", "readmission_rate", "--data", data, "--output", output]) == 0
+    assert_same_table(spark.read.parquet(output), defined_result("readmission_rate", data))
+
+
 def test_commands_signal_a_bad_night_and_failed_checks(command, tmp_path):
     incomplete = write_files(tmp_path / "incomplete", {"admissions.json": "[]"})
     repeated = write_files(tmp_path / "repeated", drop_of("A1", "A1"))

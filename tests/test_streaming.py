@@ -19,6 +19,7 @@ from tests.support import (
 )
 from wardmart.entities import ADMISSIONS
 from wardmart.history import History
+from wardmart.ingest.landing import land_drop
 from wardmart.sources.tables import Table
 from wardmart.streaming import intake, readmissions, totals
 from wardmart.streaming.jobs import StreamJob, watch_raw_admissions
@@ -124,3 +125,12 @@ def test_each_landed_file_is_loaded_once(warehouse):
     assert rows_of(intake.stream_dead_letters(warehouse).read(), "file_path") == loaded
     passed_over = intake.checked_files(warehouse).read().where("status = 'FAIL'")
     assert rows_of(passed_over, "file_path") == [("admissions_shouted.csv",)]
+
+
+def test_a_mended_file_is_loaded_whatever_its_name(warehouse, tmp_path):
+    text = csv_text(ADMISSIONS, "A1,P1,D1,W1,T1,2024-01-01,2024-01-03")
+    job = intake.ingest_drops(warehouse)
+    for content, loaded in [(text.upper(), 0), (text, 1), (text, 1)]:
+        land_drop(warehouse, write_files(tmp_path / "drop", {"_admissions.csv": content}), NIGHT)
+        job.run_available()
+        assert job.result().count() == loaded

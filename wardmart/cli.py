@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -36,42 +37,47 @@ _OPTIONS = {
 
 
 def _night(warehouse: Warehouse, **options) -> None:
-    """Land, validate and load a drop, then rebuild and test the star schema."""
     verdict = run_night(warehouse, **options).verdict
     if verdict.status != LOADED:
         raise InvalidDropError(verdict)
 
 
-# Each command's job, which takes a warehouse, and the job's further arguments.
-_JOBS: dict[str, tuple[Callable, list[str]]] = {
-    "night": (_night, ["source", "run_date", "archive", "database"]),
-    "land": (land_drop, ["source", "run_date", "archive"]),
-    "validate": (validate_drop, ["run_date"]),
-    "load": (load_drop, ["run_date"]),
-    "build": (build_mart, ["database"]),
-    "test": (verify_mart, []),
-    "reports": (publish_reports, []),
-    "file": (file_drops, ["first", "last"]),
-    "catch-up": (catch_up, []),
-    "backfill": (backfill_admissions, ["first", "last"]),
-    "reprocess": (reprocess_dead_letters, []),
+class _Command(NamedTuple):
+    job: Callable
+    options: list[str]
+    help: str
+
+
+# Each job takes a warehouse and then its options by name.
+_COMMANDS = {
+    "night": _Command(
+        _night,
+        ["source", "run_date", "archive", "database"],
+        "land, validate and load a drop, then rebuild and test the star schema",
+    ),
+    "land": _Command(land_drop, ["source", "run_date", "archive"], "copy a drop's data files in"),
+    "validate": _Command(validate_drop, ["run_date"], "check the headers of a landed drop"),
+    "load": _Command(load_drop, ["run_date"], "replace the staging tables with a landed drop"),
+    "build": _Command(build_mart, ["database"], "rebuild the star schema from the staging tables"),
+    "test": _Command(verify_mart, [], "run the quality checks on the star schema"),
+    "reports": _Command(publish_reports, [], "store the standing reports"),
+    "file": _Command(file_drops, ["first", "last"], "add valid drops to the record history"),
+    "catch-up": _Command(catch_up, [], "load all landed drops that aren't loaded yet"),
+    "backfill": _Command(backfill_admissions, ["first", "last"], "rebuild the admission history"),
+    "reprocess": _Command(reprocess_dead_letters, [], "retry dead letters with more date formats"),
 }
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, options) in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (_, options, summary) in _COMMANDS.items():
+        command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--warehouse", required=True, help="the root folder of all output")
         for option in options:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
-    commands.add_parser("queries", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
+    commands.add_parser("queries", help="list the ready-made queries")
+    query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
     query.add_argument("--output", help="a new folder for the result; without it, show its start")
@@ -79,8 +85,8 @@ def _parser() -> ArgumentParser:
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:
-    if arguments.command in _JOBS:
-        job, options = _JOBS[arguments.command]
+    if arguments.command in _COMMANDS:
+        job, options, _ = _COMMANDS[arguments.command]
         job(Warehouse(spark, arguments.warehouse), **{o: getattr(arguments, o) for o in options})
         return
     result = all_queries()[arguments.name](spark, arguments.data)
@@ -94,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
         for name, query in all_queries().items():
-            print(f"{name}: {_summary(query)}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

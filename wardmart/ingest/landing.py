@@ -1,9 +1,11 @@
 """Landing a drop: copying its data files, unchanged, to where the warehouse keeps them."""
 
+import json
 import logging
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +68,24 @@ def land_drop(warehouse: Warehouse, source: str, run_date: date, archive: bool =
         archived=len(archived),
         ignored=len(found) - len(landable),
     )
-    log.info("%s", landing)
+    _leave_receipt(warehouse, landing)
     if errors:
         raise LandingError(landing, errors)
     return landing
 
 
+def _leave_receipt(warehouse: Warehouse, landing: Landing) -> None:
+    """Log the counts and keep them beside the raw files.
+
+    The new file also wakes a stream that watches the raw folder. Spark's file source wouldn't
+    notice a file that was overwritten, nor one whose name begins with "_" or ".".
+    """
+    receipt = json.dumps(asdict(landing), default=str)
+    log.info("Landed %s", receipt)
+    path = f"{warehouse.raw_folder}/receipts/{landing.run_date}/{uuid4().hex}.json"
+    folders.write_note(warehouse.spark, path, receipt)
+
+
 def landed_volume(warehouse: Warehouse) -> DataFrame:
     """The `line_count` and `byte_count` found in the raw folder of each run date."""
     drops = warehouse.drops()

@@ -1,6 +1,6 @@
 """Checking a drop's headers, so that a bad drop stops before anything is loaded."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,12 +23,17 @@ LOADED, INCOMPLETE, INVALID = "loaded", "incomplete", "invalid"
 
 @dataclass(frozen=True)
 class Verdict:
-    """One drop's status, its number of files per entity and the columns each failed file lacks."""
+    """One drop's status and what led to it.
+
+    `entity_files` counts its files per entity, `failures` maps each failed file to the columns
+    that it lacks, and `missing_files` names the main files that didn't come.
+    """
 
     run_date: date
     status: str = INVALID
     entity_files: dict[str, int] = field(default_factory=dict)
     failures: dict[str, str] = field(default_factory=dict)
+    missing_files: list[str] = field(default_factory=list)
 
     @property
     def passed(self) -> bool:
@@ -38,6 +43,7 @@ class Verdict:
         problems = [f"{path} lacks {names}" for path, names in sorted(self.failures.items())]
         if self.status == INVALID and not problems:
             problems = ["it has no CSV or JSON files"]
+        problems += [f"{name} is missing" for name in self.missing_files]
         return "; ".join([f"The drop of {self.run_date} counts as {self.status}", *problems])
 
 
@@ -101,6 +107,7 @@ def summarize_drops(drops: Drops) -> DataFrame:
     per_entity = (
         part for e in ENTITIES for part in (F.lit(e.name), F.expr(f"count_if(entity = '{e.name}')"))
     )
+    main_files = F.lit([entity.main_file for entity in ENTITIES])
     failure = F.expr("IF(status = 'FAIL', struct(file_path, missing_columns), NULL)")
     return (
         inspect_files(drops)
@@ -110,24 +117,23 @@ def summarize_drops(drops: Drops) -> DataFrame:
             F.expr("count_if(status = 'OK') AS ok_files"),
             F.expr("count_if(status = 'FAIL') AS failed_files"),
             F.expr("count_if(status = 'SKIP') AS skipped_files"),
-            F.count_if(F.col("file_path").isin([e.main_file for e in ENTITIES])).alias("mains"),
             F.create_map(*per_entity).alias("entity_files"),
             F.map_from_entries(F.collect_list(failure)).alias("failures"),
+            F.array_except(main_files, F.collect_list("file_path")).alias("missing_files"),
         )
         .withColumn("passed", F.expr("file_count > 0 AND failed_files = 0"))
         .withColumn(
             "status",
             F.when(~F.col("passed"), INVALID)
-            .when(F.col("mains") < len(ENTITIES), INCOMPLETE)
+            .when(F.size("missing_files") > 0, INCOMPLETE)
             .otherwise(LOADED),
         )
-        .drop("mains")
     )
 
 
 def verdicts(drops: Drops) -> list[Verdict]:
     """The verdict on each drop that has any file, oldest first."""
-    rows = summarize_drops(drops).select("run_date", "status", "entity_files", "failures").collect()
+    rows = summarize_drops(drops).select(*(column.name for column in fields(Verdict))).collect()
     return sorted((Verdict(*row) for row in rows), key=lambda verdict: verdict.run_date)
 
 

@@ -13,19 +13,19 @@ MEASURES = ("admissions", "readmissions", "total_days", "total_cost")
 def patient_segments(usage: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """A k-means `segment` for each row of `patient_usage`.
 
-    The measures are heavy-tailed and differ in unit, so their logarithms are standardized.
+    The measures are heavy-tailed and differ in unit, so their logarithms are standardized. One
+    that is the same for all patients is left out.
     """
     patients = materialize(usage.select("patient_id", *MEASURES))
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
-    count, means, deviations = patients.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if not count:
-        return patients.withColumn("segment", F.lit(0).cast("bigint"))
+    moments = patients.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     scaled = [
-        (value - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
-        for value, mean, deviation in zip(logs, means, deviations, strict=True)
+        (value - mean) / deviation
+        for value, (mean, deviation) in zip(logs, moments, strict=True)
+        if deviation and deviation > 1e-9
     ]
+    if not scaled:
+        return patients.withColumn("segment", F.lit(0).cast("bigint"))
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
     return model.transform(points).selectExpr(*patients.columns, "bigint(prediction) AS segment")

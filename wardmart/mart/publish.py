@@ -38,7 +38,7 @@ def build_mart(
     """
     spark = warehouse.spark
     if cleaned is None:
-        cleaned = {entity: warehouse.staging(entity).read() for entity in ENTITIES}
+        cleaned = {entity: warehouse.staging(entity).read(required=True) for entity in ENTITIES}
     if database:
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
@@ -52,14 +52,14 @@ def build_mart(
     )
 
 
-def read_star(warehouse: Warehouse) -> Star:
-    """The stored models; they are empty until the mart is first built."""
-    return Star(*(warehouse.model(entity).read() for entity in ENTITIES))
+def read_star(warehouse: Warehouse, required: bool = True) -> Star:
+    """The stored models. A mart that was never built raises if `required`, and else is empty."""
+    return Star(*(warehouse.model(entity).read(required) for entity in ENTITIES))
 
 
 def read_fact_period(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The facts admitted from `first` to `last` inclusive; other months' files aren't opened."""
-    return warehouse.fact.read().where(
+    return warehouse.fact.read(required=True).where(
         F.col("admission_month").between(first.replace(day=1), last)
         & F.col("admission_date").between(first, last)
     )

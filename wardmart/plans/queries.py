@@ -30,7 +30,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_folder(spark) as source:
         for night in dated_folders(spark, DropTables(spark, data_dir).unpack(root=source)):
             run_night(warehouse, f"{source}/{night}", night)
-    return read_star(warehouse).wide()
+    return read_star(warehouse, required=False).wide()
 
 
 def resume_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,14 +45,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Record one bit durably, as a file that is empty unless the flag is raised."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
-    stream.writeBytes("1" if raised else "")
+    stream.write(text.encode())
     stream.close()
 
 
-def is_flag_raised(spark: SparkSession, path: str) -> bool:
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the file exists and isn't empty."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).getLen() > 0

@@ -26,13 +26,13 @@ class Journal:
 
     def recover(self) -> None:
         """Finish an interrupted change, if any. Call this before reading the table."""
-        if folders.is_flag_raised(self.table.spark, self._pending_flag):
+        if folders.has_content(self.table.spark, self._pending_note):
             self.publish(self._saved.read())
-            folders.set_flag(self.table.spark, self._pending_flag, False)
+            folders.write_note(self.table.spark, self._pending_note, "")
 
     def apply(self, change: DataFrame) -> None:
         self._saved.replace(change)
-        folders.set_flag(self.table.spark, self._pending_flag, True)
+        folders.write_note(self.table.spark, self._pending_note, "saved, but not yet published")
         self.recover()
 
     @property
@@ -40,7 +40,7 @@ class Journal:
         return Table(self.table.spark, f"{self.table.path}.journal/change", self.schema)
 
     @property
-    def _pending_flag(self) -> str:
+    def _pending_note(self) -> str:
         return f"{self.table.path}.journal/pending"
 
 

@@ -28,9 +28,11 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table was never written."""
+    def read(self, required: bool = False) -> DataFrame:
+        """The stored rows. A table that was never written has none, or raises if `required`."""
         if not folders.exists(self.spark, self.path):
+            if required:
+                raise FileNotFoundError(f"No such table: {self.path}")
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 

@@ -55,7 +55,8 @@ def ingest_drops(warehouse: Warehouse) -> StreamJob:
     """Load each admissions CSV file that lands in the raw folder, unless its header fails.
 
     The stream only reports which drops have new files. These are then read like a nightly
-    load's, split among tasks, and whatever a batch writes is kept under its number.
+    load's, split among tasks, and whatever a batch writes is kept under its number. A file that
+    failed is loaded once it lands again with a good header.
     """
     spark = warehouse.spark
     table = warehouse.batch_log("live/admissions", f"{ADMISSIONS.typed_schema}, file_path string")
@@ -65,7 +66,7 @@ def ingest_drops(warehouse: Warehouse) -> StreamJob:
         drops = warehouse.drops(nights)
         done = checked_files(warehouse).read().where(F.col("batch_id") < batch_id)
         inspected = inspect_files(drops).where(F.col("entity") == ADMISSIONS.name).drop("header")
-        fresh = inspected.join(done, list(_ORIGIN), "anti")
+        fresh = inspected.join(done, [*_ORIGIN, "status"], "anti")
         files = small_table(spark, fresh.collect(), fresh.schema.toDDL())
         screened = screen_admissions(csv_records(drops, files.where("status = 'OK'"), [ADMISSIONS]))
         valid, invalid = stamp_ingested_at(accepted(screened, _ORIGIN)), rejected(screened, _ORIGIN)
