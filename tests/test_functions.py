@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardmart.functions import dates, numbers, records, text
@@ -24,66 +25,67 @@ def texts_of(*pieces: str, longest: int = 10):
     return st.lists(glued, min_size=100, max_size=150)
 
 
-def evaluate(spark, function, values, data_type="string") -> list:
+def evaluate(spark, expression: Column, values, data_type="string") -> list:
+    """The results of an expression over the column `value`."""
     rows = small_table(spark, [(value,) for value in values], f"value {data_type}")
-    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+    return [row[0] for row in rows.select(expression).collect()]
 
 
-def assert_maps(spark, function, cases: dict, data_type="string"):
-    assert dict(zip(cases, evaluate(spark, function, cases, data_type), strict=True)) == cases
+def assert_maps(spark, expression: Column, cases: dict, data_type="string"):
+    assert dict(zip(cases, evaluate(spark, expression, cases, data_type), strict=True)) == cases
 
 
 @in_bulk
 @given(texts_of(*WHITE_SPACE, *"a~!é\x00\x7f", "\N{ZERO WIDTH SPACE}", longest=5))
 def test_strip_matches_python(spark, values):
-    assert evaluate(spark, text.strip, values) == [value.strip() for value in values]
+    assert evaluate(spark, text.strip("value"), values) == [value.strip() for value in values]
 
 
 def test_long_inner_white_space_is_kept(spark):
     inner = "é" + " " * 500_000 + "é"
-    assert evaluate(spark, text.strip, [f"\t{inner}\xa0"]) == [inner]
+    assert evaluate(spark, text.strip("value"), [f"\t{inner}\xa0"]) == [inner]
 
 
 @in_bulk
 @given(texts_of(*"aZßẞéÉǆǅİıŉʼﬁЖжª3_'- \t中", "\N{DESERET SMALL LETTER LONG I}"))
 def test_letter_case_matches_python(spark, values):
-    assert evaluate(spark, text.title_case, values) == [value.title() for value in values]
-    assert evaluate(spark, text.capitalize, values) == [value.capitalize() for value in values]
+    for function, by_python in [(text.title_case, str.title), (text.capitalize, str.capitalize)]:
+        assert evaluate(spark, function(F.col("value")), values) == list(map(by_python, values))
 
 
 def test_a_final_sigma_gets_its_own_form(spark):
-    assert_maps(spark, text.title_case, {"ΑΣ ΣΑΣΑ": "Ας Σασα"})
-    assert_maps(spark, text.capitalize, {"ΑΣ": "Ας"})
+    assert_maps(spark, text.title_case(F.col("value")), {"ΑΣ ΣΑΣΑ": "Ας Σασα"})
+    assert_maps(spark, text.capitalize(F.col("value")), {"ΑΣ": "Ας"})
 
 
 def test_only_absent_text_gets_the_default(spark):
     cases = {None: "Unknown", "": "", " \t": "", "\xa0a b ": "a b"}
-    assert_maps(spark, lambda value: text.clean_text(value, "Unknown"), cases)
+    assert_maps(spark, text.clean_text("value", "Unknown"), cases)
 
 
 def test_flag_is_true_only_for_the_bare_word(spark):
     false = dict.fromkeys([" true", "true\n", "1", "yes", "", None], False)
     cases = {"true": True, "tRUE": True} | false
-    assert_maps(spark, lambda value: text.spells(value, "true"), cases)
+    assert_maps(spark, text.spells("value", "true"), cases)
 
 
 def test_integers(spark):
     readable = {"+7": 7, "-3": -3, " 45\t": 45, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
     unreadable = ["45.0", "1e3", "1_000", "٤٥", "+", "", str(2**63), None]
-    assert_maps(spark, numbers.parse_integer, readable | dict.fromkeys(unreadable))
+    assert_maps(spark, numbers.parse_integer("value"), readable | dict.fromkeys(unreadable))
 
 
 def test_decimals(spark):
     readable = {"1e3": 1000.0, ".5": 0.5, "750.": 750.0, "-2E-1": -0.2, "1e-999": 0.0, " +1 ": 1.0}
     unreadable = ["1,200", "1.5d", "nan", "inf", "1e999", "0x1p3", ".", "1.2.3", "e5", "", None]
-    assert_maps(spark, numbers.parse_decimal, readable | dict.fromkeys(unreadable))
+    assert_maps(spark, numbers.parse_decimal("value"), readable | dict.fromkeys(unreadable))
 
 
 def test_band_limits_are_exclusive(spark):
     ages = {-3: "Paediatric", 17: "Paediatric", 18: "Young Adult", 40: "Middle-Aged", 60: "Senior"}
     costs = {-1.0: "Low", 4999.99: "Low", 5000.0: "Medium", 20000.0: "High", 50000.0: "Critical"}
-    assert_maps(spark, age_band, ages, "bigint")
-    assert_maps(spark, cost_band, costs, "double")
+    assert_maps(spark, age_band(F.col("value")), ages, "bigint")
+    assert_maps(spark, cost_band(F.col("value")), costs, "double")
 
 
 def test_standard_dates_match_python(spark):
@@ -110,36 +112,37 @@ def test_standard_dates_match_python(spark):
         for b in small
         for parts in [(year, a, b), (a, b, year)]
     ]
-    assert evaluate(spark, dates.parse_date, values) == [by_python(value) for value in values]
+    assert evaluate(spark, dates.parse_date(F.col("value")), values) == list(map(by_python, values))
 
 
 def test_dates_with_anything_extra_are_unreadable(spark):
     extras = ["2024-01-05 10:00", "2024-01-05\n", "+2024-01-05", "12024-01-05", "2024", "1/2-2024"]
-    assert_maps(spark, dates.parse_date, dict.fromkeys([*extras, "２０２４-01-05", "", None]))
+    unreadable = dict.fromkeys([*extras, "２０２４-01-05", "", None])
+    assert_maps(spark, dates.parse_date(F.col("value")), unreadable)
 
 
 def test_ambiguity(spark):
     cases = {"03/04/2024": True, "04/04/2024": False, "04/13/2024": False, "03-04-2024": False}
-    assert_maps(spark, dates.is_ambiguous, cases | {None: False})
+    assert_maps(spark, dates.is_ambiguous(F.col("value")), cases | {None: False})
 
 
 def test_lenient_dates(spark):
     readable = ["2024/1/11", "11.01.2024", "20240111", "2024-1-11T", "2024-01-11 at\nnoon"]
     unreadable = ["2024111", "20241301", "00000111", "2024-01-11t10", "11x01x2024", "30.2.2024"]
     cases = dict.fromkeys(readable, date(2024, 1, 11)) | dict.fromkeys(unreadable)
-    assert_maps(spark, lambda value: dates.parse_date(value, dates.LENIENT_FORMS), cases)
+    assert_maps(spark, dates.parse_date(F.col("value"), dates.LENIENT_FORMS), cases)
 
 
 @in_bulk
 @given(texts_of('"', '""', ",", ",", "a", " ", "\\", "\N{LINE SEPARATOR}"))
 def test_csv_splitting_matches_python(spark, lines):
     expected = [next(csv.reader([line])) or [""] for line in lines]
-    assert evaluate(spark, records.split_csv, lines) == expected
+    assert evaluate(spark, records.split_csv(F.col("value")), lines) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = 'x,"' + 'a,""' * 200_000
-    assert evaluate(spark, records.split_csv, [line]) == [["x", 'a,"' * 200_000]]
+    assert evaluate(spark, records.split_csv(F.col("value")), [line]) == [["x", 'a,"' * 200_000]]
 
 
 @in_bulk
@@ -153,7 +156,7 @@ def test_json_objects_are_as_strict_as_python(spark, values):
         all_objects = items and all(isinstance(item, dict) for item in items)
         return [(item.get("a"),) for item in items] if all_objects else None
 
-    parsed = evaluate(spark, lambda value: records.json_objects(value, ["a"]), values)
+    parsed = evaluate(spark, records.json_objects(F.col("value"), ["a"]), values)
     assert parsed == [by_python(value) for value in values]
 
 
@@ -173,4 +176,4 @@ def test_json_objects_are_as_strict_as_python(spark, values):
     ],
 )
 def test_json_values(spark, value, expected):
-    assert evaluate(spark, lambda v: records.json_objects(v, ["a"]), [value]) == [expected]
+    assert evaluate(spark, records.json_objects(F.col("value"), ["a"]), [value]) == [expected]

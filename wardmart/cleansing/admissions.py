@@ -21,13 +21,9 @@ def screen_admissions(raw: DataFrame, forms: Sequence[DateForm] = STANDARD_FORMS
 
     An absent required field takes precedence over an unreadable date. Blank counts as present.
     """
+    texts = {"admitted_text": strip("admission_date"), "discharged_text": strip("discharge_date")}
     parsed = evaluate_once(
-        raw.withColumns(
-            {
-                "admitted_text": strip(F.col("admission_date")),
-                "discharged_text": strip(F.col("discharge_date")),
-            }
-        ),
+        raw.withColumns(texts),
         admitted=parse_date(F.col("admitted_text"), forms),
         discharged=parse_date(F.col("discharged_text"), forms),
     )
@@ -40,18 +36,18 @@ def screen_admissions(raw: DataFrame, forms: Sequence[DateForm] = STANDARD_FORMS
 
 def require_admission_id(screened: DataFrame) -> DataFrame:
     """Also reject rows with a blank `admission_id`, for jobs that match records by it."""
-    blank = F.when(strip(F.col("admission_id")) == "", BLANK_ID)
+    blank = F.when(strip("admission_id") == "", BLANK_ID)
     return screened.withColumn("reject_reason", F.coalesce("reject_reason", blank))
 
 
 def accepted(screened: DataFrame, keep: Sequence[str] = ("run_date",)) -> DataFrame:
     """The valid rows of `screen_admissions`, typed, followed by the `keep` columns."""
     return screened.where("reject_reason IS NULL").select(
-        *(clean_text(F.col(name)).alias(name) for name in ADMISSION_IDS),
+        *(clean_text(name).alias(name) for name in ADMISSION_IDS),
         F.col("admitted").alias("admission_date"),
         F.col("discharged").alias("discharge_date"),
         length_of_stay("admitted", "discharged").alias("length_of_stay"),
-        spells(F.col("readmission_flag"), "true").alias("readmission_flag"),
+        spells("readmission_flag", "true").alias("readmission_flag"),
         *keep,
     )
 

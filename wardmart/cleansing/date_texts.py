@@ -19,7 +19,7 @@ def normalize_dates(raw_admissions: DataFrame) -> DataFrame:
         .where("date_text IS NOT NULL")
         .groupBy("date_text")
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("stripped", strip(F.col("date_text")))
+        .withColumn("stripped", strip("date_text"))
         .select(
             "date_text",
             parse_date(stripped).alias("parsed_date"),

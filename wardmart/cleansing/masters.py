@@ -9,19 +9,19 @@ from wardmart.functions.text import capitalize, clean_text, title_case
 
 
 def _id(field: str) -> Column:
-    return clean_text(F.col(field)).alias(field)
+    return clean_text(field).alias(field)
 
 
 def _name(field: str, default: str = "") -> Column:
-    return title_case(clean_text(F.col(field), default)).alias(field)
+    return title_case(clean_text(field, default)).alias(field)
 
 
 def clean_patients(raw: DataFrame) -> DataFrame:
     """An unreadable age becomes 0, and an absent gender or city "Unknown"."""
     return raw.select(
         _id("patient_id"),
-        F.coalesce(parse_integer(F.col("age")), F.lit(0)).alias("age"),
-        capitalize(clean_text(F.col("gender"), "Unknown")).alias("gender"),
+        F.coalesce(parse_integer("age"), F.lit(0)).alias("age"),
+        capitalize(clean_text("gender", "Unknown")).alias("gender"),
         _name("city", "Unknown"),
         "run_date",
     )
@@ -44,7 +44,7 @@ def clean_treatments(raw: DataFrame) -> DataFrame:
     return raw.select(
         _id("treatment_id"),
         _name("treatment_name"),
-        F.coalesce(parse_decimal(F.col("treatment_cost")), F.lit(0.0)).alias("treatment_cost"),
+        F.coalesce(parse_decimal("treatment_cost"), F.lit(0.0)).alias("treatment_cost"),
         "run_date",
     )
 

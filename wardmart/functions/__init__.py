@@ -1 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and never throw on dirty text."""
+"""Column expressions, built from Spark's own functions, that never throw on dirty text.
+
+Those that read a raw `field` take the name of its column; the others take any Column.
+"""

@@ -32,7 +32,7 @@ class DateForm:
         iso_text = text
         if self.layout != "{year}-{month}-{day}":
             iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-        return F.when(text.rlike(pattern), iso_text.try_cast("date"))
+        return F.when(F.rlike(text, F.lit(pattern)), iso_text.try_cast("date"))
 
 
 ISO = DateForm("ymd_dash", "{year}-{month}-{day}")

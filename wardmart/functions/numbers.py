@@ -12,15 +12,15 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(field: str) -> Column:
     """The value of signed ASCII digits that fit 64 bits, else null."""
-    stripped = strip(text)
+    stripped = strip(field)
     return F.when(stripped.rlike(_INTEGER), stripped.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(field: str) -> Column:
     """The value of a finite decimal number with an optional exponent, else null."""
-    stripped = strip(text)
+    stripped = strip(field)
     value = F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
 

@@ -10,20 +10,21 @@ _SURROUNDING_SPACE = rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z"
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
-def strip(text: Column) -> Column:
+def strip(field: str) -> Column:
     """Remove surrounding white space of every kind; Spark's `trim` removes only spaces.
 
     Nearly all values begin and end in visible ASCII, and testing for that is several times
     cheaper than the regular expression.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _SURROUNDING_SPACE, ""))
+    last_byte = f"substring(binary({field}), -1, 1)"
+    is_bare = f"{field} >= '!' AND {field} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    stripped = f"regexp_replace({field}, r'{_SURROUNDING_SPACE}', '')"
+    return F.expr(f"IF({is_bare}, {field}, {stripped})")
 
 
-def clean_text(text: Column, default: str = "") -> Column:
-    """Strip the text. An absent value becomes `default`, while a blank one stays blank."""
-    return F.coalesce(strip(text), F.lit(default))
+def clean_text(field: str, default: str = "") -> Column:
+    """Strip the field. An absent value becomes `default`, while a blank one stays blank."""
+    return F.coalesce(strip(field), F.lit(default))
 
 
 def capitalize(text: Column) -> Column:
@@ -46,6 +47,6 @@ def title_case(text: Column) -> Column:
     return F.when(text.rlike(r"\A[\p{LC} ]*+\z"), F.initcap(text)).otherwise(titled)
 
 
-def spells(text: Column, *words: str) -> Column:
-    """Whether the unstripped text is one of the ASCII words, in any case; false for null."""
-    return text.rlike(rf"(?i)\A(?:{'|'.join(words)})\z").eqNullSafe(True)
+def spells(field: str, *words: str) -> Column:
+    """Whether the unstripped field is one of the ASCII words, in any case; false for null."""
+    return F.col(field).rlike(rf"(?i)\A(?:{'|'.join(words)})\z").eqNullSafe(True)

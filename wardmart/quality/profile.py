@@ -30,7 +30,7 @@ def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 
     profiles = (
         union_all(map(cells, raw))
-        .withColumn("value", strip(F.col("text")))
+        .withColumn("value", strip("text"))
         .groupBy("field", "value")
         .agg(
             F.count("*").alias("rows"),
@@ -66,16 +66,16 @@ def coercion_audit(raw: Mapping[Entity, DataFrame]) -> DataFrame:
             screen_admissions(raw[ADMISSIONS]).where("reject_reason IS NULL"),
             stay_floored=F.col("discharged") < F.col("admitted"),
             date_ambiguous=either_ambiguous,
-            flag_unrecognized=~spells(F.col("readmission_flag"), "true", "false"),
+            flag_unrecognized=~spells("readmission_flag", "true", "false"),
         ),
         _rules_met(
             raw[PATIENTS],
-            age_zeroed=parse_integer(F.col("age")).isNull(),
+            age_zeroed=parse_integer("age").isNull(),
             gender_defaulted=F.isnull("gender"),
             city_defaulted=F.isnull("city"),
         ),
         _rules_met(raw[DOCTORS], specialization_defaulted=F.isnull("specialization")),
-        _rules_met(raw[TREATMENTS], cost_zeroed=parse_decimal(F.col("treatment_cost")).isNull()),
+        _rules_met(raw[TREATMENTS], cost_zeroed=parse_decimal("treatment_cost").isNull()),
     ]
     return (
         union_all(hits)

@@ -119,7 +119,7 @@ def dead_letter_recovery(raw_admissions: DataFrame, today: date) -> DataFrame:
     closed_on = F.when(F.col("status") == "open", F.lit(today)).otherwise(F.col("recovered_on"))
     return (
         screen_admissions(raw_admissions)
-        .withColumn("admission_id", strip(F.col("admission_id")))
+        .withColumn("admission_id", strip("admission_id"))
         .where("admission_id != ''")
         .groupBy("admission_id")
         .agg(

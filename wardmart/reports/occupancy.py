@@ -42,7 +42,7 @@ def open_stays(raw_admissions: DataFrame, today: date) -> DataFrame:
     records = (
         screen_admissions(raw_admissions)
         .where(is_valid | (is_open & F.isnotnull("admitted")))
-        .withColumns({name: strip(F.col(name)) for name in ids})
+        .withColumns({name: strip(name) for name in ids})
         .where("admission_id != ''")
     )
     return (
