@@ -15,7 +15,7 @@ from wardmart.history import History
 from wardmart.incremental import merge
 from wardmart.incremental.flags import refresh_readmission_flags
 from wardmart.incremental.reprocess import reprocess_dead_letters
-from wardmart.sources.tables import Table
+from wardmart.sources.tables import Table, UnfinishedChangeError
 
 LATER = date(2024, 7, 1)
 
@@ -30,9 +30,9 @@ def stop_while_overwriting(table: Table, method: str):
     """Stop a job at the worst moment: the table's old rows are gone, the new ones not written."""
     overwrite = getattr(Table, method)
 
-    def wipe_and_stop(self, rows, *arguments):
+    def wipe_and_stop(self, rows, **options):
         if self != table:
-            return overwrite(self, rows, *arguments)
+            return overwrite(self, rows, **options)
         for (day,) in rows.select(self.partition_by).distinct().collect():
             self.replace_partition(rows.limit(0), day)
         raise InterruptedError
@@ -124,6 +124,8 @@ def test_replays_load_each_repaired_row_once(spark, warehouse):
     store_dead_letters(warehouse, screen_admissions(raw(spark, letters)))
     with stop_while_overwriting(warehouse.dead_letters, "replace"):
         reprocess_dead_letters(warehouse)
+    with pytest.raises(UnfinishedChangeError):
+        store_dead_letters(warehouse, screen_admissions(raw(spark, letters)))
     for _ in range(2):
         reprocess_dead_letters(warehouse)
         assert loaded_and_left() == [["twice", "twice"], ["no doctor", "worded"]]

@@ -42,6 +42,7 @@ class DateHabits:
 
     @classmethod
     def learn(cls, certain: DataFrame) -> "DateHabits":
+        """Tally the records whose dates have only one reading."""
         stay, lag = _bin("admission_date", "discharge_date"), _bin("discharge_date", "run_date")
         histogram = certain.groupBy(stay, lag, "proven").count()
         habits = cls(Counter(), Counter(), Counter())
@@ -52,6 +53,7 @@ class DateHabits:
         return habits
 
     def log_likelihood(self, month_first: bool, admitted: str, discharged: str) -> Column:
+        """How well one reading fits the habits, up to a constant that both readings share."""
         return (
             _log_density(self.stays, admitted, discharged)
             + _log_density(self.lags, discharged, "run_date")

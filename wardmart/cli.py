@@ -97,6 +97,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "queries":
         for name, query in all_queries().items():

@@ -33,6 +33,7 @@ class History:
         return self.spark.read.schema(entity.raw_schema).parquet(path)
 
     def cleaned(self, entity: Entity) -> DataFrame:
+        """The entity's valid records, typed, repeats included."""
         raw = self.raw(entity)
         return clean_admissions(raw) if entity == ADMISSIONS else clean_master(entity, raw)
 
@@ -51,10 +52,20 @@ class History:
 
     @property
     def fact(self) -> DataFrame:
+        """Every valid admission record, with its computed readmission flag."""
         return models.fact_admissions(self.admissions)
 
+    @property
+    def fact_for_counting(self) -> DataFrame:
+        """The fact with a patient's rows of one day in no set order, so fewer columns are sorted.
+
+        Readmissions per patient or date are the same; per doctor or department they are not.
+        """
+        return models.fact_admissions(self.admissions, ties=())
+
     @property
     def stays(self) -> DataFrame:
+        """The newest version of each admission."""
         return models.current_stays(self.admissions)
 
     @property

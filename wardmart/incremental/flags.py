@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import stamp_ingested_at
 from wardmart.functions.dates import is_one_of, month_of
-from wardmart.mart.models import READMISSION_DAYS, fact_admissions
+from wardmart.mart.models import READMISSION_DAYS, STAY_ORDER_TIES, fact_admissions
 from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources.journal import PartitionEditor
 from wardmart.sources.scratch import materialize, working_folder
@@ -45,7 +45,7 @@ def _reflag(stored: DataFrame, added: DataFrame, today: date) -> DataFrame:
     """Both kinds of row with their new flag beside the `stored_flag`, which added rows lack."""
     together = union_all([stored.withColumnRenamed("readmission_flag", "stored_flag"), added])
     turned = F.expr("readmission_flag AND NOT stored_flag")
-    return fact_admissions(together, further_ties=["run_date", "stored_flag"]).withColumns(
+    return fact_admissions(together, [*STAY_ORDER_TIES, "run_date", "stored_flag"]).withColumns(
         {
             # A readmission stays one, even if the admission before it lies in an unread month.
             "readmission_flag": F.expr("readmission_flag OR stored_flag IS TRUE"),

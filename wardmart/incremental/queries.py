@@ -8,7 +8,7 @@ from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.entities import ADMISSIONS, FACT_COLUMNS, PATIENTS
 from wardmart.history import History
 from wardmart.incremental import flags, merge, reprocess, versions
-from wardmart.mart.models import fact_admissions
+from wardmart.mart.models import STAY_ORDER_TIES, fact_admissions
 from wardmart.mart.publish import store_model
 from wardmart.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def refresh_readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     history, warehouse = History(spark, data_dir), Warehouse.temporary(spark)
     month_start = history.newest_run_date().replace(day=1)
     raw, is_new = history.raw(ADMISSIONS), F.col("run_date") >= month_start
-    earlier = fact_admissions(clean_admissions(raw.where(~is_new)), further_ties=["run_date"])
+    earlier = fact_admissions(clean_admissions(raw.where(~is_new)), [*STAY_ORDER_TIES, "run_date"])
     store_model(warehouse, ADMISSIONS, stamp_ingested_at(earlier))
     flags.refresh_readmission_flags(warehouse, clean_admissions(raw.where(is_new)))
     change_kind = (

@@ -15,6 +15,7 @@ from wardmart.cleansing.admissions import (
 from wardmart.entities import ADMISSIONS
 from wardmart.functions.dates import LENIENT_FORMS, STANDARD_FORMS, DateForm
 from wardmart.sources.journal import Journal
+from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -28,7 +29,7 @@ def reprocess_dead_letters(
     """
     table = warehouse.dead_letters
     schema = f"{table.schema}, admitted date, discharged date, ingested_at timestamp"
-    journal = Journal(table, schema, partial(_publish, warehouse))
+    journal = Journal(table, schema, partial(_publish, warehouse.staging(ADMISSIONS)))
     journal.recover()
     letters = table.read().withColumnRenamed("reject_reason", "first_reason")
     other_reason = F.nullif("first_reason", F.lit(INVALID_DATES))
@@ -38,12 +39,11 @@ def reprocess_dead_letters(
     journal.apply(stamp_ingested_at(screened).hint("rebalance"))
 
 
-def _publish(warehouse: Warehouse, screened: DataFrame) -> None:
-    admissions = warehouse.staging(ADMISSIONS)
+def _publish(admissions: Table, dead_letters: Table, screened: DataFrame) -> None:
     repaired = accepted(screened, keep=("run_date", "ingested_at"))
     if stamp := repaired.select(F.unix_micros("ingested_at")).first():
         # A replay's rows share one load time, which tells whether an earlier attempt added some.
         load_time = F.timestamp_micros(F.lit(stamp[0]))
         added_before = admissions.read().where(F.col("ingested_at") == load_time)
         admissions.append(repaired if added_before.isEmpty() else repaired.exceptAll(added_before))
-        warehouse.dead_letters.replace(screened.where("reject_reason IS NOT NULL"))
+        dead_letters.replace(screened.where("reject_reason IS NOT NULL"))

@@ -47,7 +47,7 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's admissions, readmissions, days, cost and main department."""
     history = History(spark, data_dir)
-    return patients.patient_summary(history.fact, history.patients, history.treatments)
+    return patients.patient_summary(history.fact_for_counting, history.patients, history.treatments)
 
 
 def treatment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,5 +55,5 @@ def admission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted patients in five segments of similar hospital use."""
     history = History(spark, data_dir)
-    usage = patient_usage(history.fact, history.treatments)
+    usage = patient_usage(history.fact_for_counting, history.treatments)
     return segments.patient_segments(usage.join(history.patients, "patient_id", "semi"))

@@ -37,20 +37,22 @@ UNMATCHED = "Unmatched"
 
 
 def age_band(age: Column) -> Column:
+    """18 is Young Adult. Negative ages and unreadable ones, cleaned to 0, are Paediatric."""
     return band(age, AGE_BANDS, TOP_AGE_BAND)
 
 
 def cost_band(cost: Column) -> Column:
+    """50,000 is Critical. Negative costs and unreadable ones, cleaned to 0, are Low."""
     return band(cost, COST_BANDS, TOP_COST_BAND)
 
 
-def fact_admissions(admissions: DataFrame, further_ties: Sequence[str] = ()) -> DataFrame:
+def fact_admissions(admissions: DataFrame, ties: Sequence[str] = STAY_ORDER_TIES) -> DataFrame:
     """Replace the source's hand-ticked `readmission_flag` with a computed one; keep every row.
 
     An admission is a readmission if the patient's row before it in stay order was admitted at
     most 30 days earlier. The gap runs from admission to admission, and the same day counts.
+    `ties` only decides which of a patient's rows of one day comes first.
     """
-    ties = [*STAY_ORDER_TIES, *further_ties]
     return flag_recurrences(
         admissions, "patient_id", "admission_date", ties, READMISSION_DAYS, "readmission_flag"
     )
@@ -115,7 +117,8 @@ class Star:
 
     @classmethod
     def from_cleaned(cls, cleaned: Mapping[Entity, DataFrame]) -> "Star":
-        fact = fact_admissions(cleaned[ADMISSIONS], further_ties=["run_date"])
+        """Derive the models from the five cleaned tables."""
+        fact = fact_admissions(cleaned[ADMISSIONS], [*STAY_ORDER_TIES, "run_date"])
         return cls(fact, *(dimension(entity, cleaned[entity]) for entity in MASTERS))
 
     def model(self, entity: Entity) -> DataFrame:

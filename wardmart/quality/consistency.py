@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.entities import ADMISSION_DATES, ADMISSION_IDS
-from wardmart.mart.models import fact_admissions
+from wardmart.mart.models import STAY_ORDER_TIES, fact_admissions
 from wardmart.operators.intervals import count_overlaps
 
 # A sketch that tracks this many values miscounts by less than 0.2 percent of all rows.
@@ -19,7 +19,7 @@ def readmission_flag_audit(admissions: DataFrame) -> DataFrame:
     """Per department, how the source's hand-ticked flag agrees with the computed one."""
     ticked = admissions.withColumnRenamed("readmission_flag", "ticked")
     return (
-        fact_admissions(ticked, further_ties=["ticked"])
+        fact_admissions(ticked, [*STAY_ORDER_TIES, "ticked"])
         .groupBy("department_id")
         .agg(
             F.count("*").alias("admissions"),

@@ -33,7 +33,7 @@ def bed_day_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day readmission rate, month by month."""
-    return trends.readmission_rate(History(spark, data_dir).fact)
+    return trends.readmission_rate(History(spark, data_dir).fact_for_counting)
 
 
 def rolling_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:

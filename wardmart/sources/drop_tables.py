@@ -33,7 +33,7 @@ class DropTables:
 
     def first_lines(self, files: DataFrame) -> DataFrame:
         """One row per file with its first `line`, blank if it has none."""
-        firsts = self._lines.where(F.col("line_id").isin(list(self._first_line_ids.values())))
+        firsts = self._lines.where(F.col("line_id").isin(self._first_line_ids))
         return files.join(firsts, "file_id", "left").select(
             *files.columns, F.coalesce("line_text", F.lit("")).alias("line")
         )
@@ -41,16 +41,9 @@ class DropTables:
     def later_lines(self, files: DataFrame) -> DataFrame:
         """One row per `line` after each file's first."""
         lines = self._lines_of([file.file_id for file in files.collect()])
-        later = lines.where(~F.col("line_id").isin(list(self._first_line_ids.values())))
+        later = lines.where(~F.col("line_id").isin(self._first_line_ids))
         return lookup(later, files, "file_id").selectExpr(*files.columns, "line_text AS line")
 
-    def _lines_of(self, file_ids: list[int]) -> DataFrame:
-        return self._lines.where(F.col("file_id").isin(file_ids))
-
-    @cached_property
-    def _first_line_ids(self) -> dict[int, int]:
-        return dict(self._lines_of(self._file_ids).groupBy("file_id").min("line_id").collect())
-
     def unpack(self, files: DataFrame | None = None, root: str | None = None) -> str:
         """Write all files, or those selected, as <root>/<run date>/<file path>; return the root.
 
@@ -69,6 +62,14 @@ class DropTables:
                 raise OSError(f"Could not unpack the drops: {errors}")
         return root
 
+    def _lines_of(self, file_ids: list[int]) -> DataFrame:
+        return self._lines.where(F.col("file_id").isin(file_ids))
+
+    @cached_property
+    def _first_line_ids(self) -> list[int]:
+        firsts = self._lines_of(self._file_ids).groupBy("file_id").min("line_id")
+        return [line_id for _, line_id in firsts.collect()]
+
     def _write_parts(self, file_ids: list[int], folder: str) -> dict[int, list[StoredFile]]:
         (
             self._lines_of(file_ids)

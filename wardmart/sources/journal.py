@@ -1,12 +1,12 @@
 """Changing tables on the basis of their own rows, so that a stop at any point loses nothing."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wardmart.operators.projection import union_all
+from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources import folders
 from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
@@ -17,39 +17,40 @@ class Journal:
     """Saves a change in full beside `table` before `publish` overwrites what it was made from.
 
     Parquet folders have no transactions. If a job stops while publishing, `recover` publishes
-    the saved change again, so `publish` must be repeatable. There is one writer at a time.
+    the saved change again, so `publish` must be repeatable. Until then the table refuses other
+    writes. There is one writer at a time.
     """
 
     table: Table
     schema: str
-    publish: Callable[[DataFrame], None]
+    publish: Callable[[Table, DataFrame], None]
 
     def recover(self) -> None:
         """Finish an interrupted change, if any. Call this before reading the table."""
-        if folders.has_content(self.table.spark, self._pending_note):
-            self.publish(self._saved.read())
-            folders.write_note(self.table.spark, self._pending_note, "")
+        if folders.has_content(self.table.spark, self.table.pending_note):
+            change = self._saved.read(required=True)
+            self.publish(replace(self.table, publishing_journal=True), change)
+            folders.write_note(self.table.spark, self.table.pending_note, "")
 
     def apply(self, change: DataFrame) -> None:
+        """Save the change, which may be computed from the table, and then publish it."""
         self._saved.replace(change)
-        folders.write_note(self.table.spark, self._pending_note, "saved, but not yet published")
+        folders.write_note(self.table.spark, self.table.pending_note, "saved, not yet published")
         self.recover()
 
     @property
     def _saved(self) -> Table:
         return Table(self.table.spark, f"{self.table.path}.journal/change", self.schema)
 
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.table.path}.journal/pending"
-
 
 class PartitionEditor:
     """Rewrites chosen partitions of a table through a journal, first finishing earlier work."""
 
     def __init__(self, table: Table):
         self._table = table
-        self._journal = Journal(table, f"{table.schema}, names_partition boolean", self._publish)
+        # Besides its rows, a change holds one row per partition that only names it.
+        schema = f"{table.schema}, names_partition boolean"
+        self._journal = Journal(table, schema, _publish_partitions)
         self._journal.recover()
 
     def rewrite(self, partitions: Collection[date], rows: DataFrame) -> None:
@@ -59,7 +60,7 @@ class PartitionEditor:
             named = small_table(self._table.spark, [(day, True) for day in partitions], schema)
             self._journal.apply(union_all([rows, named.coalesce(1)]))
 
-    def _publish(self, change: DataFrame) -> None:
-        named = change.where("names_partition").select(self._table.partition_by).collect()
-        rows = change.where("names_partition IS NULL")
-        self._table.replace_partitions(rows, [day for (day,) in named])
+
+def _publish_partitions(table: Table, change: DataFrame) -> None:
+    named = distinct_dates(change.where("names_partition"), table.partition_by)
+    table.replace_partitions(change.where("names_partition IS NULL"), covering=named)

@@ -1,7 +1,7 @@
 """Parquet tables with declared schemas, and the ways in which jobs replace their rows."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +14,10 @@ from wardmart.sources import folders
 from wardmart.sources.scratch import small_table
 
 
+class UnfinishedChangeError(OSError):
+    """A job stopped while changing a table, and must be run again before others write to it."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, optionally partitioned by one column and clustered."""
@@ -23,11 +27,17 @@ class Table:
     schema: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    publishing_journal: bool = field(default=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def pending_note(self) -> str:
+        """A file that has content while a `Journal` holds a change not yet fully published."""
+        return f"{self.path}.journal/pending"
+
     def read(self, required: bool = False) -> DataFrame:
         """The stored rows. A table that was never written has none, or raises if `required`."""
         if not folders.exists(self.spark, self.path):
@@ -51,10 +61,12 @@ class Table:
             writer.save(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. Unlike the other writes, this is not safe to repeat."""
         self._writer(rows).mode("append").save(self.path)
 
     def replace_partition(self, rows: DataFrame, value: date | int) -> None:
         """Replace one partition, even with no rows. Nothing is shuffled."""
+        self._check_writable()
         stored = [name for name in self.columns if name != self.partition_by]
         folder = f"{self.path}/{self.partition_by}={value}"
         rows.select(*stored).write.mode("overwrite").parquet(folder)
@@ -69,7 +81,13 @@ class Table:
         for day in stale:
             self.replace_partition(rows.limit(0), day)
 
+    def _check_writable(self) -> None:
+        """Finishing the journal's change later on would undo whatever was written meanwhile."""
+        if not self.publishing_journal and folders.has_content(self.spark, self.pending_note):
+            raise UnfinishedChangeError(f"First rerun the job that stopped changing {self.path}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._check_writable()
         rows = rows.select(*self.columns)
         if not self.partition_by:
             return rows.write.format("parquet")

@@ -79,6 +79,7 @@ class Warehouse:
         return DropFolder(self.spark, self.raw_folder, run_dates)
 
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
+        """The table in the folder `name` under the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def batch_log(self, name: str, schema: str) -> Table:
@@ -108,8 +109,10 @@ class Warehouse:
 
     @property
     def dead_letters(self) -> Table:
+        """Rejected admissions as they were sent, with the reason."""
         return self.table("dead_letters", _DEAD_LETTER_SCHEMA, "run_date")
 
     @property
     def load_audit(self) -> Table:
+        """Each night's status, files and row counts per entity."""
         return self.table("load_audit", _AUDIT_SCHEMA, "run_date")
