@@ -134,7 +134,7 @@ def test_lenient_dates(spark):
 
 
 @in_bulk
-@given(texts_of('"', '""', ",", ",", "a", " ", "\\", "\N{LINE SEPARATOR}"))
+@given(texts_of('"', '""', '"a"', ",", ",", "a", " ", "\\", "\N{LINE SEPARATOR}"))
 def test_csv_splitting_matches_python(spark, lines):
     expected = [next(csv.reader([line])) or [""] for line in lines]
     assert evaluate(spark, records.split_csv(F.col("value")), lines) == expected

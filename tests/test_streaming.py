@@ -20,6 +20,7 @@ from tests.support import (
 from wardmart.entities import ADMISSIONS
 from wardmart.history import History
 from wardmart.ingest.landing import land_drop
+from wardmart.session import session_settings
 from wardmart.sources.tables import Table
 from wardmart.streaming import intake, readmissions, totals
 from wardmart.streaming.jobs import StreamJob, watch_raw_admissions
@@ -113,7 +114,9 @@ def test_each_landed_file_is_loaded_once(warehouse):
     # One made-up valid record and one without dates.
     text = csv_text(ADMISSIONS, "A1,P1,D1,W1,T1,2024-01-01,2024-01-03", "A2")
     land("admissions.csv", text)
-    intake.ingest_drops(warehouse).run_available()
+    # With this limit, a stream that fetched whole files rather than their names would fail.
+    with session_settings(warehouse.spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
+        intake.ingest_drops(warehouse).run_available()
     land("admissions_late.csv", text)
     land("admissions_shouted.csv", text.upper())
     stop_after_writing(intake.ingest_drops(warehouse))

@@ -1,6 +1,7 @@
 """Sorting raw admissions into valid, typed rows and dead letters."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from wardmart.entities import ADMISSION_IDS, ADMISSIONS
 from wardmart.functions.dates import STANDARD_FORMS, DateForm, length_of_stay, parse_date
 from wardmart.functions.text import clean_text, spells, strip
 from wardmart.operators.projection import evaluate_once
+from wardmart.sources.scratch import materialize, working_folder
 
 MISSING_FIELDS = "missing_fields"
 INVALID_DATES = "invalid_dates"
@@ -34,6 +36,13 @@ def screen_admissions(raw: DataFrame, forms: Sequence[DateForm] = STANDARD_FORMS
     )
 
 
+@contextmanager
+def screened_once(raw: DataFrame) -> Iterator[DataFrame]:
+    """Keep `screen_admissions` stored for a block, so that two outputs parse the files once."""
+    with working_folder(raw.sparkSession) as work:
+        yield materialize(screen_admissions(raw).drop("admitted_text", "discharged_text"), work)
+
+
 def require_admission_id(screened: DataFrame) -> DataFrame:
     """Also reject rows with a blank `admission_id`, for jobs that match records by it."""
     blank = F.when(strip("admission_id") == "", BLANK_ID)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = f',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
 _QUOTED_AND_REST = f'(?s)"({_QUOTED_TEXT})"?(.*)'
+_SIMPLE_FIELD = '(?:"[^",]*+"|[^",]*+)'
+_SIMPLY_QUOTED_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
 _JSON_WHITE_SPACE = " \t\n\r"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,7 +31,12 @@ def split_csv(line: Column) -> Column:
     quote is appended. Spark's `from_csv` has no mode that treats broken quoting in this way.
     """
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        # Quotes that protect nothing can just go, which is several times faster.
+        .when(line.rlike(_SIMPLY_QUOTED_LINE), F.split(F.replace(line, F.lit('"')), ","))
+        .otherwise(F.transform(fields, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:

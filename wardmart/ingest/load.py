@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardmart.cleansing.admissions import accepted, rejected, screen_admissions, stamp_ingested_at
+from wardmart.cleansing.admissions import accepted, rejected, screened_once, stamp_ingested_at
 from wardmart.cleansing.masters import clean_master
-from wardmart.entities import ADMISSIONS, ENTITIES, MASTERS, Entity
+from wardmart.entities import ADMISSIONS, ENTITIES, Entity
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import classify_files
 from wardmart.session import run_together
@@ -69,18 +69,17 @@ def load_drop(
             table.replace(observed)
         return observation.get.get("rows", 0)
 
-    def stage(entity: Entity) -> int:
-        if entity == ADMISSIONS:
-            cleaned = stamp_ingested_at(accepted(admissions), ingested_at)
-        else:
-            cleaned = clean_master(entity, read(entity))
+    def stage(entity: Entity, cleaned: DataFrame) -> int:
         return cleaned.count() if superseded else write(warehouse.staging(entity), cleaned)
 
-    admissions = screen_admissions(read(ADMISSIONS))
-    set_aside = partial(write, warehouse.dead_letters, rejected(admissions))
-    rejects, valid, *masters = run_together(
-        warehouse.spark, [set_aside, *(partial(stage, entity) for entity in ENTITIES)]
-    )
-    log.info("The drop of %s has %d valid and %d rejected admissions", run_date, valid, rejects)
-    counts = {entity: RowCounts(loaded) for entity, loaded in zip(MASTERS, masters, strict=True)}
-    return {ADMISSIONS: RowCounts(valid, rejects), **counts}
+    def load(entity: Entity) -> RowCounts:
+        if entity != ADMISSIONS:
+            return RowCounts(stage(entity, clean_master(entity, read(entity))))
+        with screened_once(read(entity)) as screened:
+            rejects = write(warehouse.dead_letters, rejected(screened))
+            valid = stage(entity, stamp_ingested_at(accepted(screened), ingested_at))
+        log.info("The drop of %s has %d valid and %d rejected admissions", run_date, valid, rejects)
+        return RowCounts(valid, rejects)
+
+    counts = run_together(warehouse.spark, (partial(load, entity) for entity in ENTITIES))
+    return dict(zip(ENTITIES, counts, strict=True))

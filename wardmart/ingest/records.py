@@ -38,7 +38,8 @@ def _of_kind(files: DataFrame, extension: str, entities: Sequence[Entity]) -> Da
 def csv_lines(drops: Drops, files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Each `line` of the classified CSV `files` that is a record: not the first, and not empty."""
     lines = drops.later_lines(_of_kind(files, ".csv", entities))
-    return lines.where(~F.col("line").isin("", "\r"))
+    filled = lines.where(~F.col("line").isin("", "\r"))
+    return filled.withColumn("line", drop_carriage_return(F.col("line")))
 
 
 def csv_records(drops: Drops, files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -46,9 +47,7 @@ def csv_records(drops: Drops, files: DataFrame, entities: Sequence[Entity] = ENT
 
     Values bind by position, never by header. Missing ones are blank and extra ones ignored.
     """
-    split = evaluate_once(
-        csv_lines(drops, files, entities), fields=split_csv(drop_carriage_return(F.col("line")))
-    )
+    split = evaluate_once(csv_lines(drops, files, entities), fields=split_csv(F.col("line")))
     values = _bind(entities, lambda e, name: f"coalesce(get(fields, {e.fields.index(name)}), '')")
     return split.selectExpr(*FILE_COLUMNS, *values)
 

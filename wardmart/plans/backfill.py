@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from wardmart.cleansing.admissions import accepted, require_admission_id, screen_admissions
+from wardmart.cleansing.admissions import accepted, require_admission_id, screened_once
 from wardmart.entities import ADMISSIONS, STAY_SCHEMA
 from wardmart.functions.dates import month_of
 from wardmart.ingest.records import all_records
 from wardmart.ingest.validation import accepted_files
 from wardmart.mart.models import current_stays
-from wardmart.session import run_together
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -38,19 +37,13 @@ def backfill_admissions(
     Unlike a nightly load, this reads every admissions file of a drop, CSV and JSON alike.
     """
     drops = warehouse.drops(warehouse.landed_dates(first, last))
-    records = all_records(drops, accepted_files(drops), ADMISSIONS)
-    screened = require_admission_id(screen_admissions(records)).withColumn(
-        "reject_reason", F.when(F.col("corrupt"), CORRUPT).otherwise(F.col("reject_reason"))
-    )
-    # The set holds at most one date per drop, however often an id is repeated.
-    drop_count = F.size(F.collect_set("run_date")).cast("bigint")
-    stays = current_stays(accepted(screened), drop_count=drop_count).withColumn(
-        "admission_month", month_of("admission_date")
-    )
-    run_together(
-        warehouse.spark,
-        [
-            lambda: admission_history(warehouse).replace(stays),
-            lambda: set_aside(warehouse).replace(screened.where("reject_reason IS NOT NULL")),
-        ],
-    )
+    with screened_once(all_records(drops, accepted_files(drops), ADMISSIONS)) as screened:
+        records = require_admission_id(screened).withColumn(
+            "reject_reason", F.when(F.col("corrupt"), CORRUPT).otherwise(F.col("reject_reason"))
+        )
+        set_aside(warehouse).replace(records.where("reject_reason IS NOT NULL"))
+        # The set holds at most one date per drop, however often an id is repeated.
+        drop_count = F.size(F.collect_set("run_date")).cast("bigint")
+        stays = current_stays(accepted(records), drop_count=drop_count)
+        by_month = stays.withColumn("admission_month", month_of("admission_date"))
+        admission_history(warehouse).replace(by_month)

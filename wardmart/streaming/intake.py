@@ -1,5 +1,7 @@
 """Taking admissions in continuously, each file or record exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from wardmart.cleansing.admissions import (
     accepted,
     clean_admissions,
     rejected,
-    screen_admissions,
+    screened_once,
     stamp_ingested_at,
 )
 from wardmart.entities import ADMISSIONS, STAY_COLUMNS, STAY_SCHEMA
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import inspect_files
+from wardmart.operators.projection import distinct_dates
 from wardmart.session import run_together
 from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
@@ -62,22 +65,20 @@ def ingest_drops(warehouse: Warehouse) -> StreamJob:
     table = warehouse.batch_log("live/admissions", f"{ADMISSIONS.typed_schema}, file_path string")
 
     def add_batch(arrivals: DataFrame, batch_id: int) -> None:
-        nights = [row.run_date for row in arrivals.dropna().distinct().collect()]
-        drops = warehouse.drops(nights)
+        drops = warehouse.drops(distinct_dates(arrivals.dropna(), "run_date"))
         done = checked_files(warehouse).read().where(F.col("batch_id") < batch_id)
         inspected = inspect_files(drops).where(F.col("entity") == ADMISSIONS.name).drop("header")
         fresh = inspected.join(done, [*_ORIGIN, "status"], "anti")
         files = small_table(spark, fresh.collect(), fresh.schema.toDDL())
-        screened = screen_admissions(csv_records(drops, files.where("status = 'OK'"), [ADMISSIONS]))
-        valid, invalid = stamp_ingested_at(accepted(screened, _ORIGIN)), rejected(screened, _ORIGIN)
-        run_together(
-            spark,
-            [
-                lambda: table.replace_partition(valid, batch_id),
-                lambda: stream_dead_letters(warehouse).replace_partition(invalid, batch_id),
-                lambda: checked_files(warehouse).replace_partition(files.coalesce(1), batch_id),
-            ],
-        )
+        records = csv_records(drops, files.where("status = 'OK'"), [ADMISSIONS])
+        with screened_once(records) as screened:
+            outputs = [
+                (table, stamp_ingested_at(accepted(screened, _ORIGIN))),
+                (stream_dead_letters(warehouse), rejected(screened, _ORIGIN)),
+                (checked_files(warehouse), files.coalesce(1)),
+            ]
+            writes = (partial(log.replace_partition, rows, batch_id) for log, rows in outputs)
+            run_together(spark, writes)
 
     listing = watch_folder(spark, warehouse.raw_folder, "binaryFile", _LISTING_SCHEMA)
     arrivals = listing.selectExpr("try_cast(split_part(path, '/', -2) AS date) AS run_date")
