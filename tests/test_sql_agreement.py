@@ -1,9 +1,11 @@
 """Every query that has a SQL definition returns exactly what that definition does."""
 
+import re
+
 import pytest
 
 from tests.awkward_data import awkward_drops, awkward_records
-from tests.support import assert_same_table, defined_result, write_tables
+from tests.support import assert_same_table, defined_result, physical_plan, write_tables
 from wardmart import sql_definitions
 from wardmart.catalog import all_queries
 from wardmart.session import session_settings
@@ -33,7 +35,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    assert_same_table(QUERIES[name](spark, data_dir), defined_result(name, data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_table(result, defined_result(name, data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", DEFINED)

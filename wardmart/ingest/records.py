@@ -82,7 +82,7 @@ def all_records(drops: DropFolder, files: DataFrame, entity: Entity) -> DataFram
 
 def _json_lines(drops: DropFolder, files: DataFrame, fields: list[str]) -> DataFrame:
     lines = union_all([drops.first_lines(files), drops.later_lines(files)])
-    filled = lines.where(strip_json(F.col("line")) != "")
+    filled = lines.where(F.col("line").rlike(r"[^ \t\r]"))
     return evaluate_once(filled, objects=json_objects(F.col("line"), fields)).selectExpr(
         *FILE_COLUMNS, "IF(size(objects) = 1, objects[0], NULL) AS record"
     )
