@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from wardmart.operators.recurrence import flag_recurrences
 from wardmart.operators.sequence import in_sequence
 from wardmart.reports import queries as reports
 from wardmart.session import session_settings
-from wardmart.sources.scratch import materialize, working_folder
+from wardmart.sources.scratch import materialize, scratch_folder, working_folder
 
 ROWS = 900_000
 
@@ -123,6 +124,12 @@ def test_a_working_folder_is_gone_after_its_block(spark):
     assert not folder.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

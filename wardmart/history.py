@@ -18,11 +18,12 @@ from wardmart.entities import (
     Entity,
 )
 from wardmart.mart import models
+from wardmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class History:
-    """Lazy views over the tables `raw_<entity>.parquet` in `data_dir`. Nothing is stored."""
+    """Lazy views over the tables `raw_<entity>.parquet` in `data_dir`."""
 
     spark: SparkSession
     data_dir: str
@@ -68,6 +69,10 @@ class History:
         """The newest version of each admission."""
         return models.current_stays(self.admissions)
 
+    def stored_stays(self) -> DataFrame:
+        """The `stays`, computed now and kept in scratch space for a job that reads them often."""
+        return materialize(self.stays)
+
     @property
     def patients(self) -> DataFrame:
         return self.dimension(PATIENTS)

@@ -34,7 +34,8 @@ def returns_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_returns_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor's 30-day returns against the number expected from their case mix."""
     history = History(spark, data_dir)
-    return returns.adjusted_returns_by_doctor(history.stays, history.patient_ages, history.doctors)
+    stays = history.stored_stays()
+    return returns.adjusted_returns_by_doctor(stays, history.patient_ages, history.doctors)
 
 
 def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     history, model_path = History(spark, data_dir), f"{scratch_folder(spark)}/model"
     today = history.newest_run_date()
     examples = materialize(
-        risk.risk_examples(history.stays, history.patient_ages, history.treatments)
+        risk.risk_examples(history.stored_stays(), history.patient_ages, history.treatments)
     )
     test_start, end_date = today - TEST_PERIOD, F.col("end_date")
     decided_before_test = end_date < test_start - timedelta(RETURN_DAYS)
@@ -36,12 +36,12 @@ def length_of_stay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's admissions with their estimated and their actual length of stay."""
     history, model_path = History(spark, data_dir), f"{scratch_folder(spark)}/model"
     test_start = history.newest_run_date() - TEST_PERIOD
-    examples = materialize(
-        stay_length.stay_examples(history.stays, history.patient_ages, history.treatments)
-    )
-    stay_length.train_stay_model(examples.where(stay_end() < test_start), model_path)
-    recent = examples.where(F.col("admission_date").between(test_start, test_start + TEST_PERIOD))
-    estimates = stay_length.estimate_stays(recent, model_path)
+    stays = history.stored_stays()
+    finished = stays.where(stay_end() < test_start)
+    recent = stays.where(F.col("admission_date").between(test_start, test_start + TEST_PERIOD))
+    patients, treatments = history.patient_ages, history.treatments
+    stay_length.train_stay_model(finished, patients, treatments, model_path)
+    estimates = stay_length.estimate_stays(recent, patients, treatments, model_path)
     return estimates.select("admission_id", "length_of_stay", "estimated_days")
 
 

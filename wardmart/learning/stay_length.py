@@ -12,28 +12,27 @@ PENALTY = 4.0
 LONGEST_PLAUSIBLE_STAY = 60
 
 
-def stay_examples(stays: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
-    """Each stay with its dates, its `length_of_stay` and what is known of it at admission."""
-    return linear.with_case_features(stays, patients, treatments).select(
-        "admission_id", "admission_date", "discharge_date", "length_of_stay", *linear.CASE_FEATURES
-    )
-
-
-def train_stay_model(examples: DataFrame, model_path: str) -> None:
+def train_stay_model(
+    stays: DataFrame, patients: DataFrame, treatments: DataFrame, model_path: str
+) -> None:
     """Fit a linear model of the logarithm of finished stays' length, and save it.
 
     Least squares needs only the count and the mean of each kind of case, so the cost of the
     iterations follows the number of kinds and not the number of stays.
     """
     log_days = F.log1p(F.least("length_of_stay", F.lit(LONGEST_PLAUSIBLE_STAY)))
-    kinds = examples.groupBy(*linear.CASE_FEATURES).agg(
+    cases = linear.with_case_features(stays, patients, treatments)
+    kinds = cases.groupBy(*linear.CASE_FEATURES).agg(
         F.avg(log_days).alias("label"), F.count("*").alias("weight")
     )
     linear.train(LinearRegression(), materialize(kinds), linear.CASE_FEATURES, PENALTY, model_path)
 
 
-def estimate_stays(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's `estimated_days` to `stay_examples`."""
-    return linear.apply_saved(model_path, examples).selectExpr(
-        *examples.columns, "greatest(expm1(prediction), 0) AS estimated_days"
+def estimate_stays(
+    admissions: DataFrame, patients: DataFrame, treatments: DataFrame, model_path: str
+) -> DataFrame:
+    """Add the saved model's `estimated_days`. Only the ids and the admission date are needed."""
+    cases = linear.with_case_features(admissions, patients, treatments)
+    return linear.apply_saved(model_path, cases).selectExpr(
+        *admissions.columns, "greatest(expm1(prediction), 0) AS estimated_days"
     )

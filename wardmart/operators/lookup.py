@@ -1,8 +1,4 @@
-"""Many-to-one joins in which one key may hold a large share of the rows.
-
-No broadcast is ever forced. Spark broadcasts a table below its size threshold and shuffles a
-larger one, and only then does a hot key need care.
-"""
+"""Many-to-one joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -43,22 +39,29 @@ def join_dimensions(
 ) -> DataFrame:
     """Look up each text key column of `rows` in its dimension, salting the crowded keys.
 
-    Where a dimension is too large to broadcast, a sample of `rows` tells which of its keys are
-    crowded. Their rows are spread over many tasks, and only their dimension rows are copied to
-    match. The sample decides where rows go, never what the result is.
+    A dimension is broadcast only if it is within Spark's size threshold. For the others, a sample
+    of `rows` tells which keys are crowded. Their rows are spread over many tasks, and only their
+    dimension rows are copied to match. The sample decides where rows go, never what comes out.
     """
-    crowded = crowded_values(rows, [k for k, table in dimensions.items() if not is_small(table)])
+    large = [key for key, table in dimensions.items() if not is_small(table)]
+    crowded = crowded_values(rows, large)
     for key, table in dimensions.items():
-        if not crowded.get(key):
-            rows = lookup(rows, table, key, how)
-            continue
-        salts = F.when(F.col(key).isin(crowded[key]), SALTS).otherwise(1)
-        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        rows = lookup(salted, copies, [key, "salt"], how).drop("salt")
+        if key in large:
+            rows = _salted_lookup(rows, table, key, crowded[key], how)
+        else:
+            rows = rows.join(F.broadcast(table), key, how)
     return rows
 
 
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, crowded: list[str], how: str
+) -> DataFrame:
+    salts = F.when(F.col(key).isin(crowded), SALTS).otherwise(1)
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [key, "salt"], how).drop("salt")
+
+
 def crowded_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The values that very many rows share in each text column, from one pass over a sample."""
     found = {column: [] for column in columns}
