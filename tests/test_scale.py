@@ -13,7 +13,7 @@ from wardmart.entities import ENTITIES
 from wardmart.history import History
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import classify_files
-from wardmart.operators.lookup import join_dimensions, lookup
+from wardmart.operators.lookup import enrich, lookup
 from wardmart.operators.recurrence import flag_recurrences
 from wardmart.operators.sequence import in_sequence
 from wardmart.reports import queries as reports
@@ -65,11 +65,17 @@ def test_numbering_spreads_a_hot_key(skewed):
 
 
 def test_a_large_dimension_is_joined_with_salt(skewed, dimension):
-    joined = join_dimensions(skewed, {"key": dimension})
+    joined = enrich(skewed, {"key": dimension})
     assert largest_task_share(joined) < 0.08
     assert joined.where("string(value) IS DISTINCT FROM key").isEmpty()
 
 
+def test_a_key_of_two_columns_is_salted_too(skewed):
+    joined = enrich(skewed, {("key", "day"): skewed.groupBy("key", "day").count()})
+    assert largest_task_share(joined) < 0.08
+    assert joined.where(F.col("count") == ROWS // 3).count() == ROWS // 3
+
+
 def test_spark_can_split_a_lookup_between_two_aggregates(spark, skewed, dimension):
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
@@ -83,7 +89,7 @@ def test_spark_can_split_a_lookup_between_two_aggregates(spark, skewed, dimensio
 
 
 def test_a_small_dimension_spares_the_rows_a_shuffle(history):
-    plan = physical_plan(join_dimensions(history.admissions, {"treatment_id": history.treatments}))
+    plan = physical_plan(enrich(history.admissions, {"treatment_id": history.treatments}))
     assert "BroadcastHashJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1
 

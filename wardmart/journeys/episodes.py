@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.dates import days_between
 from wardmart.mart.models import READMISSION_DAYS
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import enrich
 
 
 def by_patient_day() -> WindowSpec:
@@ -67,7 +67,7 @@ def care_episodes(stays: DataFrame) -> DataFrame:
         .withColumn("episode_end", F.max("last_day").over(episode))
     )
     return (
-        lookup(stays, episode_of_day, ["patient_id", "admission_date"])
+        enrich(stays, {("patient_id", "admission_date"): episode_of_day})
         .withColumn("episode_days", days_between("episode_start", "episode_end"))
         .groupBy("patient_id", "episode_start", "episode_end", "episode_days")
         .agg(F.count("*").alias("stays"), F.count_distinct("department_id").alias("departments"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmart.mart.models import with_cost
 from wardmart.operators.cooccurrence import cooccurrences
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def treatment_pairs(fact: DataFrame, treatments: DataFrame, min_patients: int =
     Only known treatments count, so a patient's set is never larger than the catalogue.
     """
     baskets = materialize(
-        join_dimensions(fact, {"treatment_id": treatments.select("treatment_id")}, "semi")
+        enrich(fact, {"treatment_id": treatments.select("treatment_id")}, "semi")
         .groupBy("patient_id")
         .agg(F.collect_set("treatment_id").alias("items"))
         .select("items")

@@ -18,7 +18,7 @@ def department_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous episodes of overlapping and back-to-back stays."""
-    return episodes.care_episodes(History(spark, data_dir).stays)
+    return episodes.care_episodes(History(spark, data_dir).stored_stays())
 
 
 def index_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def index_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often patients come back within 30 days, by the department that discharged them."""
-    return returns.returns_after_discharge(History(spark, data_dir).stays)
+    return returns.returns_after_discharge(History(spark, data_dir).stored_stays())
 
 
 def adjusted_returns_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import days_between, month_of
 from wardmart.journeys.episodes import by_patient_day, patient_days, stay_end
 from wardmart.mart.models import with_age_band
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
 
 RETURN_DAYS = 30
@@ -33,7 +33,7 @@ def with_returns(stays: DataFrame) -> DataFrame:
         .where(F.col("ends") & (F.datediff("next_admission", "day") <= RETURN_DAYS))
         .selectExpr("patient_id", "day AS end_date", "true AS returned")
     )
-    return lookup(ended, followed_ends, ["patient_id", "end_date"]).fillna({"returned": False})
+    return enrich(ended, {("patient_id", "end_date"): followed_ends}).fillna({"returned": False})
 
 
 def returns_after_discharge(stays: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def adjusted_returns_by_doctor(
     stays: DataFrame, patients: DataFrame, doctors: DataFrame
 ) -> DataFrame:
     """Each known doctor's returns against those expected from their mix of treatments and ages."""
-    case_mix = ["treatment_id", "age_band"]
+    case_mix = ("treatment_id", "age_band")
     caseloads = materialize(
         with_age_band(with_returns(stays), patients)
         .groupBy("doctor_id", *case_mix)
@@ -58,7 +58,7 @@ def adjusted_returns_by_doctor(
     )
     rates = caseloads.groupBy(*case_mix).agg(F.expr("sum(returns) / sum(stays) AS rate"))
     return (
-        lookup(caseloads, rates, case_mix)
+        enrich(caseloads, {case_mix: rates})
         .groupBy("doctor_id")
         .agg(
             F.sum("stays").alias("stays"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.mart.models import UNMATCHED, with_cost
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.operators.projection import union_all
 from wardmart.sources.scratch import small_table
 
@@ -28,7 +28,7 @@ def with_case_features(stays: DataFrame, patients: DataFrame, treatments: DataFr
         "patient_id", "age_band", "age / 100 AS centuries"
     )
     return (
-        with_cost(join_dimensions(stays, {"patient_id": ages}), treatments)
+        with_cost(enrich(stays, {"patient_id": ages}), treatments)
         .fillna({"age_band": UNMATCHED, "centuries": 0.5})
         .withColumn("log_cost", F.expr("log1p(greatest(treatment_cost, 0))"))
         .withColumn("weekday", F.dayname("admission_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardmart.journeys.episodes import patient_days
 from wardmart.journeys.returns import with_returns
 from wardmart.learning import linear
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import enrich
 
 PENALTY = 8.0
 # An id with more stays in a year than this stands for many people.
@@ -25,7 +25,7 @@ def risk_examples(stays: DataFrame, patients: DataFrame, treatments: DataFrame)
     """
     cases = linear.with_case_features(with_returns(stays), patients, treatments)
     return (
-        lookup(cases, _earlier_stays(stays), ["patient_id", "admission_date"])
+        enrich(cases, {("patient_id", "admission_date"): _earlier_stays(stays)})
         .withColumn("log_length_of_stay", F.expr("log1p(least(length_of_stay, 90))"))
         .select("admission_id", "end_date", "returned", *FEATURES)
     )

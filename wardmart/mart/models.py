@@ -20,7 +20,7 @@ from wardmart.entities import (
 from wardmart.functions.dates import length_of_stay
 from wardmart.functions.numbers import band
 from wardmart.operators.latest import latest_per_key
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.operators.recurrence import flag_recurrences
 
 READMISSION_DAYS = 30
@@ -95,14 +95,14 @@ def current_stays(admissions: DataFrame, **summaries: Column) -> DataFrame:
 def with_age_band(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the patient's `age_band`, "Unmatched" for an unknown patient."""
     bands = patients.select("patient_id", "age_band")
-    return join_dimensions(rows, {"patient_id": bands}).fillna({"age_band": UNMATCHED})
+    return enrich(rows, {"patient_id": bands}).fillna({"age_band": UNMATCHED})
 
 
 def with_cost(rows: DataFrame, treatments: DataFrame) -> DataFrame:
     """Add `treatment_cost` and `cost_band`: 0 and "Unmatched" for an unknown treatment."""
     costs = treatments.select("treatment_id", "treatment_cost", "cost_band")
     unknown = {"treatment_cost": 0.0, "cost_band": UNMATCHED}
-    return join_dimensions(rows, {"treatment_id": costs}).fillna(unknown)
+    return enrich(rows, {"treatment_id": costs}).fillna(unknown)
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ class Star:
 
     def wide(self) -> DataFrame:
         """One row per fact with the columns of its four dimensions, null where one lacks the id."""
-        rows = join_dimensions(self.fact, {master.key: self.model(master) for master in MASTERS})
+        rows = enrich(self.fact, {master.key: self.model(master) for master in MASTERS})
         return rows.withColumnRenamed("name", "doctor_name").select(
             *FACT_COLUMNS,
             *("age", "gender", "city", "age_band"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmart.operators.lookup import lookup
+from wardmart.operators.lookup import enrich
 
 
 def daily_movements(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -52,9 +52,9 @@ def count_overlaps(intervals: DataFrame, key: str, start: str, end: str) -> Data
     )
     at_start = totals.selectExpr(key, f"day AS {start}", "closed_so_far")
     at_end = totals.selectExpr(key, f"day AS {end}", "opened_so_far - opened AS opened_before")
-    candidates = lookup(intervals.where(f"{start} < {end}"), at_start, [key, start], "inner")
+    filled = intervals.where(f"{start} < {end}")
     return (
-        lookup(candidates, at_end, [key, end], "inner")
+        enrich(filled, {(key, start): at_start, (key, end): at_end}, "inner")
         .selectExpr(*intervals.columns, "opened_before - closed_so_far - 1 AS overlap_count")
         .where("overlap_count > 0")
     )

@@ -2,22 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.operators.sizing import is_small
 
+# The name of a key's column, or the names of several.
+Key = str | tuple[str, ...]
+
 SALTS = 1024
 SAMPLE_FRACTION = 0.001
-# A value is crowded if the sample holds it this often, which stands for 100,000 rows.
-MIN_SIGHTINGS = 100
-# Any value beyond the most frequent so many has under a four-thousandth of the rows.
-MAX_CROWDED_VALUES = 4000
+# A value is crowded if it has at least this many rows and this share of all rows.
+CROWDED_ROWS = 100_000
+CROWDED_SHARE = 0.001
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key, letting Spark split hot keys.
 
     Adaptive execution cuts an oversized partition of `rows` into many tasks, but only if both
@@ -25,57 +25,57 @@ def lookup(
     here are mostly aggregates by the join key, which would rule that out. Joining on the key
     together with its hash gives the join shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    key_hash = _hash(key)
     return (
         rows.withColumn("key_hash", key_hash)
-        .join(table.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
+        .join(table.withColumn("key_hash", key_hash), ["key_hash", *_columns(key)], how)
         .drop("key_hash")
     )
 
 
-def join_dimensions(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "left"
-) -> DataFrame:
-    """Look up each text key column of `rows` in its dimension, salting the crowded keys.
+def enrich(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
+    """Look up each key of `rows` in its table, salting the crowded values.
 
-    A dimension is broadcast only if it is within Spark's size threshold. For the others, a sample
-    of `rows` tells which keys are crowded. Their rows are spread over many tasks, and only their
-    dimension rows are copied to match. The sample decides where rows go, never what comes out.
+    A table is broadcast only if it is within Spark's size threshold. For the others, a sample of
+    `rows` tells which values are crowded. Their rows are spread over many tasks, and only their
+    table rows are copied to match. The sample decides where rows go, never what comes out.
     """
-    large = [key for key, table in dimensions.items() if not is_small(table)]
-    crowded = crowded_values(rows, large)
-    for key, table in dimensions.items():
-        if key in large:
-            rows = _salted_lookup(rows, table, key, crowded[key], how)
+    large = [key for key, table in tables.items() if not is_small(table)]
+    crowded = _crowded_hashes(rows, large) if large else {}
+    for key, table in tables.items():
+        if key not in large:
+            rows = rows.join(F.broadcast(table), _columns(key), how)
+        elif not crowded[key]:
+            rows = lookup(rows, table, key, how)
         else:
-            rows = rows.join(F.broadcast(table), key, how)
+            salts = F.when(_hash(key).isin(crowded[key]), SALTS).otherwise(1)
+            salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+            copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            rows = lookup(salted, copies, (*_columns(key), "salt"), how).drop("salt")
     return rows
 
 
-def _salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, crowded: list[str], how: str
-) -> DataFrame:
-    salts = F.when(F.col(key).isin(crowded), SALTS).otherwise(1)
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [key, "salt"], how).drop("salt")
-
-
-def crowded_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The values that very many rows share in each text column, from one pass over a sample."""
-    found = {column: [] for column in columns}
-    if columns:
-        most_frequent = (
-            rows.select(*columns)
-            .sample(SAMPLE_FRACTION, seed=0)
-            .unpivot([], list(columns), "column", "value")
-            .groupBy("column", "value")
-            .count()
-            .where(F.col("count") >= MIN_SIGHTINGS)
-            .orderBy(F.desc("count"))
-            .take(MAX_CROWDED_VALUES * len(columns))
-        )
-        for column, value, _ in most_frequent:
-            found[column].append(value)
-    return found
+def _crowded_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+    """For each key, the hashes of the values that very many rows share, from one sample."""
+    sightings = (
+        rows.select(F.array(*map(_hash, keys)).alias("hashes"))
+        .sample(SAMPLE_FRACTION, seed=0)
+        .select(F.posexplode("hashes").alias("number", "value"))
+        .groupingSets([["number", "value"], []], "number", "value")
+        .count()
+        .where(F.col("count") >= CROWDED_ROWS * SAMPLE_FRACTION)
+        .orderBy(F.desc("count"))
+        .take(1 + int(len(keys) / CROWDED_SHARE))
+    )
+    # The largest count is the grand total.
+    sampled_rows = sightings[0]["count"] / len(keys) if sightings else 0
+    crowded = [row for row in sightings if row["count"] >= CROWDED_SHARE * sampled_rows]
+    return {key: [row.value for row in crowded if row.number == n] for n, key in enumerate(keys)}
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hash(key: Key) -> Column:
+    return F.hash(*_columns(key))

@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -29,7 +29,7 @@ def check_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Da
     known = {key: parent.selectExpr(key, f"true AS has_{key}") for key, parent in parents.items()}
     orphaned = {key: F.isnotnull(key) & F.isnull(f"has_{key}") for key in parents}
     missing_id = F.coalesce(*(F.when(F.col("column_name") == key, F.col(key)) for key in parents))
-    return _per_failed_column(join_dimensions(rows, known), orphaned).select(
+    return _per_failed_column(enrich(rows, known), orphaned).select(
         "column_name", missing_id.alias("missing_id"), *rows.columns
     )
 

@@ -91,7 +91,7 @@ def readmission_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays that overlap other stays of the same patient, which inflates occupancy."""
-    return consistency.overlapping_stays(History(spark, data_dir).stays)
+    return consistency.overlapping_stays(History(spark, data_dir).stored_stays())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wardmart.entities import ADMISSION_DATES, ADMISSION_IDS, Entity
 from wardmart.functions.dates import days_between, month_of
 from wardmart.functions.text import strip
 from wardmart.operators.latest import nightly_versions
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.operators.percentiles import cumulative_counts, percentile
 
 LAG_LIMITS = (1, 7, 30)
@@ -99,7 +99,7 @@ def late_dimension_keys(admissions: DataFrame, masters: Mapping[Entity, DataFram
     }
     waits = ", ".join(f"'{key}', bigint(datediff({key}_sent, run_date))" for key in first_sent)
     return (
-        join_dimensions(admissions, first_sent)
+        enrich(admissions, first_sent)
         .withColumn("run_month", month_of("run_date"))
         .selectExpr("run_month", f"stack({len(masters)}, {waits}) AS (column_name, wait)")
         .groupBy("column_name", "run_month")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmart.entities import TREATMENTS
 from wardmart.operators.latest import nightly_versions
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.operators.percentiles import cumulative_counts, percentile
 
 COST_PERCENTS = (50, 90, 99)
@@ -81,7 +81,7 @@ def cost_at_admission(fact: DataFrame, treatment_records: DataFrame) -> DataFram
         F.expr("sort_array(collect_list(struct(run_date, treatment_cost)), false) AS prices")
     )
     return (
-        join_dimensions(fact, {"treatment_id": price_lists})
+        enrich(fact, {"treatment_id": price_lists})
         .withColumn("in_force", F.expr("get(filter(prices, p -> p.run_date <= admission_date), 0)"))
         .selectExpr(
             "admission_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.mart.models import with_age_band
-from wardmart.operators.lookup import join_dimensions
+from wardmart.operators.lookup import enrich
 from wardmart.operators.percentiles import cumulative_counts, percentile
 from wardmart.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def long_stay_outliers(fact: DataFrame) -> DataFrame:
         .agg((q3 + 1.5 * (q3 - q1)).alias("trim_point"))
     )
     return (
-        join_dimensions(fact, {"treatment_id": trim_points})
+        enrich(fact, {"treatment_id": trim_points})
         .where("length_of_stay > trim_point")
         .select("admission_id", "treatment_id", "admission_date", "length_of_stay", "trim_point")
         .withColumn("excess_days", F.expr("length_of_stay - trim_point"))

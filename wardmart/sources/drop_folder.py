@@ -17,7 +17,8 @@ _DATED_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Spark silently passes over names that begin with "_" or ".", and Hadoop can't open the others.
 _UNSCANNABLE_NAME = re.compile(r"\A[_.]|[:\\]")
-_ROWS_PER_PARTITION = 2**33
+# `monotonically_increasing_id` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 def dated_folders(spark: SparkSession, root: str) -> list[date]:
@@ -98,7 +99,7 @@ def _opens_block(file_count: int) -> Column:
     """Whether a row is the first that its task reads from a block of a file."""
     if file_count == 1:
         # A file's opening block is at least as large as its others, so it leads its partition.
-        return F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+        return F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     # Blocks of several files share a partition. Only one number per row goes to Python.
     changes = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
     return changes(F.xxhash64("scanned", "block_start"))
