@@ -88,6 +88,26 @@ def test_spark_can_split_a_lookup_between_two_aggregates(spark, skewed, dimensio
     assert "skew=true" in physical_plan(totals)
 
 
+def test_salted_shuffles_can_be_partly_recomputed(spark, skewed, dimension):
+    """Losing an executor reruns only some tasks, so salts must come out the same again."""
+    flagged = flag_recurrences(skewed, "key", "day", [], 30, "flag")
+    per_task = enrich(flagged, {"key": dimension}).groupBy(F.spark_partition_id())
+    checksums = per_task.agg(F.count("*"), F.sum(F.hash("*")))
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier, before = shuffles(), sorted(checksums.collect())
+    own = shuffles() - earlier
+    assert len(own) >= 4
+    for shuffle in own:
+        outputs = list(tracker.shuffleStatuses().apply(shuffle).mapStatuses())
+        for task in range(0, len(outputs), 2):
+            tracker.unregisterMapOutput(shuffle, task, outputs[task].location())
+    assert sorted(checksums.collect()) == before
+
+
 def test_a_small_dimension_spares_the_rows_a_shuffle(history):
     plan = physical_plan(enrich(history.admissions, {"treatment_id": history.treatments}))
     assert "BroadcastHashJoin" in plan
