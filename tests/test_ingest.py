@@ -107,6 +107,16 @@ def test_validation_reports_every_failed_file(warehouse):
     }
 
 
+def test_only_strict_validation_minds_the_column_order(warehouse):
+    without_flag = ",".join(ADMISSIONS.required) + "\n"
+    swapped = "doctor_id,specialization,name,room\n"
+    land(warehouse, complete_drop() | {"admissions.csv": without_flag, "doctors.csv": swapped})
+    assert validate_drop(warehouse, NIGHT).passed
+    with pytest.raises(InvalidDropError) as failure:
+        validate_drop(warehouse, NIGHT, strict=True)
+    assert failure.value.verdict.failures == {"doctors.csv": "name,specialization"}
+
+
 def test_validation_needs_a_data_file_but_not_every_entity(warehouse):
     with pytest.raises(InvalidDropError, match="no CSV or JSON files"):
         validate_drop(warehouse, NIGHT)

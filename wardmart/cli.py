@@ -31,6 +31,7 @@ _OPTIONS = {
     "run_date": {**_DATE, "default": date.today(), "help": "the drop's date (default: today)"},
     "archive": {"action": "store_true", "help": "also keep an archive copy of each file"},
     "database": {"help": "also publish the models as named tables in this database"},
+    "strict": {"action": "store_true", "help": "also require the columns in their usual order"},
     "first": {**_DATE, "default": date.min, "help": "the oldest run date to read"},
     "last": {**_DATE, "default": date.max, "help": "the newest run date to read"},
 }
@@ -52,11 +53,11 @@ class _Command(NamedTuple):
 _COMMANDS = {
     "night": _Command(
         _night,
-        ["source", "run_date", "archive", "database"],
+        ["source", "run_date", "archive", "database", "strict"],
         "land, validate and load a drop, then rebuild and test the star schema",
     ),
     "land": _Command(land_drop, ["source", "run_date", "archive"], "copy a drop's data files in"),
-    "validate": _Command(validate_drop, ["run_date"], "check the headers of a landed drop"),
+    "validate": _Command(validate_drop, ["run_date", "strict"], "check a landed drop's headers"),
     "load": _Command(load_drop, ["run_date"], "replace the staging tables with a landed drop"),
     "build": _Command(build_mart, ["database"], "rebuild the star schema from the staging tables"),
     "test": _Command(verify_mart, [], "run the quality checks on the star schema"),

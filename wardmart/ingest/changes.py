@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import clean_admissions
-from wardmart.entities import ADMISSION_DATES, ADMISSION_IDS, ADMISSIONS, ENTITIES
+from wardmart.entities import ADMISSION_DATES, ADMISSION_IDS, ADMISSIONS
 from wardmart.ingest.audit import main_files
 from wardmart.ingest.records import FILE_COLUMNS, csv_lines, csv_records
-from wardmart.ingest.validation import Drops, classify_files, inspect_files, loadable_dates
+from wardmart.ingest.validation import (
+    Drops,
+    classify_files,
+    inspect_files,
+    loadable_dates,
+    names_by_entity,
+)
 from wardmart.sources.scratch import small_table
 
 
@@ -19,7 +25,6 @@ def header_drift(drops: Drops) -> DataFrame:
     Validation ignores column order while loading ignores names, so a "misplaced" column passes
     and then fills the wrong field. `record_count` tells how many records that would affect.
     """
-    expected = F.create_map(*(F.lit(x) for e in ENTITIES for x in (e.name, list(e.fields))))
     record_counts = (
         csv_lines(drops, classify_files(drops))
         .groupBy(*FILE_COLUMNS)
@@ -28,7 +33,7 @@ def header_drift(drops: Drops) -> DataFrame:
     return (
         inspect_files(drops)
         .where("status = 'OK'")
-        .withColumn("expected", F.element_at(expected, F.col("entity")))
+        .withColumn("expected", names_by_entity(lambda entity: entity.fields))
         .selectExpr(*FILE_COLUMNS, "posexplode(arrays_zip(expected, header)) AS (index, names)")
         .where("names.expected IS DISTINCT FROM names.header")
         .join(record_counts, list(FILE_COLUMNS), "left")

@@ -1,12 +1,13 @@
 """Checking a drop's headers, so that a bad drop stops before anything is loaded."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.entities import ENTITIES
+from wardmart.entities import ENTITIES, Entity
 from wardmart.functions.dates import is_one_of
 from wardmart.functions.records import drop_carriage_return, split_csv
 from wardmart.ingest.landing import LANDABLE_PATH
@@ -55,6 +56,12 @@ class InvalidDropError(ValueError):
         self.verdict = verdict
 
 
+def names_by_entity(names: Callable[[Entity], Sequence[str]]) -> Column:
+    """The array of `names` that belongs to each row's `entity`."""
+    entries = ", ".join(f"'{e.name}', split('{','.join(names(e))}', ',')" for e in ENTITIES)
+    return F.expr(f"map({entries})[entity]")
+
+
 def classify_files(drops: Drops) -> DataFrame:
     """All files, with whether they are `landable` and the first `entity` that such a one names."""
     named = (F.when(F.col("file_path").rlike(f"(?i){e.name}"), e.name) for e in ENTITIES)
@@ -63,19 +70,22 @@ def classify_files(drops: Drops) -> DataFrame:
     ).withColumn("entity", F.when(F.col("landable"), F.coalesce(*named)))
 
 
-def inspect_files(drops: Drops) -> DataFrame:
+def inspect_files(drops: Drops, strict: bool = False) -> DataFrame:
     """All files with their `header`, its `missing_columns` and a `status`.
 
     The CSV files of an entity are OK or FAIL: names must match exactly, but their order and
-    further names don't matter. Other landable files are SKIP, and the rest have no status.
+    further names don't matter. Other landable files are SKIP, and the rest have no status. In a
+    `strict` check, a column is also missing if it isn't at the position from which it is loaded.
     """
     files = classify_files(drops)
     has_header = F.expr("entity IS NOT NULL AND endswith(file_path, '.csv')")
-    required = F.create_map(*(F.lit(x) for e in ENTITIES for x in (e.name, sorted(e.required))))
+    required = names_by_entity(lambda entity: entity.required)
+    in_order = names_by_entity(lambda entity: entity.fields)
+    found = F.zip_with("header", in_order, lambda a, b: F.when(a == b, a)) if strict else "header"
     first_lines = drops.first_lines(files.where(has_header))
     checked = (
         evaluate_once(first_lines, header=split_csv(drop_carriage_return(F.col("line"))))
-        .withColumn("missing", F.array_except(F.element_at(required, F.col("entity")), "header"))
+        .withColumn("missing", F.array_sort(F.array_except(required, found)))
         .selectExpr(
             *files.columns,
             "header",
@@ -98,7 +108,7 @@ def check_headers(drops: Drops) -> DataFrame:
     )
 
 
-def summarize_drops(drops: Drops) -> DataFrame:
+def summarize_drops(drops: Drops, strict: bool = False) -> DataFrame:
     """One row per drop: file counts, whether it `passed`, and the fields of its `Verdict`.
 
     A drop passes if it has a landable file and no failed one. It is loaded only if it also has
@@ -110,7 +120,7 @@ def summarize_drops(drops: Drops) -> DataFrame:
     main_files = F.lit([entity.main_file for entity in ENTITIES])
     failure = F.expr("IF(status = 'FAIL', struct(file_path, missing_columns), NULL)")
     return (
-        inspect_files(drops)
+        inspect_files(drops, strict)
         .groupBy("run_date")
         .agg(
             F.count("status").alias("file_count"),
@@ -131,9 +141,9 @@ def summarize_drops(drops: Drops) -> DataFrame:
     )
 
 
-def verdicts(drops: Drops) -> list[Verdict]:
+def verdicts(drops: Drops, strict: bool = False) -> list[Verdict]:
     """The verdict on each drop that has any file, oldest first."""
-    rows = summarize_drops(drops).select(*(column.name for column in fields(Verdict))).collect()
+    rows = summarize_drops(drops, strict).select(*(part.name for part in fields(Verdict))).collect()
     return sorted((Verdict(*row) for row in rows), key=lambda verdict: verdict.run_date)
 
 
@@ -148,9 +158,12 @@ def accepted_files(drops: Drops) -> DataFrame:
     return classify_files(drops).where(is_one_of("run_date", passed))
 
 
-def validate_drop(warehouse: Warehouse, run_date: date) -> Verdict:
-    """Check every file landed for `run_date`; raise InvalidDropError unless the drop passes."""
-    found = verdicts(warehouse.drops([run_date]))
+def validate_drop(warehouse: Warehouse, run_date: date, strict: bool = False) -> Verdict:
+    """Check every file landed for `run_date`; raise InvalidDropError unless the drop passes.
+
+    A `strict` check also fails a file whose columns would load into the wrong fields.
+    """
+    found = verdicts(warehouse.drops([run_date]), strict)
     verdict = found[0] if found else Verdict(run_date)
     if not verdict.passed:
         raise InvalidDropError(verdict)

@@ -41,16 +41,18 @@ def run_night(
     run_date: date,
     archive: bool = False,
     database: str | None = None,
+    strict: bool = False,
 ) -> Night:
     """Land the drop in `source`, validate and load it, then rebuild and test the star schema.
 
     A drop that is invalid or lacks a main file is recorded in the audit trail and changes no
     other table. A good one replaces the whole mart, which is also published in `database` if
     that is given. Failed quality checks are reported but remove nothing. A night can be rerun.
+    `archive` is passed on to the landing and `strict` to the validation.
     """
     landing = land_drop(warehouse, source, run_date, archive)
     try:
-        verdict = validate_drop(warehouse, run_date)
+        verdict = validate_drop(warehouse, run_date, strict)
     except InvalidDropError as error:
         verdict = error.verdict
     if verdict.status != LOADED:
