@@ -9,7 +9,7 @@ from tests.support import assert_same_table, complete_drop, defined_result, rows
 from wardmart import cli
 from wardmart.entities import ADMISSIONS, ENTITIES
 from wardmart.mart.publish import read_star
-from wardmart.plans import backfill
+from wardmart.plans import backfill, nightly
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import quality_history, run_night
 
@@ -59,6 +59,18 @@ def test_only_a_good_night_replaces_the_mart(warehouse, tmp_path):
     assert rows_of(checks) == [(FIRST, 22), (FOURTH, 22)]
 
 
+def test_a_rerun_that_stops_is_no_longer_audited_as_loaded(warehouse, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    source = write_files(tmp_path / "drop", drop_of("A1"))
+    run_night(warehouse, source, FIRST)
+    monkeypatch.setattr(nightly, "build_mart", stop)
+    with pytest.raises(InterruptedError):
+        run_night(warehouse, source, FIRST)
+    assert admission_audit(warehouse) == [(FIRST, "started", 0, 0, 0)]
+
+
 @pytest.mark.parametrize("stop_at", ["dead_letters", "staging/admissions", "staging/treatments"])
 def test_catching_up_survives_a_stop(warehouse, stop_at):
     land(warehouse, {FIRST: drop_of("A1"), SECOND: drop_of("A2"), THIRD: drop_of("A3")})

@@ -16,6 +16,9 @@ from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources.scratch import small_table
 from wardmart.sources.warehouse import Warehouse
 
+# The status of a night that is still running, or that stopped before its end.
+STARTED = "started"
+
 
 def _audit_rows(verdict: Verdict, counts: Mapping[Entity, RowCounts]) -> list[tuple]:
     rows = []
@@ -29,7 +32,7 @@ def _audit_rows(verdict: Verdict, counts: Mapping[Entity, RowCounts]) -> list[tu
 def record_night(
     warehouse: Warehouse, verdict: Verdict, counts: Mapping[Entity, RowCounts]
 ) -> None:
-    """Replace the night's audit rows. Jobs do this last, so it also marks the night as finished."""
+    """Replace the night's audit rows. The status "loaded" marks the night as finished."""
     table = warehouse.load_audit
     rows = small_table(warehouse.spark, _audit_rows(verdict, counts), table.schema)
     # In a single file the five rows appear together or not at all.

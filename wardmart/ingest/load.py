@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import accepted, rejected, screened_once, stamp_ingested_at
@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 BeforeWrite = Callable[[date, Table], None]
 
 
+def log_write(run_date: date, table: Table) -> None:
+    log.debug("Writing the drop of %s to %s", run_date, table.path)
+
+
 @dataclass(frozen=True)
 class RowCounts:
     """What became of the records of one entity's main file."""
@@ -40,7 +44,7 @@ def load_drop(
     run_date: date,
     ingested_at: datetime | None = None,
     superseded: bool = False,
-    before_write: BeforeWrite | None = None,
+    before_write: BeforeWrite = log_write,
 ) -> dict[Entity, RowCounts]:
     """Replace the staging tables with the five main CSV files landed for `run_date`.
 
@@ -58,26 +62,26 @@ def load_drop(
     def read(entity: Entity) -> DataFrame:
         return csv_records(drops, files.where(F.col("file_path") == entity.main_file), [entity])
 
-    def write(table: Table, rows: DataFrame) -> int:
-        if before_write:
-            before_write(run_date, table)
-        observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows"))
-        if table.partition_by:
-            table.replace_partition(observed, run_date)
-        else:
-            table.replace(observed)
-        return observation.get.get("rows", 0)
-
     def stage(entity: Entity, cleaned: DataFrame) -> int:
-        return cleaned.count() if superseded else write(warehouse.staging(entity), cleaned)
+        if superseded:
+            return cleaned.count()
+        table = warehouse.staging(entity)
+        before_write(run_date, table)
+        table.replace(cleaned)
+        return table.read().count()
+
+    def set_aside(letters: DataFrame) -> int:
+        before_write(run_date, warehouse.dead_letters)
+        warehouse.dead_letters.replace_partition(letters, run_date)
+        return letters.count()
 
     def load(entity: Entity) -> RowCounts:
         if entity != ADMISSIONS:
             return RowCounts(stage(entity, clean_master(entity, read(entity))))
         with screened_once(read(entity)) as screened:
-            rejects = write(warehouse.dead_letters, rejected(screened))
-            valid = stage(entity, stamp_ingested_at(accepted(screened), ingested_at))
+            typed = stamp_ingested_at(accepted(screened), ingested_at)
+            writes = [partial(stage, entity, typed), partial(set_aside, rejected(screened))]
+            valid, rejects = run_together(warehouse.spark, writes)
         log.info("The drop of %s has %d valid and %d rejected admissions", run_date, valid, rejects)
         return RowCounts(valid, rejects)
 

@@ -4,14 +4,14 @@ import logging
 from datetime import date
 
 from wardmart.ingest.audit import loaded_nights, record_night
-from wardmart.ingest.load import BeforeWrite, load_drop
+from wardmart.ingest.load import BeforeWrite, load_drop, log_write
 from wardmart.ingest.validation import LOADED, verdicts
 from wardmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def catch_up(warehouse: Warehouse, before_write: BeforeWrite | None = None) -> list[date]:
+def catch_up(warehouse: Warehouse, before_write: BeforeWrite = log_write) -> list[date]:
     """Load each landed drop that isn't loaded yet, oldest first, and return their run dates.
 
     A night is finished once its audit rows are written. Everything else that it writes is a

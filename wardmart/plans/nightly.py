@@ -1,13 +1,13 @@
 """One night from end to end."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Row
 
 from wardmart.entities import Entity
-from wardmart.ingest.audit import record_night
+from wardmart.ingest.audit import STARTED, record_night
 from wardmart.ingest.landing import Landing, land_drop
 from wardmart.ingest.load import RowCounts, load_drop
 from wardmart.ingest.validation import LOADED, InvalidDropError, Verdict, validate_drop
@@ -60,6 +60,7 @@ def run_night(
         record_night(warehouse, verdict, {})
         return Night(landing, verdict)
 
+    record_night(warehouse, replace(verdict, status=STARTED), {})
     row_counts = load_drop(warehouse, run_date)
     build_mart(warehouse, database=database)
     checks = run_checks(warehouse)
