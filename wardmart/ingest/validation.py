@@ -64,10 +64,9 @@ def names_by_entity(names: Callable[[Entity], Sequence[str]]) -> Column:
 
 def classify_files(drops: Drops) -> DataFrame:
     """All files, with whether they are `landable` and the first `entity` that such a one names."""
-    named = (F.when(F.col("file_path").rlike(f"(?i){e.name}"), e.name) for e in ENTITIES)
-    return drops.files.withColumn(
-        "landable", F.col("file_path").rlike(rf"\A{LANDABLE_PATH}\z")
-    ).withColumn("entity", F.when(F.col("landable"), F.coalesce(*named)))
+    named = " ".join(f"WHEN file_path RLIKE '(?i){e.name}' THEN '{e.name}'" for e in ENTITIES)
+    files = drops.files.selectExpr("*", rf"file_path RLIKE r'\A{LANDABLE_PATH}\z' AS landable")
+    return files.selectExpr("*", f"CASE WHEN NOT landable THEN NULL {named} END AS entity")
 
 
 def inspect_files(drops: Drops, strict: bool = False) -> DataFrame:
