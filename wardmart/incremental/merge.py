@@ -49,10 +49,10 @@ def upsert(
         return
     with working_folder(table.spark) as work:
         stored, incoming = table.read(), materialize(settle(batch), work)
-        versions = stored.join(incoming, key, "semi").unionByName(incoming)
+        versions = materialize(stored.join(incoming, key, "semi").unionByName(incoming), work)
         concerned = distinct_dates(versions, table.partition_by)
-        neighbours = stored.where(is_one_of(table.partition_by, concerned))
-        editor.rewrite(concerned, settle(neighbours.unionByName(incoming)))
+        others = stored.where(is_one_of(table.partition_by, concerned)).join(incoming, key, "anti")
+        editor.rewrite(concerned, others.unionByName(settle(versions)))
 
 
 def merge_admissions(warehouse: Warehouse, raw_admissions: DataFrame) -> None:
