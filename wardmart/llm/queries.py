@@ -33,8 +33,8 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    texts = extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def _documents_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").selectExpr(
         "doc_id", "text", "lang AS declared", "source AS host", "lang AS section"
     )
-    pages = extract_main_text(_table(spark, data_dir, "pages")).withColumns(
+    pages = materialize(extract_main_text(_table(spark, data_dir, "pages"))).withColumns(
         {"host": host_of(F.col("url")), "section": section_of(F.col("url"))}
     )
     return documents.unionByName(pages.drop("url"), allowMissingColumns=True)
