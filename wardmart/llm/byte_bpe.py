@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.llm.words import slices
+from wardmart.llm.batches import map_batches
 
 RANK_FILE_NAME = "byte_bpe_50k.tiktoken"
 # The pattern that goes with the rank file. Each of its matches is encoded on its own.
@@ -48,7 +48,7 @@ def encode_texts(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value)
-        for batch in slices(batches):
+        for batch in batches:
             ids = [codec.encode(text) for text in batch["text"].to_pylist()]
             columns = {
                 "doc_id": batch["doc_id"],
@@ -61,7 +61,7 @@ def encode_texts(
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     schema = "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * with_decoded
-    return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(encode, schema)
+    return documents.select(F.col("doc_id").cast("long"), text).transform(map_batches, encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -73,12 +73,12 @@ def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value)
-        for batch in slices(batches, "token_ids"):
+        for batch in batches:
             decoded = [codec.decode(packed or b"") for packed in batch["token_ids"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-    return rows.mapInArrow(decode, "doc_id long, decoded binary")
+    return rows.transform(map_batches, decode, "doc_id long, decoded binary")
 
 
 def safe_pieces(text: str, characters: int = PIECE_CHARACTERS) -> Iterator[str]:

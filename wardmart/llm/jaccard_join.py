@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.llm.batches import map_batches
 from wardmart.llm.identity import KEY, take_copies
 from wardmart.llm.shingles import linkable_sets, summarize_sets
 from wardmart.llm.token_groups import GROUP_SCHEMA, TokenGroup
@@ -96,7 +97,7 @@ def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         sets.join(_partition(sets, followers), "node")
         .groupBy("family", "group_id")
         .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
-        .mapInArrow(_store_unions, f"family long, group_id long, load long, sets {GROUP_SCHEMA}"),
+        .transform(map_batches, _store_unions, f"family long, group_id long, load long, sets {GROUP_SCHEMA}"),
         folder,
     )
     stored = groups.select("group_id", "sets")
@@ -107,7 +108,7 @@ def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .select("queries", "sets")
     )
     within = groups.where(F.size("sets.nodes") > 1).select(F.col("sets").alias("queries"), "sets")
-    found = between.union(within).mapInArrow(partial(_open, percent=percent), "a long, b long")
+    found = between.union(within).transform(map_batches, partial(_open, percent=percent), "a long, b long")
     return found.union(followers)
 
 
@@ -162,7 +163,8 @@ def _meetings(groups: DataFrame, percent: int, folder: str) -> DataFrame:
     )
     prefixes = materialize(
         groups.join(shared, "group_id")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(_prefixes, percent=percent),
             "family long, token long, smallest long, reach long, indexed boolean",
         )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmart.llm.addresses import domain_of, suffix_of
+from wardmart.llm.batches import map_batches
 from wardmart.llm.identity import KEY, key_columns
 from wardmart.llm.shrinkage import probabilities, with_prior
-from wardmart.llm.words import slices, sums, utf8_bytes
+from wardmart.llm.words import sums, utf8_bytes
 from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def fit_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
-        for batch in slices(batches):
+        for batch in batches:
             buckets, offsets = _trigrams(batch["text"])
             first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() << BUCKET_BITS
             counts += np.bincount(np.repeat(first_cells, np.diff(offsets)) + buckets, None, cells)
@@ -64,7 +65,7 @@ def fit_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES)
     totals = (
         rows.where(F.col("lang").isin(languages))
         .select(F.make_valid_utf8("text").alias("text"), "lang")
-        .mapInArrow(count, "cell long, n long")
+        .transform(map_batches, count, "cell long, n long")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -147,7 +148,7 @@ def _text_evidence(rows: DataFrame, model: LanguageModel, carry: Sequence[str])
     log_ratios = rows.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             buckets, offsets = _trigrams(batch["text"])
             known = [sums(ratios.take(buckets), offsets) for ratios in log_ratios.value]
             likelihood = np.column_stack([*known, np.zeros(len(batch))]) / OVERLAP
@@ -162,7 +163,7 @@ def _text_evidence(rows: DataFrame, model: LanguageModel, carry: Sequence[str])
     )
     added = StructType.fromDDL("grams long, likelihood array<double>")
     schema = StructType([*described.drop("text").schema, *added])
-    return described.mapInArrow(score, schema).withColumns(
+    return described.transform(map_batches, score, schema).withColumns(
         {
             "suffix": suffix_of(F.col("host")),
             "domain": domain_of(F.col("host")),

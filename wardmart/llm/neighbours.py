@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmart.llm.batches import map_batches
 from wardmart.llm.binary_codes import CODE_BITS, MultiIndex, Quantizer
 from wardmart.llm.words import ranges
 from wardmart.sources.scratch import materialize, small_table
@@ -135,7 +136,7 @@ def _radius(
                 }
             )
 
-    truth = _best(stored.mapInArrow(scan, MATCH_SCHEMA).where("query_id != vec_id"), k)
+    truth = _best(stored.transform(map_batches, scan, MATCH_SCHEMA).where("query_id != vec_id"), k)
     return ceil(truth.agg(F.percentile("distance", recall)).first()[0] or 0)
 
 

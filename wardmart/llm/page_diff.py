@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from wardmart.llm.addresses import host_of, path_of
 from wardmart.llm.alignment import common_subsequence
+from wardmart.llm.batches import map_batches
 from wardmart.llm.identity import KEY, KEY_SCHEMA, key_columns
 from wardmart.llm.markup import ARTICLE, Line, article_zone, page_lines
 from wardmart.llm.running import with_totals_before
-from wardmart.llm.words import slices
 from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = materialize(
         keyed.where(host_of(url) != "")
         .select(*KEY, "url", "html")
-        .mapInArrow(_outline, f"{KEY_SCHEMA}, url string, lines array<long>")
+        .transform(map_batches, _outline, f"{KEY_SCHEMA}, url string, lines array<long>")
         .withColumns({"host": host_of(url), "path": path_of(url)})
     )
     ranked = with_totals_before(outlines, ["host", "path", "url", *KEY], rank=F.lit(1))
@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return (
         enrich(keyed, {tuple(KEY): templates})
         .select("page_id", "url", "html", "shared", declared.alias("declared"))
-        .mapInArrow(_assemble, "page_id long, url string, text string, declared string")
+        .transform(map_batches, _assemble, "page_id long, url string, text string, declared string")
     )
 
 
@@ -76,7 +76,7 @@ def _fingerprint(line: Line) -> int:
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "html"):
+    for batch in batches:
         lines = [list(map(_fingerprint, page_lines(html))) for html in batch["html"].to_pylist()]
         outlines = pa.array(lines, pa.list_(pa.int64()))
         yield batch.drop_columns("html").append_column("lines", outlines)
@@ -114,7 +114,7 @@ def _template_lines(page: dict, nearest: list[dict]) -> list[int]:
 
 
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "html"):
+    for batch in batches:
         texts = []
         for html, shared in zip(batch["html"].to_pylist(), batch["shared"].to_pylist()):
             lines, deleted = page_lines(html), set(shared or ())

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardmart.llm.batches import map_batches
 from wardmart.llm.shrinkage import with_prior
-from wardmart.llm.words import Words, gram_hashes, run_starts, slices, sums, utf8_bytes
+from wardmart.llm.words import Words, gram_hashes, run_starts, sums, utf8_bytes
 from wardmart.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 50_000
@@ -52,12 +53,12 @@ def describe_texts(rows: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataF
     """The `carry` columns and the `features` of each whole text, which are null without words."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             yield batch.drop_columns("text").append_column("features", _features(batch["text"]))
 
     texts = rows.select(*carry, "text")
     added = StructType.fromDDL("features array<double>")
-    return texts.mapInArrow(describe, StructType([*texts.drop("text").schema, *added]))
+    return texts.transform(map_batches, describe, StructType([*texts.drop("text").schema, *added]))
 
 
 def fit_quality_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:

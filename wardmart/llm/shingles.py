@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.llm.batches import map_batches
 from wardmart.llm.identity import KEY, KEY_SCHEMA, key_columns
 from wardmart.llm.words import (
     Words,
@@ -20,7 +21,6 @@ from wardmart.llm.words import (
     ranges,
     run_starts,
     scramble,
-    slices,
 )
 
 SIGNATURE_HASHES = 8
@@ -50,14 +50,14 @@ def summarize_sets(documents: DataFrame, length: int) -> DataFrame:
     """Each document's key and doc_id, its `size` in shingles and a `digest` of their set."""
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             tokens, offsets = shingle_sets(batch["text"], length)
             digests = [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(offsets)]
             summary = batch.drop_columns("text").append_column("size", pa.array(np.diff(offsets)))
             yield summary.append_column("digest", pa.array(digests, pa.binary()))
 
     rows = documents.select(*key_columns(), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(summarize, f"{KEY_SCHEMA}, doc_id long, size long, digest binary")
+    return rows.transform(map_batches, summarize, f"{KEY_SCHEMA}, doc_id long, size long, digest binary")
 
 
 def linkable_sets(
@@ -74,7 +74,8 @@ def linkable_sets(
     unshared = (
         texts.join(nodes, KEY)
         .select("node", "text")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(_token_owners, length=length, share=tested, buckets=buckets),
             "bucket long, tokens array<int>, owners array<long>",
         )
@@ -92,7 +93,8 @@ def linkable_sets(
     return (
         texts.join(linkable, KEY)
         .select("node", "text")
-        .mapInArrow(
+        .transform(
+            map_batches,
             partial(_signed_sets, length=length),
             "node long, size long, tokens array<long>, signature array<long>",
         )
@@ -106,7 +108,7 @@ def _token_owners(
 
     Tokens travel in arrays and cut to 32 bits. A collision can only make one seem shared.
     """
-    for batch in slices(batches):
+    for batch in batches:
         tokens, offsets = shingle_sets(batch["text"], length)
         tested = (tokens & 0xFF) < share * 256
         owners = np.repeat(batch["node"].to_numpy(), np.diff(offsets))[tested]
@@ -127,7 +129,7 @@ def _token_owners(
 
 
 def _signed_sets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in batches:
         tokens, offsets = shingle_sets(batch["text"], length)
         hashes, signature = tokens.view(np.uint64), []
         for _ in range(SIGNATURE_HASHES):

@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.llm.batches import map_batches
 from wardmart.llm.fm_index import SEPARATOR, FMIndex
 from wardmart.llm.identity import KEY, KEY_SCHEMA, key_columns
-from wardmart.llm.words import Words, gram_hashes, lists, offsets_of, ranges, run_starts, slices
+from wardmart.llm.words import Words, gram_hashes, lists, offsets_of, ranges, run_starts
 from wardmart.operators.lookup import lookup
 
 WINDOW_WORDS = 35
@@ -50,17 +51,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     repeats = (
         texts.join(routes, KEY)
         .select(*KEY, "row.text", "spans")
-        .mapInArrow(
+        .transform(map_batches,
             partial(_passages, window=window), f"{KEY_SCHEMA}, start int, team long, text string"
         )
         .repartition("team")
         .sortWithinPartitions("team")
-        .mapInArrow(partial(_search_shards, window=window), SPAN_SCHEMA)
+        .transform(map_batches, partial(_search_shards, window=window), SPAN_SCHEMA)
     )
     return (
         texts.join(_spans_per_document(repeats), KEY, "left")
         .select(F.col("row.doc_id").cast("long").alias("doc_id"), "row.text", "spans")
-        .mapInArrow(
+        .transform(map_batches,
             _cut,
             "doc_id long, text string, n_words long, n_removed long, "
             "removed array<struct<start: long, length: long>>",
@@ -80,7 +81,7 @@ def _route_windows(texts: DataFrame, window: int) -> DataFrame:
         return lookup(runs, anchors.where("occurrences > 1"), "anchor", "inner")
 
     coarse = repeated(
-        texts.select(*KEY, "row.text").mapInArrow(
+        texts.select(*KEY, "row.text").transform(map_batches,
             partial(_anchor_runs, window=window, anchor_words=max(1, window * 2 // 5)), schema
         )
     )
@@ -88,7 +89,7 @@ def _route_windows(texts: DataFrame, window: int) -> DataFrame:
     fine = repeated(
         texts.join(_spans_per_document(coarse.where(is_crowded)), KEY)
         .select(*KEY, "row.text", "spans")
-        .mapInArrow(partial(_anchor_runs, window=window, anchor_words=window), schema),
+        .transform(map_batches, partial(_anchor_runs, window=window, anchor_words=window), schema),
         F.approx_count_distinct(place, 0.15).alias("places"),
     )
     # Powers of two give the neighbouring windows of a passage the same salt.
@@ -121,7 +122,7 @@ def _anchor_runs(
     batches: Iterable[pa.RecordBatch], window: int, anchor_words: int
 ) -> Iterator[pa.RecordBatch]:
     """Runs of windows that share an anchor, within the listed spans or else the whole text."""
-    for batch in slices(batches):
+    for batch in batches:
         words = Words.of(batch["text"])
         if "spans" in batch.column_names:
             starts = ranges(*_listed_spans(batch, words))
@@ -151,7 +152,7 @@ def _smallest_ahead(values: np.ndarray, reach: int) -> np.ndarray:
 
 def _passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The text under the routed windows. Each window is in one passage, so none meets itself."""
-    for batch in slices(batches):
+    for batch in batches:
         words = Words.of(batch["text"])
         starts, lengths = _listed_spans(batch, words)
         teams = batch["spans"].flatten().field("team").to_numpy()
@@ -167,7 +168,7 @@ def _passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole teams of sorted passages, packed to about `SHARD_BYTES`."""
     held = None
-    for batch in slices(batches):
+    for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         last_team = run_starts(held["team"].to_numpy())[-1]
         if last_team and held.nbytes >= SHARD_BYTES:
@@ -204,7 +205,7 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in batches:
         words = Words.of(batch["text"])
         starts, lengths = _listed_spans(batch, words)
         is_removed = np.zeros(len(words.values), bool)

@@ -1,8 +1,6 @@
 """Splitting and hashing the words of an Arrow batch, inside a task."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -10,19 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into parts with about `SLICE_BYTES` of the column."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        part = offsets_of(sizes)[:-1] // SLICE_BYTES
-        for start, stop in pairwise([*run_starts(part), len(sizes)]):
-            yield batch.slice(start, stop - start)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
