@@ -27,6 +27,7 @@ from wardmart.llm.fm_index import SEPARATOR, FMIndex
 from wardmart.llm.identity import KEY, KEY_SCHEMA, key_columns
 from wardmart.llm.words import Words, gram_hashes, lists, offsets_of, ranges, run_starts
 from wardmart.operators.lookup import lookup
+from wardmart.sources.scratch import materialize
 
 WINDOW_WORDS = 35
 # A place is a stretch of a document with this many windows, so long texts load no one shard.
@@ -36,6 +37,7 @@ CROWD = 128
 SHARD_BYTES = 2 << 20
 
 SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, length int"
+PASSAGE_SCHEMA = f"{KEY_SCHEMA}, start int, team long, text string"
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -46,52 +48,38 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     of start and length, in words). A null text has no words, and ids may be null or repeated.
     Texts of any length are read whole. Other columns are ignored; no rows give no rows.
     """
-    texts = documents.select(*key_columns(), F.struct("doc_id", "text").alias("row"))
-    routes = _spans_per_document(_route_windows(texts, window), "team")
-    repeats = (
-        texts.join(routes, KEY)
-        .select(*KEY, "row.text", "spans")
-        .transform(map_batches,
-            partial(_passages, window=window), f"{KEY_SCHEMA}, start int, team long, text string"
-        )
-        .repartition("team")
-        .sortWithinPartitions("team")
-        .transform(map_batches, partial(_search_shards, window=window), SPAN_SCHEMA)
-    )
-    return (
-        texts.join(_spans_per_document(repeats), KEY, "left")
-        .select(F.col("row.doc_id").cast("long").alias("doc_id"), "row.text", "spans")
-        .transform(map_batches,
-            _cut,
-            "doc_id long, text string, n_words long, n_removed long, "
-            "removed array<struct<start: long, length: long>>",
-        )
+    # All three joins take the same columns, so that Spark shuffles the texts only once.
+    texts = documents.select(*key_columns(), F.col("doc_id").cast("long"), "text")
+    routed = texts.join(_spans_per_document(_route_windows(texts, window), "team"), KEY)
+    passages = map_batches(routed, partial(_passages, window=window), PASSAGE_SCHEMA)
+    shards = passages.repartition("team").sortWithinPartitions("team")
+    repeats = map_batches(shards, partial(_search_shards, window=window), SPAN_SCHEMA)
+    return map_batches(
+        texts.join(_spans_per_document(repeats), KEY, "left"),
+        _cut,
+        "doc_id long, text string, n_words long, n_removed long, "
+        "removed array<struct<start: long, length: long>>",
     )
 
 
 def _route_windows(texts: DataFrame, window: int) -> DataFrame:
     """Spans of window starts that may be repeated, each with the `team` that it is searched in."""
-    schema = f"{SPAN_SCHEMA}, anchor long"
     place = F.xxhash64(*KEY, F.floor(F.col("start") / PLACE_WINDOWS))
 
+    def anchored(rows: DataFrame, anchor_words: int) -> DataFrame:
+        find_runs = partial(_anchor_runs, window=window, anchor_words=anchor_words)
+        return map_batches(rows, find_runs, f"{SPAN_SCHEMA}, anchor long")
+
     def repeated(runs: DataFrame, *measures: Column) -> DataFrame:
-        anchors = runs.groupBy("anchor").agg(
-            F.count("*").alias("occurrences"), F.min(place).alias("home"), *measures
-        )
-        return lookup(runs, anchors.where("occurrences > 1"), "anchor", "inner")
+        counts = F.count("*").alias("occurrences"), F.min(place).alias("home"), *measures
+        return runs.groupBy("anchor").agg(*counts).where("occurrences > 1")
 
-    coarse = repeated(
-        texts.select(*KEY, "row.text").transform(map_batches,
-            partial(_anchor_runs, window=window, anchor_words=max(1, window * 2 // 5)), schema
-        )
-    )
+    coarse = anchored(texts, max(1, window * 2 // 5))
+    coarse = lookup(coarse, materialize(repeated(coarse)), "anchor", "inner")
     is_crowded = F.col("occurrences") > CROWD
-    fine = repeated(
-        texts.join(_spans_per_document(coarse.where(is_crowded)), KEY)
-        .select(*KEY, "row.text", "spans")
-        .transform(map_batches, partial(_anchor_runs, window=window, anchor_words=window), schema),
-        F.approx_count_distinct(place, 0.15).alias("places"),
-    )
+    fine = anchored(texts.join(_spans_per_document(coarse.where(is_crowded)), KEY), window)
+    places = F.approx_count_distinct(place, 0.15).alias("places")
+    fine = lookup(fine, repeated(fine, places), "anchor", "inner")
     # Powers of two give the neighbouring windows of a passage the same salt.
     salts = F.pow(2, F.greatest(F.ceil(F.log2(F.col("places") / CROWD)), F.lit(0))).cast("long")
     span = [*KEY, "start", "length"]
