@@ -49,6 +49,8 @@ def test_the_common_subsequence_is_a_longest_one(ours, theirs):
         ("<div class='has-sidebar shadow'>x<div class=sidebar>s</div></div>", ["x"]),
         ("<ul><li><a href=/>home</a><li><a href=/a>next</ul><p>see <a>this</a>", ["see this"]),
         ("<p>a <span class=share>tweet</span>b <button>c</button>d<p hidden>e", ["a b", "d"]),
+        ("<div>ad</div><div><div><h1>h</h1>by</div><p>story</div>first!", ["h", "by", "story"]),
+        ("<p>a<select><option>b<option>c</select><svg><path/><text>d</text></svg>", ["a"]),
         ("</div></p>x<p>y<a href='cut off", ["x", "y"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],

@@ -3,11 +3,15 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from html import unescape
-from typing import NamedTuple
+from itertools import accumulate
+from typing import NamedTuple, Self
 
 # Where a line lies. Of the last three, the highest that a page has is where its article is.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# Where nothing is marked, the headline's container is the main part if it has this much of the text.
+MAIN_SHARE = 1 / 3
 
 # Elements by how HTML lays them out.
 INLINE = frozenset(
@@ -17,6 +21,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+EMBEDDED = ("button", "select", "svg")
 
 # Elements, roles and words of classes or ids that announce something other than the article.
 FURNITURE_TAGS = frozenset(
@@ -48,11 +53,16 @@ class Line(NamedTuple):
     zone: int
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     name: str
+    parent: Self | None
     zone: int
     # How many of the elements around it, itself included, are furniture.
     furniture: int
+    # The page's blocks that lie within it.
+    first_block: int = 0
+    end_block: int | None = None
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -65,10 +75,28 @@ def page_lines(html: str | None) -> list[Line]:
     marked = [element.furniture for _, element in blocks if element.zone > UNMARKED]
     has_open_text = any(not element.furniture for _, element in blocks)
     wrappers = 0 if has_open_text else min(marked, default=0)
-    return [
+    lines = [
         Line(text, FURNITURE if element.furniture > wrappers else element.zone)
         for text, element in blocks
     ]
+    if article_zone([line.zone for line in lines]) == UNMARKED:
+        part = _under_headline(lines, [element for _, element in blocks])
+        lines[part] = [Line(text, zone and MAIN) for text, zone in lines[part]]
+    return lines
+
+
+def _under_headline(lines: list[Line], owners: list[_Element]) -> slice:
+    """The lines of the smallest element with the page's only headline and much of its text."""
+    headlines = [owner for owner, line in zip(owners, lines) if owner.name == "h1" and line.zone]
+    sizes = (len(line.text) * (line.zone and o.name != "h1") for line, o in zip(lines, owners))
+    before = [0, *accumulate(sizes)]
+    element = headlines[0] if len(headlines) == 1 else None
+    while element:
+        first, end = element.first_block, element.end_block or len(lines)
+        if element.name != "header" and before[end] - before[first] > MAIN_SHARE * before[-1]:
+            return slice(first, end) if end - first < len(lines) else slice(0)
+        element = element.parent
+    return slice(0)
 
 
 def article_zone(zones: list[int]) -> int:
@@ -92,19 +120,21 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _blocks(html: str) -> Iterator[tuple[str, _Element]]:
-    stack, open_names = [_Element("", UNMARKED, 0)], Counter()
-    pieces, owner, only_links = [], stack[0], True
+    current = owner = _Element("", None, UNMARKED, 0)
+    open_names, pieces, only_links, blocks = Counter(), [], True, 0
 
     def close(name: str) -> None:
+        nonlocal current
         while open_names[name]:
-            closed = stack.pop().name
-            open_names[closed] -= 1
-            if closed == name:
+            closed, current = current, current.parent
+            closed.end_block = blocks
+            open_names[closed.name] -= 1
+            if closed.name == name:
                 break
 
-    for text, slash, name, attributes in _tokens(html.removeprefix("﻿")):
+    for text, slash, name, attributes in _tokens(html.removeprefix("\N{BYTE ORDER MARK}")):
         # Inline furniture, such as a share link within a paragraph, leaves the line unbroken.
-        if text and stack[-1].furniture <= owner.furniture:
+        if text and current.furniture <= owner.furniture:
             pieces.append(_decode(text))
             only_links &= open_names["a"] > 0 and not open_names["h1"] or text.isspace()
         if not name:
@@ -112,20 +142,22 @@ def _blocks(html: str) -> Iterator[tuple[str, _Element]]:
         if name not in INLINE:
             if line := " ".join("".join(pieces).split()):
                 is_menu = only_links and owner.zone < ARTICLE
-                yield line, owner._replace(furniture=owner.furniture + 1) if is_menu else owner
+                yield line, replace(owner, furniture=owner.furniture + 1) if is_menu else owner
+                blocks += 1
             pieces, only_links = [], True
         if slash:
             close(name)
         elif name not in VOID:
-            if name not in INLINE and name not in ("button", "select", "svg"):
+            is_embedded = name in EMBEDDED or any(map(open_names.get, EMBEDDED))
+            if name not in INLINE and not is_embedded:
                 close("p")
-            if name in ENDED_BY_SIBLING and stack[-1].name == name or name == "a":
+            if name in ENDED_BY_SIBLING and current.name == name or name == "a":
                 close(name)
-            if not (name == "svg" and attributes.endswith("/")):
-                stack.append(_enter(name, attributes, stack[-1]))
+            if not (is_embedded and attributes.endswith("/")):
+                current = _enter(name, attributes, current, blocks)
                 open_names[name] += 1
-        if name not in INLINE or stack[-1].furniture < owner.furniture:
-            owner = stack[-1]
+        if name not in INLINE or current.furniture < owner.furniture:
+            owner = current
 
 
 def _decode(text: str) -> str:
@@ -133,7 +165,7 @@ def _decode(text: str) -> str:
     return unescape(OVERLONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _enter(name: str, attributes: str, parent: _Element) -> _Element:
+def _enter(name: str, attributes: str, parent: _Element, blocks: int) -> _Element:
     values = {key: a or b or c for key, a, b, c in ATTRIBUTE.findall(attributes.lower())}
     zone = parent.zone
     if name == "article" or values.get("itemprop") == "articlebody":
@@ -153,4 +185,4 @@ def _enter(name: str, attributes: str, parent: _Element) -> _Element:
         or "hidden" in values
         or bool(INVISIBLE_STYLE.search(values.get("style", "")))
     )
-    return _Element(name, zone, parent.furniture + is_furniture)
+    return _Element(name, parent, zone, parent.furniture + is_furniture, blocks)

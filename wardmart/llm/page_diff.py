@@ -21,7 +21,7 @@ from wardmart.llm.addresses import host_of, path_of
 from wardmart.llm.alignment import common_subsequence
 from wardmart.llm.batches import map_batches
 from wardmart.llm.identity import KEY, KEY_SCHEMA, key_columns
-from wardmart.llm.markup import ARTICLE, Line, article_zone, page_lines
+from wardmart.llm.markup import ARTICLE, FURNITURE, Line, article_zone, page_lines
 from wardmart.llm.running import with_totals_before
 from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
@@ -86,6 +86,9 @@ def _difference_run(run: pa.Table) -> pa.Table:
     """The pages of a run that lose lines to their neighbours, with the numbers of those lines."""
     run = run.sort_by("rank")
     pages, shared = run.to_pylist(), []
+    for page in pages:
+        # A headline doesn't match its own mention in a neighbour's sidebar.
+        page["texts"] = [line // ZONES * 2 + (line % ZONES == FURNITURE) for line in page["lines"]]
     steps = [side * step for step in range(1, NEIGHBOURS + 1) for side in (-1, 1)]
     for at, page in enumerate(pages):
         around = [pages[at + step] for step in steps if 0 <= at + step < len(pages)]
@@ -102,7 +105,7 @@ def _template_lines(page: dict, nearest: list[dict]) -> list[int]:
     content = {at for at, line in enumerate(lines) if line % ZONES == zone}
     votes, voters = Counter(), 0
     for other in nearest:
-        shared = content.intersection(common_subsequence(lines, other["lines"]))
+        shared = content.intersection(common_subsequence(page["texts"], other["texts"]))
         # Another visit to the same path may differ in a line, such as a date.
         if len(content) - len(shared) > (other["path"] == page["path"]):
             votes.update(shared)
