@@ -37,8 +37,7 @@ def test_probing_finds_exactly_the_codes_within_the_radius(radius):
 
 @pytest.mark.parametrize("dimensions", [12, 100])
 def test_recall_with_uneven_norms_and_many_blocks(spark, monkeypatch, dimensions):
-    monkeypatch.setattr(neighbours, "INDEX_BLOCK_VALUES", 1500 * dimensions)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_VALUES", 200 * dimensions)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 1500 * dimensions)
     random = np.random.default_rng(dimensions)
     centres = random.normal(size=(30, dimensions))[random.integers(30, size=4000)]
     points = (centres + random.normal(size=centres.shape)) * random.lognormal(0, 0.5, (4000, 1))

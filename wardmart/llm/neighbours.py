@@ -24,9 +24,9 @@ from wardmart.sources.scratch import materialize, small_table
 TRAINING_VECTORS = 4096
 TRIAL_QUERIES = 256
 TARGET_RECALL = 0.96
-# The number of vector components in one block of the index and in one block of queries.
-INDEX_BLOCK_VALUES = 1 << 20
-QUERY_BLOCK_VALUES = 1 << 15
+# The number of vector components in one block of the index or of the queries.
+BLOCK_VALUES = 1 << 20
+MAX_TASKS = 100_000
 
 MATCH_SCHEMA = "query_id long, vec_id long, score double, distance int"
 
@@ -61,12 +61,13 @@ def nearest_neighbours(
     quantizer = Quantizer.fit(training, max_norm, seed)
     radius = _radius(stored, _sample(asked, trial_queries, seed + 1), quantizer, k, recall)
 
-    index_blocks = ceil(n_stored * dimensions / INDEX_BLOCK_VALUES)
-    query_blocks = ceil(n_asked * dimensions / QUERY_BLOCK_VALUES)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    index_blocks = ceil(n_stored * dimensions / BLOCK_VALUES)
+    query_blocks = ceil(max(n_asked * dimensions / BLOCK_VALUES, 2 * cores / index_blocks))
     indexed = stored.withColumns({"block": _one_of(index_blocks), "batch": _all_of(query_blocks)})
     probing = asked.withColumns({"block": _all_of(index_blocks), "batch": _one_of(query_blocks)})
     # Few bytes mean much work here, so Spark must not merge partitions by their size.
-    tasks = index_blocks * query_blocks
+    tasks = min(index_blocks * query_blocks, MAX_TASKS)
     matches = (
         indexed.repartition(tasks, "block", "batch")
         .groupBy("block", "batch")
