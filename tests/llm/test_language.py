@@ -22,7 +22,8 @@ def test_parts_of_an_address(spark):
     url = F.lit("HTTPS://me@News.Site.co.uk:80/sport/a.html?x=/y#z")
     host = addresses.host_of(url)
     parts = host, addresses.domain_of(host), addresses.suffix_of(host), addresses.section_of(url)
-    assert spark.range(1).select(*parts).first() == ("news.site.co.uk", "site.co.uk", "co.uk", "sport")
+    found = spark.range(1).select(*parts).first()
+    assert found == ("news.site.co.uk", "site.co.uk", "co.uk", "sport")
 
 
 def test_surroundings_decide_doubtful_texts_but_not_clear_ones(spark, model):
@@ -39,7 +40,8 @@ def test_surroundings_decide_doubtful_texts_but_not_clear_ones(spark, model):
         (7, "Погода была хорошая, и они гуляли по городу", "en", "site1.com"),
         (8, "12 345", "de", "site1.at"),
     ]
-    rows = small_table(spark, known + asked, "doc_id long, text string, declared string, host string")
+    schema = "doc_id long, text string, declared string, host string"
+    rows = small_table(spark, known + asked, schema)
     found = identify_languages(with_clashes(rows), model).where("doc_id > 0")
     assert [row[1:] for row in sorted(bag(found, "doc_id", "language", "accepted"))] == [
         *[(language, True) for language in ("de", "en", "de", "de", "de", "en")],

@@ -1,7 +1,6 @@
 from collections import Counter
 from itertools import accumulate
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, words_of

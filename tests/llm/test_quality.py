@@ -21,7 +21,8 @@ def scores(spark, rows) -> dict[int, float]:
 
 def site(host: str, section: str, pages: int, good_share: float) -> list[tuple]:
     chance = random.Random(host + section)
-    return [(0, host, section, [9.0 if chance.random() < good_share else -9.0]) for _ in range(pages)]
+    is_good = (chance.random() < good_share for _ in range(pages))
+    return [(0, host, section, [9.0 if good else -9.0]) for good in is_good]
 
 
 def test_a_site_counts_by_its_size_and_only_in_doubt(spark):

@@ -25,7 +25,8 @@ def data_dir(data_root) -> str:
 
 
 def columns(data_dir: str, table: str, *names: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(names).to_pydict().values()))
+    values = pq.read_table(f"{data_dir}/{table}.parquet").select(names).to_pydict().values()
+    return list(zip(*values))
 
 
 @pytest.mark.parametrize(
@@ -52,7 +53,8 @@ def test_page_texts_are_the_articles(spark, data_dir):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    expected = Counter((n, article(page)) for n, page in columns(data_dir, "pages", "page_id", "html"))
+    pages = columns(data_dir, "pages", "page_id", "html")
+    expected = Counter((page_id, article(page)) for page_id, page in pages)
     assert bag(queries.page_texts(spark, data_dir), "page_id", "text") == expected
 
 

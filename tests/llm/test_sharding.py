@@ -37,7 +37,8 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark):
 
 
 def test_all_orders_of_a_bucket_are_equally_likely():
-    held, start = pa.table({"lot": [7, 3, 5], "row": "abc"}), pa.table({"bucket": [1], "start": [0]})
+    held = pa.table({"lot": [7, 3, 5], "row": "abc"})
+    start = pa.table({"bucket": [1], "start": [0]})
     orders = (_shuffle_bucket(held, start, seed)["position"].to_pylist() for seed in range(3000))
     counts = Counter(map(tuple, orders)).values()
     assert len(counts) == 6 and 420 < min(counts) < max(counts) < 580

@@ -15,7 +15,7 @@ SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 3, 9]), max_size=300)
 
 def brute_force(rows, window):
     texts = [words_of(row[1]) for row in rows]
-    windows = [[hash(tuple(w[at : at + window])) for at in range(len(w) - window + 1)] for w in texts]
+    windows = [list(map(hash, zip(*(words[at:] for at in range(window))))) for words in texts]
     seen = Counter(found for own in windows for found in own)
     results = Counter()
     for row, words, own in zip(rows, texts, windows):

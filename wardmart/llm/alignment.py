@@ -37,5 +37,6 @@ def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
     """The length of the longest common subsequence with each prefix of `theirs`."""
     others, lengths = np.array(theirs), np.zeros(len(theirs) + 1, np.int32)
     for line in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (others == line)))
+        if_matched = lengths[:-1] + (others == line)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], if_matched))
     return lengths

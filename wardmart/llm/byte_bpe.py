@@ -61,7 +61,7 @@ def encode_texts(
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     schema = "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * with_decoded
-    return documents.select(F.col("doc_id").cast("long"), text).transform(map_batches, encode, schema)
+    return map_batches(documents.select(F.col("doc_id").cast("long"), text), encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -78,7 +78,13 @@ def decode_tokens(encoded: DataFrame, rank_file: str | None = None) -> DataFrame
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-    return rows.transform(map_batches, decode, "doc_id long, decoded binary")
+    return map_batches(rows, decode, "doc_id long, decoded binary")
+
+
+def with_digests(round_trip: DataFrame) -> DataFrame:
+    """Replace the `decoded` bytes by their SHA-256, and add that of the token ids."""
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return round_trip.withColumns(digests).drop("decoded")
 
 
 def safe_pieces(text: str, characters: int = PIECE_CHARACTERS) -> Iterator[str]:

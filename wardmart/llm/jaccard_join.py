@@ -34,6 +34,8 @@ SIMILARITY_PERCENT = 75
 GROUP_SETS = 128
 GROUP_TOKENS = 65_536
 
+STORED_SCHEMA = f"family long, group_id long, load long, sets {GROUP_SCHEMA}"
+
 
 def similarity_classes(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
@@ -97,7 +99,7 @@ def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         sets.join(_partition(sets, followers), "node")
         .groupBy("family", "group_id")
         .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
-        .transform(map_batches, _store_unions, f"family long, group_id long, load long, sets {GROUP_SCHEMA}"),
+        .transform(map_batches, _store_unions, STORED_SCHEMA),
         folder,
     )
     stored = groups.select("group_id", "sets")
@@ -108,7 +110,7 @@ def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .select("queries", "sets")
     )
     within = groups.where(F.size("sets.nodes") > 1).select(F.col("sets").alias("queries"), "sets")
-    found = between.union(within).transform(map_batches, partial(_open, percent=percent), "a long, b long")
+    found = map_batches(between.union(within), partial(_open, percent=percent), "a long, b long")
     return found.union(followers)
 
 
@@ -134,7 +136,7 @@ def _followers(sets: DataFrame, percent: int) -> DataFrame:
     return (
         offers.join(tokens, "node")
         .join(tokens.toDF("leader", "led_by"), "leader")
-        .where(100 * overlap >= percent * (both - overlap))
+        .where((100 + percent) * overlap >= percent * both)
         .select("node", "leader")
     )
 

@@ -58,7 +58,7 @@ def describe_texts(rows: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataF
 
     texts = rows.select(*carry, "text")
     added = StructType.fromDDL("features array<double>")
-    return texts.transform(map_batches, describe, StructType([*texts.drop("text").schema, *added]))
+    return map_batches(texts, describe, StructType([*texts.drop("text").schema, *added]))
 
 
 def fit_quality_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
@@ -95,9 +95,9 @@ def score_quality(
 ) -> DataFrame:
     """For each row (features, host, section), the `carry` columns and its chance of being good.
 
-    The results are evidence (the log likelihood ratio), site_prior, quality_score and is_good, which
-    holds from a score of one half on. A null or blank text scores 0 and says nothing about its
-    site. A null host or section is a value like any other, and repeated rows count each. Other
+    The results are evidence (the log likelihood ratio), site_prior, quality_score and is_good,
+    which holds from a score of one half on. A null or blank text scores 0 and says nothing about
+    its site. A null host or section is a value like any other, and repeated rows count each. Other
     columns are ignored; no rows give no rows.
     """
     terms = [F.col("features")[n] * weight for n, weight in enumerate(model.weights)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.llm import quality
 from wardmart.llm.addresses import host_of, section_of
-from wardmart.llm.byte_bpe import encode_texts
+from wardmart.llm.byte_bpe import encode_texts, with_digests
 from wardmart.llm.exact_dedup import mark_exact_duplicates
 from wardmart.llm.jaccard_join import similarity_classes
 from wardmart.llm.language import fit_language_model, identify_languages
@@ -77,12 +77,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    return encode_texts(_table(spark, data_dir, "documents"), with_decoded=True).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    round_trip = encode_texts(_table(spark, data_dir, "documents"), with_decoded=True)
+    return with_digests(round_trip).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,10 @@ def summarize_sets(documents: DataFrame, length: int) -> DataFrame:
             yield summary.append_column("digest", pa.array(digests, pa.binary()))
 
     rows = documents.select(*key_columns(), F.col("doc_id").cast("long"), "text")
-    return rows.transform(map_batches, summarize, f"{KEY_SCHEMA}, doc_id long, size long, digest binary")
+    return map_batches(rows, summarize, f"{KEY_SCHEMA}, doc_id long, size long, digest binary")
 
 
-def linkable_sets(
-    documents: DataFrame, nodes: DataFrame, length: int, percent: int
-) -> DataFrame:
+def linkable_sets(documents: DataFrame, nodes: DataFrame, length: int, percent: int) -> DataFrame:
     """The node, size, tokens and min-hash signature of each of `nodes` that might have a link.
 
     A set is left out only on proof: so many of its tokens occur in no other set that the rest
