@@ -5,7 +5,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmart.llm.byte_bpe import encode_texts
+from wardmart.llm.byte_bpe import encode_texts, with_digests
 from wardmart.llm.exact_dedup import drop_exact_duplicates
 from wardmart.llm.jaccard_join import drop_near_duplicates
 from wardmart.llm.language import keep_identified
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document of the mix as token ids."""
-    return encode_texts(docs)
+    """Encode every document of the mix as token ids, with a digest of what they decode to."""
+    return with_digests(encode_texts(docs, with_decoded=True))
 
 
 STAGES = [
