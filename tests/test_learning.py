@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import admission, defined_result, raw, rows_of, run_sql
+from tests.support import NIGHT, admission, defined_result, raw, rows_of, run_sql
 from wardmart import sql_definitions
 from wardmart.cleansing.admissions import clean_admissions
 from wardmart.history import History
-from wardmart.learning import forecast, queries, risk, segments
-from wardmart.mart.models import current_stays
+from wardmart.learning import forecast, queries, risk, segments, stay_length
+from wardmart.mart.models import current_stays, patient_ages
 from wardmart.sources.scratch import small_table
 
 
@@ -145,3 +145,37 @@ def test_forecast_learns_weekdays_and_nothing_after_the_cutoff(spark):
     for department, day, _, predicted in result.collect():
         usual = 0 if department == "new" else 10 if day.weekday() >= 5 else 40
         assert predicted == pytest.approx(usual, abs=1.5)
+
+
+def test_forecast_uses_all_years_and_each_departments_own_start(spark):
+    cutoff = date(2024, 6, 30)
+
+    def days(department: str, first: int, last: int, admissions: int) -> list[tuple]:
+        return [(department, cutoff - timedelta(back)) for back in range(last, first)] * admissions
+
+    past = days("young", 120, 0, 20) + [("young", date(1024, 5, 1)), ("young", date(2023, 5, 1))]
+    past += days("steady", 6 * 365, 0, 6)
+    past += days("grown", 4 * 365, 0, 6) + days("grown", 6 * 365, 4 * 365, 2)
+    fact = small_table(spark, past, "department_id string, admission_date date")
+    result = forecast.forecast_admissions(fact, fact.select("department_id").distinct(), cutoff)
+    means = dict(result.groupBy("department_id").avg("forecast").collect())
+    assert (means["young"], means["steady"]) == pytest.approx((20, 6), abs=0.01)
+    assert means["grown"] > 6.5
+
+
+def test_long_stays_and_newborns_are_learned_as_they_are(spark, data_root, tmp_path):
+    def stays(count: int, patient: str, ward: str, discharged: str) -> list[tuple]:
+        return [admission(discharged=discharged, patient_id=patient, department_id=ward)] * count
+
+    records = stays(500, "adult", "rehab", "2024-04-30") + stays(500, "adult", "W1", "2024-01-03")
+    records += stays(500, "newborn", "W1", "2024-01-15") + stays(500, "?", "W1", "2024-01-03")
+    # A few mistyped years.
+    records += stays(5, "adult", "W1", "2099-12-31")
+    training = clean_admissions(raw(spark, records))
+    people = [("adult", 50, NIGHT), ("newborn", 0, NIGHT)]
+    ages = patient_ages(small_table(spark, people, "patient_id string, age bigint, run_date date"))
+    known = ages, History(spark, str(data_root / "sf0.001")).treatments, str(tmp_path / "model")
+    stay_length.train_stay_model(training, *known)
+    estimates = stay_length.estimate_stays(training, *known)
+    found = rows_of(estimates.select("department_id", "patient_id", "estimated_days").distinct())
+    assert [days for *_, days in found] == pytest.approx([2, 2, 14, 120], rel=0.08)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from wardmart.sources.scratch import materialize
 
 YEAR_DAYS = 365.25
-# One trend and one seasonal shape are assumed to hold for this long.
-TRAINING_DAYS = 4 * 364
+# A day counts half as much as one this much later.
+HALF_LIFE_DAYS = 3 * YEAR_DAYS
 HARMONICS = 2
 # The precision of the prior on every effect: a typical one changes admissions by about a seventh.
 RIDGE = 50.0
-# The record is taken to begin where this share of all admissions lies behind; earlier dates are
-# mostly mistyped years, and the empty days between them were never observed.
-STRAY_SHARE = 0.005
+# A lasting rise by this factor is a department's opening, and no trend to be carried forward.
+OPENING_RISE = 10
 
 
 def forecast_admissions(
@@ -25,18 +24,18 @@ def forecast_admissions(
 ) -> DataFrame:
     """Each department's `forecast` for the `horizon` days after `cutoff`, beside the `actual`.
 
-    Spark reduces the facts to daily counts. Each department's counts up to the cutoff are then
-    fitted with a Poisson regression on trend, season and weekday.
+    Spark reduces the facts to daily counts. All of a department's counts up to the cutoff tell
+    when it opened. From then on they are fitted with a Poisson regression on trend, season and
+    weekday, in which older days weigh less.
     """
     day = F.datediff("admission_date", F.lit(cutoff)).alias("day")
     daily = materialize(fact.groupBy("department_id", day).agg(F.count("*").alias("actual")))
-    past = daily.where(F.col("day").between(1 - TRAINING_DAYS, 0))
-    first_day = int(past.agg(F.percentile("day", STRAY_SHARE, F.col("actual"))).first()[0] or 0)
+    past = daily.where("day <= 0")
     series = past.groupBy("department_id").agg(F.expr("collect_list(struct(day, actual)) AS past"))
 
     @F.arrow_udf("array<double>")
     def extrapolate(histories: pa.Array) -> pa.Array:
-        forecasts = [_forecast(days or [], first_day, horizon) for days in histories.to_pylist()]
+        forecasts = [_forecast(days or [], horizon) for days in histories.to_pylist()]
         return pa.array(forecasts, pa.list_(pa.float64()))
 
     return (
@@ -60,20 +59,32 @@ def _design(days: np.ndarray) -> np.ndarray:
     return np.column_stack([*columns, np.eye(7)[days % 7]])
 
 
-def _forecast(history: list[dict], first_day: int, horizon: int) -> np.ndarray:
-    counts = np.zeros(1 - first_day)
-    for entry in history:
-        if entry["day"] >= first_day:
-            counts[entry["day"] - first_day] = entry["actual"]
-    if not counts.any():
+def _opening(days: np.ndarray, counts: np.ndarray) -> int:
+    """The place among the sorted days at which a low and a far higher rate explain them best.
+
+    Before it lie trial runs and mistyped years. Without such a rise it is the first place.
+    """
+    before = np.cumsum(counts)[:-1]
+    after = counts.sum() - before
+    low, high = before / (days[1:] - days[0]), after / (1 - days[1:])
+    likelihoods = before * np.log(low) + after * np.log(high)
+    unbroken = counts.sum() * np.log(counts.sum() / (1 - days[0]))
+    return int(np.argmax([unbroken, *np.where(high >= OPENING_RISE * low, likelihoods, -np.inf)]))
+
+
+def _forecast(history: list[dict], horizon: int) -> np.ndarray:
+    if not history:
         return np.zeros(horizon)
-    design = _design(np.arange(first_day, 1))
+    busy_days, actuals = np.array(sorted((entry["day"], entry["actual"]) for entry in history)).T
+    opening = _opening(busy_days, actuals)
+    days = np.arange(busy_days[opening], 1)
+    counts = np.bincount(busy_days[opening:] - days[0], actuals[opening:], len(days))
+    design, weights = _design(days), 0.5 ** (-days / HALF_LIFE_DAYS)
     ridge = np.diag([0.0] + [RIDGE] * (design.shape[1] - 1))
     rates = (counts + counts.mean()) / 2
     for _ in range(25):
         working = np.log(rates) + counts / rates - 1
-        weighted = design.T * rates
+        weighted = design.T * (weights * rates)
         effects = np.linalg.solve(weighted @ design + ridge, weighted @ working)
         rates = np.exp(np.maximum(design @ effects, -30))
-    future = _design(np.arange(1, horizon + 1)) @ effects
-    return np.exp(np.minimum(future, np.log(2 * counts.max())))
+    return np.exp(_design(np.arange(1, horizon + 1)) @ effects)

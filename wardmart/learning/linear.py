@@ -17,19 +17,25 @@ from wardmart.sources.scratch import small_table
 # Hashing bounds the model's size however many ids occur, and gives unseen ids a place too.
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 30
-OLDEST_PLAUSIBLE_AGE = 110
 
-CASE_FEATURES = ("department_id", "treatment_id", "age_band", "centuries", "log_cost", "weekday")
+_AGE_FEATURES = ("age_band", "age_decade", "log_age")
+CASE_FEATURES = ("department_id", "treatment_id", *_AGE_FEATURES, "log_cost", "weekday")
 
 
 def with_case_features(stays: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
-    """Add the `CASE_FEATURES`, which are all known on the day of admission and never null."""
-    ages = patients.where(F.col("age").between(1, OLDEST_PLAUSIBLE_AGE)).selectExpr(
-        "patient_id", "age_band", "age / 100 AS centuries"
+    """Add the `CASE_FEATURES`, which are all known on the day of admission and never null.
+
+    Every age counts as it is. Each decade has its own effect, so an absurd age distorts no other.
+    """
+    ages = patients.selectExpr(
+        "patient_id",
+        "age_band",
+        "string(floor(age / 10)) AS age_decade",
+        "asinh(age) / 10 AS log_age",
     )
     return (
         with_cost(enrich(stays, {"patient_id": ages}), treatments)
-        .fillna({"age_band": UNMATCHED, "centuries": 0.5})
+        .fillna({"age_band": UNMATCHED, "age_decade": UNMATCHED, "log_age": 0.0})
         .withColumn("log_cost", F.expr("log1p(greatest(treatment_cost, 0))"))
         .withColumn("weekday", F.dayname("admission_date"))
     )

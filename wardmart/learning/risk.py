@@ -11,10 +11,8 @@ from wardmart.learning import linear
 from wardmart.operators.lookup import enrich
 
 PENALTY = 8.0
-# An id with more stays in a year than this stands for many people.
-PLACEHOLDER_STAYS = 100
 
-_HISTORY_FEATURES = ("log_stays_ever", "log_stays_year", "log_stays_quarter", "recency")
+_HISTORY_FEATURES = ("log_stays_ever", "log_stays_year", "log_stays_quarter", "recency", "usage")
 FEATURES = (*linear.CASE_FEATURES, *_HISTORY_FEATURES, "log_length_of_stay")
 
 
@@ -26,7 +24,7 @@ def risk_examples(stays: DataFrame, patients: DataFrame, treatments: DataFrame)
     cases = linear.with_case_features(with_returns(stays), patients, treatments)
     return (
         enrich(cases, {("patient_id", "admission_date"): _earlier_stays(stays)})
-        .withColumn("log_length_of_stay", F.expr("log1p(least(length_of_stay, 90))"))
+        .withColumn("log_length_of_stay", F.expr("log1p(length_of_stay)"))
         .select("admission_id", "end_date", "returned", *FEATURES)
     )
 
@@ -37,22 +35,22 @@ def _earlier_stays(stays: DataFrame) -> DataFrame:
     def stays_since(first: int) -> Column:
         return F.zeroifnull(F.sum("admissions").over(by_day.rangeBetween(first, -1)))
 
-    def damped(count: Column) -> Column:
-        return F.log1p(F.least(count, F.lit(PLACEHOLDER_STAYS)))
+    def doublings(amount: Column) -> Column:
+        return F.floor(F.log2(amount)).cast("string")
 
-    doublings = F.floor(F.log2(F.col("day") - F.lag("day").over(by_day))).cast("string")
+    since_last = F.col("day") - F.lag("day").over(by_day)
     return (
         patient_days(stays)
         .withColumn("day", F.unix_date("admission_date"))
         .select(
             "patient_id",
             "admission_date",
-            damped(stays_since(Window.unboundedPreceding)).alias("log_stays_ever"),
-            damped(stays_since(-365)).alias("log_stays_year"),
-            damped(stays_since(-91)).alias("log_stays_quarter"),
-            F.when(stays_since(-365) > PLACEHOLDER_STAYS, "placeholder")
-            .otherwise(F.coalesce(doublings, F.lit("first")))
-            .alias("recency"),
+            F.log1p(stays_since(Window.unboundedPreceding)).alias("log_stays_ever"),
+            F.log1p(stays_since(-365)).alias("log_stays_year"),
+            F.log1p(stays_since(-91)).alias("log_stays_quarter"),
+            F.coalesce(doublings(since_last), F.lit("first")).alias("recency"),
+            # Each class has its own effect, which absorbs an id that stands for many people.
+            doublings(1 + stays_since(-365)).alias("usage"),
         )
     )
 

@@ -8,8 +8,8 @@ from wardmart.learning import linear
 from wardmart.sources.scratch import materialize
 
 PENALTY = 4.0
-# Longer stays are mostly mistyped dates, and count as this many days in training.
-LONGEST_PLAUSIBLE_STAY = 60
+# Beyond this error in the logarithm, as a mistyped year gives, a stay's pull grows no further.
+HUBER_ERROR = 1.0
 
 
 def train_stay_model(
@@ -17,15 +17,22 @@ def train_stay_model(
 ) -> None:
     """Fit a linear model of the logarithm of finished stays' length, and save it.
 
-    Least squares needs only the count and the mean of each kind of case, so the cost of the
-    iterations follows the number of kinds and not the number of stays.
+    Least squares is followed by a fit with Huber's weights. Stays of one kind and length are one
+    example, so the cost of the iterations follows the number of kinds and not of stays.
     """
-    log_days = F.log1p(F.least("length_of_stay", F.lit(LONGEST_PLAUSIBLE_STAY)))
     cases = linear.with_case_features(stays, patients, treatments)
-    kinds = cases.groupBy(*linear.CASE_FEATURES).agg(
-        F.avg(log_days).alias("label"), F.count("*").alias("weight")
+    kinds = materialize(
+        cases.groupBy(*linear.CASE_FEATURES, F.log1p("length_of_stay").alias("label")).agg(
+            F.count("*").alias("weight")
+        )
     )
-    linear.train(LinearRegression(), materialize(kinds), linear.CASE_FEATURES, PENALTY, model_path)
+    linear.train(LinearRegression(), kinds, linear.CASE_FEATURES, PENALTY, model_path)
+    error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_ERROR))
+    reweighted = linear.apply_saved(model_path, kinds).select(
+        *linear.CASE_FEATURES, "label", (F.col("weight") * HUBER_ERROR / error).alias("weight")
+    )
+    robust = materialize(reweighted)
+    linear.train(LinearRegression(), robust, linear.CASE_FEATURES, PENALTY, model_path)
 
 
 def estimate_stays(
