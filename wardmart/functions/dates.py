@@ -81,6 +81,12 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_within(days: Iterable[date], first: int, last: int) -> set[date]:
+    """The months of all dates that lie `first` to `last` days after one of the days."""
+    ordinals = {day.toordinal() + step for day in days for step in range(first, last + 1)}
+    return {date.fromordinal(n).replace(day=1) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """Like `isin`, which can't pass on Python dates before the year 1000, as typing errors give."""
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))

@@ -1,7 +1,12 @@
 """Folder metadata through Hadoop, so that it works on any storage Spark can read."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path as Hadoop's object."""
@@ -34,6 +39,16 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def escape_glob(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files that a glob pattern finds within a folder; none if it is missing."""
+    file_system, hadoop_path = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(hadoop_path) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -45,10 +60,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_note(spark: SparkSession, path: str, text: str, new: bool = False) -> None:
+    """Create a small text file, or replace it unless it has to be `new`."""
     file_system, hadoop_path = locate(spark, path)
-    stream = file_system.create(hadoop_path, True)
+    stream = file_system.create(hadoop_path, not new)
     stream.write(text.encode())
     stream.close()
 
@@ -57,3 +72,19 @@ def has_content(spark: SparkSession, path: str) -> bool:
     """Whether the file exists and isn't empty."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).getLen() > 0
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the storage can join files without reading them, as HDFS does."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Have the storage join the parts into a file that is still empty."""
+    file_system, hadoop_path = locate(spark, path)
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(path_class, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = locate(spark, part)[1]
+    file_system.concat(hadoop_path, sources)

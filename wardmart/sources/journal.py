@@ -1,7 +1,7 @@
-"""Changing tables on the basis of their own rows, so that a stop at any point loses nothing."""
+"""Changing some partitions of a table from their own rows, so that a stop loses nothing."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,55 +12,45 @@ from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Journal:
-    """Saves a change in full beside `table` before `publish` overwrites what it was made from.
+class PartitionEditor:
+    """Saves a change in full in a journal before it overwrites what the change was made from.
 
-    Parquet folders have no transactions. If a job stops while publishing, `recover` publishes
-    the saved change again, so `publish` must be repeatable. Until then the table refuses other
-    writes. There is one writer at a time.
+    If a job stops while overwriting, the next editor of the table first publishes the saved change
+    again. Until then the table refuses other writes. There is one writer at a time.
     """
 
-    table: Table
-    schema: str
-    publish: Callable[[Table, DataFrame], None]
-
-    def recover(self) -> None:
-        """Finish an interrupted change, if any. Call this before reading the table."""
-        if folders.has_content(self.table.spark, self.table.pending_note):
-            change = self._saved.read(required=True)
-            self.publish(replace(self.table, publishing_journal=True), change)
-            folders.write_note(self.table.spark, self.table.pending_note, "")
-
-    def apply(self, change: DataFrame) -> None:
-        """Save the change, which may be computed from the table, and then publish it."""
-        self._saved.replace(change)
-        folders.write_note(self.table.spark, self.table.pending_note, "saved, not yet published")
-        self.recover()
-
-    @property
-    def _saved(self) -> Table:
-        return Table(self.table.spark, f"{self.table.path}.journal/change", self.schema)
-
-
-class PartitionEditor:
-    """Rewrites chosen partitions of a table through a journal, first finishing earlier work."""
-
     def __init__(self, table: Table):
-        self._table = table
+        self._table, self._spark = table, table.spark
+        self._journal = f"{table.path}.journal/change"
         # Besides its rows, a change holds one row per partition that only names it.
-        schema = f"{table.schema}, names_partition boolean"
-        self._journal = Journal(table, schema, _publish_partitions)
-        self._journal.recover()
+        self._schema = f"{table.schema}, names_partition boolean"
+        if folders.has_content(self._spark, table.pending_note):
+            self._publish()
 
     def rewrite(self, partitions: Collection[date], rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`, some of which may end up empty."""
-        if partitions:
-            schema = f"{self._table.partition_by} date, names_partition boolean"
-            named = small_table(self._table.spark, [(day, True) for day in partitions], schema)
-            self._journal.apply(union_all([rows, named.coalesce(1)]))
-
-
-def _publish_partitions(table: Table, change: DataFrame) -> None:
-    named = distinct_dates(change.where("names_partition"), table.partition_by)
-    table.replace_partitions(change.where("names_partition IS NULL"), covering=named)
+        if not partitions:
+            return
+        if not self._table.exists():
+            self._table.replace(rows)
+            return
+        schema = f"{self._table.partition_by} date, names_partition boolean"
+        named = small_table(self._spark, [(day, True) for day in partitions], schema)
+        self._save(union_all([rows.select(*self._table.columns), named.coalesce(1)]))
+        folders.write_note(self._spark, self._table.pending_note, "saved, not yet published")
+        self._publish()
+
+    def forget_last_change(self) -> None:
+        """Empty the journal, which otherwise keeps a copy of the rows last written."""
+        if folders.exists(self._spark, self._journal):
+            self._save(small_table(self._spark, [], self._schema))
+
+    def _save(self, change: DataFrame) -> None:
+        change.write.mode("overwrite").parquet(self._journal)
+
+    def _publish(self) -> None:
+        change = self._spark.read.schema(self._schema).parquet(self._journal)
+        named = distinct_dates(change.where("names_partition"), self._table.partition_by)
+        table = replace(self._table, publishing_journal=True)
+        table.replace_partitions(change.where("names_partition IS NULL"), covering=named)
+        folders.write_note(self._spark, self._table.pending_note, "")

@@ -54,6 +54,18 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but laid out so that joins on `key` never shuffle these rows again."""
+    spark, name = rows.sparkSession, f"wardmart_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/buckets")
+    stored = spark.table(name)
+    # The frame keeps the layout, and the files outlive their entry in the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Hand Spark a few rows of metadata as a local relation, whose exact size it knows."""
     struct = StructType.fromDDL(schema)

@@ -1,17 +1,28 @@
-"""Parquet tables with declared schemas, and the ways in which jobs replace their rows."""
+"""Parquet tables with declared schemas, and the ways in which jobs replace their rows.
+
+A table that is replaced as a whole has two slots. New rows go into the idle one, and an empty file
+with the next version number then makes it the current one. A table that is only ever written in
+parts lies directly in its folder.
+"""
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardmart.functions.dates import is_one_of
 from wardmart.operators.projection import distinct_dates
 from wardmart.operators.sizing import is_small
+from wardmart.session import run_together
 from wardmart.sources import folders
-from wardmart.sources.scratch import small_table
+from wardmart.sources.scratch import materialize, small_table, working_folder
+
+_VERSION_MARK = "_version-"
 
 
 class UnfinishedChangeError(OSError):
@@ -35,40 +46,74 @@ class Table:
 
     @property
     def pending_note(self) -> str:
-        """A file that has content while a `Journal` holds a change not yet fully published."""
+        """A file that has content while the journal holds a change not yet fully published."""
         return f"{self.path}.journal/pending"
 
+    @property
+    def folder(self) -> str:
+        """Where the current rows lie."""
+        version = self._version()
+        return self._slot(version) if version else self.path
+
+    def exists(self) -> bool:
+        """Whether the table was written. A first replacement that never finished doesn't count."""
+        if folders.exists(self.spark, self._slot(1)):
+            return self._version() > 0
+        return folders.exists(self.spark, self.path)
+
     def read(self, required: bool = False) -> DataFrame:
-        """The stored rows. A table that was never written has none, or raises if `required`."""
-        if not folders.exists(self.spark, self.path):
+        """The stored rows. A table that was never written has none, or raises if `required`.
+
+        The result stays readable, with the same rows, throughout the table's next replacement.
+        """
+        if not self.exists():
             if required:
                 raise FileNotFoundError(f"No such table: {self.path}")
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.columns)
 
     def partitions(self) -> list[date]:
         """The dates that have a partition folder, oldest first."""
         prefix = f"{self.partition_by}="
-        names = folders.subfolders(self.spark, self.path)
+        names = folders.subfolders(self.spark, self.folder)
         return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
     def replace(self, rows: DataFrame, catalog_name: str | None = None) -> None:
-        """Create the table or replace all of it, registering it under `catalog_name` if given."""
+        """Replace all rows or none, registering the table under `catalog_name` if given.
+
+        The new rows may be computed from the old ones.
+        """
+        version = self._version() + 1
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.save(self._slot(version))
+        folders.write_note(self.spark, f"{self._slot(version)}/{_VERSION_MARK}{version}", "")
         if catalog_name:
-            writer.saveAsTable(catalog_name, path=folders.qualified(self.spark, self.path))
-        else:
-            writer.save(self.path)
+            self._register(catalog_name)
+
+    def forget_previous(self) -> None:
+        """Empty the idle slot, which holds the rows from before the last replacement."""
+        if version := self._version():
+            nothing = small_table(self.spark, [], self.schema)
+            nothing.write.mode("overwrite").parquet(self._slot(version + 1))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Unlike the other writes, this is not safe to repeat."""
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(self.folder)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add rows until the table holds each at least as often as `rows` does."""
+        with working_folder(self.spark) as work:
+            rows = materialize(rows.select(*self.columns), work)
+            if self.exists():
+                concerned = is_one_of(self.partition_by, distinct_dates(rows, self.partition_by))
+                rows = rows.exceptAll(self.read().where(concerned))
+            self.append(rows)
 
     def replace_partition(self, rows: DataFrame, value: date | int) -> None:
         """Replace one partition, even with no rows. Nothing is shuffled."""
         self._check_writable()
         stored = [name for name in self.columns if name != self.partition_by]
-        folder = f"{self.path}/{self.partition_by}={value}"
+        folder = f"{self.folder}/{self.partition_by}={value}"
         rows.select(*stored).write.mode("overwrite").parquet(folder)
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[date] = ()) -> None:
@@ -76,10 +121,30 @@ class Table:
         stale = set(covering).intersection(self.partitions()) if covering else set()
         if stale:
             stale -= distinct_dates(rows, self.partition_by)
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path)
-        for day in stale:
-            self.replace_partition(rows.limit(0), day)
+        # A new table has nothing to keep, which spares moving each partition into place.
+        writer = self._writer(rows).mode("overwrite" if self.exists() else "append")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.folder)
+        run_together(self.spark, (partial(self.replace_partition, rows.limit(0), d) for d in stale))
+
+    def _slot(self, version: int) -> str:
+        return f"{self.path}/slot-{version % 2}"
+
+    def _version(self) -> int:
+        marks = folders.matching(self.spark, self.path, f"slot-{{0,1}}/{_VERSION_MARK}*")
+        return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=0)
+
+    def _register(self, name: str) -> None:
+        """Point the name at the current slot. It is prepared aside, so it never lacks a month."""
+        prepared = f"{name}_{uuid4().hex}"
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {prepared} ({self.schema}) USING parquet {layout} LOCATION :folder",
+            {"folder": folders.qualified(self.spark, self.folder)},
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(prepared)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {name}")
 
     def _check_writable(self) -> None:
         """Finishing the journal's change later on would undo whatever was written meanwhile."""
@@ -88,18 +153,17 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check_writable()
-        rows = rows.select(*self.columns)
+        writer = self._laid_out(rows.select(*self.columns)).write.format("parquet")
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:
-            return rows.write.format("parquet")
+            return rows
         # Spark would hand few bytes to one task, although they may be thousands of files.
         many_small_files = not self.cluster_by and is_small(rows)
         tasks = [self.spark.sparkContext.defaultParallelism] if many_small_files else []
         # Ranges give each task a few neighbouring partitions and so keep the file count low.
         # The last term lets a cut fall inside a partition or cluster too large for one task.
         layout = [self.partition_by, *self.cluster_by]
-        return (
-            rows.repartitionByRange(*tasks, *layout, F.spark_partition_id())
-            .sortWithinPartitions(*layout)
-            .write.format("parquet")
-            .partitionBy(self.partition_by)
-        )
+        ranged = rows.repartitionByRange(*tasks, *layout, F.spark_partition_id())
+        return ranged.sortWithinPartitions(*layout)

@@ -65,6 +65,11 @@ class Warehouse:
         """The raw records of all filed drops, in the layout that the ready-made queries read."""
         return f"{self.root}/history"
 
+    @property
+    def run_log_folder(self) -> str:
+        """One small file per run of a command, in one folder per run date."""
+        return f"{self.root}/run_log"
+
     @property
     def mart_folder(self) -> str:
         """The tables of the star schema."""
@@ -78,6 +83,10 @@ class Warehouse:
         """The landed drops: all of them, or those of `run_dates`."""
         return DropFolder(self.spark, self.raw_folder, run_dates)
 
+    def part(self, name: str) -> "Warehouse":
+        """A subfolder with the same layout, for a mart that is kept beside the nightly one."""
+        return Warehouse(self.spark, f"{self.root}/{name}")
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
         """The table in the folder `name` under the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
