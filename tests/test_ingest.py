@@ -10,14 +10,14 @@ import pytest
 from tests.awkward_data import BOM
 from tests.support import NIGHT, complete_drop, csv_text, rows_of, write_files, write_tables
 from wardmart.entities import ADMISSIONS, DEPARTMENTS, ENTITIES, PATIENTS
-from wardmart.ingest.filing import file_drops, scan_run_date
+from wardmart.ingest.filing import corrupt_input, file_drops, scan_run_date
 from wardmart.ingest.landing import Landing, LandingError, land_drop
 from wardmart.ingest.load import RowCounts, load_drop
 from wardmart.ingest.records import csv_records, json_records
 from wardmart.ingest.validation import INCOMPLETE, InvalidDropError, classify_files, validate_drop
 from wardmart.reports.queries import avg_stay_by_department
 from wardmart.session import session_settings
-from wardmart.sources import files
+from wardmart.sources import files, folders
 from wardmart.sources.drop_folder import DropFolder
 from wardmart.sources.drop_tables import DropTables
 from wardmart.sources.json_arrays import read_pieces
@@ -67,19 +67,37 @@ def test_landing_needs_its_source_folder(warehouse, tmp_path):
     assert land_drop(warehouse, empty, NIGHT) == Landing(NIGHT, 0, 0, 0, 0, 0)
 
 
-@pytest.mark.parametrize("at_offsets", [True, False])
-def test_files_are_copied_in_ranges_or_streamed(spark, tmp_path, monkeypatch, at_offsets):
-    monkeypatch.setattr(files, "_can_write_at_offsets", lambda _: at_offsets)
+@pytest.fixture
+def joined_parts(spark, monkeypatch) -> list[str]:
+    """Make local files join like those on HDFS, and note the parts that tasks wrote."""
+    locate, concatenate, parts = folders.locate, folders.concatenate, []
+
+    def without_checksums(*arguments):
+        file_system, path = locate(*arguments)
+        return file_system.getRawFileSystem(), path
+
+    monkeypatch.setattr(folders, "locate", without_checksums)
+    monkeypatch.setattr(folders, "concatenate", lambda *a: parts.extend(a[2]) or concatenate(*a))
+    return parts
+
+
+@pytest.mark.parametrize("storage", ["writes at offsets", "joins parts", "only appends"])
+def test_files_are_copied_on_any_storage(spark, tmp_path, monkeypatch, joined_parts, storage):
+    monkeypatch.setattr(files, "_can_write_at_offsets", lambda _: storage == "writes at offsets")
+    if storage == "only appends":
+        monkeypatch.setattr(folders, "can_concatenate", lambda *_: False)
     texts = {"1": "abcdefghij" * 10, "2": "", "3": "é" * 33}
     sources = files.list_files(f"file:{write_files(tmp_path / 'parts', texts)}")
     vanished = files.StoredFile("4", f"file:{tmp_path}/parts/4", 5)
     whole, broken = (f"file:{tmp_path}/out/{name}" for name in ("whole", "broken"))
     write_files(tmp_path / "out", {"broken": "older copy"})
-    targets = {whole: sources, broken: [sources[0], vanished]}
+    targets = {whole: sources, broken: [sources[0], vanished], f"{whole}-1": sources[:1]}
     errors = files.copy_files(spark, targets, range_bytes=7)
     assert list(errors) == [broken]
     found = {path.name: path.read_text() for path in (tmp_path / "out").iterdir()}
+    assert found.pop("whole-1") == texts["1"]
     assert found == {"whole": "".join(texts.values()), "broken": "older copy"}
+    assert len(joined_parts) == (25 + 15 if storage == "joins parts" else 0)
 
 
 def test_a_file_unpacked_by_many_tasks_keeps_its_lines_in_order(spark, tmp_path):
@@ -181,6 +199,8 @@ def test_one_flaw_makes_a_whole_json_file_corrupt(warehouse, piece_bytes):
     # Deliberately malformed; each * stands for two good objects.
     flawed = ["[*,]", "[,*]", "[*,,*]", "[* *]", "[*,3,*]", "[*,null]", "[*", "[*]]", "[*],[*]"]
     flawed += ["*", "[[*]]", f"{BOM}[*]", "[*] x", '[*,"]']
+    flawed += ['[*,{"a":1,}]', '[{,"a":1},*]', '[*,{"a":[1,,2]}]', '[{"a":[1,2}],*]', '{"a":[*],1}']
+    flawed += ["{},{}", '{"a":[*]}\n{"a":[*]}', '[*,{"a":1,"b"}]', '[{"a":[1,]},*]']
     good = '{"department_id": "W1"},\n{"department_id": "W2"}'
     drop = {f"departments_{n}.json": text.replace("*", good) for n, text in enumerate(flawed)}
     drops = land(warehouse, drop | {"departments.jsonl": BOM + "{}\n"})
@@ -189,6 +209,35 @@ def test_one_flaw_makes_a_whole_json_file_corrupt(warehouse, piece_bytes):
     assert rows_of(records, "file_path", "corrupt", "department_id") == expected
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 60])
+def test_broken_and_wrapped_json_files_are_read_in_small_pieces(warehouse, piece_bytes):
+    array = json.dumps([{"department_id": f"W{n}", "department_name": "a, b"} for n in range(30)])
+    wrapped = f'{{"department_id":1,"department_name":"old","all":{array},"department_name":null}}'
+    drop = {
+        "departments_lost_quote.json": array.replace('"W3"', 'W3"'),
+        "departments_lost_quotes.json": array.replace('"W3"', '"W3').replace('"W28"', '"W28'),
+        "departments_truncated.json": array[:-9],
+        "departments_wrapped.json": wrapped,
+        "departments_wrapped_twice.json": f'[{wrapped},{{"all":{array},"department_name":"new"}}]',
+    }
+    drops = land(warehouse, drop)
+    assert read_pieces(drops.files, piece_bytes).where("length(text) > 200").isEmpty()
+    records = json_records(drops, classify_files(drops), [DEPARTMENTS], piece_bytes)
+    assert [row[1:] for row in rows_of(records, "file_path", "corrupt", *DEPARTMENTS.fields)] == [
+        *[(True, None, None)] * 3,
+        (False, "1", None),
+        (False, None, "new"),
+        (False, "1", None),
+    ]
+
+
+def test_minus_zero_keeps_its_sign(warehouse):
+    text = r'{"department_name": "a\": -0, b", "x": [-0, {"y":-0.5}], "department_id": -0 }'
+    drops = land(warehouse, {"departments.jsonl": f"{text}\n", "departments.json": f"[{text}]"})
+    records = json_records(drops, classify_files(drops), [DEPARTMENTS])
+    assert rows_of(records, *DEPARTMENTS.fields) == [("-0", 'a": -0, b')] * 2
+
+
 def test_a_load_replaces_the_tables_and_keeps_dead_letters_by_night(warehouse):
     later, loaded_at = date(2024, 6, 2), datetime(2024, 6, 2, 1, tzinfo=UTC)
     second_file = {"admissions_2.csv": csv_text(ADMISSIONS, GOOD)}
@@ -216,6 +265,8 @@ def test_filed_drops_form_a_history_that_queries_can_read(warehouse):
     land(warehouse, {"admissions.jsonl": f"{as_json}\nnot JSON\n"}, later)
     land(warehouse, complete_drop(GOOD) | {"doctors.csv": ""}, invalid)
     assert file_drops(warehouse) == file_drops(warehouse) == [NIGHT, later]
+    damage = rows_of(corrupt_input(warehouse).read())
+    assert damage == [(later, "admissions.jsonl", "admissions", 1)]
     report = avg_stay_by_department(warehouse.spark, warehouse.history_folder)
     assert rows_of(report) == [("W1", "Icu", 2, 4, 2.0)]
 
@@ -223,6 +274,7 @@ def test_filed_drops_form_a_history_that_queries_can_read(warehouse):
     assert file_drops(warehouse, first=later) == [later]
     counts = [scan_run_date(warehouse, ADMISSIONS, night).count() for night in (NIGHT, later)]
     assert counts == [2, 0]
+    assert corrupt_input(warehouse).read().isEmpty()
 
 
 def test_a_load_with_a_missing_file_writes_nothing(warehouse):

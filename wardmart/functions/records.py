@@ -16,6 +16,9 @@ _SIMPLY_QUOTED_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 _JSON_WHITE_SPACE = " \t\n\r"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = uuid4().hex
+# Spark would read the value -0 as 0. This finds the next one, skipping whole strings on its way.
+_MINUS_ZERO = r":[ \t\n\r]*+-0(?=[ \t\n\r]*+[,}])"
+_UP_TO_MINUS_ZERO = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|(?!{_MINUS_ZERO}):)*+){_MINUS_ZERO}'
 
 
 def drop_carriage_return(line: Column) -> Column:
@@ -57,6 +60,8 @@ def json_objects(text: Column, fields: Sequence[str]) -> Column:
     the last element, and the text counts as read only if the parser got as far as the mark.
     """
     members = ", ".join(f"{field}: string" for field in fields)
+    quoted = F.regexp_replace(text, _UP_TO_MINUS_ZERO, '$1:"-0"')
+    text = F.when(text.rlike(_MINUS_ZERO), quoted).otherwise(text)
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]'))
     parsed = F.from_json(marked, f"array<struct<{members}>>", _STRICT_JSON)
 

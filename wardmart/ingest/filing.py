@@ -1,36 +1,51 @@
 """Filing the records of landed drops in the record history, which the reports draw on."""
 
+import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wardmart.entities import ENTITIES, Entity
 from wardmart.functions.dates import is_one_of
-from wardmart.ingest.records import all_records
+from wardmart.ingest.records import FILE_COLUMNS, all_records
 from wardmart.ingest.validation import accepted_files
 from wardmart.session import run_together
-from wardmart.sources.scratch import materialize, working_folder
+from wardmart.sources.scratch import materialize, small_table, working_folder
+from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def corrupt_input(warehouse: Warehouse) -> Table:
+    """The filed JSON files that had corrupt lines, with their number; 1 for a whole file."""
+    schema = "run_date date, file_path string, entity string, corrupt bigint"
+    return warehouse.table("corrupt_input", schema, "run_date")
+
 
 def file_drops(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> list[date]:
     """Add the valid drops landed from `first` to `last` to the record history.
 
     Every CSV and JSON record is stored uncleaned under its run date, replacing what was filed
-    for that night before. Corrupt JSON holds no record and stays only in its landed file.
-    Returns the run dates that were filed.
+    for that night before. Corrupt JSON holds no record; it is logged and counted in
+    `corrupt_input`. Returns the run dates that were filed.
     """
     drops = warehouse.drops(warehouse.landed_dates(first, last))
     files = accepted_files(drops)
     nights = {file.run_date for file in files.collect()}
 
-    def file_entity(entity: Entity) -> None:
+    def file_entity(entity: Entity) -> list[Row]:
         with working_folder(warehouse.spark) as work:
-            records = materialize(all_records(drops, files, entity).where("NOT corrupt"), work)
-            warehouse.records(entity).replace_partitions(records, covering=nights)
-
-    run_together(warehouse.spark, (partial(file_entity, entity) for entity in ENTITIES))
+            records = materialize(all_records(drops, files, entity), work)
+            warehouse.records(entity).replace_partitions(records.where("NOT corrupt"), nights)
+            return records.where("corrupt").groupBy(*FILE_COLUMNS).count().collect()
+
+    by_entity = run_together(warehouse.spark, (partial(file_entity, e) for e in ENTITIES))
+    damaged, table = [file for found in by_entity for file in found], corrupt_input(warehouse)
+    for run_date, file_path, _, count in damaged:
+        log.warning("%s of %s is corrupt in %d places", file_path, run_date, count)
+    table.replace_partitions(small_table(warehouse.spark, damaged, table.schema), nights)
     return sorted(nights)
 
 

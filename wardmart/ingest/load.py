@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import accepted, rejected, screened_once, stamp_ingested_at
@@ -67,13 +67,12 @@ def load_drop(
             return cleaned.count()
         table = warehouse.staging(entity)
         before_write(run_date, table)
-        table.replace(cleaned)
-        return table.read().count()
+        return _count_while(table.replace, cleaned)
 
     def set_aside(letters: DataFrame) -> int:
         before_write(run_date, warehouse.dead_letters)
-        warehouse.dead_letters.replace_partition(letters, run_date)
-        return letters.count()
+        write = partial(warehouse.dead_letters.replace_partition, value=run_date)
+        return _count_while(write, letters)
 
     def load(entity: Entity) -> RowCounts:
         if entity != ADMISSIONS:
@@ -87,3 +86,10 @@ def load_drop(
 
     counts = run_together(warehouse.spark, (partial(load, entity) for entity in ENTITIES))
     return dict(zip(ENTITIES, counts, strict=True))
+
+
+def _count_while(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
+    """Write the rows and count them on their way, without a job for that."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]

@@ -1,6 +1,7 @@
 """Reading CSV and JSON files into raw text records of one declared schema."""
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from wardmart.sources.json_arrays import PIECE_BYTES, read_pieces
 from wardmart.sources.scratch import materialize
 
 FILE_COLUMNS = ("run_date", "file_path", "entity")
+# What a field holds in a later part of a cut JSON record, unless that part names it.
+_NOT_HERE = uuid4().hex
 
 
 def _field_names(entities: Sequence[Entity]) -> list[str]:
@@ -77,6 +80,8 @@ def json_records(
 def all_records(drops: DropFolder, files: DataFrame, entity: Entity) -> DataFrame:
     """One entity's CSV and JSON records together. Only JSON input can be `corrupt`."""
     from_csv = csv_records(drops, files, [entity]).withColumn("corrupt", F.lit(False))
+    if all(_of_kind(files, kind, [entity]).isEmpty() for kind in (".json", ".jsonl")):
+        return from_csv
     return from_csv.unionByName(json_records(drops, files, [entity]))
 
 
@@ -91,17 +96,31 @@ def _json_lines(drops: DropFolder, files: DataFrame, fields: list[str]) -> DataF
 def _json_documents(files: DataFrame, fields: list[str], piece_bytes: int) -> DataFrame:
     inside = strip_json(F.expr("IF(is_array, substr(text, 2, length(text) - 2), text)"))
     pieces = (
-        read_pieces(files, piece_bytes)
+        read_pieces(files, piece_bytes, ",".join(f'"{name}":"{_NOT_HERE}"' for name in fields))
         .withColumn("text", strip_json(F.col("text")))
         .withColumn("is_array", F.expr("startswith(text, '[') AND endswith(text, ']')"))
     )
-    filled = evaluate_once(pieces, inside=inside).where("inside != '' OR is_cut")
+    filled = evaluate_once(pieces, inside=inside).where("inside IS DISTINCT FROM '' OR is_cut")
     records = evaluate_once(filled, objects=json_objects(F.col("inside"), fields)).selectExpr(
-        *FILE_COLUMNS, "explode_outer(IF(is_array OR size(objects) = 1, objects, NULL)) AS record"
+        *FILE_COLUMNS,
+        *("offset", "continued", "unfinished", "size(objects) - 1 AS last_place"),
+        "posexplode_outer(IF(is_array OR size(objects) = 1, objects, NULL)) AS (place, record)",
     )
     if files.where(F.col("size") > piece_bytes).isEmpty():
         return records
+    part_of = "coalesce(IF(place = 0, continued, NULL), IF(place = last_place, unfinished, NULL))"
+    records = materialize(records.withColumn("part_of", F.expr(part_of)))
+    # Of repeated keys the last wins, also across the parts of a record.
+    last_values = [
+        F.max_by(f"record.{name}", F.expr(f"IF(record.{name} <=> '{_NOT_HERE}', NULL, offset)"))
+        for name in fields
+    ]
+    rejoined = (
+        records.where("part_of IS NOT NULL")
+        .groupBy(*FILE_COLUMNS, "part_of")
+        .agg(F.struct(*(v.alias(name) for v, name in zip(last_values, fields))).alias("record"))
+    )
+    whole = union_all([records.where("part_of IS NULL"), rejoined])
     # One broken piece makes its whole file corrupt.
-    records = materialize(records)
-    corrupt = records.where("record IS NULL").select(*FILE_COLUMNS).distinct()
-    return union_all([records.join(materialize(corrupt), list(FILE_COLUMNS), "anti"), corrupt])
+    corrupt = materialize(records.where("record IS NULL").select(*FILE_COLUMNS).distinct())
+    return union_all([whole.join(corrupt, list(FILE_COLUMNS), "anti"), corrupt])

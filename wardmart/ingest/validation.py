@@ -35,6 +35,7 @@ class Verdict:
     entity_files: dict[str, int] = field(default_factory=dict)
     failures: dict[str, str] = field(default_factory=dict)
     missing_files: list[str] = field(default_factory=list)
+    file_count: int = 0
 
     @property
     def passed(self) -> bool:
@@ -157,13 +158,18 @@ def accepted_files(drops: Drops) -> DataFrame:
     return classify_files(drops).where(is_one_of("run_date", passed))
 
 
+def verdict_on(warehouse: Warehouse, run_date: date, strict: bool = False) -> Verdict:
+    """The verdict on what has landed for one run date, even if that is nothing."""
+    found = verdicts(warehouse.drops([run_date]), strict)
+    return found[0] if found else Verdict(run_date)
+
+
 def validate_drop(warehouse: Warehouse, run_date: date, strict: bool = False) -> Verdict:
     """Check every file landed for `run_date`; raise InvalidDropError unless the drop passes.
 
     A `strict` check also fails a file whose columns would load into the wrong fields.
     """
-    found = verdicts(warehouse.drops([run_date]), strict)
-    verdict = found[0] if found else Verdict(run_date)
+    verdict = verdict_on(warehouse, run_date, strict)
     if not verdict.passed:
         raise InvalidDropError(verdict)
     return verdict

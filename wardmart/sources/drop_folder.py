@@ -1,12 +1,10 @@
 """Drops as real files, in one folder per run date."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.sources import folders
@@ -14,11 +12,11 @@ from wardmart.sources.files import StoredFile, copy_files, list_files, read_firs
 from wardmart.sources.scratch import scratch_folder, small_table
 
 _DATED_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 # Spark silently passes over names that begin with "_" or ".", and Hadoop can't open the others.
 _UNSCANNABLE_NAME = re.compile(r"\A[_.]|[:\\]")
 # `monotonically_increasing_id` starts each partition at a multiple of this.
 _IDS_PER_PARTITION = 2**33
+_MIN_BLOCK_BYTES = 4 * 2**20
 
 
 def dated_folders(spark: SparkSession, root: str) -> list[date]:
@@ -27,10 +25,6 @@ def dated_folders(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name) for name in names if _DATED_FOLDER.fullmatch(name)]
 
 
-def _escape_glob(path: str) -> str:
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-
-
 class DropFolder:
     """The drops under `root`, or only those of `run_dates`.
 
@@ -62,13 +56,7 @@ class DropFolder:
         if not selected:
             return files.limit(0).withColumn("line", F.lit(""))
         paths = self._scannable([StoredFile(f.file_path, f.path, f.size) for f in selected])
-        lines = (
-            self.spark.read.text([_escape_glob(path) for path in paths], lineSep="\n")
-            .select("value", "_metadata.file_path", "_metadata.file_block_start")
-            .toDF("line", "scanned", "block_start")
-            .withColumn("opens_block", _opens_block(len(paths)))
-            .where("block_start > 0 OR NOT opens_block")
-        )
+        lines = _after_first_lines(self.spark, paths, sum(file.size for file in selected))
         if len(selected) == 1:
             labels = {c.name: F.lit(selected[0][c.name]).cast(c.dataType) for c in files.schema}
             return lines.withColumns(labels).select(*files.columns, "line")
@@ -95,19 +83,30 @@ class DropFolder:
         return [copies.get(file, file.path) for file in files]
 
 
-def _opens_block(file_count: int) -> Column:
-    """Whether a row is the first that its task reads from a block of a file."""
-    if file_count == 1:
-        # A file's opening block is at least as large as its others, so it leads its partition.
-        return F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    # Blocks of several files share a partition. Only one number per row goes to Python.
-    changes = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-    return changes(F.xxhash64("scanned", "block_start"))
+def _after_first_lines(spark: SparkSession, paths: list[str], total_bytes: int) -> DataFrame:
+    """Each `line` but the first of the `scanned` files.
 
-
-def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    previous = None
-    for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.r_[values[0] != previous, values[1:] != values[:-1]])
-        previous = values[-1]
+    A first line is known as the first row of a task that starts at the top of a file. A single
+    file's opening block always leads its task, being at least as large as the others.
+    """
+    reader = spark if len(paths) == 1 else _one_block_per_task(spark, total_bytes)
+    lines = (
+        reader.read.text([folders.escape_glob(path) for path in paths], lineSep="\n")
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .withColumn("opens_task", F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)
+        .where("file_block_start > 0 OR NOT opens_task")
+    )
+    # The result belongs to the session of the first table in a union.
+    in_own_session = small_table(spark, [], "line string, scanned string")
+    return in_own_session.union(lines.select("value", "file_path"))
+
+
+def _one_block_per_task(spark: SparkSession, total_bytes: int) -> SparkSession:
+    """A session to which opening a file costs a whole task, so no task reads two."""
+    per_core = total_bytes // spark.sparkContext.defaultParallelism
+    block_bytes = min(spark._jconf.filesMaxPartitionBytes(), max(per_core, _MIN_BLOCK_BYTES))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session

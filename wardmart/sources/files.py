@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from wardmart.sources import folders
 from wardmart.sources.scratch import small_table
 
 RANGE_BYTES = 256 * 2**20
@@ -81,35 +83,42 @@ def copy_files(
 ) -> dict[str, str]:
     """Write each target as the concatenation of its sources; return the errors by target.
 
-    On a mounted file system a large file is cut into ranges that separate tasks copy in place.
-    Other storage only allows appending, so there one task streams each file. Either way a file
-    is written under a temporary name and renamed once whole: readers never see half of it, a
-    repeated task does no harm, and a failed file neither stops others nor spoils an older copy.
+    A large file is cut into ranges for separate tasks. On a mounted file system they write in
+    place. Elsewhere they write parts, which the storage joins. Storage that can't do that either
+    copies a file of its own by itself, and only a file from outside is streamed by one task.
+
+    A file is written under a temporary name and renamed once whole: readers never see half of it,
+    a repeated task does no harm, and a failed file neither stops others nor spoils an older copy.
     """
     errors, partials, work = {}, {}, []
     for target, sources in targets.items():
         try:
-            partials[target] = _create_partial(target)
+            partial = _create_partial(target)
         except OSError as error:
             errors[target] = str(error)
         else:
-            work += _divide_work(partials[target], sources, range_bytes)
+            own_work = _divide_work(spark, partial, sources, range_bytes)
+            partials[target] = list(dict.fromkeys([partial, *(item[0] for item in own_work)]))
+            work += own_work
 
     faults = {}
     if work:
         tasks = small_table(spark, work, _WORK_SCHEMA)
         faults = dict(tasks.mapInArrow(_copy_ranges, "partial string, error string").collect())
 
-    for target, partial in partials.items():
+    for target, (partial, *parts) in partials.items():
         file_system, inner = locate(partial)
         try:
-            if partial in faults:
-                raise OSError(faults[partial])
+            if failed := faults.keys() & {partial, *parts}:
+                raise OSError(faults[min(failed)])
+            if parts:
+                folders.concatenate(spark, partial, parts)
             file_system.move(inner, locate(target)[1])
-        except OSError as error:
+        except (OSError, Py4JJavaError) as error:
             errors[target] = str(error)
+        for made_here in (partial, *parts):
             with suppress(OSError):
-                file_system.delete_file(inner)
+                file_system.delete_file(locate(made_here)[1])
     return errors
 
 
@@ -121,22 +130,27 @@ def _create_partial(target: str) -> str:
     return partial
 
 
-def _divide_work(partial: str, sources: Sequence[StoredFile], range_bytes: int) -> list[tuple]:
-    if not _can_write_at_offsets(partial):
-        return [(partial, None, [(source.path, 0, source.size) for source in sources])]
-    work, offset = [], 0
+def _divide_work(
+    spark: SparkSession, partial: str, sources: Sequence[StoredFile], range_bytes: int
+) -> list[tuple]:
+    ranges, offset = {}, 0
     for source in sources:
         for start in range(0, source.size, range_bytes):
-            end = min(start + range_bytes, source.size)
-            work.append((partial, offset + start, [(source.path, start, end)]))
+            ranges[offset + start] = (source.path, start, min(start + range_bytes, source.size))
         offset += source.size
-    return work
+    if _can_write_at_offsets(partial):
+        return [(partial, offset, [part]) for offset, part in ranges.items()]
+    if folders.can_concatenate(spark, partial):
+        return [(f"{partial}-{offset}", None, [part]) for offset, part in ranges.items()]
+    return [(partial, None, [(source.path, 0, source.size) for source in sources])]
 
 
 def _copy_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item in batch.to_pylist():
             try:
+                if item["offset"] is None and _copied_by_storage(item["partial"], item["ranges"]):
+                    continue
                 with _open_at(item["partial"], item["offset"]) as sink:
                     for byte_range in item["ranges"]:
                         _copy_range(sink, **byte_range)
@@ -144,6 +158,20 @@ def _copy_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"partial": [item["partial"]], "error": [str(error)]})
 
 
+def _copied_by_storage(target: str, ranges: list[dict]) -> bool:
+    """If the ranges are one whole file of the target's storage, let that do the copying."""
+    if len(ranges) != 1:
+        return False
+    (storage, inner), (origin, source) = locate(target), locate(ranges[0]["path"])
+    is_whole = ranges[0]["end"] - ranges[0]["start"] == origin.get_file_info(source).size
+    if is_whole and storage.equals(origin):
+        # Some stores refuse to copy very large files in one request.
+        with suppress(OSError):
+            storage.copy_file(source, inner)
+            return True
+    return False
+
+
 def _open_at(path: str, offset: int | None):
     file_system, inner = locate(path)
     if offset is None:

@@ -1,7 +1,8 @@
 """Reading JSON files of any size in pieces.
 
-Spark reads a multi-line JSON file in one task and holds all of its records in memory. Here a
-large array is cut at top-level commas into smaller arrays, which tasks parse independently.
+Spark reads a multi-line JSON file in one task and holds all of its records in memory. Here a large
+file is cut at commas, at whatever depth. Each piece gets the brackets that are open at its ends, so
+tasks parse the pieces independently, and the file is valid exactly if all of them are.
 """
 
 import re
@@ -9,45 +10,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from wardmart.sources.files import locate
 
 PIECE_BYTES = 8 * 2**20
+# Spark's parser refuses anything nested more deeply.
+MAX_DEPTH = 1000
 
-# Braces weigh double, so a depth of 1 can only mean "directly inside the outermost array".
-_DEPTH_STEPS = {"[": 1, "]": -1, "{": 2, "}": -2}
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
+_MAY_BE_OUTSIDE_STRINGS = np.isin(np.arange(256), list(b'"[]{}:, \t\r\n0123456789+-.Etruefalsn'))
 
-_OUTLINE = pa.struct([(name, pa.int64()) for name in ("depth_change", "comma", "comma_depth")])
-_BLOCK = pa.struct([("quotes", pa.int64()), ("outlines", pa.list_(_OUTLINE))])
-_BLOCK_TYPE = (
-    "struct<quotes: bigint, "
-    "outlines: array<struct<depth_change: bigint, comma: bigint, comma_depth: bigint>>>"
-)
+# A stretch of text closes so many earlier brackets and leaves others open, at these offsets.
+_BRACKETS = pa.struct({"closes": pa.int64(), "opens": pa.string(), "at": pa.list_(pa.int64())})
+_OUTLINE = pa.struct({"comma": pa.int64(), "before": _BRACKETS, "after": _BRACKETS})
+_BLOCK = pa.struct({"quotes": pa.int64(), "outlines": pa.list_(_OUTLINE)})
+_CUT = pa.struct({"offset": pa.int64(), "open": pa.string(), "record": pa.int64()})
+_PIECE = pa.schema({"path": pa.string(), "start": _CUT, "end": _CUT})
 
 
-def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The `text` of each file in a `DropFolder` listing, as one row or as several arrays.
+def read_pieces(
+    files: DataFrame, piece_bytes: int = PIECE_BYTES, earlier_members: str = '"":0'
+) -> DataFrame:
+    """The `text` of each file in a `DropFolder` listing, as one row or as several pieces.
 
-    `is_cut` marks the pieces of a file that was cut. Such a file is a valid array exactly if
-    every piece is a valid array that isn't empty.
+    `is_cut` marks the pieces of a file that was cut, which start at `offset` and may not be empty.
+    A record that is cut is named by a number, as `unfinished` in one piece and `continued` in the
+    next, where it starts anew with `earlier_members`. A large file whose quotes or brackets don't
+    balance has one row without text.
     """
-    starts = files.select("*", F.lit(-1).cast("bigint").alias("comma"))
-    large = files.where(F.col("size") > piece_bytes)
-    if large.isEmpty():
-        pieces = starts.withColumn("end", F.col("size"))
-    else:
-        next_comma = F.lead("comma").over(Window.partitionBy("path").orderBy("comma"))
-        pieces = _spread(
-            starts.unionByName(_top_level_commas(large, piece_bytes)).withColumn(
-                "end", F.coalesce(next_comma, "size")
-            ),
-            "comma",
-        )
-    return pieces.mapInArrow(_read_texts, f"{pieces.schema.toDDL()}, text string").selectExpr(
-        *files.columns, "text", "comma >= 0 OR end < size AS is_cut"
+    whole = files.selectExpr(
+        "*",
+        "named_struct('offset', -1L, 'open', '', 'record', bigint(NULL)) AS start",
+        "named_struct('offset', size, 'open', '', 'record', bigint(NULL)) AS end",
+    )
+    pieces, is_large = whole, F.col("size") > piece_bytes
+    if not files.where(is_large).isEmpty():
+        cut = _cut_files(files.where(is_large), piece_bytes).join(files, "path")
+        pieces = _spread(whole.where(~is_large).unionByName(cut), "start.offset")
+    return pieces.mapInArrow(
+        lambda batches: _read_texts(batches, earlier_members),
+        f"{pieces.schema.toNullable().toDDL()}, text string",
+    ).selectExpr(
+        *files.columns,
+        "text",
+        "start.open != '' OR end.open != '' AS is_cut",
+        "start.offset",
+        "start.record AS continued",
+        "end.record AS unfinished",
     )
 
 
@@ -56,26 +68,46 @@ def _spread(ranges: DataFrame, position: str) -> DataFrame:
     return ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, "path", position)
 
 
-def _top_level_commas(files: DataFrame, block_bytes: int) -> DataFrame:
-    """For each block of each file, the offset of a `comma` between two elements, if it has one.
-
-    A block is outlined twice, as starting outside and inside a string. Running totals of the
-    blocks' quotes and depth changes then tell which outline holds and how deep its comma lies.
-    """
+def _cut_files(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Outline each block twice, as starting outside and inside a string, then follow each file."""
     blocks = files.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {block_bytes}L))"))
-    outline = F.arrow_udf(_outline_blocks, _BLOCK_TYPE).asNondeterministic()
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    in_string = (F.zeroifnull(F.sum("block.quotes").over(earlier)) % 2).cast("int")
+    outline = F.arrow_udf(_outline_blocks, from_arrow_type(_BLOCK)).asNondeterministic()
     return (
-        _spread(blocks, "start")
+        _spread(blocks.select("path", "size", "start"), "start")
         .withColumn("block", outline("path", "start", F.col("start") + block_bytes))
-        .withColumn("outline", F.get("block.outlines", in_string))
-        .withColumn("depth", F.zeroifnull(F.sum("outline.depth_change").over(earlier)))
-        .where("depth + outline.comma_depth = 1")
-        .select(*files.columns, "outline.comma")
+        .groupBy("path")
+        .applyInArrow(_pieces, from_arrow_schema(_PIECE))
     )
 
 
+def _pieces(blocks: pa.Table) -> pa.Table:
+    path, size = blocks["path"][0].as_py(), blocks["size"][0].as_py()
+    cuts = _cuts(blocks.sort_by("start")["block"].to_pylist())
+    if cuts is None:
+        return pa.Table.from_pylist([{"path": path}], _PIECE)
+    cuts = [{"offset": -1, "open": ""}, *cuts, {"offset": size, "open": ""}]
+    pieces = [{"path": path, "start": start, "end": end} for start, end in zip(cuts, cuts[1:])]
+    return pa.Table.from_pylist(pieces, _PIECE)
+
+
+def _cuts(blocks: list[dict]) -> list[dict] | None:
+    """Each block's comma with the brackets that are open there; None if the file is broken."""
+    cuts, quotes, brackets, offsets = [], 0, "", []
+    for block in blocks:
+        if not (outline := block["outlines"][quotes % 2]):
+            return None
+        quotes += block["quotes"]
+        for stretch, comma in ((outline["before"], outline["comma"]), (outline["after"], None)):
+            kept = len(brackets) - stretch["closes"]
+            brackets, offsets = brackets[:kept] + stretch["opens"], offsets[:kept] + stretch["at"]
+            if kept < 0 or len(brackets) > MAX_DEPTH or (comma is not None and not brackets):
+                return None
+            if comma is not None:
+                record = offsets[brackets.index("{")] if "{" in brackets else None
+                cuts.append({"offset": comma, "open": brackets, "record": record})
+    return None if brackets or quotes % 2 else cuts
+
+
 def _outline_blocks(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     ranges = zip(paths.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
     return pa.array([_outline_block(*byte_range) for byte_range in ranges], _BLOCK)
@@ -88,21 +120,37 @@ def _outline_block(path: str, start: int, end: int) -> dict:
         codes = np.frombuffer(_ESCAPE.sub(b"__", source.read_at(end - start, start)), np.uint8)
     quotes = codes == ord('"')
     toggled = np.logical_xor.accumulate(quotes)
-    steps = np.zeros(len(codes), np.int8)
-    for bracket, step in _DEPTH_STEPS.items():
-        steps[codes == ord(bracket)] = step
-    outlines = []
-    for outside_strings in (~toggled, toggled):
-        depths = np.cumsum(steps * outside_strings, dtype=np.int32)
-        outline = {"depth_change": int(depths[-1]) if len(depths) else 0}
-        commas = np.flatnonzero((codes == ord(",")) & outside_strings)
-        if len(commas):
-            shallowest = int(commas[np.argmin(depths[commas])])
-            outline |= {"comma": start + shallowest, "comma_depth": int(depths[shallowest])}
-        outlines.append(outline)
+    outlines = [_outline(codes, outside, start) for outside in (~toggled, toggled)]
     return {"quotes": int(quotes.sum()), "outlines": outlines}
 
 
+def _outline(codes: np.ndarray, outside_strings: np.ndarray, start: int) -> dict | None:
+    """The block's shallowest comma and the brackets around it; None if it can't be JSON."""
+    if not _MAY_BE_OUTSIDE_STRINGS[codes[outside_strings]].all():
+        return None
+    offsets = np.flatnonzero(np.isin(codes, list(b"[]{},")) & outside_strings)
+    marks = codes[offsets]
+    steps = np.isin(marks, list(b"[{")).astype(int) - np.isin(marks, list(b"]}"))
+
+    def brackets(stretch: slice) -> dict:
+        depths = np.cumsum(steps[stretch])
+        stays_open = (steps[stretch] > 0) & (depths == np.minimum.accumulate(depths[::-1])[::-1])
+        unclosed = np.flatnonzero(stays_open)[: MAX_DEPTH + 1]
+        return {
+            "closes": -int(depths.min(initial=0)),
+            "opens": marks[stretch][unclosed].tobytes().decode(),
+            "at": start + offsets[stretch][unclosed],
+        }
+
+    commas = np.flatnonzero(steps == 0)
+    split = commas[np.argmin(np.cumsum(steps)[commas])] if len(commas) else 0
+    return {
+        "comma": start + int(offsets[split]) if len(commas) else None,
+        "before": brackets(slice(split)),
+        "after": brackets(slice(split, None)),
+    }
+
+
 def _past_escape(source: pa.NativeFile, offset: int) -> int:
     """Move a block border forward until it doesn't part a backslash from what it escapes."""
     while 0 < offset < source.size() and source.read_at(1, offset - 1) == b"\\":
@@ -110,12 +158,25 @@ def _past_escape(source: pa.NativeFile, offset: int) -> int:
     return min(offset, source.size())
 
 
-def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_texts(
+    batches: Iterator[pa.RecordBatch], earlier_members: str
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for index, piece in enumerate(batch.select(["path", "size", "comma", "end"]).to_pylist()):
-            file_system, inner = locate(piece["path"])
-            start, end = piece["comma"] + 1, piece["end"]
-            with file_system.open_input_file(inner) as source:
-                text = source.read_at(end - start, start).decode("utf-8", errors="replace")
-            text = ("[" if start else "") + text + ("]" if end < piece["size"] else "")
-            yield batch.slice(index, 1).append_column("text", pa.array([text]))
+        for index, piece in enumerate(batch.select(_PIECE.names).to_pylist()):
+            text = piece["start"] and _read_text(**piece, earlier_members=earlier_members)
+            yield batch.slice(index, 1).append_column("text", pa.array([text], pa.string()))
+
+
+def _read_text(path: str, start: dict, end: dict, earlier_members: str) -> str:
+    """The text between two commas, with stand-ins for what is before and after it."""
+    file_system, inner = locate(path)
+    with file_system.open_input_file(inner) as source:
+        text = source.read_at(end["offset"] - start["offset"] - 1, start["offset"] + 1)
+    openers = ["[" if kind == "[" else f'{{{earlier_members},"":' for kind in start["open"]]
+    closers = ["]" if kind == "[" else "}" for kind in reversed(end["open"])]
+    # The outermost array holds only records, so it gets no stand-in elements.
+    if start["open"] not in ("", "["):
+        openers.append("0,")
+    if end["open"] not in ("", "["):
+        closers.insert(0, ",0" if end["open"].endswith("[") else ',"":0')
+    return "".join([*openers, text.decode("utf-8", errors="replace"), *closers])
