@@ -37,8 +37,12 @@ def events(spark):
     return small_table(spark, rows, "key string, day date, tie bigint")
 
 
+@pytest.mark.parametrize("crowded_keys", [(), ("hot", "copies", "k7")])
 @pytest.mark.parametrize("within_days", [0, 1, 30])
-def test_recurrences_match_a_plain_window(events, within_days):
+def test_recurrences_match_a_plain_window(events, monkeypatch, within_days, crowded_keys):
+    hashes = events.where(F.col("key").isin(*crowded_keys)).select(F.hash("key")).distinct()
+    crowded = {"key": [value for (value,) in hashes.collect()]}
+    monkeypatch.setattr("wardmart.operators.recurrence.crowded_hashes", lambda *_: crowded)
     previous = F.lag("day").over(Window.partitionBy("key").orderBy("day", "tie"))
     recurs = (F.datediff("day", previous) <= within_days).eqNullSafe(True)
     actual = flag_recurrences(events, "key", "day", ["tie"], within_days, "flag")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NIGHT, complete_drop, physical_plan, write_files
+from wardmart.catalog import all_queries
 from wardmart.entities import ENTITIES
 from wardmart.history import History
+from wardmart.ingest.load import load_drop
 from wardmart.ingest.records import csv_records
 from wardmart.ingest.validation import classify_files
 from wardmart.operators.lookup import enrich, lookup
@@ -18,7 +20,12 @@ from wardmart.operators.recurrence import flag_recurrences
 from wardmart.operators.sequence import in_sequence
 from wardmart.reports import queries as reports
 from wardmart.session import session_settings
-from wardmart.sources.scratch import materialize, scratch_folder, working_folder
+from wardmart.sources.scratch import (
+    materialize,
+    materialize_in_buckets,
+    scratch_folder,
+    working_folder,
+)
 
 ROWS = 900_000
 
@@ -123,6 +130,47 @@ def test_reading_and_cleansing_need_no_shuffle_and_no_python(history, warehouse,
         assert "Python" not in physical_plan(rows)
 
 
+def test_several_files_are_read_without_python(spark, warehouse):
+    write_files(f"{warehouse.raw_folder}/{NIGHT}", complete_drop())
+    drops = warehouse.drops()
+    records = csv_records(drops, classify_files(drops))
+    assert records.sparkSession is spark and records.count() == 4
+    assert "Python" not in physical_plan(records)
+    assert physical_plan(records).count("FileScan text") == 1
+
+
+def test_ordinary_patients_need_one_window(history):
+    assert physical_plan(history.fact).count("Exchange hashpartitioning") == 1
+
+
+def test_crowded_ids_are_found_without_parsing_dates(spark, history, monkeypatch):
+    def note_plan(rows: DataFrame, keys) -> dict:
+        sampled.append(physical_plan(rows))
+        return dict.fromkeys(keys, [])
+
+    sampled = []
+    for module in ("lookup", "recurrence"):
+        monkeypatch.setattr(f"wardmart.operators.{module}.crowded_hashes", note_plan)
+    names = ["stay_percentiles", "check_relationships", "late_dimension_keys", "fact_admissions"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for name in names:
+            all_queries()[name](spark, history.data_dir)
+    assert len(sampled) == len(names)
+    assert not any("admission_date" in plan.partition("FileScan")[0] for plan in sampled)
+
+
+def test_a_load_runs_no_job_only_to_count(spark, warehouse, monkeypatch):
+    write_files(f"{warehouse.raw_folder}/{NIGHT}", complete_drop("A1,P1,D1,W1,T1,never,never"))
+    monkeypatch.setattr(type(spark.range(1)), "count", None)
+    assert [counts.read for counts in load_drop(warehouse, NIGHT).values()] == [1] * 5
+
+
+def test_a_bucketed_dimension_is_not_shuffled_again(skewed, dimension):
+    joined = skewed.join(materialize_in_buckets(dimension, "key"), "key", "left")
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 1
+    assert joined.where("string(value) IS DISTINCT FROM key").isEmpty()
+
+
 def test_dates_are_parsed_once(spark, history):
     with session_settings(spark, {"spark.sql.debug.maxToStringFields": 1000}):
         plan = physical_plan(history.admissions.where("length_of_stay > 3"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardmart.cleansing.admissions import clean_admissions, stamp_ingested_at
 from wardmart.cleansing.masters import clean_master
 from wardmart.entities import (
+    ADMISSION_IDS,
     ADMISSIONS,
     DEPARTMENTS,
     DOCTORS,
@@ -17,6 +18,7 @@ from wardmart.entities import (
     TREATMENTS,
     Entity,
 )
+from wardmart.functions.text import clean_text
 from wardmart.mart import models
 from wardmart.sources.scratch import materialize
 
@@ -48,13 +50,18 @@ class History:
 
     @property
     def admissions(self) -> DataFrame:
-        """The fact's rows without its flag, which spares work that doesn't use it two shuffles."""
+        """The fact's rows without its flag, which spares work that doesn't use it a shuffle."""
         return self.cleaned(ADMISSIONS).drop("readmission_flag")
 
+    @property
+    def ids(self) -> DataFrame:
+        """The cleaned ids of all admission records: enough to find crowded ones without parsing."""
+        return self.raw(ADMISSIONS).select(*(clean_text(id).alias(id) for id in ADMISSION_IDS))
+
     @property
     def fact(self) -> DataFrame:
         """Every valid admission record, with its computed readmission flag."""
-        return models.fact_admissions(self.admissions)
+        return models.fact_admissions(self.admissions, ids=self.ids)
 
     @property
     def fact_for_counting(self) -> DataFrame:
@@ -62,7 +69,7 @@ class History:
 
         Readmissions per patient or date are the same; per doctor or department they are not.
         """
-        return models.fact_admissions(self.admissions, ties=())
+        return models.fact_admissions(self.admissions, ties=(), ids=self.ids)
 
     @property
     def stays(self) -> DataFrame:

@@ -25,12 +25,19 @@ def patient_days(admissions: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def with_readmissions(days: DataFrame) -> DataFrame:
+    """Add to `patient_days` how many of a day's rows are readmissions: all, or all but one."""
+    previous = F.lag("admission_date").over(by_patient_day())
+    opens = F.when(F.datediff("admission_date", previous) <= READMISSION_DAYS, 0).otherwise(1)
+    return days.withColumns(
+        {"prev_admission_date": previous, "readmissions": F.col("admissions") - opens}
+    )
+
+
 def readmission_days(days: DataFrame) -> DataFrame:
-    """The `patient_days` that hold readmissions: all their rows, or all but the first."""
-    follows_closely = F.datediff("admission_date", "prev_admission_date") <= READMISSION_DAYS
+    """The `patient_days` that hold readmissions."""
     return (
-        days.withColumn("prev_admission_date", F.lag("admission_date").over(by_patient_day()))
-        .withColumn("readmissions", F.col("admissions") - F.when(follows_closely, 0).otherwise(1))
+        with_readmissions(days)
         .where("readmissions > 0")
         .select("patient_id", "admission_date", "prev_admission_date", "admissions", "readmissions")
     )

@@ -46,26 +46,34 @@ def cost_band(cost: Column) -> Column:
     return band(cost, COST_BANDS, TOP_COST_BAND)
 
 
-def fact_admissions(admissions: DataFrame, ties: Sequence[str] = STAY_ORDER_TIES) -> DataFrame:
+def fact_admissions(
+    admissions: DataFrame, ties: Sequence[str] = STAY_ORDER_TIES, ids: DataFrame | None = None
+) -> DataFrame:
     """Replace the source's hand-ticked `readmission_flag` with a computed one; keep every row.
 
     An admission is a readmission if the patient's row before it in stay order was admitted at
     most 30 days earlier. The gap runs from admission to admission, and the same day counts.
-    `ties` only decides which of a patient's rows of one day comes first.
+    `ties` only decides which of a patient's rows of one day comes first. Here and below, `ids`
+    is a table with much the same ids that is cheaper to sample for crowded ones.
     """
     return flag_recurrences(
-        admissions, "patient_id", "admission_date", ties, READMISSION_DAYS, "readmission_flag"
+        admissions, "patient_id", "admission_date", ties, READMISSION_DAYS, "readmission_flag", ids
     )
 
 
 def dimension(entity: Entity, records: DataFrame) -> DataFrame:
     """One whole cleaned record per id, the newest, with its band if the entity has one."""
     latest = latest_per_key(records, [entity.key], entity.fields[1:]).select(*entity.fields)
+    return with_band(entity, latest)
+
+
+def with_band(entity: Entity, records: DataFrame) -> DataFrame:
+    """Add the entity's band, if it has one."""
     if entity == PATIENTS:
-        return latest.withColumn("age_band", age_band(F.col("age")))
+        return records.withColumn("age_band", age_band(F.col("age")))
     if entity == TREATMENTS:
-        return latest.withColumn("cost_band", cost_band(F.col("treatment_cost")))
-    return latest
+        return records.withColumn("cost_band", cost_band(F.col("treatment_cost")))
+    return records
 
 
 def patient_ages(patients: DataFrame) -> DataFrame:
@@ -92,10 +100,10 @@ def current_stays(admissions: DataFrame, **summaries: Column) -> DataFrame:
     )
 
 
-def with_age_band(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def with_age_band(rows: DataFrame, patients: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add the patient's `age_band`, "Unmatched" for an unknown patient."""
     bands = patients.select("patient_id", "age_band")
-    return enrich(rows, {"patient_id": bands}).fillna({"age_band": UNMATCHED})
+    return enrich(rows, {"patient_id": bands}, sample_from=ids).fillna({"age_band": UNMATCHED})
 
 
 def with_cost(rows: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -116,15 +124,17 @@ class Star:
     treatments: DataFrame
 
     @classmethod
-    def from_cleaned(cls, cleaned: Mapping[Entity, DataFrame]) -> "Star":
+    def from_cleaned(
+        cls, cleaned: Mapping[Entity, DataFrame], ids: DataFrame | None = None
+    ) -> "Star":
         """Derive the models from the five cleaned tables."""
-        fact = fact_admissions(cleaned[ADMISSIONS], [*STAY_ORDER_TIES, "run_date"])
+        fact = fact_admissions(cleaned[ADMISSIONS], [*STAY_ORDER_TIES, "run_date"], ids)
         return cls(fact, *(dimension(entity, cleaned[entity]) for entity in MASTERS))
 
     def model(self, entity: Entity) -> DataFrame:
         return self.fact if entity == ADMISSIONS else getattr(self, entity.name)
 
-    def wide(self) -> DataFrame:
+    def wide(self, *more: str) -> DataFrame:
         """One row per fact with the columns of its four dimensions, null where one lacks the id."""
         rows = enrich(self.fact, {master.key: self.model(master) for master in MASTERS})
         return rows.withColumnRenamed("name", "doctor_name").select(
@@ -132,4 +142,5 @@ class Star:
             *("age", "gender", "city", "age_band"),
             *("doctor_name", "specialization", "department_name"),
             *("treatment_name", "treatment_cost", "cost_band"),
+            *more,
         )

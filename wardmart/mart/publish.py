@@ -30,11 +30,13 @@ def build_mart(
     warehouse: Warehouse,
     cleaned: Mapping[Entity, DataFrame] | None = None,
     database: str | None = None,
+    ids: DataFrame | None = None,
 ) -> None:
     """Rebuild all five models from `cleaned` records, by default those of the staging tables.
 
     With a `database`, each model is also published there under its name, and the cleaned
     records are offered to the session as the views stg_admissions, stg_patients and so on.
+    `ids` spares computing the cleaned admissions only to sample them for crowded patients.
     """
     spark = warehouse.spark
     if cleaned is None:
@@ -46,7 +48,7 @@ def build_mart(
         )
         for entity, records in cleaned.items():
             records.createOrReplaceTempView(f"stg_{entity.name}")
-    star = Star.from_cleaned(cleaned)
+    star = Star.from_cleaned(cleaned, ids)
     run_together(
         spark, (partial(store_model, warehouse, e, star.model(e), database) for e in ENTITIES)
     )

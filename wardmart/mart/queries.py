@@ -62,8 +62,8 @@ def dim_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five models as named tables and serve them as one wide table."""
-    warehouse = Warehouse.temporary(spark)
-    publish.build_mart(warehouse, History(spark, data_dir).staged(), SCRATCH_DATABASE)
+    history, warehouse = History(spark, data_dir), Warehouse.temporary(spark)
+    publish.build_mart(warehouse, history.staged(), SCRATCH_DATABASE, history.ids)
     return publish.read_star(warehouse).wide()
 
 

@@ -33,15 +33,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> Da
     )
 
 
-def enrich(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
+def enrich(
+    rows: DataFrame,
+    tables: Mapping[Key, DataFrame],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Look up each key of `rows` in its table, salting the crowded values.
 
     A table is broadcast only if it is within Spark's size threshold. For the others, a sample of
     `rows` tells which values are crowded. Their rows are spread over many tasks, and only their
     table rows are copied to match. The sample decides where rows go, never what comes out.
+    Where `rows` are costly to compute, `sample_from` is a cheaper table with much the same keys.
     """
     large = [key for key, table in tables.items() if not is_small(table)]
-    crowded = _crowded_hashes(rows, large) if large else {}
+    crowded = crowded_hashes(sample_from or rows, large) if large else {}
     for key, table in tables.items():
         if key not in large:
             rows = rows.join(F.broadcast(table), _columns(key), how)
@@ -55,8 +61,10 @@ def enrich(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left")
     return rows
 
 
-def _crowded_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+def crowded_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
     """For each key, the hashes of the values that very many rows share, from one sample."""
+    if is_small(rows):
+        return {key: [] for key in keys}
     sightings = (
         rows.select(F.array(*map(_hash, keys)).alias("hashes"))
         .sample(SAMPLE_FRACTION, seed=0)

@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardmart.operators.lookup import SALTS, crowded_hashes
 from wardmart.operators.projection import hash_first
 
-SALTS = 1024
-
 
 def flag_recurrences(
-    rows: DataFrame, key: str, day: str, ties: Sequence[str], within_days: int, flag: str
+    rows: DataFrame,
+    key: str,
+    day: str,
+    ties: Sequence[str],
+    within_days: int,
+    flag: str,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Set `flag` where the key's previous row, by `day` and `ties`, is at most `within_days` back.
 
-    One window per key would sort all rows of a hot key in one task, so there are two steps.
+    An ordinary key needs one window. That would sort all rows of a hot key in one task, so keys
+    that are crowded in a sample of `rows`, or of the cheaper `sample_from`, take two steps.
 
     1. Rows are grouped by key, by a period of `within_days` + 1 days, and by a salt. Every row
        of a group but the first recurs for certain, however the rows were salted.
@@ -25,19 +31,24 @@ def flag_recurrences(
     A key therefore brings at most 2 * SALTS rows per period together in one task, even if all
     its rows fall on one day or are copies of each other.
     """
-    order = [day, *ties]
-    group = Window.partitionBy(hash_first(key, "period", "salt")).orderBy(*order)
-    lane = Window.partitionBy(hash_first(key, "lane")).orderBy(*order)
+
+    def within(*columns: str) -> WindowSpec:
+        return Window.partitionBy(hash_first(key, *columns)).orderBy(day, *ties)
+
+    def follows_closely(window: WindowSpec) -> Column:
+        return (F.datediff(day, F.lag(day).over(window)) <= within_days).eqNullSafe(True)
+
+    crowded = crowded_hashes(sample_from or rows, [key])[key]
+    if not crowded:
+        return rows.withColumn(flag, follows_closely(within()))
+    is_crowded, group = F.hash(key).isin(crowded), within("period", "salt")
     is_inner = F.lag(day).over(group).isNotNull() & F.lead(day).over(group).isNotNull()
-    follows_closely = F.datediff(day, F.lag(day).over(lane)) <= within_days
-    return (
-        rows.withColumns(
-            {
-                "period": F.floor(F.unix_date(day) / (within_days + 1)),
-                "salt": F.spark_partition_id() % SALTS,
-            }
-        )
+    in_two_steps = (
+        rows.where(is_crowded)
+        .withColumn("period", F.floor(F.unix_date(day) / (within_days + 1)))
+        .withColumn("salt", F.spark_partition_id() % SALTS)
         .withColumn("lane", F.when(is_inner, F.col("period") * SALTS + F.col("salt")))
-        .withColumn(flag, F.col("lane").isNotNull() | follows_closely.eqNullSafe(True))
+        .withColumn(flag, F.col("lane").isNotNull() | follows_closely(within("lane")))
         .drop("period", "salt", "lane")
     )
+    return rows.where(~is_crowded).withColumn(flag, follows_closely(within())).union(in_two_steps)

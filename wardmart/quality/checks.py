@@ -21,15 +21,18 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return _per_failed_column(rows, {column: F.isnull(column) for column in columns})
 
 
-def check_relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def check_relationships(
+    rows: DataFrame, parents: Mapping[str, DataFrame], ids: DataFrame | None = None
+) -> DataFrame:
     """Each row once for every key that its parent lacks, as `column_name` and `missing_id`.
 
     `parents` maps a key column to the table that has one row for each valid value of it.
+    `ids` is a table with much the same keys as `rows` that is cheaper to sample.
     """
     known = {key: parent.selectExpr(key, f"true AS has_{key}") for key, parent in parents.items()}
     orphaned = {key: F.isnotnull(key) & F.isnull(f"has_{key}") for key in parents}
     missing_id = F.coalesce(*(F.when(F.col("column_name") == key, F.col(key)) for key in parents))
-    return _per_failed_column(enrich(rows, known), orphaned).select(
+    return _per_failed_column(enrich(rows, known, sample_from=ids), orphaned).select(
         "column_name", missing_id.alias("missing_id"), *rows.columns
     )
 

@@ -14,8 +14,8 @@ from wardmart.sources.warehouse import Warehouse
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema and run its 22 declared checks."""
-    warehouse = Warehouse.temporary(spark)
-    build_mart(warehouse, History(spark, data_dir).staged())
+    history, warehouse = History(spark, data_dir), Warehouse.temporary(spark)
+    build_mart(warehouse, history.staged(), ids=history.ids)
     return suite.quality_report(read_star(warehouse))
 
 
@@ -46,7 +46,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admissions whose patient, doctor, department or treatment has no dimension row."""
     history = History(spark, data_dir)
     known_ids = {m.key: history.cleaned(m).select(m.key).distinct() for m in MASTERS}
-    return checks.check_relationships(history.admissions, known_ids).select(
+    return checks.check_relationships(history.admissions, known_ids, history.ids).select(
         "column_name", "missing_id", "admission_id", "admission_date"
     )
 
@@ -131,7 +131,7 @@ def late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often admissions arrive before the master records that they name."""
     history = History(spark, data_dir)
     masters = {master: history.cleaned(master) for master in MASTERS}
-    return timeliness.late_dimension_keys(history.admissions, masters)
+    return timeliness.late_dimension_keys(history.admissions, masters, history.ids)
 
 
 def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def nightly_volume(raw_records: DataFrame) -> DataFrame:
 
 
 def admission_corrections(admissions: DataFrame) -> DataFrame:
-    """Per field and month, how many admissions a later night corrected, and how long after."""
+    """Per field and month, the admissions that later nights corrected, how often and how late."""
     fields = [*ADMISSION_IDS[1:], *ADMISSION_DATES]
     by_night = Window.partitionBy("admission_id").orderBy("run_date")
     changed = [F.when(F.col(name) != F.col(f"before.{name}"), name) for name in fields]
@@ -84,6 +84,7 @@ def admission_corrections(admissions: DataFrame) -> DataFrame:
         .where("column_name IS NOT NULL")
         .groupBy("column_name", month_of("run_date").alias("run_month"))
         .agg(
+            F.count_distinct("admission_id").alias("admissions"),
             F.count("*").alias("corrections"),
             F.avg(delay).alias("avg_delay_days"),
             F.max(delay).alias("max_delay_days"),
@@ -91,7 +92,9 @@ def admission_corrections(admissions: DataFrame) -> DataFrame:
     )
 
 
-def late_dimension_keys(admissions: DataFrame, masters: Mapping[Entity, DataFrame]) -> DataFrame:
+def late_dimension_keys(
+    admissions: DataFrame, masters: Mapping[Entity, DataFrame], ids: DataFrame | None = None
+) -> DataFrame:
     """Per key and month, the admissions whose master record came on time, late or never."""
     first_sent = {
         entity.key: records.groupBy(entity.key).agg(F.min("run_date").alias(f"{entity.key}_sent"))
@@ -99,7 +102,7 @@ def late_dimension_keys(admissions: DataFrame, masters: Mapping[Entity, DataFram
     }
     waits = ", ".join(f"'{key}', bigint(datediff({key}_sent, run_date))" for key in first_sent)
     return (
-        enrich(admissions, first_sent)
+        enrich(admissions, first_sent, sample_from=ids)
         .withColumn("run_month", month_of("run_date"))
         .selectExpr("run_month", f"stack({len(masters)}, {waits}) AS (column_name, wait)")
         .groupBy("column_name", "run_month")
