@@ -4,17 +4,30 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import admission, assert_same_table, defined_result, raw, rows_of
-from wardmart.cleansing.admissions import clean_admissions, screen_admissions
+from tests.support import (
+    NIGHT,
+    admission,
+    assert_same_table,
+    complete_drop,
+    defined_result,
+    raw,
+    rows_of,
+    write_files,
+)
+from wardmart.cleansing.admissions import clean_admissions
 from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.entities import ADMISSIONS, FACT_COLUMNS, PATIENTS
 from wardmart.functions.dates import DateForm
 from wardmart.history import History
 from wardmart.incremental import merge
+from wardmart.incremental.cumulative import CumulativeMart
 from wardmart.incremental.flags import refresh_readmission_flags
-from wardmart.incremental.reprocess import reprocess_dead_letters
+from wardmart.incremental.reprocess import repaired_admissions, reprocess_dead_letters
+from wardmart.plans.nightly import run_night
 from wardmart.sources.tables import Table, UnfinishedChangeError
 
 LATER = date(2024, 7, 1)
@@ -55,7 +68,7 @@ def test_merges_do_not_depend_on_batch_order_or_repeats(warehouse, history):
         ("merge_admissions", merge.merged_admissions(warehouse)),
         ("merge_patients", merge.merged_patients(warehouse)),
     ]:
-        merged = table.read().drop(table.partition_by)
+        merged = table.read().drop("admission_month")
         assert_same_table(merged, defined_result(name, history.data_dir))
 
 
@@ -75,7 +88,7 @@ def test_a_correction_moves_its_row_even_after_a_stop(spark, warehouse):
         ("A3", date(2024, 3, 5)),
     ]
     assert files_of(table, "2024-03-01") == untouched
-    letters = rows_of(warehouse.dead_letters.read(), "admission_id", "reject_reason")
+    letters = rows_of(merge.unmerged_admissions(warehouse).read(), "admission_id", "reject_reason")
     assert letters == [(" ", "blank_id"), ("A3", "invalid_dates")]
 
 
@@ -121,13 +134,108 @@ def test_replays_load_each_repaired_row_once(spark, warehouse):
         admission("worded", "1 of 1 in 2024"),
         admission("no doctor", "2024/01/01", doctor_id=None, run_date=LATER),
     ]
-    store_dead_letters(warehouse, screen_admissions(raw(spark, letters)))
-    with stop_while_overwriting(warehouse.dead_letters, "replace"):
+    store_dead_letters(warehouse, raw(spark, letters))
+    with stop_while_overwriting(warehouse.dead_letters, "replace_partitions"):
         reprocess_dead_letters(warehouse)
     with pytest.raises(UnfinishedChangeError):
-        store_dead_letters(warehouse, screen_admissions(raw(spark, letters)))
+        store_dead_letters(warehouse, raw(spark, letters))
     for _ in range(2):
         reprocess_dead_letters(warehouse)
         assert loaded_and_left() == [["twice", "twice"], ["no doctor", "worded"]]
     reprocess_dead_letters(warehouse, [DateForm("worded", "{day} of {month} in {year}")])
     assert loaded_and_left() == [["twice", "twice", "worded"], ["no doctor"]]
+
+
+def test_letters_that_are_stored_again_are_not_loaded_again(spark, warehouse):
+    for _ in range(2):
+        store_dead_letters(warehouse, raw(spark, [admission("A1", "2024/01/01")]))
+        reprocess_dead_letters(warehouse)
+    assert rows_of(warehouse.staging(ADMISSIONS).read(), "admission_id") == [("A1",)]
+    assert warehouse.dead_letters.read().isEmpty()
+
+
+def test_a_repaired_row_outlasts_the_next_night(warehouse, tmp_path):
+    def night(run_date: date, line: str) -> None:
+        run_night(warehouse, write_files(tmp_path / str(run_date), complete_drop(line)), run_date)
+
+    night(NIGHT, "A1,P1,D1,W1,T1,2024/01/01,2024-01-03")
+    reprocess_dead_letters(warehouse)
+    night(LATER, "A2,P1,D1,W1,T1,2024-02-01,2024-02-03")
+    repaired = rows_of(repaired_admissions(warehouse).read(), "admission_id", "run_date")
+    assert repaired == [("A1", NIGHT)]
+    reprocess_dead_letters(warehouse)
+    assert rows_of(warehouse.staging(ADMISSIONS).read(), "admission_id") == [("A1",), ("A2",)]
+
+
+def test_a_night_may_come_in_parts(spark, warehouse):
+    parts = [[admission("A1"), admission("X1", "?")], [admission("A2", "2024-01-20")]]
+    parts += [[admission("A3", "2023-05-01"), admission("X3", "?")]]
+    for part in [*parts, parts[0]]:
+        refresh_readmission_flags(warehouse, clean_admissions(raw(spark, part)))
+        merge.merge_admissions(warehouse, raw(spark, part))
+    flags = rows_of(warehouse.fact.read(), "admission_id", "readmission_flag")
+    assert flags == [("A1", False), ("A2", True), ("A3", False)]
+    set_aside = rows_of(merge.unmerged_admissions(warehouse).read(), "admission_id")
+    assert set_aside == [("X1",), ("X3",)]
+    assert not warehouse.dead_letters.exists()
+
+
+def test_a_night_of_patients_writes_only_its_own_rows(spark, warehouse):
+    def merge_night(numbers: range, age: str, run_date: date) -> dict[Path, int]:
+        records = [(f"P{number}", age, "male", "oslo", run_date) for number in numbers]
+        merge.merge_patients(warehouse, raw(spark, records, PATIENTS))
+        files = Path(warehouse.root).rglob("*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    before, after = merge_night(range(100), "30", NIGHT), merge_night(range(97, 102), "31", LATER)
+    assert before.keys() < after.keys()
+    assert sum(after.values()) - sum(before.values()) == 5
+    merge_night(range(100), "29", date(2024, 1, 1))
+    dimension = merge.merged_patients(warehouse)
+    assert dimension.table.read().count() == 102
+    assert rows_of(dimension.read().groupBy("age").count()) == [(30, 97), (31, 5)]
+
+
+def test_an_admissions_merge_reads_only_ids_from_other_months(spark, warehouse):
+    table = merge.merged_admissions(warehouse)
+    merge.merge_admissions(warehouse, raw(spark, [admission("A1"), admission("A2", "2024-03-05")]))
+    batch = raw(spark, [admission("A1", "2024-02-07", run_date=LATER)])
+    # Deliberately damaged: reading this month's patients would now fail on their type.
+    for file in files_of(table, "2024-03-01"):
+        pq.write_table(pa.table({"admission_id": ["A9"], "patient_id": [1.5]}), f"{file}.parquet")
+    merge.merge_admissions(warehouse, batch)
+    moved = table.read().where("admission_month < '2024-03-01'")
+    assert rows_of(moved, "admission_id", "admission_date") == [("A1", date(2024, 2, 7))]
+
+
+def test_a_cumulative_mart_reflags_across_drops_in_any_order(warehouse):
+    def stay(admission_id: str, day: str) -> str:
+        return f"{admission_id},P1,D1,W1,T1,{day},2024-05-01"
+
+    first, second, third = NIGHT, date(2024, 6, 2), date(2024, 6, 3)
+    drops = {
+        first: complete_drop(stay("A1", "2024-01-31"), stay("A2", "2024-03-01"), stay("X", "?")),
+        # The correction clears the flag of A2 and gives A1 one.
+        second: complete_drop(stay("A1", "2024-03-31"), stay(" ", "2024-03-01"))
+        | {"patients.jsonl": "deliberately not JSON\n"},
+        third: complete_drop(stay("A3", "2024-03-02")) | {"doctors.csv": ""},
+    }
+    for night, drop in drops.items():
+        write_files(f"{warehouse.raw_folder}/{night}", drop)
+    mart = CumulativeMart(warehouse)
+    mart.add_drop(first)
+    assert rows_of(mart.fact.read().where("readmission_flag"), "admission_id") == [("A2",)]
+    with stop_while_overwriting(mart.fact, "replace_partitions"):
+        mart.add_drop(second)
+    for night in (third, second, first):
+        mart.add_drop(night)
+    wide = rows_of(mart.star().wide("run_date"), "admission_id", "readmission_flag", "run_date")
+    assert wide == [("A1", True, second), ("A2", False, first)]
+    reasons = [rows_of(mart.set_aside(e).read(), "reject_reason") for e in (ADMISSIONS, PATIENTS)]
+    assert reasons == [[("blank_id",), ("invalid_dates",)], [("corrupt",)]]
+    audit = mart.audit.read().where("entity = 'admissions'")
+    assert rows_of(audit, "run_date", "status", "rows_loaded", "rows_rejected") == [
+        (first, "loaded", 2, 1),
+        (second, "loaded", 1, 1),
+        (third, "invalid", 0, 0),
+    ]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NIGHT, admission, assert_same_table, defined_result, raw, rows_of
-from wardmart.cleansing.admissions import clean_admissions, screen_admissions, stamp_ingested_at
+from wardmart.cleansing.admissions import clean_admissions, stamp_ingested_at
 from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.entities import ADMISSIONS, ENTITIES, STAY_SCHEMA
 from wardmart.history import History
@@ -44,7 +44,7 @@ def test_day_30_is_a_readmission_and_day_31_is_not(spark):
 
 def test_the_fact_is_stored_by_month_and_clustered(warehouse, history):
     build_mart(warehouse, history.staged())
-    files = list(Path(warehouse.fact.path).glob("*/*.parquet"))
+    files = list(Path(warehouse.fact.folder).glob("*/*.parquet"))
     assert 36 <= len(files) <= len(warehouse.fact.partitions()) + 8
     for file in files:
         rows = pq.ParquetFile(file).read().to_pylist()
@@ -66,7 +66,7 @@ def test_a_rebuild_leaves_no_stale_month(warehouse):
 def test_a_period_is_read_from_its_own_months_only(warehouse):
     store_fact(warehouse, "2024-01-31", "2024-02-09", "2024-02-10", "2024-03-05", "2024-04-01")
     for month in ("2024-01-01", "2024-04-01"):
-        for file in Path(warehouse.fact.path, f"admission_month={month}").glob("*.parquet"):
+        for file in Path(warehouse.fact.folder, f"admission_month={month}").glob("*.parquet"):
             file.write_text("made unreadable for this test")
     period = read_fact_period(warehouse, date(2024, 2, 10), date(2024, 3, 5))
     assert rows_of(period, "admission_id") == [("2024-02-10",), ("2024-03-05",)]
@@ -93,9 +93,9 @@ def test_reports_are_published_from_the_stored_mart(warehouse, history):
 def test_a_rerun_replaces_only_its_own_dead_letters(spark, warehouse):
     other_night = date(2024, 6, 2)
     first = [admission("A1", "soon"), admission("A2", None, doctor_id=None, run_date=other_night)]
-    store_dead_letters(warehouse, screen_admissions(raw(spark, first)))
+    store_dead_letters(warehouse, raw(spark, first))
     assert warehouse.dead_letters.partitions() == [NIGHT, other_night]
-    store_dead_letters(warehouse, screen_admissions(raw(spark, [admission("A1")])))
+    store_dead_letters(warehouse, raw(spark, [admission("A1")]))
     letters = rows_of(warehouse.dead_letters.read(), "admission_id", "missing_fields")
     assert letters == [("A2", "doctor_id,admission_date")]
 

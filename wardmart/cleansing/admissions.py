@@ -16,6 +16,7 @@ from wardmart.sources.scratch import materialize, working_folder
 MISSING_FIELDS = "missing_fields"
 INVALID_DATES = "invalid_dates"
 BLANK_ID = "blank_id"
+CORRUPT = "corrupt"
 
 
 def screen_admissions(raw: DataFrame, forms: Sequence[DateForm] = STANDARD_FORMS) -> DataFrame:

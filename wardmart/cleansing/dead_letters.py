@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from wardmart.cleansing.admissions import rejected
+from wardmart.cleansing.admissions import dead_letters
 from wardmart.operators.projection import distinct_dates
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.warehouse import Warehouse
 
 
-def store_dead_letters(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
-    """Replace the dead letters of every run date among the `screened` rows and return the new ones.
+def store_dead_letters(warehouse: Warehouse, raw_admissions: DataFrame) -> None:
+    """Replace the dead letters of every run date among the raw admissions.
 
     A date whose records are now all valid loses its earlier dead letters. Other dates stay.
     """
     table = warehouse.dead_letters
-    rejects = materialize(rejected(screened))
-    nights = distinct_dates(screened, "run_date") if table.partitions() else ()
-    table.replace_partitions(rejects, covering=nights)
-    return rejects
+    nights = distinct_dates(raw_admissions, "run_date") if table.exists() else ()
+    with working_folder(warehouse.spark) as work:
+        table.replace_partitions(materialize(dead_letters(raw_admissions), work), covering=nights)

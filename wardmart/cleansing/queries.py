@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.cleansing import ambiguous_dates, date_texts
-from wardmart.cleansing.admissions import screen_admissions, stamp_ingested_at
+from wardmart.cleansing.admissions import stamp_ingested_at
 from wardmart.cleansing.dead_letters import store_dead_letters
 from wardmart.entities import ADMISSIONS, DEPARTMENTS, DOCTORS, PATIENTS, TREATMENTS, Entity
 from wardmart.history import History
@@ -43,8 +43,9 @@ def clean_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected admissions as they were sent, with the reason, stored by run date."""
-    screened = screen_admissions(History(spark, data_dir).raw(ADMISSIONS))
-    return store_dead_letters(Warehouse.temporary(spark), screened)
+    warehouse = Warehouse.temporary(spark)
+    store_dead_letters(warehouse, History(spark, data_dir).raw(ADMISSIONS))
+    return warehouse.dead_letters.read()
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

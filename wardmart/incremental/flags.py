@@ -1,13 +1,13 @@
 """Adding admissions to the stored fact and repairing the readmission flags that they change."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import stamp_ingested_at
-from wardmart.functions.dates import is_one_of, month_of
+from wardmart.entities import STAY_COLUMNS
+from wardmart.functions.dates import is_one_of, month_of, months_within
 from wardmart.mart.models import READMISSION_DAYS, STAY_ORDER_TIES, fact_admissions
 from wardmart.operators.projection import distinct_dates, union_all
 from wardmart.sources.journal import PartitionEditor
@@ -16,25 +16,26 @@ from wardmart.sources.warehouse import Warehouse
 
 
 def refresh_readmission_flags(warehouse: Warehouse, admissions: DataFrame) -> list[date]:
-    """Add whole nights of cleaned admissions to the fact; return the months that were rewritten.
+    """Add cleaned admissions to the fact; return the months that were rewritten.
 
     A late admission can turn a stored one into a readmission, never the reverse; such a row
     gets the increment's newest run date as `reflagged_on`. Only months within 30 days of a new
-    row are read, and only those that change are written. Nights that the fact already holds
-    are skipped, so applying an increment again adds nothing.
+    row are read, and only those that change are written. A night may come in parts. Rows that
+    the fact already holds for their night are skipped, so applying an increment again adds nothing;
+    identical rows of one night must therefore come in the same part.
     """
     editor = PartitionEditor(warehouse.fact)
-    dated = stamp_ingested_at(admissions).withColumn("admission_month", month_of("admission_date"))
+    month = month_of("admission_date").alias("admission_month")
     with working_folder(warehouse.spark) as work:
-        increment = materialize(dated, work)
+        increment = materialize(admissions.select(*STAY_COLUMNS, "run_date", month), work)
         nights, days = increment.agg(*map(F.collect_set, ("run_date", "admission_date"))).first()
-        nearby = warehouse.fact.read().where(is_one_of("admission_month", _months_near(days)))
-        known_nights = distinct_dates(nearby.where(is_one_of("run_date", nights)), "run_date")
-        new_nights = set(nights) - known_nights
-        if not new_nights:
+        near = months_within(days, -READMISSION_DAYS, READMISSION_DAYS)
+        nearby = warehouse.fact.read().where(is_one_of("admission_month", near))
+        known = nearby.where(is_one_of("run_date", nights)).select(increment.columns)
+        added = stamp_ingested_at(materialize(increment.exceptAll(known), work))
+        if added.isEmpty():
             return []
-        added = increment.where(is_one_of("run_date", new_nights))
-        refreshed = materialize(_reflag(nearby, added, max(new_nights)), work)
+        refreshed = materialize(_reflag(nearby, added, max(nights)), work)
         changed = refreshed.where("readmission_flag IS DISTINCT FROM stored_flag")
         months = distinct_dates(changed, "admission_month")
         editor.rewrite(months, refreshed.where(is_one_of("admission_month", months)))
@@ -52,9 +53,3 @@ def _reflag(stored: DataFrame, added: DataFrame, today: date) -> DataFrame:
             "reflagged_on": F.when(turned, today).otherwise(F.col("reflagged_on")),
         }
     )
-
-
-def _months_near(days: Iterable[date]) -> set[date]:
-    reach = range(-READMISSION_DAYS, READMISSION_DAYS + 1)
-    ordinals = {day.toordinal() + step for day in days for step in reach}
-    return {date.fromordinal(n).replace(day=1) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -1,16 +1,15 @@
 """Upserts in which the newest record wins, whatever order the batches come in."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.cleansing.admissions import accepted, require_admission_id, screen_admissions
-from wardmart.cleansing.dead_letters import store_dead_letters
+from wardmart.cleansing.admissions import accepted, rejected, require_admission_id, screened_once
 from wardmart.cleansing.masters import clean_patients
-from wardmart.entities import PATIENTS, STAY_SCHEMA
+from wardmart.entities import PATIENTS, STAY_SCHEMA, Entity
 from wardmart.functions.dates import is_one_of, month_of
-from wardmart.mart.models import age_band, current_stays
+from wardmart.mart.models import current_stays, with_band
 from wardmart.operators.latest import latest_per_key
 from wardmart.operators.projection import distinct_dates
 from wardmart.session import run_together
@@ -20,69 +19,103 @@ from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class MergedDimension:
+    """A dimension to which batches are appended, and whose versions are settled on reading.
+
+    It is compacted once the appended rows outnumber the settled ones. A row is thus written a
+    few times at most on average, however large the dimension is.
+    """
+
+    entity: Entity
+    table: Table
+
+    @classmethod
+    def at(cls, warehouse: Warehouse, name: str, entity: Entity) -> "MergedDimension":
+        schema = f"{entity.typed_schema}, first_run_date date, appended boolean"
+        return cls(entity, warehouse.table(name, schema))
+
+    def read(self) -> DataFrame:
+        """The dimension's rows with each id's first_run_date and last_run_date."""
+        rows = with_band(self.entity, self._settle(self.table.read()))
+        described = rows.drop("first_run_date", "run_date").columns
+        return rows.selectExpr(*described, "first_run_date", "run_date AS last_run_date")
+
+    def merge(self, records: DataFrame) -> None:
+        """Add cleaned records. Adding them again, whole or in part, changes nothing."""
+        if not self.table.exists():
+            self._store_settled(records)
+            return
+        self.table.append(self._settle(records).withColumn("appended", F.lit(True)))
+        if self.table.read().selectExpr("2 * count_if(appended) > count(*)").first()[0]:
+            self._store_settled(self.table.read())
+
+    def _settle(self, records: DataFrame) -> DataFrame:
+        return latest_per_key(records, [self.entity.key], self.entity.fields[1:])
+
+    def _store_settled(self, records: DataFrame) -> None:
+        self.table.replace(self._settle(records).withColumn("appended", F.lit(False)))
+
+
 def merged_admissions(warehouse: Warehouse) -> Table:
     """The newest version of each admission, by month of admission."""
     schema = f"{STAY_SCHEMA}, run_date date, first_run_date date, admission_month date"
     return warehouse.table("merged/admissions", schema, "admission_month")
 
 
-def merged_patients(warehouse: Warehouse) -> Table:
-    """The newest record of each patient, by the month in which they were first sent."""
-    schema = (
-        f"{warehouse.model(PATIENTS).schema}, "
-        "first_run_date date, last_run_date date, first_run_month date"
-    )
-    return warehouse.table("merged/patients", schema, "first_run_month")
-
+def unmerged_admissions(warehouse: Warehouse) -> Table:
+    """The invalid and blank-id rows of all merged batches, as they were sent."""
+    return warehouse.table("merged/set_aside", warehouse.dead_letters.schema, "run_date")
 
-def upsert(
-    table: Table, batch: DataFrame, key: str, settle: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge a batch into a partitioned table, rewriting only the partitions that it concerns.
 
-    `settle` reduces batch rows or table rows to one table row per key. A partition is concerned
-    if it receives a row or holds an earlier version of one, so a row that moves leaves no copy.
-    """
-    editor = PartitionEditor(table)
-    if not table.partitions():
-        table.replace_partitions(settle(batch))
-        return
-    with working_folder(table.spark) as work:
-        stored, incoming = table.read(), materialize(settle(batch), work)
-        versions = materialize(stored.join(incoming, key, "semi").unionByName(incoming), work)
-        concerned = distinct_dates(versions, table.partition_by)
-        others = stored.where(is_one_of(table.partition_by, concerned)).join(incoming, key, "anti")
-        editor.rewrite(concerned, others.unionByName(settle(versions)))
+def merged_patients(warehouse: Warehouse) -> MergedDimension:
+    """The newest record of each patient."""
+    return MergedDimension.at(warehouse, "merged/patients", PATIENTS)
 
 
 def merge_admissions(warehouse: Warehouse, raw_admissions: DataFrame) -> None:
-    """Upsert whole nights of raw admissions. Invalid and blank-id rows become dead letters."""
-    screened = require_admission_id(screen_admissions(raw_admissions))
-    table = merged_admissions(warehouse)
-    run_together(
-        warehouse.spark,
-        [
-            lambda: upsert(table, accepted(screened), "admission_id", _settle_admissions),
-            lambda: store_dead_letters(warehouse, screened),
-        ],
-    )
+    """Upsert raw admissions, of whole nights or parts. Invalid and blank-id rows are set aside."""
+    with screened_once(raw_admissions) as screened:
+        screened = require_admission_id(screened)
+        writes = [
+            lambda: _upsert(merged_admissions(warehouse), accepted(screened)),
+            lambda: unmerged_admissions(warehouse).add_missing(rejected(screened)),
+        ]
+        run_together(warehouse.spark, writes)
 
 
 def merge_patients(warehouse: Warehouse, raw_patients: DataFrame) -> None:
     """Upsert raw patient records. An older record that comes late never replaces a newer one."""
-    upsert(merged_patients(warehouse), clean_patients(raw_patients), "patient_id", _settle_patients)
+    merged_patients(warehouse).merge(clean_patients(raw_patients))
+
+
+def settle_stays(admissions: DataFrame) -> DataFrame:
+    """The newest version of each admission, with its month."""
+    return current_stays(admissions).withColumn("admission_month", month_of("admission_date"))
 
 
-def _settle_admissions(rows: DataFrame) -> DataFrame:
-    return current_stays(rows).withColumn("admission_month", month_of("admission_date"))
+def with_stored_versions(incoming: DataFrame, table: Table, column: str) -> DataFrame:
+    """One column of the incoming stays and of their stored versions. No other column is read."""
+    stored = table.read().join(incoming, "admission_id", "semi")
+    return stored.select(column).union(incoming.select(column))
 
 
-def _settle_patients(rows: DataFrame) -> DataFrame:
-    dated = rows.withColumnRenamed("last_run_date", "run_date")
-    return latest_per_key(dated, [PATIENTS.key], PATIENTS.fields[1:]).select(
-        *PATIENTS.fields,
-        age_band(F.col("age")).alias("age_band"),
-        "first_run_date",
-        F.col("run_date").alias("last_run_date"),
-        month_of("first_run_date").alias("first_run_month"),
-    )
+def merge_stays(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both sets of settled stays as one. Only those with an incoming version are compared."""
+    stored = stored.select(incoming.columns)
+    versions = stored.join(incoming, "admission_id", "semi").unionByName(incoming)
+    return stored.join(incoming, "admission_id", "anti").unionByName(settle_stays(versions))
+
+
+def _upsert(table: Table, admissions: DataFrame) -> None:
+    """Rewrite the months that receive a stay or hold an earlier version of one."""
+    editor = PartitionEditor(table)
+    if not table.exists():
+        table.replace(settle_stays(admissions))
+        return
+    with working_folder(table.spark) as work:
+        incoming = materialize(settle_stays(admissions), work)
+        month = table.partition_by
+        concerned = distinct_dates(with_stored_versions(incoming, table, month), month)
+        stored = table.read().where(is_one_of(month, concerned))
+        editor.rewrite(concerned, merge_stays(stored, incoming))

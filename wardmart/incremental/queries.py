@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.cleansing.admissions import clean_admissions, screen_admissions, stamp_ingested_at
+from wardmart.cleansing.admissions import clean_admissions, stamp_ingested_at
 from wardmart.cleansing.dead_letters import store_dead_letters
-from wardmart.entities import ADMISSIONS, FACT_COLUMNS, PATIENTS
+from wardmart.entities import ADMISSIONS, ENTITIES, FACT_COLUMNS, PATIENTS
 from wardmart.history import History
 from wardmart.incremental import flags, merge, reprocess, versions
+from wardmart.incremental.cumulative import CumulativeMart
 from wardmart.mart.models import STAY_ORDER_TIES, fact_admissions
 from wardmart.mart.publish import store_model
+from wardmart.sources.drop_tables import DropTables
 from wardmart.sources.warehouse import Warehouse
 
 
@@ -26,7 +28,7 @@ def merge_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for batch in History(spark, data_dir).batches(PATIENTS):
         merge.merge_patients(warehouse, batch)
-    return merge.merged_patients(warehouse).read().drop("first_run_month")
+    return merge.merged_patients(warehouse).read()
 
 
 def refresh_readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def refresh_readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dead letters that load once more date forms are allowed."""
     warehouse = Warehouse.temporary(spark)
-    store_dead_letters(warehouse, screen_admissions(History(spark, data_dir).raw(ADMISSIONS)))
+    store_dead_letters(warehouse, History(spark, data_dir).raw(ADMISSIONS))
     reprocess.reprocess_dead_letters(warehouse)
     return warehouse.staging(ADMISSIONS).read().drop("ingested_at")
 
@@ -58,3 +60,14 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = versions.history_table(Warehouse.temporary(spark))
     table.replace(versions.patient_history(History(spark, data_dir).cleaned(PATIENTS)))
     return table.read()
+
+
+def accumulate_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema of the whole history, after merging each valid drop into it in turn."""
+    history, warehouse = History(spark, data_dir), Warehouse.temporary(spark)
+    mart = CumulativeMart(warehouse)
+    mart.add_history({entity: history.raw(entity) for entity in ENTITIES})
+    DropTables(spark, data_dir).unpack(root=warehouse.raw_folder)
+    for night in warehouse.landed_dates():
+        mart.add_drop(night)
+    return mart.star().wide("run_date")

@@ -1,49 +1,43 @@
 """Giving dead letters a second chance under more lenient date rules."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wardmart.cleansing.admissions import (
-    INVALID_DATES,
-    accepted,
-    screen_admissions,
-    stamp_ingested_at,
-)
+from wardmart.cleansing.admissions import accepted, rejected, screen_admissions, stamp_ingested_at
 from wardmart.entities import ADMISSIONS
-from wardmart.functions.dates import LENIENT_FORMS, STANDARD_FORMS, DateForm
-from wardmart.sources.journal import Journal
+from wardmart.functions.dates import LENIENT_FORMS, STANDARD_FORMS, DateForm, is_one_of
+from wardmart.operators.projection import distinct_dates
+from wardmart.sources.journal import PartitionEditor
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
 
+def repaired_admissions(warehouse: Warehouse) -> Table:
+    """Every dead letter that a replay made valid, typed, with the night on which it was sent."""
+    return warehouse.table("repaired_admissions", ADMISSIONS.typed_schema)
+
+
 def reprocess_dead_letters(
     warehouse: Warehouse, extra_forms: Sequence[DateForm] = LENIENT_FORMS
 ) -> None:
-    """Move the dead letters whose dates are readable in `extra_forms` to the typed admissions.
+    """Move the dead letters whose dates are readable in `extra_forms` to `repaired_admissions`.
 
-    The new verdicts are journaled before either table changes, so neither a stop between the
-    two writes nor a second replay loses a row or loads it twice.
+    That table outlasts the nightly refresh, and the typed admissions get whatever they lack of
+    it. Both only take rows that they don't have yet, and the dead letters go last. So no stop,
+    second replay or reload of a night loses a row or loads it twice.
     """
-    table = warehouse.dead_letters
-    schema = f"{table.schema}, admitted date, discharged date, ingested_at timestamp"
-    journal = Journal(table, schema, partial(_publish, warehouse.staging(ADMISSIONS)))
-    journal.recover()
-    letters = table.read().withColumnRenamed("reject_reason", "first_reason")
-    other_reason = F.nullif("first_reason", F.lit(INVALID_DATES))
-    screened = screen_admissions(letters, (*STANDARD_FORMS, *extra_forms)).withColumn(
-        "reject_reason", F.coalesce(other_reason, "reject_reason")
-    )
-    journal.apply(stamp_ingested_at(screened).hint("rebalance"))
-
-
-def _publish(admissions: Table, dead_letters: Table, screened: DataFrame) -> None:
-    repaired = accepted(screened, keep=("run_date", "ingested_at"))
-    if stamp := repaired.select(F.unix_micros("ingested_at")).first():
-        # A replay's rows share one load time, which tells whether an earlier attempt added some.
-        load_time = F.timestamp_micros(F.lit(stamp[0]))
-        added_before = admissions.read().where(F.col("ingested_at") == load_time)
-        admissions.append(repaired if added_before.isEmpty() else repaired.exceptAll(added_before))
-        dead_letters.replace(screened.where("reject_reason IS NOT NULL"))
+    editor = PartitionEditor(warehouse.dead_letters)
+    repaired, typed = repaired_admissions(warehouse), warehouse.staging(ADMISSIONS)
+    letters = screen_admissions(warehouse.dead_letters.read(), (*STANDARD_FORMS, *extra_forms))
+    with working_folder(warehouse.spark) as work:
+        screened = materialize(letters.hint("rebalance"), work)
+        nights = distinct_dates(accepted(screened), "run_date")
+        of_those_nights = is_one_of("run_date", nights)
+        known = repaired.read().where(of_those_nights).drop("ingested_at")
+        repaired.append(stamp_ingested_at(accepted(screened).exceptAll(known)))
+
+        loaded = typed.read().join(repaired.read().select("ingested_at").distinct(), "ingested_at")
+        add = typed.append if typed.exists() else typed.replace
+        add(repaired.read().exceptAll(loaded.select(*typed.columns)))
+
+        editor.rewrite(nights, rejected(screened).where(of_those_nights))

@@ -1,10 +1,11 @@
 """Plain SQL definitions of what the queries return, for checking them with DuckDB.
 
 Each package keeps one file per query or shared step in its `sql` folder. The definitions favour
-being obviously right over being fast; no job runs them. Two comment lines tie them together:
+being obviously right over being fast; no job runs them. Comment lines tie them together:
 
     -- uses: a, b      the other definitions that this one selects from
     -- records: c      a definition of drop records that stand in for the five raw tables
+    -- more records: c one whose records are added to those tables
 """
 
 import re
@@ -32,13 +33,16 @@ def statement(name: str) -> str:
 
 def _steps(name: str) -> dict[str, str]:
     text, steps = _texts()[name], {}
-    for source in _listed(text, "records"):
+    added = _listed(text, "more records")
+    for source in [*_listed(text, "records"), *added]:
         steps |= _steps(source)
         for entity in ENTITIES:
-            steps[f"raw_{entity.name}"] = (
-                f"SELECT {', '.join(entity.fields)}, run_date, file_path "
-                f"FROM {source} WHERE entity = '{entity.name}'\n"
+            table, columns = f"raw_{entity.name}", f"{', '.join(entity.fields)}, run_date"
+            steps[table] = (
+                f"SELECT {columns}, file_path FROM {source} WHERE entity = '{entity.name}'\n"
             )
+            if added:
+                steps[table] += f"UNION ALL SELECT {columns}, NULL FROM main.{table}\n"
     for used in _listed(text, "uses"):
         steps |= _steps(used)
     return steps | {name: text}
