@@ -96,6 +96,27 @@ def test_a_late_admission_joins_two_chains(spark, warehouse, inbox):
     assert rows_of(revisions, "change", "admissions") == [(-1, 2), (-1, 2), (1, 5)]
 
 
+@pytest.mark.parametrize("define", [readmissions.readmission_chains, totals.treatment_spend])
+def test_later_batches_read_no_more_files(spark, warehouse, history, inbox, monkeypatch, define):
+    if define is totals.treatment_spend:
+        define = partial(define, patients=history.patients, treatments=history.treatments)
+    job = define(warehouse, watch_raw_admissions(spark, inbox.path))
+    read, files_read = Table.read, []
+
+    def counted(table: Table):
+        files_read[-1] += len(read(table).inputFiles())
+        return read(table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", counted)
+        for number in range(10):
+            files_read.append(0)
+            inbox.append(raw(spark, [admission("A", f"2024-01-{20 - number}")]).coalesce(1))
+            job.run_available()
+    assert max(files_read) == files_read[1] <= 1
+    assert rows_of(job.result(), "admissions") == [(10,)]
+
+
 def test_a_record_is_passed_on_once_across_restarts(spark, warehouse, inbox):
     resent = admission(" A1", "01/01/2024", readmission_flag="true", run_date=date(2030, 1, 1))
     for delivery in ([admission(), admission()], [resent, admission(doctor_id="D2")]):

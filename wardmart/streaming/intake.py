@@ -20,10 +20,7 @@ from wardmart.session import run_together
 from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
-from wardmart.streaming.jobs import StreamJob, watch_folder
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from wardmart.streaming.jobs import StreamJob, state_on_disk, watch_folder
 
 _ORIGIN = ("run_date", "file_path")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,14 +29,12 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 def distinct_admissions(warehouse: Warehouse, raw_stream: DataFrame) -> StreamJob:
     """Append each distinct cleaned admission once, however late it is sent again.
 
-    The state holds every record seen, so it is kept in RocksDB rather than on the heap, unless
-    the session names a state store of its own.
+    The state holds every record seen, so it is kept on disk rather than on the heap.
     """
     table = warehouse.table("live/distinct_admissions", STAY_SCHEMA)
     records = clean_admissions(raw_stream).select(*STAY_COLUMNS).dropDuplicates()
     writer = records.writeStream.format("parquet").option("path", table.path)
-    state_store = warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)
-    return StreamJob(writer, table, table.read, {_STATE_STORE: state_store})
+    return StreamJob(writer, table, table.read, state_on_disk(warehouse.spark))
 
 
 def checked_files(warehouse: Warehouse) -> Table:

@@ -13,6 +13,9 @@ from wardmart.sources.tables import Table
 
 MAX_TOTALS_PARTITIONS = 64
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,6 +44,11 @@ class StreamJob:
             return writer.trigger(**trigger).start()
 
 
+def state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep state in RocksDB, unless the session names a state store of its own."""
+    return {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+
+
 def watch_folder(spark: SparkSession, folder: str, kind: str, schema: str, **options) -> DataFrame:
     """A stream of the files that appear in or below `folder`, however old their timestamps are."""
     folders.make_folder(spark, folder)

@@ -1,20 +1,24 @@
 """Findings about a patient's admissions, which any late record may revise.
 
-Keyed state would send all of a placeholder patient's rows through one Python call. The state is
-instead a table of totals per patient and day. Each batch recomputes the findings of only the
-patients that it touches, and publishes the difference as a change log.
+Each batch is reduced to totals per patient and day before it meets the keyed state, so the
+placeholder patient brings days to it and not rows. The state store hands back the days of only the
+patients that a batch touches. Their findings are recomputed, and the difference is published as a
+change log. A batch reads nothing else that earlier ones wrote.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.cleansing.admissions import clean_admissions
 from wardmart.journeys import episodes
+from wardmart.sources.scratch import materialize, working_folder
 from wardmart.sources.warehouse import Warehouse
-from wardmart.streaming.jobs import StreamJob
+from wardmart.streaming.jobs import StreamJob, state_on_disk
 
+_DAY, _TOTALS = ["patient_id", "admission_date"], ["admissions", "total_days"]
 _DAY_SCHEMA = "patient_id string, admission_date date, admissions bigint, total_days bigint"
 
 
@@ -43,33 +47,50 @@ def _track(
     find: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
     """Log each finding with a `change` of 1 when it appears and -1 when it is withdrawn."""
-    day_log = warehouse.batch_log(f"live/{name}_days", _DAY_SCHEMA)
     change_log = warehouse.batch_log(f"live/{name}", f"{schema}, change bigint")
 
-    def add_batch(admissions: DataFrame, batch_id: int) -> None:
-        day_log.replace_partition(episodes.patient_days(admissions), batch_id)
-        logged = day_log.read()
-        touched = logged.where(F.col("batch_id") == batch_id).select("patient_id")
-        days = (
-            logged.join(touched, "patient_id", "semi")
-            .groupBy("patient_id", "admission_date")
-            .agg(F.sum("admissions").alias("admissions"), F.sum("total_days").alias("total_days"))
-        )
-        published = (
-            change_log.read()
-            .where(F.col("batch_id") < batch_id)
-            .drop("batch_id")
-            .join(touched, "patient_id", "semi")
-        )
-        found = find(days).withColumn("change", F.lit(1))
-        withdrawn = published.withColumn("change", -F.col("change"))
-        change_log.replace_partition(_net_changes(found.unionByName(withdrawn)), batch_id)
+    def findings(days: DataFrame, change: int) -> DataFrame:
+        totals = days.groupBy(_DAY).agg(*(F.sum(total).alias(total) for total in _TOTALS))
+        return find(totals).withColumn("change", F.lit(change))
+
+    def publish(touched_days: DataFrame, batch_id: int) -> None:
+        with working_folder(warehouse.spark) as work:
+            days = materialize(touched_days, work)
+            changes = findings(days, 1).union(findings(days.where("NOT is_new"), -1))
+            change_log.replace_partition(_net_changes(changes), batch_id)
 
     def standing_findings() -> DataFrame:
         return _net_changes(change_log.read().drop("batch_id")).drop("change")
 
-    needed = clean_admissions(raw_stream).select("patient_id", "admission_date", "length_of_stay")
-    return StreamJob(needed.writeStream.foreachBatch(add_batch), change_log, standing_findings)
+    # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+    batch_time = F.current_timestamp()
+    touched_days = (
+        _days_per_batch(clean_admissions(raw_stream))
+        .withColumn("arrived", batch_time)
+        .groupBy("patient_id")
+        .agg(F.collect_list(F.struct("admission_date", *_TOTALS, "arrived")).alias("days"))
+        .select("patient_id", F.inline("days"))
+        .select(*_DAY, *_TOTALS, (F.col("arrived") == batch_time).alias("is_new"))
+    )
+    writer = touched_days.writeStream.outputMode("update").foreachBatch(publish)
+    return StreamJob(writer, change_log, standing_findings, state_on_disk(warehouse.spark))
+
+
+def _days_per_batch(admissions: DataFrame) -> DataFrame:
+    """Totals within each batch. An aggregate would keep state, so each task adds up its rows."""
+    return (
+        admissions.selectExpr(*_DAY, "1L AS admissions", "length_of_stay AS total_days")
+        .mapInArrow(_add_up, _DAY_SCHEMA)
+        .repartition(*_DAY)
+        .mapInArrow(_add_up, _DAY_SCHEMA)
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        days = pa.Table.from_batches(held).group_by(_DAY, use_threads=False)
+        totals = days.aggregate([(total, "sum") for total in _TOTALS])
+        yield from totals.rename_columns([*_DAY, *_TOTALS]).to_batches()
 
 
 def _net_changes(changes: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from wardmart.cleansing.admissions import (
 )
 from wardmart.entities import ADMISSION_DATES
 from wardmart.functions.dates import month_of
-from wardmart.mart.models import with_age_band, with_cost
+from wardmart.mart.models import UNMATCHED, with_cost
 from wardmart.operators.intervals import daily_movements, running_load
+from wardmart.operators.projection import union_all
+from wardmart.sources.scratch import materialize_in_buckets
 from wardmart.sources.warehouse import Warehouse
 from wardmart.streaming.jobs import StreamJob, keep_current
 
@@ -86,27 +88,33 @@ def treatment_spend(
 ) -> StreamJob:
     """Monthly spending by age band and cost band, looked up in two fixed dimensions.
 
-    Spark doesn't split a hot patient's join inside a stateful query. Each batch is therefore
-    joined as a batch, and its totals are kept under its number and summed with the earlier ones.
+    A batch is reduced by patient, so no hot one is left, and joined to a copy of the patients'
+    bands that was bucketed once. Its totals are added to the stored ones, which know the last
+    batch that they include.
     """
     keys = ("admission_month", "age_band", "cost_band")
+    sums = [F.sum(measure).alias(measure) for measure in ("admissions", "total_cost")]
     table = warehouse.table(
         "live/treatment_spend",
         "admission_month date, age_band string, cost_band string, admissions bigint, "
-        "total_cost double",
+        "total_cost double, last_batch bigint",
     )
-    by_batch = warehouse.batch_log("live/treatment_spend_by_batch", table.schema)
+    bands = materialize_in_buckets(patients.select("patient_id", "age_band"), "patient_id")
 
     def add_batch(admissions: DataFrame, batch_id: int) -> None:
-        totals = (
-            with_cost(with_age_band(admissions, patients), treatments)
-            .withColumn("admission_month", month_of("admission_date"))
-            .groupBy(*keys)
+        stored = table.read()
+        if not stored.where(F.col("last_batch") >= batch_id).isEmpty():
+            return
+        added = (
+            with_cost(admissions, treatments)
+            .groupBy("patient_id", month_of("admission_date").alias("admission_month"), "cost_band")
             .agg(F.count("*").alias("admissions"), F.sum("treatment_cost").alias("total_cost"))
+            .join(bands, "patient_id", "left")
+            .fillna({"age_band": UNMATCHED})
         )
-        by_batch.replace_partition(totals, batch_id)
-        sums = (F.sum(measure).alias(measure) for measure in ("admissions", "total_cost"))
-        table.replace(by_batch.read().groupBy(*keys).agg(*sums))
+        totals = union_all([stored, added]).groupBy(*keys).agg(*sums)
+        table.replace(totals.withColumn("last_batch", F.lit(batch_id).cast("bigint")))
 
     needed = clean_admissions(raw_stream).select("patient_id", "treatment_id", "admission_date")
-    return StreamJob(needed.writeStream.foreachBatch(add_batch), table, table.read)
+    writer = needed.writeStream.foreachBatch(add_batch)
+    return StreamJob(writer, table, lambda: table.read().drop("last_batch"))
