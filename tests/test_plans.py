@@ -9,7 +9,7 @@ from tests.support import assert_same_table, complete_drop, defined_result, rows
 from wardmart import cli
 from wardmart.entities import ADMISSIONS, ENTITIES
 from wardmart.mart.publish import read_star
-from wardmart.plans import backfill, nightly
+from wardmart.plans import backfill, commands
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import quality_history, run_night
 
@@ -65,12 +65,41 @@ def test_a_rerun_that_stops_is_no_longer_audited_as_loaded(warehouse, tmp_path,
 
     source = write_files(tmp_path / "drop", drop_of("A1"))
     run_night(warehouse, source, FIRST)
-    monkeypatch.setattr(nightly, "build_mart", stop)
+    monkeypatch.setattr(commands, "build_mart", stop)
     with pytest.raises(InterruptedError):
         run_night(warehouse, source, FIRST)
     assert admission_audit(warehouse) == [(FIRST, "started", 0, 0, 0)]
 
 
+def test_a_failed_landing_is_logged_beside_the_next_attempt(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run_night(warehouse, str(tmp_path / "drop"), FIRST)
+    commands.land(warehouse, write_files(tmp_path / "drop", drop_of("A1")), FIRST)
+    failed, landed = commands.run_log(warehouse).orderBy("attempt").collect()
+    assert (failed.attempt, failed.status, failed.items_in) == (1, "failed", 0)
+    assert (landed.attempt, landed.status, landed.items_out) == (2, "succeeded", 5)
+    assert "No such folder" in failed.reason and landed.reason is None
+    assert failed.started_at <= failed.ended_at <= landed.started_at
+
+
+def test_catching_up_leaves_no_stale_mart(warehouse, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    run_night(warehouse, write_files(tmp_path / "first", drop_of("A1")), FIRST)
+    with monkeypatch.context() as patch:
+        patch.setattr(commands, "build_mart", stop)
+        assert catch_up(warehouse) == []
+        with pytest.raises(InterruptedError):
+            run_night(warehouse, write_files(tmp_path / "second", drop_of("A2")), SECOND)
+        with pytest.raises(InterruptedError):
+            catch_up(warehouse)
+    assert rows_of(warehouse.fact.read(), "admission_id") == [("A1",)]
+    assert catch_up(warehouse) == []
+    assert rows_of(warehouse.fact.read(), "admission_id") == [("A2",)]
+    assert quality_history(warehouse).partitions() == [FIRST, SECOND]
+
+
 @pytest.mark.parametrize("stop_at", ["dead_letters", "staging/admissions", "staging/treatments"])
 def test_catching_up_survives_a_stop(warehouse, stop_at):
     land(warehouse, {FIRST: drop_of("A1"), SECOND: drop_of("A2"), THIRD: drop_of("A3")})
@@ -125,13 +154,19 @@ def test_commands_run_a_night_step_by_step(command, warehouse, tmp_path):
     assert command("land", "--source", source, "--run-date", FIRST, "--archive") == 0
     assert command("validate", "--run-date", FIRST) == 0
     assert command("load", "--run-date", FIRST) == 0
+    assert admission_audit(warehouse) == [(FIRST, "loaded", 2, 1, 1)]
+    assert rows_of(commands.night_progress(warehouse), "run_date", "published") == [(FIRST, False)]
     assert [command(name) for name in ("reprocess", "build", "test", "backfill")] == [0, 0, 0, 0]
     assert rows_of(warehouse.fact.read(), "admission_id") == [("A1",)]
 
 
 def test_commands_refuse_a_warehouse_without_their_input(command, warehouse):
     assert [command(name) for name in ("load", "build", "test", "reports")] == [1, 1, 1, 1]
-    assert not Path(warehouse.root).exists()
+    assert {path.name for path in Path(warehouse.root).iterdir()} == {"run_log", "load_audit"}
+    assert rows_of(commands.run_log(warehouse), "command", "status") == [
+        ("load", "failed"),
+        ("publish", "failed"),
+    ]
 
 
 def test_queries_are_listed_and_run_by_name(spark, command, data_root, tmp_path, capsys):
@@ -148,3 +183,14 @@ def test_commands_signal_a_bad_night_and_failed_checks(command, tmp_path):
     assert command("night", "--source", incomplete, "--run-date", FIRST) == 1
     assert command("night", "--source", repeated, "--run-date", SECOND) == 0
     assert command("test") == 1
+
+
+def test_commands_govern_the_filed_history(command, warehouse, tmp_path):
+    # A made-up secret.
+    secret = Path(write_files(tmp_path / "keys", {"secret": "only for this test"}), "secret")
+    land(warehouse, {FIRST: drop_of("A1")})
+    assert command("certify") == 1
+    assert [command(name) for name in ("file", "certify")] == [0, 0]
+    assert command("release", "--secret-file", secret, "--smallest-group", 1) == 0
+    assert command("purge", "--retention-days", 30) == 0
+    assert [command("accumulate", "--run-date", night) for night in (FIRST, SECOND)] == [0, 1]

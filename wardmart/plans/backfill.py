@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from wardmart.cleansing.admissions import accepted, require_admission_id, screened_once
+from wardmart.cleansing.admissions import CORRUPT, accepted, require_admission_id, screened_once
 from wardmart.entities import ADMISSIONS, STAY_SCHEMA
 from wardmart.functions.dates import month_of
 from wardmart.ingest.records import all_records
@@ -13,8 +13,6 @@ from wardmart.mart.models import current_stays
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
-CORRUPT = "corrupt"
-
 
 def admission_history(warehouse: Warehouse) -> Table:
     """The newest version of each admission, with when and in how many drops it was seen."""

@@ -4,20 +4,26 @@ import logging
 from datetime import date
 
 from wardmart.ingest.audit import loaded_nights, record_night
-from wardmart.ingest.load import BeforeWrite, load_drop, log_write
+from wardmart.ingest.load import BeforeWrite, log_write
 from wardmart.ingest.validation import LOADED, verdicts
+from wardmart.operators.projection import distinct_dates
+from wardmart.plans import commands
+from wardmart.plans.nightly import check_night, quality_history
 from wardmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def catch_up(warehouse: Warehouse, before_write: BeforeWrite = log_write) -> list[date]:
+def catch_up(
+    warehouse: Warehouse, before_write: BeforeWrite = log_write, database: str | None = None
+) -> list[date]:
     """Load each landed drop that isn't loaded yet, oldest first, and return their run dates.
 
     A night is finished once its audit rows are written. Everything else that it writes is a
     replacement, so after a stop the broken night simply runs again. Invalid and incomplete
     drops are passed over, and looked at anew next time in case they were mended. A drop that
-    turns up after a newer one was loaded doesn't set the staging tables back.
+    turns up after a newer one was loaded doesn't set the staging tables back. In the end the
+    mart is rebuilt and tested if it is behind the newest loaded night.
     """
     finished = loaded_nights(warehouse)
     newest_finished = max(finished, default=date.min)
@@ -26,10 +32,17 @@ def catch_up(warehouse: Warehouse, before_write: BeforeWrite = log_write) -> lis
     for verdict in verdicts(warehouse.drops(backlog)):
         night, counts = verdict.run_date, {}
         if verdict.status == LOADED:
-            superseded = night < newest_finished
-            counts = load_drop(warehouse, night, superseded=superseded, before_write=before_write)
+            options = {"superseded": night < newest_finished, "before_write": before_write}
+            counts = commands.load(warehouse, night, **options)
             loaded.append(night)
         else:
             log.warning("%s", verdict)
         record_night(warehouse, verdict, counts)
+    if newest := max([*finished, *loaded], default=None):
+        published = commands.night_progress(warehouse).where("published")
+        is_behind = newest not in distinct_dates(published, "run_date")
+        if is_behind:
+            commands.publish(warehouse, newest, database)
+        if is_behind or newest not in quality_history(warehouse).partitions():
+            check_night(warehouse, newest)
     return loaded

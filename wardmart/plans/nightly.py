@@ -8,10 +8,10 @@ from pyspark.sql import Row
 
 from wardmart.entities import Entity
 from wardmart.ingest.audit import STARTED, record_night
-from wardmart.ingest.landing import Landing, land_drop
-from wardmart.ingest.load import RowCounts, load_drop
-from wardmart.ingest.validation import LOADED, InvalidDropError, Verdict, validate_drop
-from wardmart.mart.publish import build_mart
+from wardmart.ingest.landing import Landing
+from wardmart.ingest.load import RowCounts
+from wardmart.ingest.validation import LOADED, InvalidDropError, Verdict
+from wardmart.plans import commands
 from wardmart.quality.suite import REPORT_SCHEMA, run_checks
 from wardmart.sources.scratch import small_table
 from wardmart.sources.tables import Table
@@ -48,11 +48,12 @@ def run_night(
     A drop that is invalid or lacks a main file is recorded in the audit trail and changes no
     other table. A good one replaces the whole mart, which is also published in `database` if
     that is given. Failed quality checks are reported but remove nothing. A night can be rerun.
+    Each step, a failed landing too, leaves an entry in the run log.
     `archive` is passed on to the landing and `strict` to the validation.
     """
-    landing = land_drop(warehouse, source, run_date, archive)
+    landing = commands.land(warehouse, source, run_date, archive)
     try:
-        verdict = validate_drop(warehouse, run_date, strict)
+        verdict = commands.validate(warehouse, run_date, strict)
     except InvalidDropError as error:
         verdict = error.verdict
     if verdict.status != LOADED:
@@ -61,10 +62,16 @@ def run_night(
         return Night(landing, verdict)
 
     record_night(warehouse, replace(verdict, status=STARTED), {})
-    row_counts = load_drop(warehouse, run_date)
-    build_mart(warehouse, database=database)
+    row_counts = commands.load(warehouse, run_date)
+    commands.publish(warehouse, run_date, database)
+    checks = check_night(warehouse, run_date)
+    record_night(warehouse, verdict, row_counts)
+    return Night(landing, verdict, row_counts, checks)
+
+
+def check_night(warehouse: Warehouse, run_date: date) -> list[Row]:
+    """Run the quality checks on the mart and keep their results under the night's date."""
     checks = run_checks(warehouse)
     results = small_table(warehouse.spark, checks, REPORT_SCHEMA)
     quality_history(warehouse).replace_partition(results.coalesce(1), run_date)
-    record_night(warehouse, verdict, row_counts)
-    return Night(landing, verdict, row_counts, checks)
+    return checks

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.entities import ADMISSIONS
-from wardmart.ingest.validation import loadable_dates
+from wardmart.ingest.validation import InvalidDropError, loadable_dates
 from wardmart.mart.publish import read_star
-from wardmart.plans import backfill
+from wardmart.plans import backfill, commands
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import run_night
 from wardmart.sources.drop_folder import dated_folders
@@ -56,3 +56,21 @@ def backfill_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_drops(spark, data_dir)
     backfill.backfill_admissions(warehouse)
     return backfill.admission_history(warehouse).read().drop("admission_month")
+
+
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log left by running every night's four commands one by one.
+
+    The newest night is first started before its drop is there, and then again.
+    """
+    warehouse = Warehouse.temporary(spark)
+    with working_folder(spark) as source:
+        nights = dated_folders(spark, DropTables(spark, data_dir).unpack(root=source))
+        for night in nights:
+            for folder in ["not-delivered", night] if night == nights[-1] else [night]:
+                with suppress(FileNotFoundError, InvalidDropError):
+                    commands.land(warehouse, f"{source}/{folder}", night)
+                    commands.validate(warehouse, night)
+                    commands.load(warehouse, night)
+                    commands.publish(warehouse, night)
+    return commands.run_log(warehouse).drop("started_at", "ended_at", "reason")
