@@ -42,6 +42,46 @@ EXPECTED = {
     ],
     "admission_trends": [(JANUARY, 4, 1, 4 / 3), (FEBRUARY, 2, 2, 2 / 3)],
     "treatment_cost_by_band": [("Critical", 2, 100_000, 50_000), ("Low", 3, 600, 200)],
+    "readmission_flag_audit": [
+        ("W1", 4, 0, 0, 2, 2, 0.5),
+        ("W2", 1, 0, 0, 1, 0, 0.0),
+        ("W9", 1, 0, 0, 1, 0, 0.0),
+    ],
+    "rolling_readmission_rate": [
+        ("W1", JANUARY, 1, 0, 0.0),
+        ("W1", date(2024, 1, 30), 2, 0, 0.0),
+        ("W1", FEBRUARY, 2, 1, 0.5),
+        ("W1", date(2024, 2, 4), 3, 2, 2 / 3),
+        ("W2", date(2024, 1, 3), 1, 1, 1.0),
+        ("W9", date(2024, 1, 31), 1, 1, 1.0),
+    ],
+    "peak_admission_weeks": [
+        ("W1", 2024, date(2024, 1, 29), date(2024, 2, 4), 3),
+        ("W2", 2024, date(2023, 12, 28), date(2024, 1, 3), 1),
+        ("W9", 2024, date(2024, 1, 25), date(2024, 1, 31), 1),
+    ],
+    "doctor_peak_caseload": [
+        ("D1", 2, FEBRUARY, 5),
+        ("D2", 1, date(2024, 1, 3), 2),
+        ("D3", 0, None, 0),
+    ],
+    "top_treatments_by_department": [
+        ("W1", 1, "T1", "Scan", 3, 0.75, 600),
+        ("W1", 2, "T2", "Surgery", 1, 0.25, 50_000),
+        ("W2", 1, "T2", "Surgery", 1, 1.0, 50_000),
+    ],
+    "approx_cost_quantiles": [
+        (None, 5, 200, 50_000, 50_000),
+        ("W1", 4, 200, 50_000, 50_000),
+        ("W2", 1, 50_000, 50_000, 50_000),
+    ],
+    "department_flows": [
+        ("W1", "W1", 1, 1, 3.0, 1 / 3),
+        ("W1", "W2", 1, 1, 2.0, 1 / 3),
+        ("W1", "W9", 1, 1, 1.0, 1 / 3),
+        ("W2", "W1", 1, 1, 29.0, 1.0),
+    ],
+    "adjusted_returns_by_doctor": [("D1", 4, 2, 2.0, 1.0), ("D2", 2, 1, 1.0, 1.0)],
     "department_occupancy": [
         ("W1", "Icu", date(2024, 1, 1), 1),
         ("W1", "Icu", date(2024, 1, 2), 1),
@@ -106,3 +146,16 @@ def data_dir(tmp_path_factory) -> str:
 def test_result_worked_out_by_hand(spark, data_dir, name):
     found = rows_of(all_queries()[name](spark, data_dir))
     assert found == [pytest.approx(row) for row in EXPECTED[name]]
+
+
+def test_cube(spark, data_dir):
+    cube = rows_of(all_queries()["dashboard_cube"](spark, data_dir))
+    # With and without the year: the total, 3 + 2 + 3 single values, and 4 rows for each other set.
+    assert len(cube) == 2 * (1 + 8 + 4 * 4)
+    assert set(cube) >= {
+        (None, None, None, None, 6, 2, 4, 8, 100_600),
+        (2024, "W1", None, None, 4, 2, 2, 6, 50_600),
+        (None, None, "Senior", None, 4, 1, 3, 4, 50_600),
+        (None, None, None, "Critical", 2, 2, 1, 4, 100_000),
+        (2024, "W9", "Paediatric", "Unmatched", 1, 1, 1, 1, 0),
+    }

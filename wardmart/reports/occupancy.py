@@ -34,19 +34,20 @@ def open_stays(raw_admissions: DataFrame, today: date) -> DataFrame:
     """The admissions sent with a blank discharge date and never completed, in their newest form.
 
     Such records are dead letters, so these patients are in no report although they hold a bed.
-    A large `days_in` more likely means that the discharge was never sent.
+    Any record with a readable discharge date completes the stay, even one rejected for another
+    field. A large `days_in` more likely means that the discharge was never sent.
     """
     ids = ("admission_id", "patient_id", "department_id")
-    is_valid = F.isnull("reject_reason")
+    completes = F.isnotnull("discharged")
     is_open = (F.col("reject_reason") == INVALID_DATES) & (F.col("discharged_text") == "")
     records = (
         screen_admissions(raw_admissions)
-        .where(is_valid | (is_open & F.isnotnull("admitted")))
+        .where(completes | (is_open & F.isnotnull("admitted")))
         .withColumns({name: strip(name) for name in ids})
         .where("admission_id != ''")
     )
     return (
-        latest_per_key(records, ids[:1], [*ids[1:], "admitted"], completed=F.bool_or(is_valid))
+        latest_per_key(records, ids[:1], [*ids[1:], "admitted"], completed=F.bool_or(completes))
         .where("NOT completed")
         .select(
             *ids,

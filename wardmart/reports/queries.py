@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.entities import ADMISSIONS, TREATMENTS
 from wardmart.history import History
-from wardmart.reports import costs, dashboards, occupancy, stays, trends, workload
+from wardmart.operators.projection import distinct_dates
+from wardmart.reports import costs, dashboards, occupancy, restatements, stays, trends, workload
 from wardmart.reports.publish import publish_report
 from wardmart.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def avg_stay_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the length of stay per department and age band."""
     history = History(spark, data_dir)
-    return stays.stay_percentiles(history.admissions, history.patient_ages)
+    return stays.stay_percentiles(history.admissions, history.patient_ages, history.ids)
 
 
 def long_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def bed_day_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day readmission rate, month by month."""
-    return trends.readmission_rate(History(spark, data_dir).fact_for_counting)
+    return trends.readmission_rate_by_days(History(spark, data_dir).admissions)
 
 
 def rolling_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +118,10 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = dashboards.patient_sketches(History(spark, data_dir).admissions)
     table = publish_report(Warehouse.temporary(spark), "patient_sketches", sketches)
     return dashboards.roll_up_patients(table.read())
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly figures as they stood at every month end, and how late records changed them."""
+    history = History(spark, data_dir)
+    month_ends = history.raw(ADMISSIONS).selectExpr("last_day(run_date) AS day")
+    return restatements.report_restatements(history.admissions, distinct_dates(month_ends, "day"))

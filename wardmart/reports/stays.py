@@ -21,10 +21,12 @@ def avg_stay_by_department(fact: DataFrame, departments: DataFrame) -> DataFrame
     )
 
 
-def stay_percentiles(fact: DataFrame, patients: DataFrame) -> DataFrame:
+def stay_percentiles(
+    fact: DataFrame, patients: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
     """Exact percentiles of the stay per department and age band, which outliers barely move."""
     keys = ["department_id", "age_band"]
-    histogram = with_age_band(fact, patients).groupBy(*keys, "length_of_stay").count()
+    histogram = with_age_band(fact, patients, ids).groupBy(*keys, "length_of_stay").count()
     return (
         cumulative_counts(histogram, keys, "length_of_stay")
         .groupBy(*keys)

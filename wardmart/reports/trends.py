@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardmart.functions.dates import month_of
+from wardmart.journeys.episodes import patient_days, with_readmissions
 
 
 def _counts() -> list[Column]:
@@ -23,6 +24,16 @@ def readmission_rate(fact: DataFrame) -> DataFrame:
     )
 
 
+def readmission_rate_by_days(admissions: DataFrame) -> DataFrame:
+    """The same from admissions without a flag. Only each patient's days are sorted, not rows."""
+    return (
+        with_readmissions(patient_days(admissions))
+        .groupBy(month_of("admission_date").alias("admission_month"))
+        .agg(*(F.sum(name).alias(name) for name in ("admissions", "readmissions")))
+        .withColumn("readmission_rate", F.expr("readmissions / admissions"))
+    )
+
+
 def rolling_readmission_rate(fact: DataFrame, days: int = 30) -> DataFrame:
     """Each department's readmission rate over the `days` up to each day on which it admitted."""
     window = _trailing_days("report_date", days)
