@@ -17,6 +17,7 @@ PACKAGES = (
     "reports",
     "journeys",
     "incremental",
+    "governance",
     "streaming",
     "learning",
 )

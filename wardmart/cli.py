@@ -4,17 +4,22 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from wardmart.catalog import all_queries
+from wardmart.entities import ENTITIES
+from wardmart.governance.certify import CertifiedMart
+from wardmart.governance.extract import SMALLEST_GROUP, release_stays
+from wardmart.governance.retention import purge_expired_patients
+from wardmart.history import History
+from wardmart.incremental.cumulative import CumulativeMart
 from wardmart.incremental.reprocess import reprocess_dead_letters
 from wardmart.ingest.filing import file_drops
-from wardmart.ingest.landing import land_drop
-from wardmart.ingest.load import load_drop
-from wardmart.ingest.validation import LOADED, InvalidDropError, validate_drop
-from wardmart.mart.publish import build_mart
+from wardmart.ingest.validation import LOADED, InvalidDropError
+from wardmart.plans import commands
 from wardmart.plans.backfill import backfill_admissions
 from wardmart.plans.catch_up import catch_up
 from wardmart.plans.nightly import run_night
@@ -34,6 +39,9 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "also require the columns in their usual order"},
     "first": {**_DATE, "default": date.min, "help": "the oldest run date to read"},
     "last": {**_DATE, "default": date.max, "help": "the newest run date to read"},
+    "retention_days": {"type": int, "required": True, "help": "how long an unseen patient is kept"},
+    "secret_file": {"type": Path, "required": True, "help": "the key from which pseudonyms follow"},
+    "smallest_group": {"type": int, "default": SMALLEST_GROUP, "help": "patients per combination"},
 }
 
 
@@ -43,6 +51,27 @@ def _night(warehouse: Warehouse, **options) -> None:
         raise InvalidDropError(verdict)
 
 
+def _accumulate(warehouse: Warehouse, run_date: date) -> None:
+    verdict = CumulativeMart(warehouse).add_drop(run_date)
+    if not verdict.passed:
+        raise InvalidDropError(verdict)
+
+
+def _certify(warehouse: Warehouse) -> None:
+    raw = {entity: warehouse.records(entity).read(required=True) for entity in ENTITIES}
+    CertifiedMart(warehouse).rebuild(raw)
+
+
+def _release(warehouse: Warehouse, secret_file: Path, smallest_group: int) -> None:
+    history = History(warehouse.spark, warehouse.history_folder)
+    tables = history.stays, history.patients, history.treatments
+    release_stays(warehouse, *tables, secret_file.read_bytes(), smallest_group)
+
+
+def _purge(warehouse: Warehouse, **options) -> None:
+    purge_expired_patients(warehouse, **options).show()
+
+
 class _Command(NamedTuple):
     job: Callable
     options: list[str]
@@ -56,16 +85,20 @@ _COMMANDS = {
         ["source", "run_date", "archive", "database", "strict"],
         "land, validate and load a drop, then rebuild and test the star schema",
     ),
-    "land": _Command(land_drop, ["source", "run_date", "archive"], "copy a drop's data files in"),
-    "validate": _Command(validate_drop, ["run_date", "strict"], "check a landed drop's headers"),
-    "load": _Command(load_drop, ["run_date"], "replace the staging tables with a landed drop"),
-    "build": _Command(build_mart, ["database"], "rebuild the star schema from the staging tables"),
+    "land": _Command(commands.land, ["source", "run_date", "archive"], "copy a drop's files in"),
+    "validate": _Command(commands.validate, ["run_date", "strict"], "check a drop's headers"),
+    "load": _Command(commands.load_alone, ["run_date"], "replace the staging tables with a drop"),
+    "build": _Command(commands.publish, ["run_date", "database"], "rebuild the star schema"),
     "test": _Command(verify_mart, [], "run the quality checks on the star schema"),
     "reports": _Command(publish_reports, [], "store the standing reports"),
     "file": _Command(file_drops, ["first", "last"], "add valid drops to the record history"),
     "catch-up": _Command(catch_up, [], "load all landed drops that aren't loaded yet"),
     "backfill": _Command(backfill_admissions, ["first", "last"], "rebuild the admission history"),
     "reprocess": _Command(reprocess_dead_letters, [], "retry dead letters with more date formats"),
+    "accumulate": _Command(_accumulate, ["run_date"], "merge a drop into the cumulative mart"),
+    "certify": _Command(_certify, [], "publish the history's rows that pass all checks"),
+    "release": _Command(_release, ["secret_file", "smallest_group"], "write the research extract"),
+    "purge": _Command(_purge, ["retention_days", "database"], "erase expired patients for good"),
 }
 
 
