@@ -9,23 +9,26 @@ from wardmart.llm import jaccard_join
 from wardmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 
 
-def brute_force(rows, length=5, percent=75):
+def brute_force(rows, length=5, percent=75, count_links=False):
     sets = []
     for row in rows:
         words = words_of(lowered(row[1]))
         starts = range(max(len(words) - length + 1, 1)) if words else ()
         sets.append({" ".join(words[at : at + length]) for at in starts})
     classes = [{number} for number in range(len(rows))]
+    links = Counter()
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+            links.update((a, b))
             for member in classes[b] - classes[a]:
                 classes[a].add(member)
                 classes[member] = classes[a]
     ids = [[rows[member][0] for member in members] for members in classes]
     return Counter(
         (row[0], len(own), min((n for n in linked if n is not None), default=None), len(linked))
-        for row, own, linked in zip(rows, sets, ids)
+        + (links[number],) * count_links
+        for number, (row, own, linked) in enumerate(zip(rows, sets, ids))
     )
 
 
@@ -53,15 +56,17 @@ def test_odd_rows(spark):
     assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
 
 
-def test_crowds_of_near_copies_and_near_misses(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_crowds_of_near_copies_and_near_misses(spark, monkeypatch, count_links):
     monkeypatch.setattr(jaccard_join, "GROUP_SETS", 16)
     original, passage = prose(1, 150), prose(2, 60)
     cousin = edited(original, 5000, 6)
     texts = [edited(original, n, n % 9) for n in range(300)]
     texts += [edited(cousin, n, n % 3) for n in range(300, 400)]
     texts += [f"{passage} {prose(n, n % 40)}" for n in range(400, 600)]
-    rows = list(enumerate(texts))
-    assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
+    rows = list(enumerate([*texts, "", ""]))
+    found = bag(similarity_classes(documents(spark, rows), count_links=count_links))
+    assert found == brute_force(rows, count_links=count_links)
 
 
 @pytest.mark.parametrize(("length", "percent", "vocabulary"), [(1, 75, 22), (2, 40, 7)])

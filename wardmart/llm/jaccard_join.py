@@ -12,7 +12,7 @@ whose groups need not meet, so it costs as much as its size and not the square.
 choose groups and families; no link depends on them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -38,7 +38,10 @@ STORED_SCHEMA = f"family long, group_id long, load long, sets {GROUP_SCHEMA}"
 
 
 def similarity_classes(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and component_size.
 
@@ -46,12 +49,15 @@ def similarity_classes(
     component_id is the smallest doc_id reachable by links; null ids count only if there is no
     other. A null or blank text has no shingles and no links. Repeated rows link like any copies.
     Texts of any length are read whole. Other columns are ignored; no rows give no rows.
+
+    `count_links` adds n_links. That rules out families, so all groups of a crowd have to meet.
     """
-    return _classify(documents, shingle_words, percent).select(
+    return _classify(documents, shingle_words, percent, count_links).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         F.coalesce("documents", F.lit(1)).alias("component_size"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -66,7 +72,9 @@ def drop_near_duplicates(
     return take_copies(documents, stays.groupBy(KEY).agg(copies.alias("copies")))
 
 
-def _classify(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _classify(
+    documents: DataFrame, shingle_words: int, percent: int, count_links: bool = False
+) -> DataFrame:
     """Each document's summary, with the `first` document and all `documents` of its class."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be a percentage above 0.")
@@ -75,30 +83,35 @@ def _classify(documents: DataFrame, shingle_words: int, percent: int) -> DataFra
     nodes = materialize(
         summaries.where("size > 0")
         .groupBy("digest", "size")
-        .agg(first, F.count("*").alias("documents"))
+        .agg(first, F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     with working_folder(documents.sparkSession) as folder:
-        keyed = nodes.select("node", "size", "first.id", "first.tag")
+        keyed = nodes.select("node", "copies", "size", "first.id", "first.tag")
         sets = materialize(linkable_sets(documents, keyed, shingle_words, percent), folder)
-        components = connected_components(_links(sets, percent, folder))
-    labelled = nodes.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+        followers = materialize(_followers(sets.limit(0) if count_links else sets, percent), folder)
+        pairs = _group_pairs(sets, followers, percent, folder)
+        links = _compare(pairs, TokenGroup.spanning_links, percent).union(followers)
+        nodes = nodes.join(connected_components(materialize(links, folder)), "node", "left")
+        if count_links:
+            counts = _compare(pairs, TokenGroup.link_counts, percent).toDF("node", "links")
+            linked = materialize(counts.groupBy("node").agg(F.sum("links").alias("links")))
+            n_links = F.zeroifnull("links") + F.col("copies") - 1
+            nodes = nodes.join(linked, "node", "left").withColumn("n_links", n_links)
+    labelled = nodes.withColumn("component", F.coalesce("component", "node"))
     classes = labelled.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("documents").alias("documents")
+        F.min("first").alias("first"), F.sum("copies").alias("documents")
     )
-    by_digest = lookup(labelled.select("digest", "component"), classes, "component")
+    by_digest = lookup(labelled.drop("first", "size"), classes, "component")
     return lookup(summaries, by_digest, "digest")
 
 
-def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Enough similar pairs of nodes (a, b) to connect all that links connect."""
-    followers = materialize(_followers(sets, percent), folder)
+def _group_pairs(sets: DataFrame, followers: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The groups to compare, as `queries` and `sets`: those that meet, and each with itself."""
     groups = materialize(
         sets.join(_partition(sets, followers), "node")
         .groupBy("family", "group_id")
-        .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "copies", "tokens")).alias("members"))
         .transform(map_batches, _store_unions, STORED_SCHEMA),
         folder,
     )
@@ -109,9 +122,7 @@ def _links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .join(stored.toDF("host", "sets"), "host")
         .select("queries", "sets")
     )
-    within = groups.where(F.size("sets.nodes") > 1).select(F.col("sets").alias("queries"), "sets")
-    found = map_batches(between.union(within), partial(_open, percent=percent), "a long, b long")
-    return found.union(followers)
+    return between.union(groups.where(F.size("sets.nodes") > 1).select("sets", "sets"))
 
 
 def _followers(sets: DataFrame, percent: int) -> DataFrame:
@@ -219,12 +230,17 @@ def _prefixes(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield pa.record_batch({name: np.concatenate([p[name] for p in found]) for name in found[0]})
 
 
-def _open(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = [
-            link
-            for queries, sets in zip(batch["queries"], batch["sets"])
-            for link in TokenGroup.read(sets).links(TokenGroup.read(queries), percent)
-        ]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+def _compare(pairs: DataFrame, method: Callable, percent: int) -> DataFrame:
+    """The two numbers (a, b) of everything that a method of `TokenGroup` finds in the pairs."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                finding
+                for queries, sets in zip(batch["queries"], batch["sets"])
+                for finding in method(TokenGroup.read(sets), TokenGroup.read(queries), percent)
+            ]
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"a": a, "b": b})
+
+    return map_batches(pairs, compare, "a long, b long")

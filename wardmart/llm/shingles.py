@@ -61,7 +61,7 @@ def summarize_sets(documents: DataFrame, length: int) -> DataFrame:
 
 
 def linkable_sets(documents: DataFrame, nodes: DataFrame, length: int, percent: int) -> DataFrame:
-    """The node, size, tokens and min-hash signature of each of `nodes` that might have a link.
+    """Those of `nodes` that might have a link, with their tokens and a min-hash signature.
 
     A set is left out only on proof: so many of its tokens occur in no other set that the rest
     cannot reach the similarity. In most corpora that spares most sets the join.
@@ -90,11 +90,11 @@ def linkable_sets(documents: DataFrame, nodes: DataFrame, length: int, percent:
     )
     return (
         texts.join(linkable, KEY)
-        .select("node", "text")
+        .select("node", "copies", "text")
         .transform(
             map_batches,
             partial(_signed_sets, length=length),
-            "node long, size long, tokens array<long>, signature array<long>",
+            "node long, copies long, size long, tokens array<long>, signature array<long>",
         )
     )
 
@@ -136,6 +136,7 @@ def _signed_sets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "node": batch["node"],
+                "copies": batch["copies"],
                 "size": np.diff(offsets),
                 "tokens": lists(tokens, offsets),
                 "signature": list(np.stack(signature, axis=1)),

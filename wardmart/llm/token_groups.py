@@ -14,24 +14,29 @@ import pyarrow as pa
 from wardmart.llm.words import offsets_of
 
 GROUP_SCHEMA = (
-    "struct<nodes: array<long>, sizes: array<long>, tokens: array<long>, cells: array<int>>"
+    "struct<nodes: array<long>, copies: array<long>, sizes: array<long>, "
+    "tokens: array<long>, cells: array<int>>"
 )
 
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """`tokens` is the sorted union; `cells` lists each member's tokens as positions in it."""
+    """Each member is the set of so many `copies` among the documents.
+
+    `tokens` is the sorted union, and `cells` lists each member's tokens as positions in it.
+    """
 
     nodes: np.ndarray
+    copies: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
     cells: np.ndarray
 
     @classmethod
-    def of(cls, nodes: pa.Array, sets: pa.ListArray) -> Self:
+    def of(cls, nodes: pa.Array, copies: pa.Array, sets: pa.ListArray) -> Self:
         tokens, cells = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        return cls(nodes.to_numpy(), sizes, tokens, cells.astype(np.int32))
+        return cls(nodes.to_numpy(), copies.to_numpy(), sizes, tokens, cells.astype(np.int32))
 
     @classmethod
     def read(cls, stored: pa.StructScalar) -> Self:
@@ -67,8 +72,8 @@ class TokenGroup:
             "indexed": np.logical_or.reduceat((reach >= sizes)[order], first),
         }
 
-    def links(self, queries: Self, percent: int) -> Iterator[tuple[int, int]]:
-        """Similar pairs of a query and a member, leaving out those that others already connect.
+    def matches(self, queries: Self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The place of each query for which the group is opened, with those of its similar members.
 
         A query shares no more with any member than with the union. The group is opened only for
         queries whose overlap with the union is large enough.
@@ -77,15 +82,27 @@ class TokenGroup:
         in_union = self.tokens[column] == queries.tokens
         offsets, own_offsets = offsets_of(queries.sizes), offsets_of(self.sizes)[:-1]
         bounds = np.add.reduceat(in_union[queries.cells], offsets[:-1], dtype=np.int64)
-        labels = np.concatenate([self.nodes, queries.nodes])
         for query in np.flatnonzero(100 * bounds >= percent * queries.sizes):
             cells = queries.cells[offsets[query] : offsets[query + 1]]
             asked = np.zeros(len(self.tokens), bool)
             asked[column[cells[in_union[cells]]]] = True
             overlaps = np.add.reduceat(asked[self.cells], own_offsets, dtype=np.int64)
             unions = queries.sizes[query] + self.sizes - overlaps
-            similar = np.flatnonzero(100 * overlaps >= percent * unions)
+            yield query, np.flatnonzero(100 * overlaps >= percent * unions)
+
+    def spanning_links(self, queries: Self, percent: int) -> Iterator[tuple[int, int]]:
+        """Similar pairs of a query and a member, leaving out those that others already connect."""
+        labels = np.concatenate([self.nodes, queries.nodes])
+        for query, similar in self.matches(queries, percent):
             own_label = labels[len(self.nodes) + query]
             while len(similar := similar[labels[similar] != own_label]):
                 yield queries.nodes[query], self.nodes[similar[0]]
                 labels[labels == labels[similar[0]]] = own_label
+
+    def link_counts(self, queries: Self, percent: int) -> Iterator[tuple[int, int]]:
+        """Nodes of either side, each with the documents of the other that have a similar set."""
+        is_itself = np.array_equal(self.nodes, queries.nodes)
+        for group, asking in [(self, queries)] if is_itself else [(self, queries), (queries, self)]:
+            for query, similar in group.matches(asking, percent):
+                others = similar[group.nodes[similar] != asking.nodes[query]]
+                yield asking.nodes[query], group.copies[others].sum()
