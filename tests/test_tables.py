@@ -68,3 +68,10 @@ def test_a_reader_keeps_its_rows_during_a_replacement(table_and_replace):
     reading = table.read()
     replace("A3")
     assert (ids_in(reading), ids_in(table.read())) == (["A1", "A2"], ["A3"])
+
+
+def test_an_append_leaves_out_what_a_killed_job_wrote(spark, warehouse):
+    table = warehouse.table("inbox", ADMISSIONS.raw_schema)
+    raw(spark, [admission("X1")]).write.parquet(f"{table.path}/_temporary/0/task_0_0_m_0")
+    table.append(raw(spark, [admission("A1")]))
+    assert ids_in(table.read()) == ["A1"]

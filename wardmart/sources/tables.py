@@ -98,7 +98,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Unlike the other writes, this is not safe to repeat."""
-        self._writer(rows).mode("append").save(self.folder)
+        # With the usual attempt number, this would also commit what a killed job had finished.
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        self._writer(rows).mode("append").options(**attempt).save(self.folder)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Add rows until the table holds each at least as often as `rows` does."""
