@@ -59,7 +59,7 @@ def fit_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES)
         for batch in batches:
             buckets, offsets = _trigrams(batch["text"])
             first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() << BUCKET_BITS
-            counts += np.bincount(np.repeat(first_cells, np.diff(offsets)) + buckets, None, cells)
+            np.add.at(counts, np.repeat(first_cells, np.diff(offsets)) + buckets, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = (
@@ -163,7 +163,7 @@ def _text_evidence(rows: DataFrame, model: LanguageModel, carry: Sequence[str])
     )
     added = StructType.fromDDL("grams long, likelihood array<double>")
     schema = StructType([*described.drop("text").schema, *added])
-    return described.transform(map_batches, score, schema).withColumns(
+    return map_batches(described, score, schema).withColumns(
         {
             "suffix": suffix_of(F.col("host")),
             "domain": domain_of(F.col("host")),

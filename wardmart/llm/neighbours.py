@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardmart.llm.batches import map_batches
 from wardmart.llm.binary_codes import CODE_BITS, MultiIndex, Quantizer
+from wardmart.llm.sampling import collect_sample
 from wardmart.llm.words import ranges
 from wardmart.sources.scratch import materialize, small_table
 
@@ -89,7 +90,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(rows).toArrow()
+    return collect_sample(vectors, F.xxhash64(F.lit(seed), "vec_id"), rows)
 
 
 def _one_of(blocks: int) -> Column:
@@ -137,7 +138,7 @@ def _radius(
                 }
             )
 
-    truth = _best(stored.transform(map_batches, scan, MATCH_SCHEMA).where("query_id != vec_id"), k)
+    truth = _best(map_batches(stored, scan, MATCH_SCHEMA).where("query_id != vec_id"), k)
     return ceil(truth.agg(F.percentile("distance", recall)).first()[0] or 0)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmart.llm.batches import map_batches
+from wardmart.llm.sampling import collect_sample
 from wardmart.llm.shrinkage import with_prior
 from wardmart.llm.words import Words, gram_hashes, run_starts, sums, utf8_bytes
 from wardmart.sources.scratch import materialize
@@ -66,13 +67,9 @@ def fit_quality_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
 
     Rows without features or a label are left out. Without both classes the model has no opinion.
     """
-    sample = (
-        labelled.where(F.isnotnull("features") & F.col("quality").isin(0, 1))
-        .select(F.xxhash64("doc_id", "features").alias("lot"), "features", "quality")
-        .orderBy("lot", "quality")
-        .limit(max_rows)
-        .toArrow()
-    )
+    usable = labelled.where(F.isnotnull("features") & F.col("quality").isin(0, 1))
+    columns = ("doc_id", "features", "quality")
+    sample = collect_sample(usable.select(*columns), F.xxhash64(*columns), max_rows)
     good = sample["quality"].to_numpy()
     if len(np.unique(good)) < 2:
         return QualityModel((0.0,) * FEATURES, 0.0)
