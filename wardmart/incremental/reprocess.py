@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from wardmart.cleansing.admissions import accepted, rejected, screen_admissions, stamp_ingested_at
 from wardmart.entities import ADMISSIONS
 from wardmart.functions.dates import LENIENT_FORMS, STANDARD_FORMS, DateForm, is_one_of
@@ -27,7 +30,7 @@ def reprocess_dead_letters(
     second replay or reload of a night loses a row or loads it twice.
     """
     editor = PartitionEditor(warehouse.dead_letters)
-    repaired, typed = repaired_admissions(warehouse), warehouse.staging(ADMISSIONS)
+    repaired = repaired_admissions(warehouse)
     letters = screen_admissions(warehouse.dead_letters.read(), (*STANDARD_FORMS, *extra_forms))
     with working_folder(warehouse.spark) as work:
         screened = materialize(letters.hint("rebalance"), work)
@@ -35,9 +38,13 @@ def reprocess_dead_letters(
         of_those_nights = is_one_of("run_date", nights)
         known = repaired.read().where(of_those_nights).drop("ingested_at")
         repaired.append(stamp_ingested_at(accepted(screened).exceptAll(known)))
+        _load_missing(repaired.read(), warehouse.staging(ADMISSIONS))
+        editor.rewrite(nights, rejected(screened).where(of_those_nights))
 
-        loaded = typed.read().join(repaired.read().select("ingested_at").distinct(), "ingested_at")
-        add = typed.append if typed.exists() else typed.replace
-        add(repaired.read().exceptAll(loaded.select(*typed.columns)))
 
-        editor.rewrite(nights, rejected(screened).where(of_those_nights))
+def _load_missing(repaired: DataFrame, typed: Table) -> None:
+    """The rows of one replay share a load time, by which they are found among all the others."""
+    replays = repaired.select(F.unix_micros("ingested_at")).distinct().collect()
+    times = [F.timestamp_micros(F.lit(micros)) for (micros,) in replays]
+    add = typed.append if typed.exists() else typed.replace
+    add(repaired.exceptAll(typed.read().where(F.col("ingested_at").isin(times))))
