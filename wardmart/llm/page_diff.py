@@ -26,6 +26,7 @@ from wardmart.llm.running import with_totals_before
 from wardmart.operators.lookup import enrich
 from wardmart.sources.scratch import materialize
 
+# A page is compared with up to so many on either side of it.
 NEIGHBOURS = 4
 RUN_PAGES = 128
 # The lowest bits of a line's fingerprint hold its zone.
@@ -36,9 +37,10 @@ DECLARED_LANGUAGE = r"""(?i)<html\b[^>]*?[\s:]lang\s*=\s*["']?([A-Za-z_-]*)"""
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page (page_id, url, html): page_id, url, text and its `declared` language.
 
-    A line is deleted if two neighbours share it, or the only one. Within an article element it
-    takes all of them and at least two, since articles quote each other. A neighbour that is a copy
-    of the page has no say, so repeated rows keep their text. Pages with one path go by url and id.
+    A line is deleted if two of the four nearest neighbours share it, or the only one. Within an
+    article element it takes all on both sides and at least two, since articles quote each other.
+    A neighbour that is a copy of the page has no say, so repeated rows keep their text. Pages with
+    one path go by url and id.
 
     Null or empty html gives an empty text, and a page without a host has no neighbours. Pages of
     any length are read whole. Other columns are ignored; no rows give no rows.
@@ -110,7 +112,7 @@ def _template_lines(page: dict, nearest: list[dict]) -> list[int]:
         if len(content) - len(shared) > (other["path"] == page["path"]):
             votes.update(shared)
             voters += 1
-            if voters == NEIGHBOURS:
+            if voters == NEIGHBOURS and zone != ARTICLE:
                 break
     needed = max(voters, 2) if zone == ARTICLE else min(voters, 2)
     return sorted(at for at, count in votes.items() if count >= needed)
