@@ -26,6 +26,7 @@ from wardmart.llm.shingles import linkable_sets, summarize_sets
 from wardmart.llm.token_groups import GROUP_SCHEMA, TokenGroup
 from wardmart.operators.components import connected_components
 from wardmart.operators.lookup import lookup
+from wardmart.session import session_settings
 from wardmart.sources.scratch import materialize, working_folder
 
 SHINGLE_WORDS = 5
@@ -34,6 +35,8 @@ SIMILARITY_PERCENT = 75
 GROUP_SETS = 128
 GROUP_TOKENS = 65_536
 
+# Each step ends in a stored table, so its shuffle files needn't wait for the garbage collector.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 STORED_SCHEMA = f"family long, group_id long, load long, sets {GROUP_SCHEMA}"
 
 
@@ -86,7 +89,8 @@ def _classify(
         .agg(first, F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    with working_folder(documents.sparkSession) as folder:
+    spark = documents.sparkSession
+    with working_folder(spark) as folder, session_settings(spark, FREE_SHUFFLES):
         keyed = nodes.select("node", "copies", "size", "first.id", "first.tag")
         sets = materialize(linkable_sets(documents, keyed, shingle_words, percent), folder)
         followers = materialize(_followers(sets.limit(0) if count_links else sets, percent), folder)
