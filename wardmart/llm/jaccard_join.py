@@ -14,6 +14,7 @@ choose groups and families; no link depends on them.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ SIMILARITY_PERCENT = 75
 # A group has about this many sets and tokens at most, unless one set alone is larger.
 GROUP_SETS = 128
 GROUP_TOKENS = 65_536
+LINKS_PER_TASK = 1_000_000
 
 # Each step ends in a stored table, so its shuffle files needn't wait for the garbage collector.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -96,7 +98,7 @@ def _classify(
         followers = materialize(_followers(sets.limit(0) if count_links else sets, percent), folder)
         pairs = _group_pairs(sets, followers, percent, folder)
         links = _compare(pairs, TokenGroup.spanning_links, percent).union(followers)
-        nodes = nodes.join(connected_components(materialize(links, folder)), "node", "left")
+        nodes = nodes.join(_components(materialize(links, folder)), "node", "left")
         if count_links:
             counts = _compare(pairs, TokenGroup.link_counts, percent).toDF("node", "links")
             linked = materialize(counts.groupBy("node").agg(F.sum("links").alias("links")))
@@ -110,6 +112,11 @@ def _classify(
     return lookup(summaries, by_digest, "digest")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The more links each task contracts at the start, the fewer shuffles are needed after it."""
+    return connected_components(links.coalesce(max(ceil(links.count() / LINKS_PER_TASK), 1)))
+
+
 def _group_pairs(sets: DataFrame, followers: DataFrame, percent: int, folder: str) -> DataFrame:
     """The groups to compare, as `queries` and `sets`: those that meet, and each with itself."""
     groups = materialize(
