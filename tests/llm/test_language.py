@@ -68,6 +68,13 @@ def test_the_filter_drops_what_is_rejected_and_corrects_labels(spark):
     assert bag(kept, "doc_id", "lang") == Counter(expected)
 
 
+def test_languages_are_chosen_by_the_finding_and_not_the_label(spark):
+    rows = [(n, ENGLISH, "en") for n in range(20)] + [(n, GERMAN, "de") for n in range(20, 40)]
+    rows += [(40, GERMAN * 9, "en"), (41, ENGLISH * 9, "de")]
+    kept = keep_identified(documents(spark, rows), languages={"de"})
+    assert bag(kept, "doc_id", "lang") == Counter((n, "de") for n in range(20, 41))
+
+
 def test_odd_rows(spark):
     table = documents(spark, odd_rows())
     with_letters = table.where("text RLIKE '[a-z]'")

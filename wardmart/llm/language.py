@@ -7,7 +7,7 @@ declaration counts for as much as it agrees with the texts that carry it. A host
 towards its domain's, that towards its address suffix's, and that towards the whole corpus.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,11 +117,16 @@ def identify_languages(
     )
 
 
-def keep_identified(documents: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def keep_identified(
+    documents: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """The documents whose language is accepted, whole, with `lang` set to that language.
 
     The table's own `lang` labels train the model and serve as declarations, and its sources as
     hosts. Only rejections and corrections are joined back, which rarely moves a text.
+    With `languages`, only documents found to be in one of those stay, whatever their label says.
     """
     key = key_columns(content=("text", "lang", "source"))
     rows = documents.select(*key, F.struct("*").alias("row"))
@@ -135,7 +140,8 @@ def keep_identified(documents: DataFrame, min_confidence: float = MIN_CONFIDENCE
     )
     corrected = F.col("row").withField("lang", F.coalesce("language", "row.lang"))
     kept = enrich(rows, {tuple(KEY): changes}).where("accepted IS NOT FALSE")
-    return kept.select(corrected.alias("row")).select("row.*")
+    identified = kept.select(corrected.alias("row")).select("row.*")
+    return identified if languages is None else identified.where(F.col("lang").isin(*languages))
 
 
 def primary_language(tag: Column) -> Column:
