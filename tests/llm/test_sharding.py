@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -53,5 +54,15 @@ def test_one_row_repeated_many_times_fills_no_bucket(spark):
     assert max(Counter(row[2] for row in rows).values()) < 600
 
 
+def test_a_shard_is_a_sequence_of_bounded_files(spark, tmp_path):
+    table = documents(spark, [(n, "x" * 72) for n in range(8000)])
+    write_shards(table, str(tmp_path / "shards"), shards=4, bucket_bytes=10_000)
+    for shard in range(4):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [pq.ParquetFile(file).read(["slot"])["slot"].to_pylist() for file in files]
+        assert [slot for part in slots for slot in part] == list(range(2000))
+        assert len(files) <= 7 and max(map(len, slots)) < 500
+
+
 def test_no_rows(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 3).isEmpty()

@@ -3,13 +3,16 @@
 The first pass scatters rows by a seeded hash into buckets that fit in memory. The second shuffles
 each bucket by Fisher and Yates's method. The buckets end to end are then a uniform permutation of
 the table, which is cut into shards whose numbers of rows are at most one apart.
+
+Each task takes a few neighbouring buckets. So tasks stay equally small as the table grows, and each
+writes one unbroken stretch of the permutation instead of a sliver of every shard.
 """
 
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -19,6 +22,7 @@ from wardmart.sources.scratch import materialize
 BUCKET_BYTES = 16 << 20
 # Even a small table is spread over this many buckets, so that it keeps a cluster busy.
 MIN_BUCKETS = 512
+BUCKETS_PER_TASK = 8
 # What a row is taken to need beside its text.
 ROW_BYTES = 128
 
@@ -26,7 +30,10 @@ ROW_BYTES = 128
 def write_shards(
     documents: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write `shuffle_into_shards` to a new folder, one subfolder per shard, and read it back."""
+    """Write `shuffle_into_shards` to a new folder, one subfolder per shard, and read it back.
+
+    A shard's files, read in the order of their names, give its rows in the order of their slots.
+    """
     shuffled = shuffle_into_shards(documents, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return documents.sparkSession.read.schema(shuffled.schema).parquet(path)
@@ -50,7 +57,8 @@ def shuffle_into_shards(
     )
     lots = materialize(rows.drop("row"))
     total_rows, total_bytes = lots.agg(F.count("*"), F.sum("bytes")).first()
-    buckets = max(MIN_BUCKETS, ceil((total_bytes or 0) / bucket_bytes))
+    full_buckets = ceil((total_bytes or 0) / bucket_bytes)
+    buckets = max(MIN_BUCKETS, full_buckets)
     bucket = F.pmod("lot", F.lit(buckets)).alias("bucket")
     heavy = materialize(
         lots.groupBy("lot")
@@ -61,10 +69,11 @@ def shuffle_into_shards(
     if not heavy.isEmpty():
         rows, lots = _spread_copies(rows, heavy), _spread_copies(lots, heavy)
     starts = with_totals_before(lots.groupBy(bucket).count(), ["bucket"], start=F.col("count"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(partitions, buckets), ceil(full_buckets / BUCKETS_PER_TASK))
     placed = (
-        rows.select(bucket, "lot", "row")
-        .groupBy("bucket")
-        .cogroup(starts.groupBy("bucket"))
+        _by_bucket(rows.select(bucket, "lot", "row"), buckets, tasks)
+        .cogroup(_by_bucket(starts, buckets, tasks))
         .applyInArrow(
             lambda held, start: _shuffle_bucket(held, start, seed),
             StructType([rows.schema["row"], StructField("position", LongType())]),
@@ -78,6 +87,12 @@ def shuffle_into_shards(
     )
 
 
+def _by_bucket(rows: DataFrame, buckets: int, tasks: int) -> GroupedData:
+    """Group by bucket, with the buckets dealt to the tasks in order and in equal numbers."""
+    dealt = rows.withColumn("task", F.expr(f"CAST(bucket * {tasks} DIV {buckets} AS int)"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+
+
 def _spread_copies(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     """Give the copies of a much-repeated row lots of their own, by numbering them."""
     repeated = materialize(
