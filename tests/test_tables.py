@@ -75,3 +75,15 @@ def test_an_append_leaves_out_what_a_killed_job_wrote(spark, warehouse):
     raw(spark, [admission("X1")]).write.parquet(f"{table.path}/_temporary/0/task_0_0_m_0")
     table.append(raw(spark, [admission("A1")]))
     assert ids_in(table.read()) == ["A1"]
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, warehouse):
+    table = warehouse.table("nights", "id bigint, night date", "night")
+    table.replace(spark.range(100).selectExpr("id", "date_from_unix_date(int(id)) AS night"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    settings, earlier = spark.conf.getAll, set(tracker.getJobIdsForGroup())
+    assert table.read().count() == 100
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= context.defaultParallelism + 1
+    assert spark.conf.getAll == settings

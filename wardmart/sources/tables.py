@@ -9,6 +9,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 from wardmart.functions.dates import is_one_of
 from wardmart.operators.projection import distinct_dates
 from wardmart.operators.sizing import is_small
-from wardmart.session import run_together
+from wardmart.session import run_together, session_settings
 from wardmart.sources import folders
 from wardmart.sources.scratch import materialize, small_table, working_folder
 
 _VERSION_MARK = "_version-"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Keeps concurrent readers from restoring each other's setting.
+_LISTING = Lock()
 
 
 class UnfinishedChangeError(OSError):
@@ -70,7 +74,10 @@ class Table:
             if required:
                 raise FileNotFoundError(f"No such table: {self.path}")
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.columns)
+        # Spark would list each partition folder in a task of its own; one per core is enough.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with _LISTING, session_settings(self.spark, {_LISTING_TASKS: tasks}):
+            return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.columns)
 
     def partitions(self) -> list[date]:
         """The dates that have a partition folder, oldest first."""
