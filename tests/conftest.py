@@ -4,18 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from wardmart.session import LESS_OVERHEAD
 from wardmart.sources.warehouse import Warehouse
 
-# On tiny tables most time goes into building and compiling plans. These change none of them.
-LESS_OVERHEAD = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,6 +14,7 @@ def spark(tmp_path_factory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -9,7 +9,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-RECOMMENDED_SETTINGS = {
+# A night is hundreds of short jobs, whose plans take long to build and compile. These change none.
+LESS_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+RECOMMENDED_SETTINGS = LESS_OVERHEAD | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
