@@ -2,8 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+# Compressed ids and dates take ten to forty times their size in a task's sorts and hash tables.
+TASK_BYTES = 4 * 2**20
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within its broadcast threshold."""
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def task_count(rows: DataFrame) -> int:
+    """One task for each TASK_BYTES of the largest table that the rows are computed from.
+
+    Spark's estimate for the rows themselves is of no use after a join. Tables of unknown size
+    don't count.
+    """
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+    return 1 + max((size for size in sizes if size < unknown), default=0) // TASK_BYTES

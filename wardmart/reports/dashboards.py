@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardmart.functions.dates import month_of
 from wardmart.mart.models import UNMATCHED, with_cost
 from wardmart.reports.occupancy import monthly_bed_days
+from wardmart.sources.scratch import materialize_in_small_tasks
 
 # 2**14 registers take at most 16 kB and give a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -20,7 +21,8 @@ def dashboard_cube(fact: DataFrame, patients: DataFrame, treatments: DataFrame)
     An exact distinct count under `cube` would shuffle every fact sixteen times. Instead the
     facts are reduced to one row per patient and cell, and under each grouping one of a patient's
     rows in each group is marked. Marks add up, so only the cells' totals need to be cubed.
-    Even a placeholder patient is left with no more rows than the result has.
+    Even a placeholder patient is left with no more rows than the result has. Marking holds a
+    task's rows once per sort order, so the number of tasks follows the size of the fact.
     """
     marks = _first_of_patient()
     names = {kept: f"patients_{number}" for number, kept in enumerate(marks)}
@@ -46,7 +48,8 @@ def dashboard_cube(fact: DataFrame, patients: DataFrame, treatments: DataFrame)
         return F.expr(" AND ".join(f"grouping({s}) = {int(s not in kept)}" for s in _VARYING))
 
     distinct = F.coalesce(*(F.when(under_grouping(kept), F.sum(n)) for kept, n in names.items()))
-    return cells.cube("admission_year", "department_id", "age_band", "cost_band").agg(
+    stored = materialize_in_small_tasks(cells)
+    return stored.cube("admission_year", "department_id", "age_band", "cost_band").agg(
         totals[0], distinct.alias("distinct_patients"), *totals[1:]
     )
 

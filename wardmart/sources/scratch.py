@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardmart.operators import sizing
+from wardmart.session import session_settings
 from wardmart.sources import folders
 
+# Keeps concurrent jobs from restoring each other's task sizes.
+_RESIZING = Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -54,6 +60,23 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but a larger input makes more tasks and not larger ones.
+
+    This is for summaries whose steps hold nearly a whole partition in memory. `repartition`
+    can't do it, since it doesn't reach between the two halves of an aggregate.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    with _RESIZING:
+        sizes = {
+            partitions: max(int(spark.conf.get(partitions)), sizing.task_count(rows)),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": sizing.TASK_BYTES,
+            "spark.sql.files.maxPartitionBytes": sizing.TASK_BYTES,
+        }
+        with session_settings(spark, sizes):
+            return materialize(rows)
+
+
 def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Like `materialize`, but laid out so that joins on `key` never shuffle these rows again."""
     spark, name = rows.sparkSession, f"wardmart_{uuid4().hex}"
