@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -158,3 +159,20 @@ def test_a_mended_file_is_loaded_whatever_its_name(warehouse, tmp_path):
         land_drop(warehouse, write_files(tmp_path / "drop", {"_admissions.csv": content}), NIGHT)
         job.run_available()
         assert job.result().count() == loaded
+
+
+def test_day_totals_come_out_before_a_task_has_read_all_its_rows():
+    def batch(number: int) -> pa.RecordBatch:
+        patients = ["placeholder"] * 2 + [f"P{number}-{row}" for row in range(9_998)]
+        same = {"admission_date": NIGHT, "admissions": 1, "total_days": 3}
+        columns = {name: pa.repeat(value, len(patients)) for name, value in same.items()}
+        return pa.record_batch({"patient_id": patients} | columns)
+
+    unread = list(range(70))
+    totals = readmissions._add_up(batch(unread.pop()) for _ in range(70))
+    first = next(totals)
+    assert len(unread) > 35
+    days = pa.Table.from_batches([first, *totals]).to_pandas().set_index("patient_id")
+    assert len(days) == 70 * 9_998 + 1
+    assert (days.admissions.sum(), days.total_days.sum()) == (700_000, 2_100_000)
+    assert days.loc["placeholder"].tolist() == [NIGHT, 140, 420]

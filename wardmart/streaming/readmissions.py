@@ -21,6 +21,10 @@ from wardmart.streaming.jobs import StreamJob, state_on_disk
 _DAY, _TOTALS = ["patient_id", "admission_date"], ["admissions", "total_days"]
 _DAY_SCHEMA = "patient_id string, admission_date date, admissions bigint, total_days bigint"
 
+# A Python task adds up this many rows at a time, and takes this many totals on to the next rows.
+HELD_ROWS = 200_000
+CARRIED_DAYS = 20_000
+
 
 def readmissions(warehouse: Warehouse, raw_stream: DataFrame) -> StreamJob:
     """The days on which a patient was readmitted, with their admission day before."""
@@ -87,10 +91,25 @@ def _days_per_batch(admissions: DataFrame) -> DataFrame:
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        days = pa.Table.from_batches(held).group_by(_DAY, use_threads=False)
-        totals = days.aggregate([(total, "sum") for total in _TOTALS])
-        yield from totals.rename_columns([*_DAY, *_TOTALS]).to_batches()
+    """Totals per patient and day in bounded memory. A day may come out in parts, which add up.
+
+    The busiest days are carried along, so that a placeholder patient's stay in one piece.
+    """
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= HELD_ROWS:
+            totals = _day_totals(held).sort_by([("admissions", "descending")])
+            yield from totals[CARRIED_DAYS:].to_batches()
+            held = totals[:CARRIED_DAYS].to_batches()
+    if held:
+        yield from _day_totals(held).to_batches()
+
+
+def _day_totals(batches: list[pa.RecordBatch]) -> pa.Table:
+    rows = pa.Table.from_batches(batches)
+    totals = rows.group_by(_DAY, use_threads=False).aggregate([(t, "sum") for t in _TOTALS])
+    return totals.rename_columns([*_DAY, *_TOTALS]).cast(rows.schema)
 
 
 def _net_changes(changes: DataFrame) -> DataFrame:
