@@ -11,7 +11,7 @@ from wardmart.entities import ADMISSION_IDS, ADMISSIONS
 from wardmart.functions.dates import STANDARD_FORMS, DateForm, length_of_stay, parse_date
 from wardmart.functions.text import clean_text, spells, strip
 from wardmart.operators.projection import evaluate_once
-from wardmart.sources.scratch import materialize, working_folder
+from wardmart.sources.scratch import COMPACT, materialize, working_folder
 
 MISSING_FIELDS = "missing_fields"
 INVALID_DATES = "invalid_dates"
@@ -41,7 +41,8 @@ def screen_admissions(raw: DataFrame, forms: Sequence[DateForm] = STANDARD_FORMS
 def screened_once(raw: DataFrame) -> Iterator[DataFrame]:
     """Keep `screen_admissions` stored for a block, so that two outputs parse the files once."""
     with working_folder(raw.sparkSession) as work:
-        yield materialize(screen_admissions(raw).drop("admitted_text", "discharged_text"), work)
+        screened = screen_admissions(raw).drop("admitted_text", "discharged_text")
+        yield materialize(screened, work, COMPACT)
 
 
 def require_admission_id(screened: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from wardmart.functions.dates import is_one_of, month_of
 from wardmart.mart.models import current_stays, with_band
 from wardmart.operators.latest import latest_per_key
 from wardmart.operators.projection import distinct_dates
+from wardmart.operators.sieve import sieve, sift
 from wardmart.session import run_together
 from wardmart.sources.journal import PartitionEditor
-from wardmart.sources.scratch import materialize, working_folder
+from wardmart.sources.scratch import COMPACT, materialize, working_folder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -94,17 +95,24 @@ def settle_stays(admissions: DataFrame) -> DataFrame:
     return current_stays(admissions).withColumn("admission_month", month_of("admission_date"))
 
 
-def with_stored_versions(incoming: DataFrame, table: Table, column: str) -> DataFrame:
-    """One column of the incoming stays and of their stored versions. No other column is read."""
-    stored = table.read().join(incoming, "admission_id", "semi")
-    return stored.select(column).union(incoming.select(column))
+def stored_versions(incoming: DataFrame, table: Table, folder: str, *columns: str) -> DataFrame:
+    """The id and `columns` of the stored stays that have an incoming version. No more is read."""
+    stored = table.read().select("admission_id", *columns)
+    candidates, _ = sift(stored, {"admission_id": sieve(incoming, "admission_id", folder)})
+    return materialize(candidates.join(incoming, "admission_id", "semi"), folder)
 
 
-def merge_stays(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Both sets of settled stays as one. Only those with an incoming version are compared."""
-    stored = stored.select(incoming.columns)
-    versions = stored.join(incoming, "admission_id", "semi").unionByName(incoming)
-    return stored.join(incoming, "admission_id", "anti").unionByName(settle_stays(versions))
+def merge_stays(
+    stored: DataFrame, incoming: DataFrame, resent: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sets of settled stays as one, in two parts: the new or compared, and the untouched.
+
+    `resent` has the ids that are in both sets. Few stays besides theirs are shuffled.
+    """
+    sieves = {"admission_id": sieve(resent, "admission_id", folder)}
+    earlier, untouched = sift(stored.select(incoming.columns), sieves)
+    later, new = sift(incoming, sieves)
+    return new.unionByName(settle_stays(earlier.unionByName(later))), untouched
 
 
 def _upsert(table: Table, admissions: DataFrame) -> None:
@@ -114,8 +122,9 @@ def _upsert(table: Table, admissions: DataFrame) -> None:
         table.replace(settle_stays(admissions))
         return
     with working_folder(table.spark) as work:
-        incoming = materialize(settle_stays(admissions), work)
+        incoming = materialize(settle_stays(admissions), work, COMPACT)
         month = table.partition_by
-        concerned = distinct_dates(with_stored_versions(incoming, table, month), month)
+        resent = stored_versions(incoming, table, work, month)
+        concerned = distinct_dates(resent.union(incoming.select(resent.columns)), month)
         stored = table.read().where(is_one_of(month, concerned))
-        editor.rewrite(concerned, merge_stays(stored, incoming))
+        editor.rewrite(concerned, *merge_stays(stored, incoming, resent, work))

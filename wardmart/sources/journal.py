@@ -7,10 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wardmart.operators.projection import distinct_dates, union_all
+from wardmart.operators.sizing import task_count
 from wardmart.sources import folders
-from wardmart.sources.scratch import small_table
+from wardmart.sources.scratch import COMPACT, small_table
 from wardmart.sources.tables import Table
 
+# Each change can add a small file to a partition. Beyond this many, all rows are grouped anew.
+FRAGMENTS = 4
+
 
 class PartitionEditor:
     """Saves a change in full in a journal before it overwrites what the change was made from.
@@ -27,8 +31,13 @@ class PartitionEditor:
         if folders.has_content(self._spark, table.pending_note):
             self._publish()
 
-    def rewrite(self, partitions: Collection[date], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `partitions`, some of which may end up empty."""
+    def rewrite(
+        self, partitions: Collection[date], rows: DataFrame, untouched: DataFrame | None = None
+    ) -> None:
+        """Make `rows` and `untouched` the whole content of `partitions`; some may end up empty.
+
+        `untouched` rows come straight from the table's files, and are copied without a shuffle.
+        """
         if not partitions:
             return
         if not self._table.exists():
@@ -36,7 +45,7 @@ class PartitionEditor:
             return
         schema = f"{self._table.partition_by} date, names_partition boolean"
         named = small_table(self._spark, [(day, True) for day in partitions], schema)
-        self._save(union_all([rows.select(*self._table.columns), named.coalesce(1)]))
+        self._save(union_all([self._grouped(partitions, rows, untouched), named.coalesce(1)]))
         folders.write_note(self._spark, self._table.pending_note, "saved, not yet published")
         self._publish()
 
@@ -45,12 +54,28 @@ class PartitionEditor:
         if folders.exists(self._spark, self._journal):
             self._save(small_table(self._spark, [], self._schema))
 
+    def _grouped(
+        self, partitions: Collection[date], rows: DataFrame, untouched: DataFrame | None
+    ) -> DataFrame:
+        table, rows = self._table, rows.select(*self._table.columns)
+        if untouched is None:
+            return table.group(rows)
+        untouched = untouched.select(*table.columns)
+        names = {f"{table.partition_by}={day}" for day in partitions}
+        files = sum(file.split("/")[-2] in names for file in untouched.inputFiles())
+        # Even freshly grouped rows take one more file for each task.
+        tasks = max(task_count(untouched), self._spark.sparkContext.defaultParallelism)
+        if files > FRAGMENTS * len(partitions) + tasks:
+            return table.group(rows.union(untouched))
+        return table.group(rows).union(untouched)
+
     def _save(self, change: DataFrame) -> None:
-        change.write.mode("overwrite").parquet(self._journal)
+        change.write.mode("overwrite").parquet(self._journal, compression=COMPACT)
 
     def _publish(self) -> None:
         change = self._spark.read.schema(self._schema).parquet(self._journal)
         named = distinct_dates(change.where("names_partition"), self._table.partition_by)
         table = replace(self._table, publishing_journal=True)
-        table.replace_partitions(change.where("names_partition IS NULL"), covering=named)
+        rows = change.where("names_partition IS NULL")
+        table.replace_partitions(rows, covering=named, grouped=True)
         folders.write_note(self._spark, self._table.pending_note, "")

@@ -15,6 +15,9 @@ from wardmart.operators import sizing
 from wardmart.session import session_settings
 from wardmart.sources import folders
 
+# For whole tables of records, whose ids Spark's default codec leaves half as large again.
+COMPACT = "zstd"
+
 # Keeps concurrent jobs from restoring each other's task sizes.
 _RESIZING = Lock()
 
@@ -49,14 +52,16 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to shared storage.
 
     They go into `folder`, or else into scratch space that lasts as long as the application.
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

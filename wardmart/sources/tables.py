@@ -21,7 +21,7 @@ from wardmart.operators.projection import distinct_dates
 from wardmart.operators.sizing import is_small
 from wardmart.session import run_together, session_settings
 from wardmart.sources import folders
-from wardmart.sources.scratch import materialize, small_table, working_folder
+from wardmart.sources.scratch import COMPACT, materialize, small_table, working_folder
 
 _VERSION_MARK = "_version-"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -125,16 +125,31 @@ class Table:
         folder = f"{self.folder}/{self.partition_by}={value}"
         rows.select(*stored).write.mode("overwrite").parquet(folder)
 
-    def replace_partitions(self, rows: DataFrame, covering: Collection[date] = ()) -> None:
-        """Replace the partitions that occur in `rows`, and empty the others among `covering`."""
+    def replace_partitions(
+        self, rows: DataFrame, covering: Collection[date] = (), grouped: bool = False
+    ) -> None:
+        """Replace the partitions that occur in `rows`, and empty the others among `covering`.
+
+        Rows that are already `grouped`, with few partitions to a task, are not shuffled.
+        """
         stale = set(covering).intersection(self.partitions()) if covering else set()
         if stale:
             stale -= distinct_dates(rows, self.partition_by)
         # A new table has nothing to keep, which spares moving each partition into place.
-        writer = self._writer(rows).mode("overwrite" if self.exists() else "append")
+        writer = self._writer(rows, grouped).mode("overwrite" if self.exists() else "append")
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder)
         run_together(self.spark, (partial(self.replace_partition, rows.limit(0), d) for d in stale))
 
+    def group(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows of a partitioned table so that writing them makes few files."""
+        # Spark would hand few bytes to one task, although they may be thousands of files.
+        many_small_files = not self.cluster_by and is_small(rows)
+        tasks = [self.spark.sparkContext.defaultParallelism] if many_small_files else []
+        # Ranges give each task a few neighbouring partitions and so keep the file count low.
+        # The last term lets a cut fall inside a partition or cluster too large for one task.
+        layout = [self.partition_by, *self.cluster_by]
+        return rows.repartitionByRange(*tasks, *layout, F.spark_partition_id())
+
     def _slot(self, version: int) -> str:
         return f"{self.path}/slot-{version % 2}"
 
@@ -160,19 +175,15 @@ class Table:
         if not self.publishing_journal and folders.has_content(self.spark, self.pending_note):
             raise UnfinishedChangeError(f"First rerun the job that stopped changing {self.path}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, grouped: bool = False) -> DataFrameWriter:
         self._check_writable()
-        writer = self._laid_out(rows.select(*self.columns)).write.format("parquet")
+        rows = rows.select(*self.columns)
+        laid_out = self._sorted(rows) if grouped else self._laid_out(rows)
+        writer = laid_out.write.format("parquet").option("compression", COMPACT)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self.partition_by:
-            return rows
-        # Spark would hand few bytes to one task, although they may be thousands of files.
-        many_small_files = not self.cluster_by and is_small(rows)
-        tasks = [self.spark.sparkContext.defaultParallelism] if many_small_files else []
-        # Ranges give each task a few neighbouring partitions and so keep the file count low.
-        # The last term lets a cut fall inside a partition or cluster too large for one task.
-        layout = [self.partition_by, *self.cluster_by]
-        ranged = rows.repartitionByRange(*tasks, *layout, F.spark_partition_id())
-        return ranged.sortWithinPartitions(*layout)
+        return self._sorted(self.group(rows)) if self.partition_by else rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
