@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import NIGHT, admission, raw, rows_of
+from wardmart.entities import ADMISSIONS
 from wardmart.incremental import merge
+from wardmart.incremental.cumulative import CumulativeMart
 from wardmart.sources import journal
 
 LATER = date(2024, 7, 1)
@@ -55,3 +57,14 @@ def test_a_merge_is_exact_however_full_its_sieves_are(spark, warehouse, monkeypa
         merge.merge_admissions(warehouse, raw(spark, rows))
     merged = rows_of(merge.merged_admissions(warehouse).read(), "admission_id", "run_date")
     assert merged == sorted((f"A{n}", NIGHT if n < 70 else LATER) for n in range(130))
+
+
+def test_a_night_flags_only_the_patients_who_gain_or_lose_a_stay(spark, warehouse, regrouped):
+    mart = CumulativeMart(warehouse)
+    mart.add_history({ADMISSIONS: raw(spark, [*STAYS, admission("again", "2024-01-20")])})
+    assert rows_of(mart.fact.read().where("readmission_flag"), "admission_id") == [("again",)]
+    regrouped.clear()
+    mart.add_history({ADMISSIONS: raw(spark, [admission("A1", patient_id="P2", run_date=LATER)])})
+    assert sum(regrouped) == 3
+    assert rows_of(mart.fact.read().where("readmission_flag"), "admission_id") == [("A2",)]
+    assert mart.fact.read().count() == 101

@@ -10,6 +10,8 @@ from wardmart.entities import (
     ADMISSION_DATES,
     ADMISSION_IDS,
     ADMISSIONS,
+    DEPARTMENTS,
+    DOCTORS,
     FACT_COLUMNS,
     MASTERS,
     PATIENTS,
@@ -136,7 +138,9 @@ class Star:
 
     def wide(self, *more: str) -> DataFrame:
         """One row per fact with the columns of its four dimensions, null where one lacks the id."""
-        rows = enrich(self.fact, {master.key: self.model(master) for master in MASTERS})
+        # Of the two large dimensions the larger comes second, so no shuffle carries its columns.
+        in_turn = (DOCTORS, PATIENTS, DEPARTMENTS, TREATMENTS)
+        rows = enrich(self.fact, {master.key: self.model(master) for master in in_turn})
         return rows.withColumnRenamed("name", "doctor_name").select(
             *FACT_COLUMNS,
             *("age", "gender", "city", "age_band"),
