@@ -39,3 +39,7 @@ def fewest_partitions(plans: str, column: str) -> int:
 
 def test_the_cube_deals_patients_to_as_many_tasks_as_they_need(plans_of):
     assert fewest_partitions(plans_of("dashboard_cube"), "patient_id") > 16
+
+
+def test_networks_order_the_stays_in_as_many_tasks_as_they_need(plans_of):
+    assert fewest_partitions(plans_of("care_networks"), r"patient_id#\d+, slice") > 16

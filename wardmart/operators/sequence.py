@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmart.operators.sizing import task_count
 from wardmart.sources.scratch import materialize
 
 
@@ -17,9 +18,12 @@ def in_sequence(
     that of `row_number` and `lag` over a window per key, but the sorted table is first cut into
     slices of equal size, so that a hot key spans many of them. Only a slice's first and last key
     can reach into other slices, so summaries of these two are enough to stitch them together.
+    A larger table is given more slices and tasks, not larger ones.
     """
+    needed = task_count(rows)
+    tasks = [needed] if needed > rows.sparkSession.sparkContext.defaultParallelism else []
     cut_by = [key, *order, F.spark_partition_id()]
-    ranged = rows.repartitionByRange(*([slices] if slices else []), *cut_by)
+    ranged = rows.repartitionByRange(*([slices] if slices else tasks), *cut_by)
     # The cuts come from a sample, so they are fixed before the rows are read twice.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     place = F.struct(*order)
@@ -30,6 +34,7 @@ def in_sequence(
     across = Window.partitionBy(key).orderBy("slice")
     seams = (
         sliced.join(F.broadcast(borders), [key, "slice"], "semi")
+        .repartition(*tasks, key, "slice")
         .groupBy(key, "slice")
         .agg(F.count("*").alias("size"), F.max(place).alias("last"))
         .select(
@@ -40,7 +45,8 @@ def in_sequence(
         )
     )
     within = Window.partitionBy(key, "slice").orderBy(*order)
-    return sliced.join(F.broadcast(seams), [key, "slice"], "left").select(
+    dealt = sliced.repartition(*tasks, key, "slice")
+    return dealt.join(F.broadcast(seams), [key, "slice"], "left").select(
         *rows.columns,
         (F.row_number().over(within) + F.coalesce("rows_before", F.lit(0))).alias("position"),
         F.coalesce(F.lag(place).over(within), "carried").alias("previous"),
