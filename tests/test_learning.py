@@ -6,7 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import NIGHT, admission, defined_result, raw, rows_of, run_sql
+from tests.support import (
+    NIGHT,
+    admission,
+    assert_same_table,
+    defined_result,
+    physical_plan,
+    raw,
+    rows_of,
+    run_sql,
+)
 from wardmart import sql_definitions
 from wardmart.cleansing.admissions import clean_admissions
 from wardmart.history import History
@@ -179,3 +188,14 @@ def test_long_stays_and_newborns_are_learned_as_they_are(spark, data_root, tmp_p
     estimates = stay_length.estimate_stays(training, *known)
     found = rows_of(estimates.select("department_id", "patient_id", "estimated_days").distinct())
     assert [days for *_, days in found] == pytest.approx([2, 2, 14, 120], rel=0.08)
+
+
+def test_ordinary_patients_are_labelled_and_described_in_one_pass(spark, data_root, monkeypatch):
+    history = History(spark, str(data_root / "sf0.001"))
+    stays = history.stored_stays()
+    tables = stays, history.patient_ages, history.treatments
+    in_one_pass = risk.risk_examples(*tables)
+    assert physical_plan(in_one_pass).count("FileScan") == len(tables)
+    hashes = [value for (value,) in rows_of(stays.selectExpr("hash(patient_id)").distinct())]
+    monkeypatch.setattr(risk, "crowded_hashes", lambda *_: {"patient_id": hashes})
+    assert_same_table(in_one_pass, risk.risk_examples(*tables))

@@ -9,22 +9,38 @@ from wardmart.functions.dates import days_between, month_of
 from wardmart.journeys.episodes import by_patient_day, patient_days, stay_end
 from wardmart.mart.models import with_age_band
 from wardmart.operators.lookup import enrich
+from wardmart.operators.projection import hash_first
 from wardmart.sources.scratch import materialize
 
 RETURN_DAYS = 30
 
 
-def with_returns(stays: DataFrame) -> DataFrame:
+def with_returns(stays: DataFrame, crowded: bool = True) -> DataFrame:
     """Add each stay's `end_date`, and whether the patient `returned` 1 to 30 days after it.
 
     The search runs over a patient's distinct admission and end days rather than pairs of stays.
+    If no patient can be `crowded`, the stays go through it themselves. That needs no join, and
+    no shuffle if they are partitioned by patient.
     """
     ended = stays.withColumn("end_date", stay_end())
     later_days = (
-        Window.partitionBy("patient_id")
+        Window.partitionBy(hash_first("patient_id"))
         .orderBy(F.desc("day"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    if not crowded:
+        others = ended.drop("patient_id").columns
+        # Going back in time, a day's ends come before its admissions and so don't see them.
+        later = F.min(F.when(F.col("admits"), F.col("day")))
+        next_admission = later.over(later_days.orderBy(F.desc("day"), "admits"))
+        events = f"admission_date, true, NULL, end_date, false, struct({', '.join(others)})"
+        is_soon = F.datediff(next_admission, "day") <= RETURN_DAYS
+        return (
+            ended.selectExpr("patient_id", f"stack(2, {events}) AS (day, admits, stay)")
+            .withColumn("returned", is_soon.eqNullSafe(True))
+            .where("NOT admits")
+            .select("patient_id", "stay.*", "returned")
+        )
     followed_ends = (
         ended.selectExpr("*", "stack(2, admission_date, true, end_date, false) AS (day, admits)")
         .groupBy("patient_id", "day")

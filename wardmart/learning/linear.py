@@ -22,10 +22,13 @@ _AGE_FEATURES = ("age_band", "age_decade", "log_age")
 CASE_FEATURES = ("department_id", "treatment_id", *_AGE_FEATURES, "log_cost", "weekday")
 
 
-def with_case_features(stays: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
+def with_case_features(
+    stays: DataFrame, patients: DataFrame, treatments: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
     """Add the `CASE_FEATURES`, which are all known on the day of admission and never null.
 
     Every age counts as it is. Each decade has its own effect, so an absurd age distorts no other.
+    `ids` spares computing the stays only to sample them for crowded patients and treatments.
     """
     ages = patients.selectExpr(
         "patient_id",
@@ -34,7 +37,7 @@ def with_case_features(stays: DataFrame, patients: DataFrame, treatments: DataFr
         "asinh(age) / 10 AS log_age",
     )
     return (
-        with_cost(enrich(stays, {"patient_id": ages}), treatments)
+        with_cost(enrich(stays, {"patient_id": ages}, sample_from=ids), treatments, ids)
         .fillna({"age_band": UNMATCHED, "age_decade": UNMATCHED, "log_age": 0.0})
         .withColumn("log_cost", F.expr("log1p(greatest(treatment_cost, 0))"))
         .withColumn("weekday", F.dayname("admission_date"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardmart.journeys.episodes import patient_days
 from wardmart.journeys.returns import with_returns
 from wardmart.learning import linear
-from wardmart.operators.lookup import enrich
+from wardmart.operators.lookup import crowded_hashes, enrich
+from wardmart.operators.projection import hash_first
 
 PENALTY = 8.0
 
@@ -19,18 +20,29 @@ FEATURES = (*linear.CASE_FEATURES, *_HISTORY_FEATURES, "log_length_of_stay")
 def risk_examples(stays: DataFrame, patients: DataFrame, treatments: DataFrame) -> DataFrame:
     """Each stay with its `end_date`, the label `returned` and the `FEATURES`.
 
-    The features describe the stay itself and the patient's stays admitted before it.
+    The features describe the stay itself and the patient's stays admitted before it. An ordinary
+    patient's stays meet once, for both label and history. Those of a crowded patient would fill
+    one task, so they look both up in totals per day.
     """
-    cases = linear.with_case_features(with_returns(stays), patients, treatments)
+    crowded = crowded_hashes(stays, ["patient_id"])["patient_id"]
+    is_crowded = F.hash("patient_id").isin(crowded)
+    ordinary = with_returns(stays.where(~is_crowded).repartition("patient_id"), crowded=False)
+    labelled = _with_earlier_stays(ordinary.withColumn("admissions", F.lit(1)))
+    if crowded:
+        crowd = stays.where(is_crowded)
+        days = _with_earlier_stays(patient_days(crowd).drop("total_days"))
+        by_day = {("patient_id", "admission_date"): days}
+        labelled = labelled.unionByName(enrich(with_returns(crowd), by_day, sample_from=crowd))
     return (
-        enrich(cases, {("patient_id", "admission_date"): _earlier_stays(stays)})
+        linear.with_case_features(labelled, patients, treatments, stays)
         .withColumn("log_length_of_stay", F.expr("log1p(length_of_stay)"))
         .select("admission_id", "end_date", "returned", *FEATURES)
     )
 
 
-def _earlier_stays(stays: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy("patient_id").orderBy("day")
+def _with_earlier_stays(rows: DataFrame) -> DataFrame:
+    """Put the history features in place of `admissions`, the number of stays that a row is."""
+    by_day = Window.partitionBy(hash_first("patient_id")).orderBy("day")
 
     def stays_since(first: int) -> Column:
         return F.zeroifnull(F.sum("admissions").over(by_day.rangeBetween(first, -1)))
@@ -38,13 +50,12 @@ def _earlier_stays(stays: DataFrame) -> DataFrame:
     def doublings(amount: Column) -> Column:
         return F.floor(F.log2(amount)).cast("string")
 
-    since_last = F.col("day") - F.lag("day").over(by_day)
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    since_last = F.col("day") - F.max("day").over(earlier_days)
     return (
-        patient_days(stays)
-        .withColumn("day", F.unix_date("admission_date"))
+        rows.withColumn("day", F.unix_date("admission_date"))
         .select(
-            "patient_id",
-            "admission_date",
+            "*",
             F.log1p(stays_since(Window.unboundedPreceding)).alias("log_stays_ever"),
             F.log1p(stays_since(-365)).alias("log_stays_year"),
             F.log1p(stays_since(-91)).alias("log_stays_quarter"),
@@ -52,6 +63,7 @@ def _earlier_stays(stays: DataFrame) -> DataFrame:
             # Each class has its own effect, which absorbs an id that stands for many people.
             doublings(1 + stays_since(-365)).alias("usage"),
         )
+        .drop("day", "admissions")
     )
 
 

@@ -108,11 +108,11 @@ def with_age_band(rows: DataFrame, patients: DataFrame, ids: DataFrame | None =
     return enrich(rows, {"patient_id": bands}, sample_from=ids).fillna({"age_band": UNMATCHED})
 
 
-def with_cost(rows: DataFrame, treatments: DataFrame) -> DataFrame:
+def with_cost(rows: DataFrame, treatments: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add `treatment_cost` and `cost_band`: 0 and "Unmatched" for an unknown treatment."""
     costs = treatments.select("treatment_id", "treatment_cost", "cost_band")
     unknown = {"treatment_cost": 0.0, "cost_band": UNMATCHED}
-    return enrich(rows, {"treatment_id": costs}).fillna(unknown)
+    return enrich(rows, {"treatment_id": costs}, sample_from=ids).fillna(unknown)
 
 
 @dataclass(frozen=True)
