@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import NIGHT, admission, raw, rows_of
 from wardmart.entities import ADMISSIONS
+from wardmart.governance.retention import purge_expired_patients
 from wardmart.incremental import merge
 from wardmart.incremental.cumulative import CumulativeMart
 from wardmart.sources import journal
@@ -68,3 +69,13 @@ def test_a_night_flags_only_the_patients_who_gain_or_lose_a_stay(spark, warehous
     assert sum(regrouped) == 3
     assert rows_of(mart.fact.read().where("readmission_flag"), "admission_id") == [("A2",)]
     assert mart.fact.read().count() == 101
+
+
+def test_a_purge_copies_the_rows_that_stay_without_a_shuffle(spark, warehouse, regrouped):
+    records = warehouse.records(ADMISSIONS)
+    seen_again = [(*stay[:-1], LATER) for stay in STAYS[1:]]
+    records.replace_partitions(raw(spark, STAYS + seen_again))
+    regrouped.clear()
+    accounts = rows_of(purge_expired_patients(warehouse, 10))
+    assert ("raw_admissions", 199, 1, 1, 198, 99) in accounts
+    assert sum(regrouped) == 0

@@ -15,6 +15,7 @@ from wardmart.functions.dates import is_one_of
 from wardmart.functions.text import strip
 from wardmart.operators.lookup import enrich
 from wardmart.operators.projection import union_all
+from wardmart.operators.sieve import sieve, sift
 from wardmart.session import run_together
 from wardmart.sources.journal import PartitionEditor
 from wardmart.sources.scratch import materialize, small_table, working_folder
@@ -45,18 +46,20 @@ def purge_expired_patients(
     stored = {name: table.read() for name, table in (derived | history).items()}
 
     def purge(name: str, table: Table) -> tuple:
-        rows = enrich(_with_patient(stored[name]), {"patient": expired})
-        before, *gone, concerned = rows.selectExpr(
-            "count(*)",
+        before = stored[name].count()
+        suspects, untouched = sift(_with_patient(stored[name]), sieves)
+        rows = enrich(suspects, {"patient": expired})
+        *gone, concerned = rows.selectExpr(
             "count(expired)",
             "count(DISTINCT IF(expired, patient, NULL))",
             f"collect_set(IF(expired, {table.partition_by or 'NULL'}, NULL))",
         ).first()
-        kept = rows.where("expired IS NULL")
+        spared = rows.where("expired IS NULL")
         if table.partition_by:
-            editors[name].rewrite(concerned, kept.where(is_one_of(table.partition_by, concerned)))
+            within = is_one_of(table.partition_by, concerned)
+            editors[name].rewrite(concerned, spared.where(within), untouched.where(within))
         elif before:
-            table.replace(kept, database and f"{database}.{name}")
+            table.replace(union_all([spared, untouched]), database and f"{database}.{name}")
         editors[name].forget_last_change()
         table.forget_previous()
         left = _with_patient(table.read()).agg(F.count("*"), F.count_distinct("patient")).first()
@@ -66,6 +69,7 @@ def purge_expired_patients(
     with working_folder(warehouse.spark) as work:
         records = union_all(stored[name] for name in history)
         expired = _expired_patients(records, retention_days, work)
+        sieves = {"patient": sieve(expired, "patient", work)}
         for tables in (derived, history):
             accounts += run_together(warehouse.spark, (partial(purge, *t) for t in tables.items()))
     return small_table(warehouse.spark, accounts, _ACCOUNT_SCHEMA)
