@@ -43,3 +43,9 @@ def test_the_cube_deals_patients_to_as_many_tasks_as_they_need(plans_of):
 
 def test_networks_order_the_stays_in_as_many_tasks_as_they_need(plans_of):
     assert fewest_partitions(plans_of("care_networks"), r"patient_id#\d+, slice") > 16
+
+
+def test_a_profile_spreads_the_distinct_values_and_never_sorts_them(plans_of):
+    plans = plans_of("raw_column_profile")
+    assert fewest_partitions(plans, "value") > 16
+    assert "SortAggregate" not in plans

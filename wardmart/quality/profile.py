@@ -11,7 +11,7 @@ from wardmart.functions.dates import is_ambiguous, month_of
 from wardmart.functions.numbers import parse_decimal, parse_integer
 from wardmart.functions.text import spells, strip
 from wardmart.operators.projection import union_all
-from wardmart.sources.scratch import small_table
+from wardmart.sources.scratch import materialize_in_small_tasks, small_table
 
 # The entities with a cleaning rule that replaces a value.
 COERCED = (ADMISSIONS, PATIENTS, DOCTORS, TREATMENTS)
@@ -43,7 +43,8 @@ def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
             F.expr("sum(rows) FILTER (WHERE value IS NULL) AS null_count"),
             F.expr("sum(rows) FILTER (WHERE value = '') AS blank_count"),
             F.expr("sum(padded) FILTER (WHERE value != '') AS padded_count"),
-            F.max("longest").cast("bigint").alias("max_length"),
+            # With a set among its aggregates, Spark finds `top` without sorting all the values.
+            F.array_max(F.collect_set("longest")).cast("bigint").alias("max_length"),
             F.expr("count_if(value != '') AS distinct_count"),
             F.expr("min(IF(value != '', struct(-rows AS rarity, value), NULL)) AS top"),
         )
@@ -55,7 +56,8 @@ def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
         "field int, entity string, column_name string",
     )
     counts = [name for name in profiles.columns if name.endswith("_count")]
-    return named.join(profiles, "field", "left").fillna(0, counts).drop("field", "top")
+    stored = materialize_in_small_tasks(profiles)
+    return named.join(stored, "field", "left").fillna(0, counts).drop("field", "top")
 
 
 def coercion_audit(raw: Mapping[Entity, DataFrame]) -> DataFrame:
