@@ -49,3 +49,7 @@ def test_a_profile_spreads_the_distinct_values_and_never_sorts_them(plans_of):
     plans = plans_of("raw_column_profile")
     assert fewest_partitions(plans, "value") > 16
     assert "SortAggregate" not in plans
+
+
+def test_the_handover_rank_orders_the_stays_in_as_many_tasks_as_they_need(plans_of):
+    assert fewest_partitions(plans_of("doctor_handover_rank"), r"patient_id#\d+, slice") > 16
