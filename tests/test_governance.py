@@ -121,3 +121,18 @@ def test_quarantined_rows_are_released_once_they_pass(spark, warehouse, monkeypa
     assert len(verify_mart(mart.published)) == 22
     assert rows_of(mart.published.fact.read(), "admission_id", "readmission_flag") == [("A2", True)]
     assert rows_of(mart.set_aside.read(), "reject_reason") == [("blank_id",)]
+
+
+def test_only_stays_with_a_failing_id_are_looked_up(spark, warehouse, monkeypatch):
+    def count_and_enrich(rows, *given, **options):
+        looked_up.append(rows.count())
+        return enrich(rows, *given, **options)
+
+    looked_up, enrich, mart = [], certify.enrich, certify.CertifiedMart(warehouse)
+    monkeypatch.setattr(certify, "enrich", count_and_enrich)
+    stays = [admission("X", doctor_id="D9"), *(admission(f"A{number}") for number in range(50))]
+    rows = MASTER_RECORDS | {ADMISSIONS: stays, PATIENTS: [("P1", "1", "male", "oslo", NIGHT)]}
+    mart.rebuild({entity: raw(spark, rows[entity], entity) for entity in ENTITIES})
+    assert looked_up == [1]
+    held = rows_of(mart.quarantine(ADMISSIONS).read(), "admission_id", "failed_columns")
+    assert (held, mart.published.fact.read().count()) == ([("X", "doctor_id")], 50)

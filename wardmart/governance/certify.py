@@ -18,11 +18,12 @@ from wardmart.cleansing.masters import clean_master
 from wardmart.entities import ADMISSIONS, ENTITIES, MASTERS, PATIENTS, TREATMENTS, Entity
 from wardmart.mart import models
 from wardmart.mart.publish import store_model
-from wardmart.operators.lookup import enrich
+from wardmart.operators.lookup import enrich, lookup
 from wardmart.operators.projection import union_all
+from wardmart.operators.sieve import sieve, sift
 from wardmart.quality.suite import GENDERS, QualityError, quality_report
 from wardmart.session import run_together
-from wardmart.sources.scratch import materialize, working_folder
+from wardmart.sources.scratch import COMPACT, materialize, working_folder
 from wardmart.sources.tables import Table
 from wardmart.sources.warehouse import Warehouse
 
@@ -60,12 +61,14 @@ class CertifiedMart:
         spark = self.warehouse.spark
         with screened_once(raw[ADMISSIONS]) as screened, working_folder(spark) as work:
             screened = require_admission_id(screened)
-            candidates = [models.current_stays(accepted(screened))]
+            valid = accepted(screened)
+            newest = models.current_stays(valid).drop("first_run_date")
+            candidates = [stamp_ingested_at(models.fact_admissions(newest, ids=valid))]
             candidates += [_judge_dimension(entity, raw[entity]) for entity in MASTERS]
-            storing = (partial(materialize, rows, work) for rows in candidates)
+            storing = (partial(materialize, rows, work, COMPACT) for rows in candidates)
             stays, *dimensions = run_together(spark, storing)
             judged = dict(zip(MASTERS, dimensions, strict=True))
-            judged[ADMISSIONS] = materialize(_judge_stays(stays, judged), work)
+            judged[ADMISSIONS] = _judge_stays(stays, judged, work)
             star = models.Star(*(judged[entity].where(_PASSES) for entity in ENTITIES))
             results = quality_report(star).collect()
             if not all(check.passed for check in results):
@@ -108,10 +111,19 @@ def _judge_dimension(entity: Entity, raw: DataFrame) -> DataFrame:
     return _with_failures(rows, rules.get(entity, {}))
 
 
-def _judge_stays(stays: DataFrame, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
+def _judge_stays(stays: DataFrame, dimensions: Mapping[Entity, DataFrame], work: str) -> DataFrame:
+    """The failing ids are found among the distinct ones, so most stays need not be looked up."""
     passed = {
         entity.key: rows.where(_PASSES).selectExpr(entity.key, f"true AS has_{entity.key}")
         for entity, rows in dimensions.items()
     }
-    fact = enrich(stamp_ingested_at(models.fact_admissions(stays)), passed, sample_from=stays)
-    return _with_failures(fact, {key: F.isnull(f"has_{key}") for key in passed})
+
+    def failing(key: str) -> DataFrame:
+        ids = lookup(stays.select(key).distinct(), passed[key], key)
+        return sieve(ids.where(F.isnull(f"has_{key}")), key, work)
+
+    sieves = run_together(stays.sparkSession, (partial(failing, key) for key in passed))
+    suspects, sound = sift(stays, dict(zip(passed, sieves, strict=True)))
+    fails = {key: F.isnull(f"has_{key}") for key in passed}
+    judged = materialize(_with_failures(enrich(suspects, passed), fails), work, COMPACT)
+    return union_all([judged, _with_failures(sound, {})])
