@@ -7,17 +7,32 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_table, defined_result, physical_plan
 from wardmart.catalog import all_queries
+from wardmart.operators.pagerank import pagerank
+from wardmart.operators.sequence import in_sequence
+from wardmart.session import session_settings
+from wardmart.sources.scratch import materialize
 
 
 @pytest.fixture
-def plans_of(spark, data_root, monkeypatch):
-    """Runs a query on tables that count as large, checks its rows and returns all its plans."""
-    plans, write, data_dir = [], DataFrameWriter.parquet, str(data_root / "sf0.001")
+def plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is stored, in a session whose tables count as large."""
+    noted, write = [], DataFrameWriter.parquet
 
     def note_and_write(self, *given, **options) -> None:
-        plans.append(physical_plan(self._df))
+        noted.append(physical_plan(self._df))
         write(self, *given, **options)
 
+    monkeypatch.setattr("wardmart.operators.sizing.TASK_BYTES", 2_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return noted
+
+
+@pytest.fixture
+def plans_of(spark, data_root, plans):
+    """Runs a query on tables that count as large, checks its rows and returns all its plans."""
+    data_dir = str(data_root / "sf0.001")
+
     def run(name: str) -> str:
         settings = spark.conf.getAll
         result = all_queries()[name](spark, data_dir)
@@ -25,9 +40,6 @@ def plans_of(spark, data_root, monkeypatch):
         assert spark.conf.getAll == settings
         return "".join([*plans, physical_plan(result)])
 
-    monkeypatch.setattr("wardmart.operators.sizing.TASK_BYTES", 2_000)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     return run
 
 
@@ -53,3 +65,27 @@ def test_a_profile_spreads_the_distinct_values_and_never_sorts_them(plans_of):
 
 def test_the_handover_rank_orders_the_stays_in_as_many_tasks_as_they_need(plans_of):
     assert fewest_partitions(plans_of("doctor_handover_rank"), r"patient_id#\d+, slice") > 16
+
+
+def test_slices_and_handovers_are_summed_up_in_as_many_tasks_as_they_need(plans_of):
+    plans = plans_of("doctor_handover_rank")
+    assert fewest_partitions(plans, "slice") > 16
+    assert fewest_partitions(plans, r"source#\d+, target") > 16
+
+
+def test_a_table_is_dealt_to_its_slices_by_as_many_tasks_as_it_needs(spark, plans):
+    stored = materialize(spark.range(640, numPartitions=32).selectExpr("id % 7 AS key", "id"))
+    rows = stored.selectExpr("*", "spark_partition_id() AS reader")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert in_sequence(rows, "key", ["id"], 4).select("reader").distinct().count() > 16
+
+
+def test_pagerank_spreads_every_step_and_never_sorts_or_broadcasts_the_edges(spark, plans):
+    size = 12_000
+    nodes = spark.range(size, numPartitions=2).toDF("node")
+    ring = nodes.selectExpr("node AS source", f"(node + 1) % {size} AS target", "1 AS weight")
+    scores = pagerank(nodes, ring, iterations=2)
+    assert [row.score for row in scores.collect()] == pytest.approx([1 / size] * size, rel=1e-9)
+    assert fewest_partitions("".join([*plans, physical_plan(scores)]), r"\w+") > 16
+    [steps] = [plan for plan in plans if "sum((amount" in plan]
+    assert "Sort" not in steps and "Broadcast" not in steps

@@ -7,7 +7,7 @@ from wardmart.journeys.sequences import readmission_moves
 from wardmart.operators.components import connected_components
 from wardmart.operators.lookup import lookup
 from wardmart.operators.pagerank import pagerank
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize_in_small_tasks
 
 
 def handovers(fact: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _among_known(edges: DataFrame, doctors: DataFrame, *ends: str) -> DataFrame:
     """The edges whose `ends` are both known doctors, stored for repeated use."""
     for end in ends:
         edges = lookup(edges, doctors.select(F.col("doctor_id").alias(end)), end, "inner")
-    return materialize(edges)
+    return materialize_in_small_tasks(edges)
 
 
 def care_networks(fact: DataFrame, doctors: DataFrame, min_patients: int = 2) -> DataFrame:
@@ -61,7 +61,7 @@ def doctor_handover_rank(fact: DataFrame, doctors: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("taken").alias("handovers_in"), F.sum("given").alias("handovers_out"))
     )
-    return (
+    return materialize_in_small_tasks(
         pagerank(doctors.selectExpr("doctor_id AS node"), edges)
         .join(counts, "node", "left")
         .fillna(0)

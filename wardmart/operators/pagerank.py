@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmart.operators.lookup import lookup
 from wardmart.operators.projection import union_all
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize_in_small_tasks
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -19,9 +19,10 @@ def pagerank(
     share depends on a global sum, which would force a separate job for every iteration. But
     the flow is linear: it is enough to follow one unit per node through 1, 2, ... steps, many
     steps to a job, and afterwards weigh each step by the share that set out that long ago.
+    A larger graph is given more tasks, not larger ones.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    transitions = materialize(
+    transitions = materialize_in_small_tasks(
         lookup(edges, totals, "source").select(
             F.col("source").alias("node"),
             "target",
@@ -35,21 +36,23 @@ def pagerank(
         on_edges = sum(share * arrived.get(iteration - at, 0.0) for at, share in enumerate(shares))
         shares.append((1 - on_edges) / arrived.get(0, 1.0))
     share = F.get(F.lit(shares), iterations - F.col("step"))
-    return flows.groupBy("node").agg(F.sum(share * F.col("amount")).alias("score"))
+    scores = flows.groupBy("node").agg(F.sum(share * F.col("amount")).alias("score"))
+    return materialize_in_small_tasks(scores)
 
 
 def _unit_flows(nodes: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
     """The `amount` that reaches each `node` at each `step` if all start with 1 at step 0."""
-    front = nodes.select("node", F.lit(1.0).alias("amount"))
+    front = materialize_in_small_tasks(nodes.select("node", F.lit(1.0).alias("amount")))
     saved, unsaved = [front.withColumn("step", F.lit(0))], []
     for step in range(1, steps + 1):
+        # A task holds its share of the nodes. The edges stream past, never sorted or broadcast.
         front = (
-            lookup(transitions, front, "node", "inner")
+            lookup(transitions, front.hint("shuffle_hash"), "node", "inner")
             .groupBy(F.col("target").alias("node"))
             .agg(F.expr("sum(amount * fraction) AS amount"))
         )
         unsaved.append(front.withColumn("step", F.lit(step)))
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            saved.append(materialize(union_all(unsaved)))
+            saved.append(materialize_in_small_tasks(union_all(unsaved)))
             front, unsaved = saved[-1].where(F.col("step") == step).drop("step"), []
     return union_all(saved)

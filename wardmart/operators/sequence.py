@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.operators.sizing import task_count
-from wardmart.sources.scratch import materialize
+from wardmart.sources.scratch import materialize_in_small_tasks
 
 
 def in_sequence(
@@ -25,12 +25,12 @@ def in_sequence(
     cut_by = [key, *order, F.spark_partition_id()]
     ranged = rows.repartitionByRange(*([slices] if slices else tasks), *cut_by)
     # The cuts come from a sample, so they are fixed before the rows are read twice.
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    sliced = materialize_in_small_tasks(ranged.withColumn("slice", F.spark_partition_id()))
     place = F.struct(*order)
 
     # Both broadcasts hold at most two rows per slice.
     borders = sliced.groupBy("slice").agg(F.array(F.min(key), F.max(key)).alias("keys"))
-    borders = borders.select("slice", F.explode("keys").alias(key))
+    borders = materialize_in_small_tasks(borders.select("slice", F.explode("keys").alias(key)))
     across = Window.partitionBy(key).orderBy("slice")
     seams = (
         sliced.join(F.broadcast(borders), [key, "slice"], "semi")
